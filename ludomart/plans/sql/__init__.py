@@ -16,8 +16,13 @@ def has_equivalent_sql(job: str) -> bool:
 
 def equivalent_sql(job: str) -> str:
     """One self-contained statement that gives the named job's result."""
-    return _expand((_FOLDER / f"{job}.sql").read_text())
+    return expand((_FOLDER / f"{job}.sql").read_text())
 
 
-def _expand(sql: str) -> str:
-    return re.sub(r"\$\{(\w+)\}", lambda use: _expand((_FOLDER / "shared" / f"{use[1]}.sql").read_text().strip()), sql)
+def expand(sql: str) -> str:
+    """Put the shared expressions in place of each `${name}`."""
+
+    def shared(use: re.Match) -> str:
+        return expand((_FOLDER / "shared" / f"{use[1]}.sql").read_text().strip())
+
+    return re.sub(r"\$\{(\w+)\}", shared, sql)

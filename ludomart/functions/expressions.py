@@ -1,6 +1,7 @@
 """Small building blocks for other column expressions."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,10 +12,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def choose(selector: str, values: Mapping[str, object]) -> Column:
-    """The literal that `values` holds for the text in column `selector`, or null."""
-    branches = [F.when(F.col(selector) == name, F.lit(value)) for name, value in values.items()]
-    return F.coalesce(*branches, F.lit(None))
+def constant(value: object, data_type: str) -> Column:
+    """A literal of nested lists and dicts. `lit` would send each element to the JVM on its own."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def or_empty(array: Column) -> Column:

@@ -1,7 +1,6 @@
 """Reading JSON text that cannot be trusted. Nothing here raises: what does not fit gives null."""
 
-from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,13 +76,15 @@ def integer_of(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).isin("BIGINT", "STRING"), coerce(text_of(value), "bigint"))
 
 
-def integers_at(text: Column, path: Sequence[str]) -> Column:
-    """The integers found at `path` in the elements of a JSON array, in order and with repeats.
+@cache
+def integers_at(column: str, path: tuple[str, ...]) -> Column:
+    """The integers found at `path` in the elements of a column's JSON array, in order, with repeats.
 
     Elements without one are left out, and text that is no array gives an empty array. Arrays of
     the expected shape take a parser that skips all other fields. Only those that it rejects, say
     for a number among the objects, pay for the parse into variants, which takes twice as long.
     """
+    text = F.col(column)
     element_type = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "string")
     regular = F.transform(
         parse_as(text, f"array<{element_type}>"),

@@ -10,21 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.entities import ENTITIES, Entity
-from ludomart.functions.expressions import choose
+from ludomart.functions.expressions import constant
 from ludomart.functions.json_values import fields_of, kind_of
 from ludomart.functions.measures import ratio
 from ludomart.ingest.loader import DEFAULT_PAGE_CAP, NULL_KEY, REPEATED_KEY
 from ludomart.operators import merge, paging
 from ludomart.operators.calendar import calendar_days
-from ludomart.operators.conform import absent_mask, conform, masked_names
-from ludomart.sources.pages import (
-    PAGE_KEY,
-    distinct_pages,
-    object_records,
-    page_records,
-    parse_pages,
-    record_id,
-)
+from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
+from ludomart.sources.pages import AS_VARIANT, PAGE_KEY, as_fields, distinct_pages, page_records, parse_pages, record_id
 from ludomart.storage.scratch import materialize
 
 _FIELD_KIND = "struct<field_name: string, kind: string>"
@@ -32,9 +25,10 @@ _FIELD_KIND = "struct<field_name: string, kind: string>"
 
 def missing_fields(pages: DataFrame) -> DataFrame:
     """Per fetch, the expected fields that none of its records has; a null value counts as had."""
-    expected = choose("entity", {entity.name: entity.expected_fields for entity in ENTITIES})
+    expected = constant({e.name: e.expected_fields for e in ENTITIES}, "map<string, array<string>>")[F.col("entity")]
     return (
-        object_records(parse_pages(pages))
+        page_records(parse_pages(pages, as_fields()))
+        .where("record IS NOT NULL")
         .select(*PAGE_KEY, "pos", absent_mask(expected).alias("absent"))
         .groupBy("entity", "fetch_id")
         .agg(F.count_distinct("page_no", "pos").alias("record_count"), F.bit_and("absent").alias("absent"))
@@ -50,7 +44,8 @@ def missing_fields(pages: DataFrame) -> DataFrame:
 def type_violations(pages: DataFrame, entity: Entity) -> DataFrame:
     """Every value in the entity's records that its column cannot hold, with where it stands."""
     checked = {field.source: field.type for field in entity.fields if field.type != "string"}
-    records = object_records(parse_pages(pages.where(F.col("entity") == entity.name)))
+    own_pages = pages.where(F.col("entity") == entity.name)
+    records = page_records(parse_pages(own_pages, as_fields(boolean_fields(checked))))
     return (
         conform(records, checked)
         .select("fetch_id", "page_no", "pos", F.inline_outer("violations"))
@@ -102,7 +97,7 @@ def fetch_audit(game_pages: DataFrame, max_pages: int | None = DEFAULT_PAGE_CAP)
 
 def record_schema_drift(pages: DataFrame) -> DataFrame:
     """The top-level fields and JSON kinds that each entity's records have, how often and when."""
-    entries = F.map_entries(fields_of(F.try_parse_json("record")))
+    entries = F.map_entries(fields_of(F.col("record")))
     kinds = F.transform(
         entries, lambda e: F.struct(e["key"].alias("field_name"), kind_of(e["value"]).alias("kind"))
     )
@@ -110,7 +105,7 @@ def record_schema_drift(pages: DataFrame) -> DataFrame:
     is_total = F.col("field_name").isNull()
     total = F.max(F.when(is_total, F.col("record_count"))).over(Window.partitionBy("entity"))
     return (
-        object_records(parse_pages(distinct_pages(pages)))
+        page_records(parse_pages(distinct_pages(pages), AS_VARIANT))
         .select("entity", "fetched_at", F.inline(F.array_append(kinds, F.lit(None).cast(_FIELD_KIND))))
         .groupBy("entity", "field_name", "kind")
         .agg(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ludomart.entities import FETCH_ORDER, Entity, renames
 from ludomart.functions.json_values import integer_of, string_of
 from ludomart.operators import paging
-from ludomart.operators.conform import conform
+from ludomart.operators.conform import boolean_fields, conform
 from ludomart.operators.merge import latest
-from ludomart.sources.pages import distinct_pages, object_records, page_records, parse_pages, record_id
+from ludomart.sources.pages import AS_TEXT, as_fields, distinct_pages, page_records, parse_pages, record_id
 from ludomart.storage.scratch import materialize
 
 _FETCH = ["entity", "fetch_id"]
@@ -25,7 +25,7 @@ def extract_records(
     `record_no` counts a fetch's records from 1. A fetch that reads a bad page gives no rows.
     """
     reachable = distinct_pages(pages.where(paging.within_cap(max_pages)))
-    parsed = materialize(parse_pages(reachable).drop("body"), "parsed-pages")
+    parsed = materialize(parse_pages(reachable, AS_TEXT).drop("body"), "parsed-pages")
     ends = paging.fetch_ends(parsed, _FETCH, max_pages, stop_at_empty_page)
     pages_read = (
         parsed.join(ends.where(F.col("stop_reason") != paging.BAD_PAGE), _FETCH)
@@ -34,7 +34,8 @@ def extract_records(
     )
     records = page_records(parsed.join(_records_before(pages_read, _FETCH), [*_FETCH, "page_no"]))
     record_no = (F.col("records_before") + F.col("pos")).cast("int").alias("record_no")
-    return records.select(*pages.drop("body", "http_status").columns, record_no, "record")
+    record = F.coalesce("record", F.lit("null")).alias("record")
+    return records.select(*pages.drop("body", "http_status").columns, record_no, record)
 
 
 def describe_game_records(records: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def last_listed(pages: DataFrame, entities: Sequence[Entity]) -> dict[Entity, Da
     No paging rules apply and no fetch is rejected; a value that its column cannot hold becomes null.
     """
     types = {field.source: field.type for entity in entities for field in entity.fields}
-    records = object_records(parse_pages(pages)).withColumn("id", record_id(F.col("record")))
+    records = page_records(parse_pages(pages, as_fields(boolean_fields(types))))
+    records = records.withColumn("id", record_id(F.col("record")))
     last = latest(records, ["entity", "id"], [*FETCH_ORDER, "page_no", "pos"]).select("entity", "record")
     typed = materialize(conform(last, types).select("entity", *types), "last-listed").dropna(subset="id")
     return {

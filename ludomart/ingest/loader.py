@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import FETCH_ORDER, GAMES, LOOKUPS, TAGS, Entity, Field, renames
-from ludomart.functions.expressions import choose
+from ludomart.functions.expressions import constant
 from ludomart.ingest.store import Store
 from ludomart.operators import paging
-from ludomart.operators.conform import absent_mask, conform, masked_names
+from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
 from ludomart.session import run_together
-from ludomart.sources.pages import page_records, parse_pages
+from ludomart.sources.pages import as_fields, page_records, parse_pages
 from ludomart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -74,12 +74,15 @@ class Load:
         return [f for f in entity.fields if self.columns is None or f.name in self.columns]
 
     def page_cap(self) -> Column:
-        return choose("entity", self.page_caps)
+        return constant(dict(self.page_caps), "map<string, int>")[F.col("entity")]
 
     def expected_fields(self) -> Column:
-        if self.columns is None:
-            return choose("entity", {entity.name: entity.expected_fields for entity in self.entities})
-        return choose("entity", {e.name: [f.source for f in self.fields(e)] for e in self.entities})
+        """The fields that a record of the row's entity should have."""
+        names = {
+            entity.name: entity.expected_fields if self.columns is None else [f.source for f in self.fields(entity)]
+            for entity in self.entities
+        }
+        return constant(names, "map<string, array<string>>")[F.col("entity")]
 
 
 ALL_GAMES = Load.of(GAMES, DEFAULT_PAGE_CAP)
@@ -89,18 +92,24 @@ COMPACT_GAMES = Load(
 )
 
 
-def load_pages(pages: DataFrame, load: Load, store: Store) -> DataFrame:
-    """Upsert the records of all sound fetches in `pages`, creating the tables if they are absent.
+def load_pages(
+    pages: DataFrame, load: Load, store: Store, initial: Mapping[Entity, DataFrame] | None = None
+) -> DataFrame:
+    """Upsert the records of all sound fetches in `pages`, which must hold whole fetches.
 
-    `pages` must hold whole fetches. Returns the rows added to the load's fetch log, one per fetch:
+    Absent tables are created, from their `initial` rows if given.
+
+    Returns the rows added to the load's fetch log, one per fetch:
     where it stopped, the `failure` that rejected it with a `detail` or null, its `records_loaded`
     and the expected fields that none of its records had. Loading pages again changes nothing.
     """
-    staged = materialize(stage_records(pages, load), "staged-records")
+    creations = [partial(store.create_if_absent, entity, (initial or {}).get(entity)) for entity in load.entities]
+    *_, staged = run_together(
+        pages.sparkSession, [*creations, lambda: materialize(stage_records(pages, load), "staged-records")]
+    )
     verdicts = store.fetch_log(load.name).delete_insert(judge_fetches(staged, load))
 
     def upsert(entity: Entity) -> None:
-        store.create_if_absent(entity)
         store.table(entity).upsert(accepted_rows(staged, verdicts, load, entity))
 
     upserts = [partial(upsert, entity) for entity in load.entities]
@@ -114,9 +123,9 @@ def stage_records(pages: DataFrame, load: Load) -> DataFrame:
     own_pages = pages.where(F.col("entity").isin([entity.name for entity in load.entities]))
     if "release_day" not in pages.columns:
         own_pages = own_pages.withColumn("release_day", F.lit(None).cast("date"))
-    parsed = parse_pages(own_pages, only=paging.within_cap(load.page_cap()))
+    parsed = parse_pages(own_pages, as_fields(boolean_fields(types)), only=paging.within_cap(load.page_cap()))
     records = page_records(parsed, keep_empty_pages=True)
-    return conform(records.withColumn("absent", absent_mask(load.expected_fields())), types).drop("record")
+    return conform(records.withColumn("absent", absent_mask(load.expected_fields())), types)
 
 
 def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:

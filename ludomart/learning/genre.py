@@ -44,12 +44,14 @@ def predict(catalog: Catalog, folder: ModelFolder) -> DataFrame:
     # Every game also gets a null tag, which votes for each genre with its general share.
     general = folder.load_table("genre_shares").selectExpr("genre_id", "share AS vote")
     votes = folder.load_table("tag_votes").unionByName(general, allowMissingColumns=True)
+    # Whole numbers add up alike in any order, so games with equal tags always get the same genre.
+    votes = votes.withColumn("vote", (F.col("vote") * 1e9).cast("bigint"))
     voters = catalog.members(TAGS, "game_id").groupBy("game_id").agg(F.collect_list("tag_id").alias("tags"))
     return (
         voters.select("game_id", F.explode(F.array_append("tags", F.lit(None))).alias("voter"))
         .join(votes, F.col("voter").eqNullSafe(F.col("tag_id")))
         .groupBy("game_id", "genre_id")
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("votes"))
+        .agg(F.sum("vote").alias("votes"))
         .groupBy("game_id")
         .agg(F.min_by("genre_id", F.struct(-F.col("votes"), "genre_id")).alias("predicted_genre_id"))
         .select("game_id", is_held_out().alias("is_held_out"), "predicted_genre_id")

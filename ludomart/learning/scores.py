@@ -2,18 +2,19 @@
 
 Tags and other categories are hashed into a fixed number of features. The model's size is therefore
 fixed, no vocabulary has to be built, and categories that appear later need no special care.
+A number enters as one category per step that it reaches, which lets its effect take any shape.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.entities import LOOKUPS, Lookup
+from ludomart.entities import LOOKUPS
 from ludomart.functions.json_values import integers_at
 from ludomart.learning.registry import ModelFolder, Score, is_held_out
 from ludomart.session import run_together
@@ -29,8 +30,8 @@ class Target:
     """A column to predict.
 
     `label` is SQL for its value, null where unknown. `numbers` are SQL for numeric features, each
-    scaled to vary by about 1, where null means 0. A category needs about `prior_games` games before
-    half of its apparent effect is believed.
+    scaled to a few dozen steps of 1. A category needs about `prior_games` games before half of its
+    apparent effect is believed.
     """
 
     column: str
@@ -53,12 +54,10 @@ CRITIC_SCORE = Target(
     highest=100,
     prior_games=30,
     numbers={
-        "is_rated": "IF(rating > 0, 2, 0)",
-        "verdict": "IF(rating > 0, 2 * (rating - 3.3), 0)",
-        "firm_verdict": "IF(rating > 0 AND ratings_count > 0, 2 * (rating - 3.3) / (1 + 5D / ratings_count), 0)",
-        "votes": "ln(1D + greatest(ratings_count, 0))",
-        "players": "ln(1D + greatest(added, 0))",
-        "hours": "ln(1D + greatest(playtime, 0))",
+        "verdict": "10 * rating",
+        "votes": "ln(1D + ratings_count)",
+        "players": "ln(1D + added)",
+        "hours": "ln(1D + playtime)",
     },
 )
 
@@ -71,10 +70,9 @@ def train_and_predict(games: DataFrame, target: Target, folder: ModelFolder) ->
     if not size:
         # With nothing to learn from, a stand-in example makes the model answer mid-scale.
         size, mean, deviation = 1, target.highest / 2, 0.0
-        blanks = (f"0D AS {name}" for name in target.numbers)
-        training = games.sparkSession.range(1).selectExpr(f"{mean}D AS label", "array('') AS categories", *blanks)
+        training = games.sparkSession.range(1).selectExpr(f"{mean}D AS label", "array('') AS categories")
 
-    model = _fit(training, target, penalty=target.prior_games * deviation / size)
+    model = _fit(training, penalty=target.prior_games * deviation / size)
     predictions = _apply(model, examples, target)
 
     def error(guess: Column | float) -> Column:
@@ -94,32 +92,30 @@ def predict(games: DataFrame, target: Target, folder: ModelFolder) -> DataFrame:
 
 
 def _examples(games: DataFrame, target: Target) -> DataFrame:
-    def named(lookup: Lookup) -> Column:
-        ids = integers_at(F.col(lookup.name), lookup.id_path)
-        return F.transform(ids, lambda id_: F.concat_ws(":", F.lit(lookup.name), id_))
+    values = {
+        **{lookup.name: integers_at(lookup.name, lookup.id_path) for lookup in LOOKUPS},
+        **{name: F.expr(f"sequence(0, greatest(ceil({sql}), 0)::int)") for name, sql in target.numbers.items()},
+        "age": F.array(F.get_json_object("esrb_rating", "$.name")),
+        "era": F.array(F.floor(F.year("released") / YEARS_PER_ERA)),
+    }
+
+    def named(kind: str) -> Column:
+        return F.transform(values[kind], lambda value: F.concat_ws(":", F.lit(kind), value))
 
-    others = F.array(
-        F.concat_ws(":", F.lit("age"), F.get_json_object("esrb_rating", "$.name")),
-        F.concat_ws(":", F.lit("era"), F.floor(F.year("released") / YEARS_PER_ERA)),
-    )
     return games.select(
         "game_id",
         is_held_out().alias("is_held_out"),
         target.column,
         F.expr(f"CAST({target.label} AS double) AS label"),
-        F.concat(*map(named, LOOKUPS), others).alias("categories"),
-        *(F.expr(f"coalesce(CAST({sql} AS double), 0) AS {name}") for name, sql in target.numbers.items()),
+        F.concat(*map(named, values)).alias("categories"),
     )
 
 
-def _fit(training: DataFrame, target: Target, penalty: float) -> PipelineModel:
-    features = [
-        HashingTF(inputCol="categories", outputCol="hashed", numFeatures=HASHED_FEATURES, binary=True),
-        VectorAssembler(inputCols=["hashed", *target.numbers], outputCol="features"),
-    ]
+def _fit(training: DataFrame, penalty: float) -> PipelineModel:
+    hashing = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     # Standardizing would lift the penalty from exactly the rare categories that need it.
     ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS)
-    return PipelineModel([*features, ridge.fit(PipelineModel(features).transform(training))])
+    return Pipeline(stages=[hashing, ridge]).fit(training)
 
 
 def _apply(model: PipelineModel, examples: DataFrame, target: Target) -> DataFrame:

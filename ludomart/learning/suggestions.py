@@ -88,14 +88,13 @@ def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
 
 def _suggested(games: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `suggested`, each game's best tags in order, to rows of `basket` and `items`."""
-    leading = F.slice("rules", 1, F.size("items") + PLACES)
-    best = F.slice(F.filter(leading, lambda rule: ~F.array_contains("items", rule["tag_id"])), 1, PLACES)
     return (
         games.repartition(full_parallelism(games.sparkSession), "basket")
         .withColumn("own_tag", F.explode(F.array_append("items", F.lit(None))))
         .join(rules, F.col("own_tag").eqNullSafe(F.col("given")))
+        .withColumn("rules", F.slice("rules", 1, F.size("items") + PLACES))
         .groupBy(*games.columns)
-        .agg(_first_lacking(F.sort_array(F.flatten(F.collect_list(best)))["tag_id"]).alias("suggested"))
+        .agg(_first_lacking(F.sort_array(F.flatten(F.collect_list("rules")))["tag_id"]).alias("suggested"))
     )
 
 

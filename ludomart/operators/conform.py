@@ -1,31 +1,27 @@
-"""From JSON records to typed columns: pick fields, clean, type and check.
+"""From records to typed columns: pick fields, clean, type and check.
 
-Records are held as JSON text in a column named `record`. `types` maps field names to the Spark
-types that they must fit.
+Records are maps from field name to text, in a column named `record`. `types` maps field names to
+the Spark types that they must fit.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.coercion import MISSING_TEXT, coerce, null_if_missing
-from ludomart.functions.json_values import text_of
+from ludomart.functions.coercion import coerce, null_if_missing
 
 
-def pick_fields(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add one text column per field, holding the value as sent; nested values stay JSON text."""
-    schema = ", ".join(f"`{name}` {_parsed_type(data_type)}" for name, data_type in types.items())
-    parsed = records.withColumn("_fields", F.from_json("record", schema))
-    texts = {name: _text(F.col("_fields")[name], data_type) for name, data_type in types.items()}
-    return parsed.withColumns(texts).drop("_fields")
+def pick_fields(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Replace `record` by one text column per name, null where the field is absent."""
+    return records.selectExpr("* EXCEPT (record)", *(f"record['{name}'] AS `{name}`" for name in names))
 
 
 def clean_missing(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn NaN and the exact text `NaT` into null in the given columns, by default in all."""
     types = dict(rows.dtypes)
-    names = types if columns is None else columns
-    return rows.withColumns({name: null_if_missing(F.col(name), types[name]) for name in names})
+    return rows.withColumns({name: _cleaned(name, types[name]) for name in columns or types})
 
 
 def enforce_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -34,41 +30,41 @@ def enforce_types(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     `violations` is an array of `(field_name, raw_value)`; the columns concerned become null.
     Nothing raises, so that one bad value costs only the batch that the caller assigns it to.
     """
-    typed = {name: data_type for name, data_type in types.items() if data_type != "string"}
-    cast = rows.withColumns({f"_typed_{name}": coerce(F.col(name), typed[name]) for name in typed})
-    violations = [
-        F.when(
-            F.col(name).isNotNull() & F.col(f"_typed_{name}").isNull(),
-            F.struct(F.lit(name), F.col(name)),
-        )
+    typed = [name for name in types if types[name] != "string"]
+    cast = rows.withColumns({f"_typed_{name}": _coerced(name, types[name]) for name in typed})
+    violations = ", ".join(
+        f"IF(`{name}` IS NOT NULL AND `_typed_{name}` IS NULL,"
+        f" struct('{name}' AS field_name, `{name}` AS raw_value), NULL)"
         for name in typed
-    ]
-    return cast.select(
-        *(F.col(f"_typed_{name}").alias(name) if name in typed else name for name in rows.columns),
-        F.array_compact(F.array(*(v.cast("struct<field_name: string, raw_value: string>") for v in violations)))
-        .alias("violations"),
+    )
+    return cast.selectExpr(
+        *(f"`_typed_{name}` AS `{name}`" if name in typed else f"`{name}`" for name in rows.columns),
+        f"array_compact(array({violations})) AS violations",
     )
 
 
 def conform(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Add a cleaned and typed column per field, and `violations` as `enforce_types` does."""
+    """Replace `record` by a cleaned and typed column per field, and add `violations`."""
     return enforce_types(clean_missing(pick_fields(records, types), types), types)
 
 
+def boolean_fields(types: Mapping[str, str]) -> tuple[str, ...]:
+    """The fields in which a quoted value must be told from a bare one; numbers may come either way."""
+    return tuple(name for name in types if types[name] == "boolean")
+
+
 def absent_mask(expected: Column) -> Column:
-    """One bit per name in the array `expected` (at most 64) that the record lacks at top level.
+    """One bit per name in the array `expected` (at most 64) that the record lacks.
 
     A field that is present with null is not absent. The mask is null for a record that is no
     object. `bit_and` over a group of records leaves the fields that all of them lack.
     """
-    one = F.lit(1).cast("bigint")
-    return F.aggregate(
-        F.array_except(expected, F.json_object_keys("record")),
-        F.lit(0).cast("bigint"),
-        lambda mask, name: mask.bitwiseOR(
-            F.call_function("shiftleft", one, (F.array_position(expected, name) - 1).cast("int"))
-        ),
-    )
+
+    def bit(name: Column) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), (F.array_position(expected, name) - 1).cast("int"))
+
+    absent = F.array_except(expected, F.map_keys("record"))
+    return F.aggregate(absent, F.expr("0L"), lambda mask, name: mask.bitwiseOR(bit(name)))
 
 
 def masked_names(expected: Column, mask: Column) -> Column:
@@ -76,12 +72,12 @@ def masked_names(expected: Column, mask: Column) -> Column:
     return F.filter(expected, lambda _, position: F.bit_get(mask, position) == 1)
 
 
-def _parsed_type(data_type: str) -> str:
-    # Read as a string, a number would pass through a double, and `"true"` would lose its quotes.
-    return "variant" if data_type.startswith(("decimal", "boolean")) else "string"
+# Building an expression takes many calls into the JVM, and a stream needs these for every batch.
+@cache
+def _cleaned(name: str, data_type: str) -> Column:
+    return null_if_missing(F.col(name), data_type)
 
 
-def _text(value: Column, data_type: str) -> Column:
-    if data_type == "boolean":
-        return F.when(text_of(value) != MISSING_TEXT, F.to_json(value)).otherwise(text_of(value))
-    return text_of(value) if _parsed_type(data_type) == "variant" else value
+@cache
+def _coerced(name: str, data_type: str) -> Column:
+    return coerce(F.col(name), data_type)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.expressions import let
+from ludomart.functions.expressions import constant, let
 from ludomart.operators.graphs import Graph
 from ludomart.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ def spectral_vectors(graph: Graph, dimensions: int, iterations: int) -> DataFram
     usable = variances > _NEGLIGIBLE_VARIANCE * variances.max()
     whitening = (directions * usable / np.sqrt(np.where(usable, variances, 1))).T[::-1]
 
-    matrix = F.from_json(F.lit(str(whitening.tolist())), "array<array<double>>")
+    matrix = constant(whitening.tolist(), "array<array<double>>")
     whitened = F.transform(matrix, lambda direction: dot(direction, F.col("vector")))
     return state.select("node", let(whitened, _unit).alias("vector"))
 

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.expressions import let
 from ludomart.functions.json_values import fields_of, is_object, kind_of, length_of, text_of
 
 _NODES = "array<struct<field_path: string, value: variant>>"
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
-    """Replace the JSON text in `record` by one row per leaf field; other records give no row.
+    """Replace the variant `record` by one row per leaf field; a record that is no object gives none.
 
     Objects are descended to any depth and give no row themselves. Arrays are leaves. The new
     columns are `field_path`, `kind`, and `text_value`, `number_value` and `array_length`, of which
@@ -19,7 +18,8 @@ def flatten_records(records: DataFrame) -> DataFrame:
     carried = [name for name in records.columns if name != "record"]
     value, kind = F.col("value"), F.col("kind")
     return (
-        records.select(*carried, F.inline(_leaves(F.col("record"))))
+        records.select(*carried, F.explode(fields_of(F.col("record"))))
+        .select(*carried, F.inline(_leaves(F.col("key"), value)))
         .withColumn("kind", kind_of(value))
         .select(
             *carried,
@@ -32,33 +32,19 @@ def flatten_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _leaves(record: Column) -> Column:
-    """Open the record's objects level by level within the row, so that depth costs no extra job."""
-    # No record is deeper than it has opening braces; the spare steps find nothing left to open.
-    steps = F.array_repeat(F.lit(0), F.octet_length(record) - F.octet_length(F.replace(record, F.lit("{"))))
-    start = _sort_out(F.array().cast(_NODES), _children(F.lit(""), F.try_parse_json(record)))
+def _leaves(name: Column, value: Column) -> Column:
+    """The leaves at or below one field. Objects are opened within the row, so depth costs no job."""
+    field = F.array(F.struct(name, value)).cast(_NODES)
+    # No value is deeper than its schema has objects; spare steps find nothing left to open.
+    steps = F.array_repeat(F.lit(0), F.regexp_count(F.schema_of_variant(value), F.lit("OBJECT<")))
+    opened = F.aggregate(steps, field, lambda nodes, _: F.flatten(F.transform(nodes, _open)))
+    return F.when(is_object(value), opened).otherwise(field)
 
-    def descend(state: Column, _: Column) -> Column:
-        level = F.transform(
-            state["objects"], lambda node: _children(F.concat(node["field_path"], F.lit(".")), node["value"])
-        )
-        deeper = _sort_out(state["leaves"], F.flatten(level))
-        return F.when(F.size(state["objects"]) > 0, deeper).otherwise(state)
-
-    return F.aggregate(steps, start, descend, lambda state: state["leaves"])
 
+def _open(node: Column) -> Column:
+    """The fields of a node that is an object, or else the node itself."""
 
-def _children(prefix: Column, value: Column) -> Column:
-    entries = F.map_entries(fields_of(value))
-    return F.transform(entries, lambda e: F.struct(F.concat(prefix, e["key"]), e["value"])).cast(_NODES)
+    def child(entry: Column) -> Column:
+        return F.struct(F.concat(node["field_path"], F.lit("."), entry["key"]), entry["value"])
 
-
-def _sort_out(leaves: Column, nodes: Column) -> Column:
-    """Add the nodes that are leaves to `leaves`, and keep the objects for the next step."""
-    return let(
-        nodes,
-        lambda found: F.struct(
-            F.concat(leaves, F.filter(found, lambda node: ~is_object(node["value"]))).alias("leaves"),
-            F.filter(found, lambda node: is_object(node["value"])).alias("objects"),
-        ),
-    )
+    return F.coalesce(F.transform(F.map_entries(fields_of(node["value"])), child).cast(_NODES), F.array(node))

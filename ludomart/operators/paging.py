@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.functions.expressions import constant
+
 MISSING_PAGE, BAD_PAGE, EMPTY_PAGE, LAST_PAGE, PAGE_CAP = (
     "missing_page",
     "bad_page",
@@ -66,7 +68,7 @@ def fetch_ends(
     return first_stops.select(
         *fetch,
         F.when(F.col("number") > cap, PAGE_CAP)
-        .otherwise(F.lit(_FINDINGS)[F.col("finding")])
+        .otherwise(constant(_FINDINGS, "array<string>")[F.col("finding")])
         .alias("stop_reason"),
         F.least("number", cap).cast("int").alias("stop_page"),
     )

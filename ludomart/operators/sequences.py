@@ -6,10 +6,11 @@ many slices. Windows then run per key and slice, and what has to cross from one
 travels in a side table with at most one row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ludomart.storage.scratch import materialize
@@ -19,11 +20,15 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Sequences:
-    """Sliced rows. Within a key, no two rows may be equal in `order_by`; null sorts first."""
+    """Sliced rows. Within a key, no two rows may be equal in `order_by`; null sorts first.
+
+    `cut_keys` are the keys that a border between slices runs through, at most one per border.
+    """
 
     rows: DataFrame
     key: str
     order_by: Sequence[str]
+    cut_keys: Sequence[object]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order_by: Sequence[str], slices: int | None = None) -> "Sequences":
@@ -31,7 +36,10 @@ class Sequences:
         by_range = [key, *order_by] if slices is None else [slices, key, *order_by]
         # The cuts come from a sample, so they are written down before anything relies on them.
         sliced = rows.repartitionByRange(*by_range).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced, "slices"), key, order_by)
+        sliced = materialize(sliced, "slices")
+        borders = sorted(sliced.groupBy(_SLICE).agg(F.min(key), F.max(key)).collect())
+        cut_keys = {last for (_, _, last), (_, first, _) in pairwise(borders) if last == first}
+        return cls(sliced, key, order_by, sorted(cut_keys))
 
     def where(self, condition: Column) -> "Sequences":
         """Keep some rows, and write them to scratch space so that later steps start from there."""
@@ -48,22 +56,19 @@ class Sequences:
     def with_number(self, name: str) -> "Sequences":
         """Number each key's rows from 1."""
         earlier = F.sum("count").over(self._across_slices()) - F.col("count")
-        offsets = self._border_groups().count().select(self.key, _SLICE, earlier.alias("_carried"))
+        offsets = self._cut_groups().count().select(self.key, _SLICE, earlier.alias("_carried"))
         return self._add(name, offsets, F.row_number().over(self._in_slice()) + F.coalesce("_carried", F.lit(0)))
 
-    def _with_neighbour(self, name: str, value: Column, step, nearest) -> "Sequences":
+    def _with_neighbour(self, name: str, value: Column, step: Callable, nearest: Callable) -> "Sequences":
         carried = (
-            self._border_groups()
+            self._cut_groups()
             .agg(nearest(value, F.struct(*self.order_by)).alias("_edge"))
             .select(self.key, _SLICE, step("_edge").over(self._across_slices()).alias("_carried"))
         )
         return self._add(name, carried, F.coalesce(step(value).over(self._in_slice()), "_carried"))
 
-    def _border_groups(self):
-        """The rows of each slice's first and last key, the only ones that can go on in another."""
-        borders = self.rows.groupBy(_SLICE).agg(F.array(F.min(self.key), F.max(self.key)).alias("keys"))
-        borders = borders.select(_SLICE, F.explode("keys").alias(self.key))
-        return self.rows.join(borders, [self.key, _SLICE], "left_semi").groupBy(self.key, _SLICE)
+    def _cut_groups(self) -> GroupedData:
+        return self.rows.where(F.col(self.key).isin(self.cut_keys)).groupBy(self.key, _SLICE)
 
     def _add(self, name: str, carried: DataFrame, value: Column) -> "Sequences":
         joined = self.rows.join(carried, [self.key, _SLICE], "left")

@@ -7,20 +7,19 @@ therefore stands for several items at once. Signatures that are hot all the same
 """
 
 import math
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.expressions import or_empty
+from ludomart.functions.expressions import constant
 from ludomart.operators.baskets import Baskets
-from ludomart.operators.skew import TILE_SIDE, tiled_join
+from ludomart.operators.skew import TILE_SIDE, fan_out, tiled_join
 from ludomart.storage.scratch import materialize
 
 # Items per signature, by the size of the larger set of a pair: (from size, to size, items). Longer
 # sets have longer prefixes, and take fewer items to keep their number of signatures in the hundreds.
-_SIGNATURE_WIDTHS = ((1, 24, 4), (25, 60, 3), (61, 200, 2), (201, 2**31 - 1, 1))
+_SIZE_CLASSES = ((1, 24, 4), (25, 60, 3), (61, 200, 2), (201, 2**31 - 1, 1))
 
 _SAMPLE_WIDTH = 4
 _MISS_PROBABILITY = 0.01
@@ -43,20 +42,13 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, min_size: int, tile_s
         .agg(rare_first),
         "ordered-sets",
     )
-    size = F.size("items")
-
-    def signatures(least_shared: Fraction, least_size: Callable[[int], int]) -> Column:
-        spare = size - F.ceil(size * least_shared.numerator / least_shared.denominator).cast("int")
-        by_width = []
-        for low, high, width in _SIGNATURE_WIDTHS:
-            width = min(width, math.ceil(threshold * max(low, min_size)))
-            subsets = _subset_hashes(F.slice("items", 1, spare + width), width, F.lit(low))
-            by_width.append(or_empty(F.when(size.between(least_size(low), high), subsets)))
-        return F.concat(*by_width)
-
-    as_larger = signatures(threshold, lambda low: low)
-    as_smaller = signatures(2 * threshold / (1 + threshold), lambda low: math.ceil(threshold * low))
-    candidates = _candidates(_signed(ordered, as_larger), _signed(ordered, as_smaller), threshold, tile_side)
+    # A set is signed as the larger of a pair for its own size class, and as the smaller for every
+    # class that a larger partner could have. The smaller set must share more of its items.
+    classes = [(low, high, min(width, math.ceil(threshold * max(low, min_size)))) for low, high, width in _SIZE_CLASSES]
+    partner_classes = [(math.ceil(threshold * low), high, width) for low, high, width in classes]
+    larger = _prefix_signatures(ordered, threshold, classes)
+    smaller = _prefix_signatures(ordered, 2 * threshold / (1 + threshold), partner_classes)
+    candidates = _candidates(larger, smaller, threshold, tile_side)
     return _verify_and_expand(candidates, sets, members, threshold, tile_side)
 
 
@@ -76,10 +68,10 @@ def probably_similar_baskets(
     agreement = math.prod((least_shared - i) / (least_shared / threshold - i) for i in range(width))
     orders = 1 if agreement == 1 else math.ceil(math.log(_MISS_PROBABILITY) / math.log(1 - agreement))
 
-    def sample(order: Column) -> Column:
-        return F.xxhash64(F.slice(F.sort_array(F.transform("items", lambda i: F.xxhash64(order, i))), 1, width))
-
-    signed = materialize(_signed(sets, F.transform(F.sequence(F.lit(1), F.lit(orders)), sample)), "samples")
+    shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64("number", item)))
+    sample = F.xxhash64(F.slice(shuffled, 1, width)).alias("signature")
+    signed = fan_out(sets, "set_id", F.lit(orders)).select("set_id", F.size("items").alias("size"), sample)
+    signed = materialize(signed, "samples")
     return _verify_and_expand(_candidates(signed, signed, threshold, tile_side), sets, members, threshold, tile_side)
 
 
@@ -91,19 +83,21 @@ def _distinct_sets(baskets: Baskets, min_size: int) -> tuple[DataFrame, DataFram
     return sets, large.join(sets, "items").select("set_id", "basket")
 
 
-def _subset_hashes(items: Column, width: int, seed: Column) -> Column:
-    """A hash of each subset of `width` of the items."""
-    if width == 1:
-        return F.transform(items, lambda item: F.xxhash64(seed, item))
-
-    def starting_with(item: Column, position: Column) -> Column:
-        return _subset_hashes(F.slice(items, position + 2, F.size(items)), width - 1, F.xxhash64(seed, item))
-
-    return F.flatten(F.transform(items, starting_with))
-
-
-def _signed(sets: DataFrame, signatures: Column) -> DataFrame:
-    return sets.select("set_id", F.size("items").alias("size"), F.explode(signatures).alias("signature"))
+def _prefix_signatures(sets: DataFrame, least_shared: Fraction, classes: list[tuple[int, int, int]]) -> DataFrame:
+    """A hash of every way to pick a class's number of items from a set's prefix."""
+    size, position = F.col("size"), F.col("position")
+    spare = size - F.ceil(size * least_shared.numerator / least_shared.denominator).cast("int")
+    picks = (
+        sets.withColumns({"size": F.size("items"), "position": F.lit(-1), "signature": F.lit(0)})
+        .withColumn("class", F.explode(constant(classes, "array<array<int>>")))
+        .where("size BETWEEN class[0] AND class[1]")
+    )
+    for picked in range(max(width for _, _, width in classes)):
+        # A signature that is complete stays at its last position.
+        choices = F.when(F.col("class")[2] > picked, F.sequence(position + 1, spare + picked))
+        picks = picks.withColumn("position", F.explode(choices.otherwise(F.array(position))))
+        picks = picks.withColumn("signature", F.xxhash64("signature", F.col("items")[position]))
+    return picks.select("set_id", "size", "signature")
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction, tile_side: int) -> DataFrame:

@@ -13,7 +13,7 @@ from ludomart.operators.flatten import flatten_records
 from ludomart.plans.places import open_store, output_folder
 from ludomart.sources.inputs import Inputs
 from ludomart.sources.landing import land_pages, scan_pages
-from ludomart.sources.pages import PAGE_KEY, distinct_pages, object_records, parse_pages
+from ludomart.sources.pages import AS_VARIANT, PAGE_KEY, distinct_pages, page_records, parse_pages
 from ludomart.storage.tables import Table
 
 # The release days that the catalog is meant to cover.
@@ -97,13 +97,12 @@ def extract_game_records(
 
 def flatten_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf field of every game record under its dotted path, to explore what is sent."""
-    records = object_records(parse_pages(distinct_pages(Inputs(spark, data_dir).game_pages())))
+    records = page_records(parse_pages(distinct_pages(Inputs(spark, data_dir).game_pages()), AS_VARIANT))
     return flatten_records(records.select("fetch_id", "page_no", "pos", "record"))
 
 
 def _ingest(inputs: Inputs, pages: DataFrame, load: Load, target: str | None) -> DataFrame:
     """Run a load of one entity. A table that is still absent starts from the data folder's rows."""
     store = open_store(inputs.spark, target)
-    store.seed(inputs.raw_tables(load.entities))
-    load_pages(pages, load, store)
+    load_pages(pages, load, store, initial=inputs.raw_tables(load.entities))
     return store.read(*load.entities)

@@ -12,13 +12,13 @@ from ludomart.sources.inputs import Inputs
 def predict_critic_score(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Estimate the critics' score, which most games lack, from their other attributes."""
     folder = _model_folder(spark, target, "critic_score")
-    return scores.train_and_predict(Inputs(spark, data_dir).games(), scores.CRITIC_SCORE, folder)
+    return scores.train_and_predict(Inputs(spark, data_dir).games_for_parsing(), scores.CRITIC_SCORE, folder)
 
 
 def predict_player_rating(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Predict how players will rate each game from what is known at release."""
     folder = _model_folder(spark, target, "player_rating")
-    return scores.train_and_predict(Inputs(spark, data_dir).games(), scores.PLAYER_RATING, folder)
+    return scores.train_and_predict(Inputs(spark, data_dir).games_for_parsing(), scores.PLAYER_RATING, folder)
 
 
 def predict_genre(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from ludomart.warehouse.layers import Warehouse
 def open_catalog(spark: SparkSession, data_dir: str, *lookups: Lookup) -> Catalog:
     """The raw games of the data folder with the given lookup tables."""
     inputs = Inputs(spark, data_dir)
-    return Catalog(inputs.games(), {lookup: inputs.raw(lookup) for lookup in lookups})
+    return Catalog(inputs.games_for_parsing() if lookups else inputs.games(), {lookup: inputs.raw(lookup) for lookup in lookups})
 
 
 def output_folder(spark: SparkSession, target: str | None, name: str) -> str:

@@ -30,9 +30,8 @@ def pages_to_marts(spark: SparkSession, data_dir: str, target: str | None = None
     refreshed in full, because a fetch may bring a game with an old update time.
     """
     inputs, store, warehouse = Inputs(spark, data_dir), open_store(spark, target), open_warehouse(spark, target)
-    store.seed(inputs.raw_tables())
     loads = [(inputs.game_pages(), ALL_GAMES), (inputs.lookup_pages(), ALL_LOOKUPS)]
-    run_together(spark, (partial(load_pages, pages, load, store) for pages, load in loads))
+    run_together(spark, (partial(load_pages, pages, load, store, inputs.raw_tables()) for pages, load in loads))
     build.build_warehouse(replicate(store.read_all(), warehouse), warehouse, full_refresh=True)
     return build.star_summary(warehouse)
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.operators.skew import cluster_for_folders
-from ludomart.sources.inputs import GAME_PAGES_SCHEMA
+from ludomart.sources.inputs import SCHEMAS
 from ludomart.sources.pages import parse_pages
 
 GOOD, BAD = "good", "bad"
 
 _FOLDERS = ["quality", "entity", "folder_day"]
-_SCHEMA = f"{GAME_PAGES_SCHEMA}, quality string, entity string, folder_day date"
+_SCHEMA = SCHEMAS["game_pages"] + ", quality string, entity string, folder_day date"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 

@@ -1,34 +1,95 @@
-"""Opening landed responses: `{"count": n, "next": url or null, "results": [record, ...]}`."""
+"""Opening landed responses: `{"count": n, "next": url or null, "results": [record, ...]}`.
 
-from collections.abc import Sequence
+Parsing is most of what a job over pages costs, so a body is parsed once, straight into the form in
+which the job wants its records. The rare body that this cannot read exactly, such as one with a
+number among its records, is parsed again as variants, which can hold any JSON.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.coercion import coerce
 from ludomart.functions.expressions import let, or_empty
-from ludomart.functions.json_values import elements_of, integer_of, parse_as, string_of
+from ludomart.functions.json_values import elements_of, fields_of, integer_of, parse_as, string_of, text_of
 from ludomart.operators.merge import latest
 
 PAGE_KEY = ("entity", "fetch_id", "page_no")
 FIRST_ERROR_STATUS = 400
 
 
-def distinct_pages(pages: DataFrame, key: Sequence[str] = PAGE_KEY) -> DataFrame:
-    """One row per page that was landed more than once.
+@dataclass(frozen=True)
+class RecordForm:
+    """How records are held: their Spark `type`, and how to get there `from_variant`.
+
+    Read as text, a JSON string loses its quotes and may pass for another kind of value. A body that
+    contains one of the `warning_signs` could hold such a string, and takes the variant route.
+    """
+
+    type: str
+    from_variant: Callable[[Column], Column]
+    warning_signs: tuple[str, ...] = ()
+    is_exact: Callable[[Column], Column] | None = None
+
+
+# Only the `id`, for `record_id`. All else is skipped, so this is also the fastest way to count.
+AS_ID = RecordForm(
+    "struct<id: string>",
+    lambda record: F.struct(integer_of(F.try_variant_get(record, "$.id", "variant")).cast("string").alias("id")),
+)
+
+AS_VARIANT = RecordForm("variant", lambda record: record)
+
+# JSON text, or null for a JSON null.
+AS_TEXT = RecordForm(
+    "string",
+    lambda record: F.nullif(F.to_json(record), F.lit("null")),
+    warning_signs=('"{', "\\u007"),
+    is_exact=lambda text: text.isNull() | text.startswith("{"),
+)
+
+
+@cache
+def as_fields(booleans: tuple[str, ...] = ()) -> RecordForm:
+    """A map from field name to text, where nested values are JSON; null for a record that is no object.
+
+    In the fields named in `booleans`, a quoted `"true"` or `"false"` keeps its quotes.
+    """
+
+    def text(name: Column, value: Column) -> Column:
+        poses_as_boolean = name.isin(list(booleans)) & string_of(value).isin("true", "false")
+        # A variant forgets the fraction of 2.0, which is no more an integer here than elsewhere.
+        is_decimal = F.schema_of_variant(value).startswith("DECIMAL")
+        lost_fraction = is_decimal & coerce(text_of(value), "bigint").isNotNull()
+        return (
+            F.when(poses_as_boolean, F.to_json(value))
+            .when(lost_fraction, F.concat(text_of(value), F.lit(".0")))
+            .otherwise(text_of(value))
+        )
+
+    signs = ('true"', 'false"', "\\u006", "\\u007") if booleans else ()
+    return RecordForm("map<string, string>", lambda record: F.transform_values(fields_of(record), text), signs)
+
+
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per page, however often it was landed.
 
     This shuffles the bodies. A job that boils pages down to a few columns does better to drop the
     copies afterwards.
     """
-    return latest(pages, key, ["fetched_at"])
+    return latest(pages, PAGE_KEY, ["fetched_at"])
 
 
-def parse_pages(pages: DataFrame, only: Column | None = None) -> DataFrame:
+def parse_pages(pages: DataFrame, form: RecordForm = AS_ID, only: Column | None = None) -> DataFrame:
     """Add `is_good`, `has_next`, `listed_count`, `record_count` and `results` to landed pages.
 
     A page is good if its status is no error and its body is one complete JSON object; the other
-    new columns are null for bad pages. `results` holds the JSON text of each element, and is empty
-    if the response has no such array. Pages that fail the condition `only` count as bad unparsed.
+    new columns are null for bad pages. `results` holds the records in the given form, and is empty
+    if the response has no such array. Pages that fail the condition `only` count as bad, unparsed.
 
     Spark repeats the parse for every filter on these columns, so aggregate them conditionally, or
     use `page_records`, in place of filtering.
@@ -36,63 +97,47 @@ def parse_pages(pages: DataFrame, only: Column | None = None) -> DataFrame:
     readable = F.col("http_status") < FIRST_ERROR_STATUS
     if only is not None:
         readable &= only
-    page = F.col("_page")
-    is_good = page.isNotNull()
-    results = F.when(is_good, or_empty(page["results"]))
-    return (
-        pages.withColumn("_page", F.when(readable, _envelope(F.col("body"))))
-        .withColumns(
-            {
-                "is_good": is_good,
-                "has_next": F.when(is_good, F.coalesce(string_of(page["next"]) != "", F.lit(False))),
-                "listed_count": integer_of(page["count"]),
-                "record_count": F.array_size(results),
-                "results": results,
-            }
-        )
-        .drop("_page")
-    )
+    return pages.withColumn("_page", F.when(readable, _envelope(form))).withColumns(_page_facts()).drop("_page")
 
 
 def page_records(parsed: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
-    """One row per element of `results`: its place `pos`, from 1, and its JSON text `record`.
+    """One row per element of `results`: its place `pos`, from 1, and the `record`.
 
     With `keep_empty_pages`, a bad or empty page gives one row in which both are null.
     """
-    pos = F.col("pos")
-    rows = parsed.select("*", F.posexplode_outer("results").alias("pos", "record")).drop("body", "results")
-    if not keep_empty_pages:
-        rows = rows.where(pos.isNotNull())
-    record = F.when(pos.isNotNull(), F.coalesce("record", F.lit("null")))
-    return rows.withColumns({"pos": pos + 1, "record": record})
-
-
-def object_records(parsed: DataFrame) -> DataFrame:
-    """The rows of `page_records` whose record is a JSON object."""
-    return page_records(parsed).where(F.col("record").startswith("{"))
+    rows = parsed.selectExpr("*", "posexplode_outer(results) AS (pos, record)").drop("body", "results")
+    return (rows if keep_empty_pages else rows.where("pos IS NOT NULL")).withColumn("pos", F.expr("pos + 1"))
 
 
 def record_id(record: Column) -> Column:
-    """The `id` of a record if it is an integer, possibly quoted; else null."""
-    return let(F.from_json(record, "id string")["id"], lambda text: coerce(text, "bigint"))
-
-
-def _envelope(body: Column) -> Column:
-    """Parse a body, cutting the records out as text where that is safe.
-
-    Reading `results` as strings is several times faster than rebuilding text from variants. But it
-    strips the quotes off an element that is itself a string, and it rejects a `results` that is no
-    array. Bodies that could hold either are parsed again as variants.
-    """
-    shape = "struct<count: variant, next: variant, results: {}>"
-    # A string can pass for an object only if it starts with a brace, plain or escaped.
-    may_disguise = body.contains('"{') | body.contains('"\\u007')
-    quick = let(
-        F.when(~may_disguise, parse_as(body, shape.format("array<string>"))),
-        lambda page: F.when(F.forall(page["results"], lambda r: r.isNull() | r.startswith("{")), page),
-    )
-    thorough = let(
+    """The `id` of a record in the form `AS_ID` or `as_fields` if it is an integer, possibly quoted."""
+    return coerce(record["id"], "bigint")
+
+
+@cache
+def _envelope(form: RecordForm) -> Column:
+    body, shape = F.col("body"), "struct<count: variant, next: variant, results: {}>"
+    direct = parse_as(body, shape.format(f"array<{form.type}>"))
+    if form.warning_signs:
+        direct = F.when(~reduce(or_, map(body.contains, form.warning_signs)), direct)
+    if form.is_exact:
+        direct = let(direct, lambda page: F.when(F.forall(page["results"], form.is_exact), page))
+    through_variants = let(
         parse_as(body, shape.format("variant")),
-        lambda page: page.withField("results", F.transform(elements_of(page["results"]), lambda r: F.to_json(r))),
+        lambda page: page.withField("results", F.transform(elements_of(page["results"]), form.from_variant)),
     )
-    return F.coalesce(quick, thorough)
+    return F.coalesce(direct, through_variants)
+
+
+@cache
+def _page_facts() -> dict[str, Column]:
+    page = F.col("_page")
+    is_good = page.isNotNull()
+    results = F.when(is_good, or_empty(page["results"]))
+    return {
+        "is_good": is_good,
+        "has_next": F.when(is_good, F.coalesce(string_of(page["next"]) != "", F.lit(False))),
+        "listed_count": integer_of(page["count"]),
+        "record_count": F.array_size(results),
+        "results": results,
+    }

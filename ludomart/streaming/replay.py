@@ -3,25 +3,18 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from ludomart.session import run_together
 from ludomart.storage.files import Files
 from ludomart.storage.scratch import scratch_folder
+from ludomart.streaming.runner import watch_folder
 
 DELIVERIES = 3
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The stream of rows in Parquet files that appear at any depth below `folder`."""
-    # A file that is moved in keeps its old modification time, and must not be skipped for it.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
 def replay(
     tables: Sequence[DataFrame], together_by: str, job: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:

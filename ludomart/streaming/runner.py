@@ -1,9 +1,17 @@
-"""Starting a stream that hands each micro-batch to a batch writer."""
+"""Reading arriving files as a stream, and handing each micro-batch to a batch writer."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+
+def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+    """The stream of rows in Parquet files that appear at any depth below `folder`."""
+    # A file that is moved in keeps its old modification time, and must not be skipped for it.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def start(

@@ -38,7 +38,7 @@ class Catalog:
     def ids(self, lookup: Lookup) -> Column:
         """The ids that a game's array names, known or not, with repeats; never null."""
         if dict(self.games.dtypes)[lookup.name] == "string":
-            return integers_at(F.col(lookup.name), lookup.id_path)
+            return integers_at(lookup.name, lookup.id_path)
         return F.col(lookup.name)
 
     def distinct_ids(self, lookup: Lookup) -> Column:

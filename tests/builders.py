@@ -7,16 +7,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ludomart.entities import ENTITIES
-from ludomart.sources.inputs import GAME_CHANGES_SCHEMA, GAME_PAGES_SCHEMA, LOOKUP_PAGES_SCHEMA
-
-SCHEMAS = {
-    "game_pages": GAME_PAGES_SCHEMA,
-    "lookup_pages": LOOKUP_PAGES_SCHEMA,
-    "game_changes": GAME_CHANGES_SCHEMA,
-    **{f"raw_{entity.name}": entity.schema for entity in ENTITIES},
-}
+from ludomart.sources.inputs import SCHEMAS
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -78,3 +74,15 @@ def change(change_id: int, synced_at: str, game_id: int, rating: str | None = No
 
 def entries(key: str, *ids: int) -> list[dict]:
     return [{key: id_, "name": f"{key.removesuffix('_id')} {id_}"} for id_ in ids]
+
+
+def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of literal rows that needs no Python worker to be read."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    return spark.createDataFrame(table, schema)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, in a job that dies while it is being written."""
+    return rows.repartition(2).where(F.assert_true(F.rand() < 0, "made to fail").isNull())

@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ludomart.plans.sql import expand
-from tests.builders import SCHEMAS
+from ludomart.sources.inputs import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

@@ -35,3 +35,18 @@ def sample_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return awkward_catalog.write(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

@@ -1,10 +1,11 @@
 """Questions asked per platform or store. One of them may carry most of the catalog."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.entities import PLATFORMS, STORES
 from ludomart.functions.measures import exact_sum, ratio
+from ludomart.storage.scratch import materialize
 from ludomart.warehouse.catalog import Catalog
 
 
@@ -12,7 +13,8 @@ def top_games_by_platform(catalog: Catalog) -> DataFrame:
     """Every platform link of a rated game with its rank on that platform; ties go 1, 1, 3.
 
     Ranking the links themselves would sort a platform in one task. A rating has at most 2,000
-    values, so the ranks are worked out on each platform's histogram and joined back.
+    values, so the ranks are worked out on each platform's histogram. Stored, they are seen to be
+    small enough to broadcast, and the links are never shuffled.
     """
     links = catalog.links(PLATFORMS, "name", "rating").where(F.col("rating").isNotNull())
     at_least_as_good = F.sum("count").over(Window.partitionBy("platform_id").orderBy(F.desc("rating")))
@@ -22,7 +24,7 @@ def top_games_by_platform(catalog: Catalog) -> DataFrame:
         .withColumn("platform_rank", (at_least_as_good - F.col("count") + 1).cast("int"))
         .join(catalog.dimension(PLATFORMS), "platform_id")
     )
-    return links.join(ranks, ["platform_id", "rating"]).select(
+    return links.join(materialize(ranks, "ranks"), ["platform_id", "rating"]).select(
         "platform_name", "platform_rank", F.col("name").alias("game_name"), "rating"
     )
 
@@ -82,7 +84,7 @@ def exclusives(catalog: Catalog) -> DataFrame:
     entries = catalog.entries(lookups=outlets)
     is_exclusive = F.col("outlets") == 1
 
-    def mean_rating(chosen):
+    def mean_rating(chosen: Column) -> Column:
         return ratio(F.sum(F.when(chosen, F.col("rating_sum"))), F.sum(F.when(chosen, F.col("rated"))))
 
     # Games with the same ids are summed up first; few combinations of outlets exist.

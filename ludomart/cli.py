@@ -1,4 +1,4 @@
-"""The command line: run a job, follow a folder with a stream, replicate a database, compact a table."""
+"""The command line: fetch pages, run a job, follow an inbox, replicate a database, compact a table."""
 
 import argparse
 import inspect
@@ -12,15 +12,17 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from ludomart.entities import ENTITIES
+from ludomart.ingest.loader import EVERYTHING
 from ludomart.plans.directory import Job, all_jobs
-from ludomart.plans.live import LIVE_STREAMS, follow
+from ludomart.plans.live import LIVE_STREAMS, deliver_pages, follow
 from ludomart.plans.places import open_warehouse
 from ludomart.session import build_session
-from ludomart.sources import jdbc
+from ludomart.sources import jdbc, service
 from ludomart.storage.tables import Table
 from ludomart.warehouse.replication import replicate
 
 _TARGET_HELP = "folder that holds the store, the warehouse, exports and models"
+_INBOX_HELP = "data folder whose page and change tables are folders that files arrive in"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -38,6 +40,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    fetches = service.fetches_for(spark, args.first_day, args.last_day or args.first_day)
+    api_key = Path(args.key_file).read_text().strip()
+    deliver_pages(service.fetch_pages(fetches, args.url, api_key, EVERYTHING.page_caps, args.connections), args.inbox)
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     follow(spark, args.stream, args.inbox, args.data, args.target, args.every).awaitTermination()
 
@@ -64,9 +72,18 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         _describe_job(jobs.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__), job)
 
+    fetch = commands.add_parser("fetch", help="fetch the games of some release days, and the lookup lists")
+    fetch.add_argument("--url", required=True, help="address below which the service has its five lists")
+    fetch.add_argument("--key-file", required=True, help="file that holds the API key")
+    fetch.add_argument("--first-day", required=True, type=date.fromisoformat)
+    fetch.add_argument("--last-day", type=date.fromisoformat, help="default: the first day")
+    fetch.add_argument("--connections", type=int, default=8, help="fetches that run at once")
+    fetch.add_argument("--inbox", required=True, help=_INBOX_HELP)
+    fetch.set_defaults(command=_fetch)
+
     stream = commands.add_parser("follow", help="keep tables current from Parquet files as they arrive")
     stream.add_argument("stream", choices=LIVE_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder with a subfolder of arriving files per input table")
+    stream.add_argument("--inbox", required=True, help=_INBOX_HELP)
     stream.add_argument("--data", required=True, help="data folder that tables start from on the first run")
     stream.add_argument("--target", required=True, help=_TARGET_HELP)
     stream.add_argument("--every", help="interval such as '1 minute'; without it, stop after catching up")

@@ -1,6 +1,6 @@
 """Keys derived from column values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stands for null inside a hashed key, so that null and empty text give different keys.
@@ -16,6 +16,20 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
+def fingerprint(text: Column) -> Column:
+    """At most 32 bytes that stand in for text in comparisons, so that long JSON stays out of shuffles.
+
+    Shorter text stands for itself, longer text is replaced by its SHA-256, and null stays null.
+    """
+    data = text.cast("binary")
+    return F.when(F.octet_length(data) < 32, data).otherwise(F.unhex(F.sha2(data, 256)))
+
+
+def fingerprinted(rows: DataFrame) -> DataFrame:
+    """The rows with each text column replaced by its `fingerprint`."""
+    return rows.withColumns({name: fingerprint(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
+
+
 def day_key(day: Column) -> Column:
     """A date as `YYYY-MM-DD`."""
     return day.cast("string")

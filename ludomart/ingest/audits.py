@@ -74,23 +74,26 @@ def fetch_audit(game_pages: DataFrame, max_pages: int | None = DEFAULT_PAGE_CAP)
     """Where and why each fetch stopped, the records it read and missed, and the pages it ignored."""
     parsed = parse_pages(game_pages, only=paging.within_cap(max_pages))
     pages = materialize(parsed.drop("body", "results").distinct(), "page-facts")
+    ends = paging.fetch_ends(pages, ["fetch_id", "release_day"], max_pages)
+    landed = pages.groupBy("fetch_id").agg(
+        F.count_if(F.col("page_no") >= 1).alias("pages_landed"),
+        F.max(F.when(F.col("page_no") == 1, F.col("listed_count"))).alias("listed_count"),
+    )
+    read = (
+        paging.pages_read(pages, ends, ["fetch_id"])
+        .groupBy("fetch_id")
+        .agg(F.count("*").alias("pages_read"), F.sum("record_count").alias("records_read"))
+    )
     return (
-        pages.join(paging.fetch_ends(pages, ["fetch_id"], max_pages), "fetch_id")
-        .groupBy("fetch_id", "release_day", "stop_reason", "stop_page")
-        .agg(
-            F.coalesce(F.sum(F.when(paging.was_read(), F.col("record_count"))), F.lit(0)).alias("records_read"),
-            F.max(F.when(F.col("page_no") == 1, F.col("listed_count"))).alias("listed_count"),
-            F.count_if(F.col("page_no") > F.col("stop_page")).alias("pages_ignored"),
-        )
-        .select(
-            "fetch_id",
-            "release_day",
-            "stop_reason",
-            "stop_page",
+        ends.join(landed, "fetch_id")
+        .join(read, "fetch_id", "left")
+        .fillna(0, ["pages_read", "records_read"])
+        .selectExpr(
+            *ends.columns,
             "records_read",
             "listed_count",
-            (F.col("listed_count") - F.col("records_read")).alias("records_missed"),
-            "pages_ignored",
+            "listed_count - records_read AS records_missed",
+            "pages_landed - pages_read AS pages_ignored",
         )
     )
 

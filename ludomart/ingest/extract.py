@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import FETCH_ORDER, Entity, renames
@@ -10,12 +10,18 @@ from ludomart.functions.json_values import integer_of, string_of
 from ludomart.operators import paging
 from ludomart.operators.conform import boolean_fields, conform
 from ludomart.operators.merge import latest
-from ludomart.sources.pages import AS_TEXT, as_fields, distinct_pages, page_records, parse_pages, record_id
+from ludomart.sources.pages import (
+    AS_TEXT,
+    FETCH_KEY,
+    PAGE_KEY,
+    as_fields,
+    distinct_pages,
+    page_records,
+    parse_pages,
+    record_id,
+)
 from ludomart.storage.scratch import materialize
 
-_FETCH = ["entity", "fetch_id"]
-_PAGES_PER_BLOCK = 1 << 16
-
 
 def extract_records(
     pages: DataFrame, max_pages: paging.PageCap = None, stop_at_empty_page: bool = True
@@ -26,13 +32,9 @@ def extract_records(
     """
     reachable = distinct_pages(pages.where(paging.within_cap(max_pages)))
     parsed = materialize(parse_pages(reachable, AS_TEXT).drop("body"), "parsed-pages")
-    ends = paging.fetch_ends(parsed, _FETCH, max_pages, stop_at_empty_page)
-    pages_read = (
-        parsed.join(ends.where(F.col("stop_reason") != paging.BAD_PAGE), _FETCH)
-        .where(paging.was_read())
-        .select(*_FETCH, "page_no", "record_count")
-    )
-    records = page_records(parsed.join(_records_before(pages_read, _FETCH), [*_FETCH, "page_no"]))
+    ends = paging.fetch_ends(parsed, FETCH_KEY, max_pages, stop_at_empty_page)
+    read = paging.pages_read(parsed, ends.where(F.col("stop_reason") != paging.BAD_PAGE), FETCH_KEY)
+    records = page_records(parsed.join(paging.records_before(read, FETCH_KEY), list(PAGE_KEY)))
     record_no = (F.col("records_before") + F.col("pos")).cast("int").alias("record_no")
     record = F.coalesce("record", F.lit("null")).alias("record")
     return records.select(*pages.drop("body", "http_status").columns, record_no, record)
@@ -68,19 +70,3 @@ def last_listed(pages: DataFrame, entities: Sequence[Entity]) -> dict[Entity, Da
         entity: typed.where(F.col("entity") == entity.name).selectExpr(*renames(entity.fields))
         for entity in entities
     }
-
-
-def _records_before(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
-    """The records on each fetch's earlier pages, summed in blocks so that no fetch is too long."""
-    blocked = pages.withColumn("block", F.floor(F.col("page_no") / _PAGES_PER_BLOCK))
-    count = F.col("record_count")
-    before_block = F.sum(count).over(Window.partitionBy(*fetch).orderBy("block")) - count
-    before_page = F.sum(count).over(Window.partitionBy(*fetch, "block").orderBy("page_no")) - count
-    blocks = (
-        blocked.groupBy(*fetch, "block")
-        .agg(F.sum(count).alias("record_count"))
-        .select(*fetch, "block", before_block.alias("before_block"))
-    )
-    return blocked.join(blocks, [*fetch, "block"]).select(
-        *fetch, "page_no", (F.col("before_block") + before_page).alias("records_before")
-    )

@@ -14,13 +14,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.entities import FETCH_ORDER, GAMES, LOOKUPS, TAGS, Entity, Field, renames
+from ludomart.entities import ENTITIES, FETCH_ORDER, GAMES, LOOKUPS, TAGS, Entity, Field, renames
 from ludomart.functions.expressions import constant
 from ludomart.ingest.store import Store
 from ludomart.operators import paging
 from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
 from ludomart.session import run_together
-from ludomart.sources.pages import as_fields, page_records, parse_pages
+from ludomart.sources.pages import FETCH_KEY, as_fields, page_records, parse_pages
 from ludomart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,6 @@ COMPACT_COLUMNS = (
 
 NULL_KEY, REPEATED_KEY, BAD_VALUE = "null_key", "repeated_key", "bad_value"
 
-_FETCH = ["entity", "fetch_id"]
-
 
 @dataclass(frozen=True)
 class Load:
@@ -87,6 +85,7 @@ class Load:
 
 ALL_GAMES = Load.of(GAMES, DEFAULT_PAGE_CAP)
 ALL_LOOKUPS = Load("lookups", LOOKUPS, {TAGS.name: DEFAULT_PAGE_CAP})
+EVERYTHING = Load("everything", ENTITIES, {**ALL_GAMES.page_caps, **ALL_LOOKUPS.page_caps})
 COMPACT_GAMES = Load(
     "games_compact", (GAMES,), {GAMES.name: COMPACT_PAGE_CAP}, stop_at_empty_page=False, columns=COMPACT_COLUMNS
 )
@@ -104,9 +103,7 @@ def load_pages(
     and the expected fields that none of its records had. Loading pages again changes nothing.
     """
     creations = [partial(store.create_if_absent, entity, (initial or {}).get(entity)) for entity in load.entities]
-    *_, staged = run_together(
-        pages.sparkSession, [*creations, lambda: materialize(stage_records(pages, load), "staged-records")]
-    )
+    *_, staged = run_together(pages.sparkSession, [*creations, partial(stage_records, pages, load)])
     verdicts = store.fetch_log(load.name).delete_insert(judge_fetches(staged, load))
 
     def upsert(entity: Entity) -> None:
@@ -118,41 +115,37 @@ def load_pages(
 
 
 def stage_records(pages: DataFrame, load: Load) -> DataFrame:
-    """One typed row per record, and one row with a null `pos` per page that has none."""
+    """One typed row per record, and one row with a null `pos` per page that has none, in scratch space."""
     types = {f.source: f.type for entity in load.entities for f in load.fields(entity)}
     own_pages = pages.where(F.col("entity").isin([entity.name for entity in load.entities]))
     if "release_day" not in pages.columns:
         own_pages = own_pages.withColumn("release_day", F.lit(None).cast("date"))
     parsed = parse_pages(own_pages, as_fields(boolean_fields(types)), only=paging.within_cap(load.page_cap()))
     records = page_records(parsed, keep_empty_pages=True)
-    return conform(records.withColumn("absent", absent_mask(load.expected_fields())), types)
+    typed = conform(records.withColumn("absent", absent_mask(load.expected_fields())), types)
+    return materialize(typed, "staged-records")
 
 
 def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:
     """The fetch log's rows for the staged records."""
-    one_row_per_page = staged.where(F.coalesce("pos", F.lit(1)) == 1)
-    ends = paging.fetch_ends(one_row_per_page, _FETCH, load.page_cap(), load.stop_at_empty_page)
-    fetch = [*_FETCH, "fetched_at", "release_day", "stop_reason", "stop_page"]
+    one_row_per_page = staged.where("pos IS NULL OR pos = 1")
+    fetch = [*FETCH_KEY, "fetched_at", "release_day"]
+    ends = paging.fetch_ends(one_row_per_page, fetch, load.page_cap(), load.stop_at_empty_page)
 
     # Copies of a page hold an id at the same place, so only a real repeat has two places.
-    place = F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("pos")
-    is_read = F.col("is_read")
-    per_id = (
-        staged.join(ends, _FETCH)
-        .groupBy(
-            *fetch,
-            "id",
-            (paging.was_read() & F.col("pos").isNotNull()).alias("is_read"),
-            F.get("violations.field_name", 0).alias("bad_field"),
-        )
+    place = F.expr("shiftleft(bigint(page_no), 32) + pos")
+    findings = (
+        paging.pages_read(staged.where("pos IS NOT NULL"), ends, FETCH_KEY)
+        .groupBy(*FETCH_KEY, "id", F.get("violations.field_name", 0).alias("bad_field"))
         .agg((F.min(place) < F.max(place)).alias("repeats"), F.bit_and("absent").alias("absent"))
-    )
-    per_fetch = per_id.groupBy(*fetch).agg(
-        F.count_if(is_read).alias("ids"),
-        F.bool_or(is_read & F.col("id").isNull()).alias("lacks_id"),
-        F.min(F.when(is_read & F.col("repeats"), F.col("id"))).alias("repeated_id"),
-        F.min(F.when(is_read, F.col("bad_field"))).alias("bad_field"),
-        F.bit_and(F.when(is_read, F.col("absent"))).alias("absent"),
+        .groupBy(*FETCH_KEY)
+        .agg(
+            F.count("*").alias("ids"),
+            F.expr("bool_or(id IS NULL) AS lacks_id"),
+            F.expr("min(id) FILTER (WHERE repeats) AS repeated_id"),
+            F.min("bad_field").alias("bad_field"),
+            F.bit_and("absent").alias("absent"),
+        )
     )
 
     def cause(failure: str, *detail: Column | str) -> Column:
@@ -164,23 +157,20 @@ def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:
         .when(F.col("lacks_id"), cause(NULL_KEY, F.lit("field id")))
         .when(F.col("repeated_id").isNotNull(), cause(REPEATED_KEY, F.lit("id"), "repeated_id"))
     )
-    return per_fetch.withColumn("verdict", verdict).select(
-        *fetch,
+    judged = ends.join(findings, list(FETCH_KEY), "left").withColumn("verdict", verdict)
+    return judged.select(
+        *ends.columns,
         "verdict.*",
-        F.when(F.col("verdict").isNull(), F.col("ids")).otherwise(0).alias("records_loaded"),
+        F.expr("IF(verdict IS NULL, coalesce(ids, 0), 0) AS records_loaded"),
         masked_names(load.expected_fields(), F.col("absent")).alias("missing_fields"),
     )
 
 
 def accepted_rows(staged: DataFrame, verdicts: DataFrame, load: Load, entity: Entity) -> DataFrame:
-    """The records that the entity's accepted fetches read, under their column names."""
-    accepted = verdicts.where(F.col("failure").isNull()).select(*_FETCH, "stop_page")
-    return (
-        staged.where((F.col("entity") == entity.name) & F.col("pos").isNotNull())
-        .join(accepted, _FETCH)
-        .where(paging.was_read())
-        .selectExpr(*renames(load.fields(entity)), *FETCH_ORDER)
-    )
+    """The records that the entity's accepted fetches read, under their column names, copies included."""
+    records = staged.where((F.col("entity") == entity.name) & F.col("pos").isNotNull())
+    accepted = paging.pages_read(records, verdicts.where("failure IS NULL"), FETCH_KEY)
+    return accepted.selectExpr(*renames(load.fields(entity)), *FETCH_ORDER)
 
 
 def _warn(verdicts: DataFrame) -> None:

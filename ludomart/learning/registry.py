@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.functions.expressions import constant
 from ludomart.storage.tables import Table
 from ludomart.storage.versions import Versions
 
@@ -37,7 +38,6 @@ class ModelFolder:
         self.spark = spark
         self.root = root
         self._pipelines = Versions(spark, f"{root}/pipeline")
-        self._scores = Versions(spark, f"{root}/score")
 
     def save_pipeline(self, model: PipelineModel) -> None:
         version = self._pipelines.reserve("model")
@@ -55,8 +55,10 @@ class ModelFolder:
         return Table(self.spark, f"{self.root}/{name}").read()
 
     def report(self, score: Score) -> None:
-        self._scores.publish(self._scores.reserve("score"), **asdict(score))
+        """Log the score, and store it as the one-row table `score`."""
         log.info("%s: %s", self.root, score)
+        row = constant([asdict(score)], "array<struct<metric string, held_out_games long, model double, baseline double>>")
+        self.save_table("score", self.spark.tvf.inline(row))
 
     def score(self) -> Score:
-        return Score(**self._scores.notes(self._scores.newest()))
+        return Score(*self.load_table("score").first())

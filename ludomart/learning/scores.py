@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ludomart.entities import LOOKUPS
 from ludomart.functions.json_values import integers_at
 from ludomart.learning.registry import ModelFolder, Score, is_held_out
+from ludomart.operators.skew import spread_for_parsing
 from ludomart.session import run_together
 from ludomart.storage.scratch import materialize
 
@@ -64,7 +65,7 @@ CRITIC_SCORE = Target(
 
 def train_and_predict(games: DataFrame, target: Target, folder: ModelFolder) -> DataFrame:
     """Learn from the games that are not held out, store model and score, and predict for all games."""
-    examples = materialize(_examples(games, target), "examples")
+    examples = materialize(_examples(spread_for_parsing(games, "game_id"), target), "examples")
     training = examples.where(F.col("label").isNotNull() & ~F.col("is_held_out"))
     size, mean, deviation = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
     if not size:

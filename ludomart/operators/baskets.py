@@ -91,12 +91,14 @@ class Baskets:
         most_returned = 2 * one_in
         tracked = _TRACKED_PER_INVERSE_ERROR * most_returned
         # The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+        # The last step has a constant key because merging fails on a partition without sketches.
         sketch = (
             self._without_items_below(threshold)
             ._pairs()
             .select(F.concat_ws(" ", "item_a", "item_b").alias("pair"), F.spark_partition_id().alias("task"))
             .groupBy(F.col("task") % _SKETCH_MERGERS)
             .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch"))
+            .groupBy(F.lit("all"))
             .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         )
         items = F.split("item", " ").cast("array<bigint>")

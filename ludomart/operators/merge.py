@@ -37,14 +37,14 @@ def delete_insert(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], deleting: DataFrame | None = None
 ) -> DataFrame:
     """Drop the target's rows whose key is in `deleting`, by default the batch; add the whole batch."""
-    deleted_keys = (batch if deleting is None else deleting).select(*keys)
+    deleted_keys = (batch if deleting is None else deleting).select(*keys).distinct()
     kept = target.join(deleted_keys, list(keys), "left_anti")
     return kept.select(target.columns).unionByName(batch.select(target.columns))
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], last_by: Sequence[str]) -> DataFrame:
     """The target after each key's last batch row has replaced its row or been added."""
-    return delete_insert(target, latest(batch, keys, last_by), keys, deleting=batch.select(*keys).distinct())
+    return delete_insert(target, latest(batch, keys, last_by), keys, deleting=batch)
 
 
 def upsert_newer(
@@ -53,7 +53,7 @@ def upsert_newer(
     """Like `upsert`, but a target row stays if it is greater by `order_by` than the batch's rows."""
     touched = batch.select(*keys).distinct()
     rivals = target.where(F.col(order_by[0]).isNotNull()).join(touched, list(keys), "left_semi")
-    return delete_insert(target, latest(batch.unionByName(rivals), keys, order_by), keys, deleting=touched)
+    return delete_insert(target, latest(batch.unionByName(rivals), keys, order_by), keys, deleting=batch)
 
 
 def complete_from(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ at once: every page proposes where a walk would stop, and a fetch ends at its le
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.expressions import constant
@@ -23,6 +23,8 @@ MISSING_PAGE, BAD_PAGE, EMPTY_PAGE, LAST_PAGE, PAGE_CAP = (
 _FINDINGS = [MISSING_PAGE, BAD_PAGE, EMPTY_PAGE, LAST_PAGE, "go_on"]
 _MISSING, _BAD, _EMPTY, _LAST, _GO_ON = range(len(_FINDINGS))
 
+_PAGES_PER_BLOCK = 4096
+
 PageCap = Column | int | None
 
 
@@ -31,11 +33,6 @@ def within_cap(max_pages: PageCap) -> Column:
     return (F.col("page_no") >= 1) & F.coalesce(F.col("page_no") <= F.lit(max_pages), F.lit(True))
 
 
-def was_read() -> Column:
-    """Whether the walk reached this row's page, for rows joined to the result of `fetch_ends`."""
-    return F.col("page_no").between(1, F.col("stop_page"))
-
-
 def fetch_ends(
     pages: DataFrame, fetch: Sequence[str], max_pages: PageCap = None, stop_at_empty_page: bool = True
 ) -> DataFrame:
@@ -72,3 +69,40 @@ def fetch_ends(
         .alias("stop_reason"),
         F.least("number", cap).cast("int").alias("stop_page"),
     )
+
+
+def pages_read(rows: DataFrame, ends: DataFrame, fetch: Sequence[str]) -> DataFrame:
+    """The rows, of pages or of their records, that lie on a page which a fetch in `ends` read.
+
+    Fetches are matched block by block, so a very long one is spread over many tasks.
+    """
+    blocks = ends.select(*fetch, "stop_page", F.explode(F.sequence(F.lit(0), _block("stop_page"))).alias("_block"))
+    return (
+        rows.withColumn("_block", _block("page_no"))
+        .join(blocks, [*fetch, "_block"])
+        .where("page_no BETWEEN 1 AND stop_page")
+        .drop("_block", "stop_page")
+    )
+
+
+def records_before(pages: DataFrame, fetch: Sequence[str]) -> DataFrame:
+    """For each of the distinct `pages`, the number of `records_before` it in its fetch.
+
+    The running sum is taken within blocks and then over them, so that no fetch is too long.
+    """
+    blocked = pages.withColumn("_block", _block("page_no"))
+    count = F.col("record_count")
+    before_block = F.sum(count).over(Window.partitionBy(*fetch).orderBy("_block")) - count
+    before_page = F.sum(count).over(Window.partitionBy(*fetch, "_block").orderBy("page_no")) - count
+    blocks = (
+        blocked.groupBy(*fetch, "_block")
+        .agg(F.sum(count).alias("record_count"))
+        .select(*fetch, "_block", before_block.alias("before_block"))
+    )
+    return blocked.join(blocks, [*fetch, "_block"]).select(
+        *fetch, "page_no", (F.col("before_block") + before_page).alias("records_before")
+    )
+
+
+def _block(page_column: str) -> Column:
+    return F.expr(f"{page_column} div {_PAGES_PER_BLOCK}")

@@ -15,6 +15,9 @@ from ludomart.storage.scratch import materialize
 WORK_PER_PIECE = 250_000
 TILE_SIDE = 1_000
 
+_SMALL_BYTES = 64 << 20
+_BYTES_PER_PARSING_TASK = 256 << 10
+
 
 def fan_out(
     rows: DataFrame, key: str, count: Column, work: Column | None = None, work_per_piece: int = WORK_PER_PIECE
@@ -75,4 +78,22 @@ def tiled_join(
 
 def cluster_for_folders(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
     """Arrange rows for a partitioned write: one file for a small folder, many tasks for a hot one."""
+    # With little data the cost lies in creating files, and a rebalance would leave that to one task.
+    if _estimated_bytes(rows) < _SMALL_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder_columns)
     return rows.hint("rebalance", *folder_columns)
+
+
+def spread_for_parsing(rows: DataFrame, *unique_key: str) -> DataFrame:
+    """Deal out a table of JSON text that is too small for its scan to keep all cores busy.
+
+    Spark splits files by their compressed size, which says little about the cost of parsing them.
+    A large table already has enough splits and is returned as it is.
+    """
+    size = _estimated_bytes(rows)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks, *unique_key) if tasks > 1 and size < _SMALL_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

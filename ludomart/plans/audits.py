@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.entities import GAMES, LOOKUPS
 from ludomart.ingest import audits
+from ludomart.ingest.loader import EVERYTHING, judge_fetches, stage_records
 from ludomart.plans.ingestion import FIRST_RELEASE_DAY, LAST_RELEASE_DAY
 from ludomart.plans.places import open_catalog
 from ludomart.sources.inputs import Inputs
@@ -32,6 +33,12 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.fetch_audit(Inputs(spark, data_dir).game_pages())
 
 
+def fetch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of all five loads: whether each fetch would load, and if not, why."""
+    staged = stage_records(Inputs(spark, data_dir).all_pages(), EVERYTHING)
+    return judge_fetches(staged, EVERYTHING).select("entity", "fetch_id", "fetched_at", "failure", "records_loaded")
+
+
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds that each entity's records really have, and when each was seen."""
     return audits.record_schema_drift(Inputs(spark, data_dir).all_pages())

@@ -8,8 +8,19 @@ from pyspark.sql import functions as F
 from ludomart.entities import GAMES, GENRES, PLATFORMS, STORES, TAGS
 from ludomart.ingest import extract
 from ludomart.ingest.backfill import backfill
-from ludomart.ingest.loader import COMPACT_GAMES, DEFAULT_PAGE_CAP, Load, load_pages
+from ludomart.ingest.loader import (
+    ALL_GAMES,
+    ALL_LOOKUPS,
+    COMPACT_GAMES,
+    DEFAULT_PAGE_CAP,
+    Load,
+    accepted_rows,
+    judge_fetches,
+    load_pages,
+    stage_records,
+)
 from ludomart.operators.flatten import flatten_records
+from ludomart.operators.merge import latest
 from ludomart.plans.places import open_store, output_folder
 from ludomart.sources.inputs import Inputs
 from ludomart.sources.landing import land_pages, scan_pages
@@ -95,6 +106,20 @@ def extract_game_records(
     return table.replace(extract.describe_game_records(records))
 
 
+def extract_lookup_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the records that each fetch of a lookup list reads, in order and untyped, and return them."""
+    records = extract.extract_records(Inputs(spark, data_dir).lookup_pages(), ALL_LOOKUPS.page_cap())
+    table = Table(spark, output_folder(spark, target, "extracts/lookups"))
+    return table.replace(records.select("entity", "fetch_id", "record_no", "fetched_at", "page_no", "record"))
+
+
+def typed_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game record that a load would accept, renamed, cleaned and typed, with its fetch."""
+    staged = stage_records(Inputs(spark, data_dir).game_pages(), ALL_GAMES)
+    accepted = accepted_rows(staged, judge_fetches(staged, ALL_GAMES), ALL_GAMES, GAMES)
+    return latest(accepted, ["fetch_id", GAMES.key], ["fetched_at"])
+
+
 def flatten_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf field of every game record under its dotted path, to explore what is sent."""
     records = page_records(parse_pages(distinct_pages(Inputs(spark, data_dir).game_pages()), AS_VARIANT))

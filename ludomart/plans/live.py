@@ -1,18 +1,32 @@
-"""Following folders of arriving Parquet files with the library's streams."""
+"""Live operation: fetching pages into an inbox, and following an inbox with the library's streams.
+
+An inbox has a folder of Parquet files for each of `game_pages`, `lookup_pages` and `game_changes`,
+named as in a data folder. The same folder can thus serve the streams and the batch jobs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.entities import TAGS
+from ludomart.entities import GAMES, LOOKUPS, TAGS
 from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS
 from ludomart.plans.places import open_store, open_warehouse
 from ludomart.sources.inputs import FEED_SCHEMAS, Inputs, combine_pages, label_game_pages
+from ludomart.storage.scratch import materialize
 from ludomart.streaming import monitors
 from ludomart.streaming.runner import watch_folder
 from ludomart.streaming.tables import GamesReplica, TagMarts, ingest_pages
 
 _CHANGE_MONITORS = {m.name: m for m in (monitors.CHANGE_ACTIVITY, monitors.RATING_MOVES, monitors.EDIT_BURSTS)}
-LIVE_STREAMS = ("games", "lookups", "replica", "tag_marts", "fetch_health", *_CHANGE_MONITORS)
+LIVE_STREAMS = ("games", "lookups", "replica", "tag_marts", "warehouse", "fetch_health", *_CHANGE_MONITORS)
+
+
+def deliver_pages(pages: DataFrame, inbox: str) -> None:
+    """Append freshly fetched pages to the inbox, with all pages of a fetch in one file."""
+    fetched = materialize(pages, "fetched-pages").repartition("fetch_id")
+    is_game = F.col("entity") == GAMES.name
+    fetched.where(is_game).drop("entity").write.mode("append").parquet(f"{inbox}/game_pages.parquet")
+    fetched.where(~is_game).drop("release_day").write.mode("append").parquet(f"{inbox}/lookup_pages.parquet")
 
 
 def follow(
@@ -20,13 +34,12 @@ def follow(
 ) -> StreamingQuery:
     """Start or resume one of `LIVE_STREAMS`, with its tables and checkpoint below `target`.
 
-    Files arrive in `game_pages`, `lookup_pages` and `game_changes` below `inbox`. Tables that do not
-    exist yet start from the raw tables of `data_dir`.
+    Tables that do not exist yet start from the raw tables of `data_dir`.
     """
     inputs, store, warehouse = Inputs(spark, data_dir), open_store(spark, target), open_warehouse(spark, target)
 
     def arriving(table: str) -> DataFrame:
-        return watch_folder(spark, f"{inbox}/{table}", FEED_SCHEMAS[table])
+        return watch_folder(spark, f"{inbox}/{table}.parquet", FEED_SCHEMAS[table])
 
     match stream:
         case "games":
@@ -39,6 +52,10 @@ def follow(
             tables = GamesReplica(warehouse) if stream == "replica" else TagMarts(warehouse, inputs.raw(TAGS))
             tables.create_if_absent(inputs.games())
             return tables.follow(arriving("game_changes"), every)
+        case "warehouse":
+            replica = GamesReplica(warehouse)
+            replica.create_if_absent(inputs.games())
+            return replica.follow_and_rebuild(arriving("game_changes"), lambda: inputs.raw_tables(LOOKUPS), every)
         case "fetch_health":
             pages = combine_pages(arriving("game_pages"), arriving("lookup_pages"))
             return monitors.FETCH_HEALTH.follow(pages, warehouse, every)

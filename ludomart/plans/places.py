@@ -2,8 +2,9 @@
 
 from pyspark.sql import SparkSession
 
-from ludomart.entities import Lookup
+from ludomart.entities import GAMES, Lookup
 from ludomart.ingest.store import Store
+from ludomart.operators.skew import spread_for_parsing
 from ludomart.sources.inputs import Inputs
 from ludomart.storage.scratch import scratch_folder
 from ludomart.warehouse.catalog import Catalog
@@ -13,7 +14,8 @@ from ludomart.warehouse.layers import Warehouse
 def open_catalog(spark: SparkSession, data_dir: str, *lookups: Lookup) -> Catalog:
     """The raw games of the data folder with the given lookup tables."""
     inputs = Inputs(spark, data_dir)
-    return Catalog(inputs.games_for_parsing() if lookups else inputs.games(), {lookup: inputs.raw(lookup) for lookup in lookups})
+    games = spread_for_parsing(inputs.games(), GAMES.key) if lookups else inputs.games()
+    return Catalog(games, {lookup: inputs.raw(lookup) for lookup in lookups})
 
 
 def output_folder(spark: SparkSession, target: str | None, name: str) -> str:

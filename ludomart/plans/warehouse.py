@@ -58,7 +58,7 @@ def refresh_warehouse(
     A warehouse that was never completed is first built from the raw tables as they are.
     """
     inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, target)
-    if not warehouse.table(MARTS, "games_by_genre").exists():
+    if not build.is_built(warehouse):
         build.build_warehouse(inputs.raw_tables(), warehouse)
     sources = {**inputs.raw_tables(), GAMES: _games_after(inputs, inputs.game_changes())}
     build.build_warehouse(sources, warehouse, full_refresh)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.entities import ENTITIES, GAMES, Entity
-from ludomart.storage.files import Files
+from ludomart.operators.skew import spread_for_parsing
 
 _RESPONSE = "fetch_id bigint, page_no int, fetched_at timestamp_ntz, http_status int, body string"
 FEED_SCHEMAS = {
@@ -24,9 +24,6 @@ FEED_SCHEMAS = {
 }
 SCHEMAS = {**FEED_SCHEMAS, **{f"raw_{entity.name}": entity.schema for entity in ENTITIES}}
 
-_WELL_SPLIT_BYTES_PER_CORE = 8 << 20
-_BYTES_PER_PARSING_TASK = 256 << 10
-
 
 def label_game_pages(game_pages: DataFrame) -> DataFrame:
     """Give game pages the `entity` column that lookup pages have."""
@@ -46,10 +43,10 @@ class Inputs:
     folder: str
 
     def game_pages(self) -> DataFrame:
-        return label_game_pages(self._read_for_parsing("game_pages"))
+        return label_game_pages(spread_for_parsing(self._read("game_pages")))
 
     def lookup_pages(self) -> DataFrame:
-        return self._read_for_parsing("lookup_pages")
+        return spread_for_parsing(self._read("lookup_pages"))
 
     def all_pages(self) -> DataFrame:
         return combine_pages(self.game_pages(), self.lookup_pages())
@@ -63,26 +60,8 @@ class Inputs:
     def games(self) -> DataFrame:
         return self.raw(GAMES)
 
-    def games_for_parsing(self) -> DataFrame:
-        """The games, for a job that opens their JSON columns."""
-        return self._read_for_parsing("raw_games", GAMES.key)
-
     def raw_tables(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in entities}
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
-
-    def _read_for_parsing(self, table: str, *keys: str) -> DataFrame:
-        """Read a table of JSON text, and deal it out if it is too small for the scan to use all cores.
-
-        Spark splits files by their compressed size, which says little about the cost of parsing
-        them. A large table already has enough splits and is never shuffled here.
-        """
-        rows, path = self._read(table), self._path(table)
-        size, cores = Files(self.spark, path).size(path), self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-        return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _WELL_SPLIT_BYTES_PER_CORE else rows
-
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")

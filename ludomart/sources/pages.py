@@ -18,7 +18,8 @@ from ludomart.functions.expressions import let, or_empty
 from ludomart.functions.json_values import elements_of, fields_of, integer_of, parse_as, string_of, text_of
 from ludomart.operators.merge import latest
 
-PAGE_KEY = ("entity", "fetch_id", "page_no")
+FETCH_KEY = ("entity", "fetch_id")
+PAGE_KEY = (*FETCH_KEY, "page_no")
 FIRST_ERROR_STATUS = 400
 
 

@@ -40,9 +40,6 @@ class Files:
             stream.close()
         self.rename(draft, path)
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -57,9 +57,8 @@ class Table:
                 base.withColumn(_VERSION, F.lit(0)), changes.drop(_DELETED), keys, [*order_by, _VERSION]
             )
         else:
-            if len(change_sets) > 1:
-                changes = merge.last_batch(changes, keys, F.col(_VERSION))
-            merged = merge.delete_insert(base, changes.where(~F.col(_DELETED)), keys, deleting=changes)
+            last = merge.last_batch(changes, keys, F.col(_VERSION)) if len(change_sets) > 1 else changes
+            merged = merge.delete_insert(base, last.where(~F.col(_DELETED)), keys, deleting=changes)
         return merged.select(base.columns)
 
     def replace(self, rows: DataFrame, audit: Audit | None = None, label: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def replay(
     def deal(index: int) -> DataFrame:
         dealt = tables[index].withColumn("delivery", F.pmod(F.xxhash64(together_by), F.lit(deliveries)))
         dealt.write.partitionBy("delivery").parquet(f"{root}/waiting-{index}")
-        files.make_folder(f"{root}/inbox-{index}")
+        # An empty first file makes the job run, and create its tables, even if no row ever arrives.
+        tables[index].limit(0).write.parquet(f"{root}/inbox-{index}")
         return watch_folder(spark, f"{root}/inbox-{index}", tables[index].schema)
 
     streams = run_together(spark, (partial(deal, index) for index in range(len(tables))))

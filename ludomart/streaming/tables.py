@@ -4,13 +4,14 @@ They hold no state in Spark: the tables are the state. Every stored row remember
 order of writes, so rows may arrive late, out of order or twice, and no watermark drops any.
 """
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.entities import CHANGE_ORDER, GAMES, TAGS
+from ludomart.entities import CHANGE_ORDER, GAMES, TAGS, Entity
 from ludomart.ingest.loader import Load, load_pages
 from ludomart.ingest.store import Store
 from ludomart.operators.merge import latest
@@ -20,7 +21,7 @@ from ludomart.storage.tables import KeyedTable
 from ludomart.streaming.runner import start
 from ludomart.warehouse import star
 from ludomart.warehouse.bridges import replace_links
-from ludomart.warehouse.build import build_marts
+from ludomart.warehouse.build import build_marts, build_warehouse, is_built
 from ludomart.warehouse.catalog import Catalog
 from ludomart.warehouse.layers import MARTS, RAW, STAGING, Warehouse
 
@@ -37,6 +38,7 @@ class GamesReplica:
     def __init__(self, warehouse: Warehouse):
         self.table = _ordered_by_change(warehouse, RAW, GAMES.name)
         self._checkpoint = warehouse.checkpoint("games_replica")
+        self._warehouse = warehouse
 
     def create_if_absent(self, games: DataFrame) -> None:
         self.table.create_if_absent(_before_all_changes(games.select(GAMES.columns)))
@@ -44,6 +46,25 @@ class GamesReplica:
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         return start(changes, lambda batch, _: self.table.upsert(batch), self._checkpoint, every)
 
+    def follow_and_rebuild(
+        self, changes: DataFrame, lookups: Callable[[], Mapping[Entity, DataFrame]], every: str | None = None
+    ) -> StreamingQuery:
+        """Like `follow`, and after each batch advance staging and rebuild all marts.
+
+        `lookups` reads the four raw lookup tables as they stand at that moment.
+        """
+
+        def rebuild() -> None:
+            build_warehouse({GAMES: self.table.read(), **lookups()}, self._warehouse)
+
+        def write_batch(batch: DataFrame, _: int) -> None:
+            self.table.upsert(batch)
+            rebuild()
+
+        if not is_built(self._warehouse):
+            rebuild()
+        return start(changes, write_batch, self._checkpoint, every)
+
 
 class TagMarts:
     """The tag bridge and the tag popularity table, following the replication feed.

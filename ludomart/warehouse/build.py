@@ -49,6 +49,11 @@ def build_marts(
     return dict(zip(models, run_together(warehouse.spark, (partial(build, model) for model in models))))
 
 
+def is_built(warehouse: Warehouse) -> bool:
+    """Whether every mart has been published at least once."""
+    return all(warehouse.table(MARTS, model).exists() for model in MART_MODELS)
+
+
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows of each of the nineteen models."""
     models = [(STAGING, entity.name) for entity in ENTITIES] + [(MARTS, name) for name in MART_MODELS]

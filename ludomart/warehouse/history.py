@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.entities import CHANGE_ORDER, GAMES, GENRES
+from ludomart.functions.keys import fingerprinted
 from ludomart.functions.measures import exact_sum, ratio
 from ludomart.operators.merge import latest
 from ludomart.operators.sequences import Sequences
@@ -16,9 +17,6 @@ from ludomart.warehouse.catalog import Catalog
 
 TRACKED_COLUMNS = ["name", "slug", "released"]
 
-# Text up to this many bytes is compared as it is, and longer text by its SHA-256.
-_DIGEST_BYTES = 32
-
 
 def game_history(games: DataFrame, changes: DataFrame) -> DataFrame:
     """A game dimension with history: one row per period of unchanged title, slug and release date."""
@@ -44,16 +42,14 @@ def game_history(games: DataFrame, changes: DataFrame) -> DataFrame:
 
 def column_change_summary(games: DataFrame, changes: DataFrame) -> DataFrame:
     """Per day and column: how many writes changed it, in how many games, and to or from null."""
-    fields = GAMES.fields[1:]
-    names = [field.name for field in fields]
-    comparable = [_shortened(field.name) if field.type == "string" else field.name for field in fields]
+    names = GAMES.columns[1:]
     differences = ", ".join(
         f"IF({name} <=> previous.{name}, NULL, named_struct("
         f"'column_name', '{name}', 'to_null', {name} IS NULL, 'from_null', previous.{name} IS NULL))"
         for name in names
     )
     return (
-        _versions(games, changes, comparable)
+        _versions(fingerprinted(games), fingerprinted(changes), names)
         .with_previous("previous", names)
         .rows.where(F.col("previous").isNotNull())
         .selectExpr("CAST(synced_at AS date) AS sync_day", "game_id", f"inline(array({differences}))")
@@ -122,13 +118,7 @@ def genre_daily_snapshots(catalog: Catalog, changes: DataFrame) -> DataFrame:
     )
 
 
-def _versions(games: DataFrame, changes: DataFrame, columns: list[Column | str]) -> Sequences:
+def _versions(games: DataFrame, changes: DataFrame, columns: list[str]) -> Sequences:
     writes = changes.select("game_id", *CHANGE_ORDER, *columns).distinct()
     versions = writes.unionByName(games.select("game_id", *columns), allowMissingColumns=True)
     return Sequences.of(versions, "game_id", CHANGE_ORDER)
-
-
-def _shortened(name: str) -> Column:
-    """Stands in for text in comparisons, so that kilobytes of JSON stay out of the shuffles."""
-    text = F.col(name).cast("binary")
-    return F.when(F.octet_length(text) < _DIGEST_BYTES, text).otherwise(F.unhex(F.sha2(text, 256))).alias(name)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import Entity
+from ludomart.functions.keys import fingerprint
 from ludomart.session import run_together
 from ludomart.storage.tables import Table
 from ludomart.warehouse.layers import RAW, Warehouse
@@ -46,7 +47,7 @@ def profile_columns(tables: Mapping[Entity, DataFrame]) -> DataFrame:
 
     return (
         reduce(lambda left, right: left.unionByName(right), (cells(*table) for table in tables.items()))
-        .groupBy("table_name", "column_name", "value")
+        .groupBy("table_name", "column_name", fingerprint(F.col("value")).alias("value"))
         .count()
         .groupBy("table_name", "column_name")
         .agg(

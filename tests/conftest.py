@@ -5,6 +5,7 @@ import pytest
 
 from ludomart.session import build_session
 from tests import awkward_catalog
+from tests.builders import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_catalog.write(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -2,6 +2,7 @@
 
 import pytest
 
+from ludomart.plans import learning
 from ludomart.plans.directory import all_jobs
 from ludomart.plans.sql import equivalent_sql, has_equivalent_sql
 from tests.comparing import assert_matches_sql
@@ -9,10 +10,20 @@ from tests.comparing import assert_matches_sql
 JOBS = {name: job for name, job in all_jobs().items() if has_equivalent_sql(name)}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_only_estimates_and_learned_results_have_no_sql():
+    inexact = {name for name, job in all_jobs().items() if name.startswith("approx_") or job.__module__ == learning.__name__}
+    assert set(all_jobs()) - set(JOBS) == inexact
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     # These jobs cut nested values out of a response, and are free to respell them.
-    rewrites_json = "ingest" in name or "extract" in name
+    rewrites_json = "ingest" in name or name.startswith(("extract", "typed"))
     assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(name), data_dir, rewrites_json)
+
+
+@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(JOBS)))
+def test_other_jobs_give_no_rows_for_empty_tables(spark, empty_dir, name):
+    assert all_jobs()[name](spark, empty_dir).collect() == []

@@ -25,7 +25,7 @@ def deliver(data_dir: str, inbox: Path, delivery: int) -> None:
         unit = "change_id" if table == "game_changes" else "fetch_id"
         rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
         part = [row for row in rows if delivery in random.Random(row[unit]).choices(range(3), k=2)]
-        write_rows(inbox / table / f"{delivery}.parquet", table, part)
+        write_rows(inbox / f"{table}.parquet" / f"{delivery}.parquet", table, part)
 
 
 @pytest.fixture
@@ -65,6 +65,14 @@ def test_replica(spark, awkward_dir, follow_with_crash):
     assert_matches_sql(warehouse.read(RAW, "games"), equivalent_sql("stream_replicate_games"), awkward_dir)
 
 
+def test_the_whole_warehouse_follows_the_feed(spark, awkward_dir, tmp_path):
+    for delivery in range(3):
+        deliver(awkward_dir, tmp_path / "inbox", delivery)
+    follow(spark, "warehouse", str(tmp_path / "inbox"), awkward_dir, str(tmp_path)).awaitTermination()
+    analysis = open_warehouse(spark, str(tmp_path)).read(MARTS, "games_by_genre")
+    assert_matches_sql(analysis, equivalent_sql("refresh_warehouse"), awkward_dir)
+
+
 @pytest.mark.parametrize("crash_after", ["tag_popularity", "staging/game_tags"])
 def test_tag_marts(spark, awkward_dir, follow_with_crash, crash_after):
     warehouse = open_warehouse(spark, follow_with_crash("tag_marts", crash_after))
@@ -86,11 +94,11 @@ def test_a_late_write_joins_two_bursts_in_a_running_stream(spark, tmp_path):
     def arrive(name: str, *times: str) -> None:
         rows = [change(int(time.replace(":", "")), f"2026-01-01 {time}", 1) for time in times]
         write_rows(tmp_path / name, "game_changes", rows)
-        (tmp_path / name).rename(inbox / "game_changes" / name)
+        (tmp_path / name).rename(inbox / "game_changes.parquet" / name)
         stream.processAllAvailable()
 
     inbox, target = tmp_path / "inbox", str(tmp_path)
-    (inbox / "game_changes").mkdir(parents=True)
+    (inbox / "game_changes.parquet").mkdir(parents=True)
     bursts = open_warehouse(spark, target).table(MONITORING, "edit_bursts")
     stream = follow(spark, "edit_bursts", str(inbox), data_folder(tmp_path), target, every="100 milliseconds")
     try:

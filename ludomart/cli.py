@@ -1,4 +1,4 @@
-"""The command line: fetch pages, run a job, follow an inbox, replicate a database, compact a table."""
+"""The command line: run any job, or operate a live warehouse step by step."""
 
 import argparse
 import inspect
@@ -19,6 +19,8 @@ from ludomart.plans.places import open_warehouse
 from ludomart.session import build_session
 from ludomart.sources import jdbc, service
 from ludomart.storage.tables import Table
+from ludomart.warehouse.build import build_warehouse, row_counts
+from ludomart.warehouse.layers import RAW
 from ludomart.warehouse.replication import replicate
 
 _TARGET_HELP = "folder that holds the store, the warehouse, exports and models"
@@ -51,12 +53,21 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = Path(args.properties).read_text().splitlines() if args.properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
-    sources = {entity: jdbc.read_entity(spark, args.url, entity, args.connections, properties) for entity in ENTITIES}
+    if args.url:
+        lines = Path(args.properties).read_text().splitlines() if args.properties else []
+        properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+        sources = {e: jdbc.read_entity(spark, args.url, e, args.connections, properties) for e in ENTITIES}
+    else:
+        sources = open_store(spark, args.target).read_all()
     replicate(sources, open_warehouse(spark, args.target))
 
 
+def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = open_warehouse(spark, args.target)
+    build_warehouse(warehouse.entity_tables(RAW), warehouse, args.full_refresh)
+    row_counts(warehouse).orderBy("layer", "model").show(truncate=False)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     table = Table(spark, args.table)
     table.compact()
@@ -89,13 +100,18 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="interval such as '1 minute'; without it, stop after catching up")
     stream.set_defaults(command=_follow)
 
-    copy = commands.add_parser("replicate", help="copy the five keyed tables of a database into the raw layer")
-    copy.add_argument("--url", required=True, help="JDBC URL")
+    copy = commands.add_parser("replicate", help="copy the five keyed tables into the raw layer")
+    copy.add_argument("--url", help="JDBC URL of their database; without it, the target's own store is copied")
     copy.add_argument("--properties", help="file of name=value lines for the connection, such as user")
     copy.add_argument("--connections", type=int, default=jdbc.DEFAULT_CONNECTIONS, help="parallel reads per table")
     copy.add_argument("--target", required=True, help=_TARGET_HELP)
     copy.set_defaults(command=_replicate)
 
+    build = commands.add_parser("build", help="advance staging from the raw layer, and rebuild all marts")
+    build.add_argument("--target", required=True, help=_TARGET_HELP)
+    build.add_argument("--full-refresh", action="store_true", help="stage every row again")
+    build.set_defaults(command=_build)
+
     compact = commands.add_parser("compact", help="fold a table's changes in, and list its obsolete folders")
     compact.add_argument("table", help="folder of the table")
     compact.set_defaults(command=_compact)

@@ -131,6 +131,7 @@ def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:
     one_row_per_page = staged.where("pos IS NULL OR pos = 1")
     fetch = [*FETCH_KEY, "fetched_at", "release_day"]
     ends = paging.fetch_ends(one_row_per_page, fetch, load.page_cap(), load.stop_at_empty_page)
+    ends = materialize(ends, "fetch-ends")
 
     # Copies of a page hold an id at the same place, so only a real repeat has two places.
     place = F.expr("shiftleft(bigint(page_no), 32) + pos")
@@ -148,19 +149,16 @@ def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:
         )
     )
 
-    def cause(failure: str, *detail: Column | str) -> Column:
-        return F.struct(F.lit(failure).alias("failure"), F.concat_ws(" ", *detail).alias("detail"))
-
-    verdict = (
-        F.when(F.col("stop_reason") == paging.BAD_PAGE, cause(paging.BAD_PAGE, F.lit("page"), "stop_page"))
-        .when(F.col("bad_field").isNotNull(), cause(BAD_VALUE, F.lit("field"), "bad_field"))
-        .when(F.col("lacks_id"), cause(NULL_KEY, F.lit("field id")))
-        .when(F.col("repeated_id").isNotNull(), cause(REPEATED_KEY, F.lit("id"), "repeated_id"))
-    )
-    judged = ends.join(findings, list(FETCH_KEY), "left").withColumn("verdict", verdict)
+    verdict = f"""CASE
+        WHEN stop_reason = '{paging.BAD_PAGE}' THEN array('{paging.BAD_PAGE}', 'page ' || stop_page)
+        WHEN bad_field IS NOT NULL THEN array('{BAD_VALUE}', 'field ' || bad_field)
+        WHEN lacks_id THEN array('{NULL_KEY}', 'field id')
+        WHEN repeated_id IS NOT NULL THEN array('{REPEATED_KEY}', 'id ' || repeated_id) END"""
+    judged = ends.join(findings, list(FETCH_KEY), "left").withColumn("verdict", F.expr(verdict))
     return judged.select(
         *ends.columns,
-        "verdict.*",
+        F.expr("verdict[0] AS failure"),
+        F.expr("verdict[1] AS detail"),
         F.expr("IF(verdict IS NULL, coalesce(ids, 0), 0) AS records_loaded"),
         masked_names(load.expected_fields(), F.col("absent")).alias("missing_fields"),
     )

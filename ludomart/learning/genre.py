@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ludomart.entities import GENRES, TAGS
 from ludomart.functions.measures import ratio
 from ludomart.learning.registry import ModelFolder, Score, is_held_out
+from ludomart.session import full_parallelism
 from ludomart.warehouse.catalog import Catalog
 
 # A tag's vote counts half once it is on this many training games.
@@ -46,9 +47,13 @@ def predict(catalog: Catalog, folder: ModelFolder) -> DataFrame:
     votes = folder.load_table("tag_votes").unionByName(general, allowMissingColumns=True)
     # Whole numbers add up alike in any order, so games with equal tags always get the same genre.
     votes = votes.withColumn("vote", (F.col("vote") * 1e9).cast("bigint"))
-    voters = catalog.members(TAGS, "game_id").groupBy("game_id").agg(F.collect_list("tag_id").alias("tags"))
+    # This is the only shuffle: all that follows is grouped by game.
     return (
-        voters.select("game_id", F.explode(F.array_append("tags", F.lit(None))).alias("voter"))
+        catalog.members(TAGS, "game_id")
+        .repartition(full_parallelism(folder.spark), "game_id")
+        .groupBy("game_id")
+        .agg(F.collect_list("tag_id").alias("tags"))
+        .select("game_id", F.explode(F.array_append("tags", F.lit(None))).alias("voter"))
         .join(votes, F.col("voter").eqNullSafe(F.col("tag_id")))
         .groupBy("game_id", "genre_id")
         .agg(F.sum("vote").alias("votes"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ludomart.operators.graphs import Graph, cached_graph
 from ludomart.storage.scratch import materialize
 
+_TIE_BREAKER_SCALE = 1e-17
+
 
 def louvain(graph: Graph, levels: int = 3, sweeps: int = 2) -> DataFrame:
     """Each `node` with its `strength` and its `community`."""
@@ -60,12 +62,14 @@ def _sweep(graph: Graph, labels: DataFrame) -> DataFrame:
     share = strength / graph.total_weight
     is_own = F.col("community") == F.col("own")
     may_move = (own_total > strength) | (F.struct("total", "community") > F.struct("own_total", "own"))
-    offer = F.struct((F.col("pull") - share * F.col("total")).alias("gain"), "community")
-    best = F.max(F.when(~is_own & may_move, offer))
+    # A trace of a hash settles ties the same way in every run.
+    tie_breaker = F.hash("community") * _TIE_BREAKER_SCALE
+    gain = F.when(~is_own & may_move, F.col("pull") - share * F.col("total") + tie_breaker)
     staying = F.coalesce(F.max(F.when(is_own, F.col("pull"))), F.lit(0)) - share * (own_total - strength)
+    best = F.when(F.max(gain) > staying, F.max_by("community", gain)).otherwise(F.col("own"))
     return (
         pulls.groupBy("node", "strength", "own", "own_total")
-        .agg(F.when(best["gain"] > staying, best["community"]).otherwise(F.col("own")).alias("community"))
+        .agg(best.alias("community"))
         .select("node", "strength", "community")
     )
 

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from ludomart.functions.expressions import constant
 
-MISSING_PAGE, BAD_PAGE, EMPTY_PAGE, LAST_PAGE, PAGE_CAP = (
-    "missing_page",
-    "bad_page",
-    "empty_page",
-    "last_page",
-    "page_cap",
-)
+MISSING_PAGE = "missing_page"
+BAD_PAGE = "bad_page"
+EMPTY_PAGE = "empty_page"
+LAST_PAGE = "last_page"
+PAGE_CAP = "page_cap"
 
 # What is known of a page number, as a position in this list. Later entries override earlier ones.
 _FINDINGS = [MISSING_PAGE, BAD_PAGE, EMPTY_PAGE, LAST_PAGE, "go_on"]
@@ -41,33 +39,26 @@ def fetch_ends(
     `pages` has the `fetch` columns and `page_no`, `is_good`, `record_count` and `has_next`. Copies
     of a page do no harm. Only aggregates are used, so a fetch may have any number of pages.
     """
-    page_no = F.col("page_no").cast("bigint")
-    own_finding = (
-        F.when(~F.col("is_good"), _BAD)
-        .when(F.lit(stop_at_empty_page) & (F.col("record_count") == 0), _EMPTY)
-        .when(~F.col("has_next"), _LAST)
-        .otherwise(_GO_ON)
-    )
+    own_finding = f"""CASE
+        WHEN NOT is_good THEN {_BAD}
+        WHEN record_count = 0 AND {stop_at_empty_page} THEN {_EMPTY}
+        WHEN NOT has_next THEN {_LAST}
+        ELSE {_GO_ON} END"""
     # A page speaks for itself, and supposes its successor and page 1 missing until they speak.
-    proposals = F.arrays_zip(
-        F.array(page_no, page_no + 1, F.lit(1)).alias("number"),
-        F.array(own_finding, F.lit(_MISSING), F.lit(_MISSING)).alias("finding"),
-    )
-    first_stops = (
-        pages.select(*fetch, F.inline(proposals))
+    proposals = f"stack(3, bigint(page_no), {own_finding}, page_no + 1L, {_MISSING}, 1L, {_MISSING})"
+    return (
+        pages.selectExpr(*fetch, f"{proposals} AS (number, finding)")
         .groupBy(*fetch, "number")
         .agg(F.max("finding").alias("finding"))
-        .where((F.col("number") >= 1) & (F.col("finding") != _GO_ON))
+        .where(f"number >= 1 AND finding != {_GO_ON}")
         .groupBy(*fetch)
         .agg(F.min("number").alias("number"), F.min_by("finding", "number").alias("finding"))
-    )
-    cap = F.lit(max_pages).cast("int")
-    return first_stops.select(
-        *fetch,
-        F.when(F.col("number") > cap, PAGE_CAP)
-        .otherwise(constant(_FINDINGS, "array<string>")[F.col("finding")])
-        .alias("stop_reason"),
-        F.least("number", cap).cast("int").alias("stop_page"),
+        .withColumns({"cap": F.lit(max_pages).cast("int"), "reasons": constant(_FINDINGS, "array<string>")})
+        .selectExpr(
+            *fetch,
+            f"IF(number > cap, '{PAGE_CAP}', reasons[finding]) AS stop_reason",
+            "int(least(number, cap)) AS stop_page",
+        )
     )
 
 

@@ -28,13 +28,12 @@ def fan_out(
     much of it is cut into pieces that go to different tasks, and only there is it repeated, so the
     shuffle carries about one row per input row.
     """
-    count = F.greatest(count, F.lit(1)).cast("bigint")
-    pieces = F.least(F.greatest(F.ceil((count if work is None else work) / work_per_piece), F.lit(1)), count)
     return (
-        rows.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        rows.withColumns({"_count": F.greatest(count, F.lit(1)), "_work": count if work is None else work})
+        .selectExpr("*", f"least(greatest(ceil(_work / {work_per_piece}), 1), _count) AS _pieces")
+        .selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _piece")
         .repartition(full_parallelism(rows.sparkSession), key, "_piece")
-        .withColumn("number", F.explode(F.sequence("_piece", count - 1, pieces)))
-        .drop("_piece")
+        .selectExpr(*rows.columns, "explode(sequence(_piece, _count - 1, _pieces)) AS number")
     )
 
 

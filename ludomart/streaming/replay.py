@@ -25,20 +25,21 @@ def replay(
     checkpoint, and stops when it has caught up.
     """
     spark = tables[0].sparkSession
-    root = scratch_folder(spark, "replay")
-    files = Files(spark, root)
-
-    def deal(index: int) -> DataFrame:
-        dealt = tables[index].withColumn("delivery", F.pmod(F.xxhash64(together_by), F.lit(deliveries)))
-        dealt.write.partitionBy("delivery").parquet(f"{root}/waiting-{index}")
-        # An empty first file makes the job run, and create its tables, even if no row ever arrives.
-        tables[index].limit(0).write.parquet(f"{root}/inbox-{index}")
-        return watch_folder(spark, f"{root}/inbox-{index}", tables[index].schema)
-
-    streams = run_together(spark, (partial(deal, index) for index in range(len(tables))))
+    folders = [scratch_folder(spark, "replay") for _ in tables]
+    files = Files(spark, folders[0])
+
+    def deal(table: DataFrame, folder: str) -> DataFrame:
+        files.make_folder(f"{folder}/inbox")
+        dealt = table.withColumn("delivery", F.pmod(F.xxhash64(together_by), F.lit(deliveries)))
+        dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        if not any(name.startswith("delivery=") for name in files.names(f"{folder}/waiting")):
+            # With no row to deliver, an empty file still makes the job run and create its tables.
+            table.write.parquet(f"{folder}/inbox/empty")
+        return watch_folder(spark, f"{folder}/inbox", table.schema)
+
+    streams = run_together(spark, (partial(deal, *pair) for pair in zip(tables, folders)))
     for delivery in range(deliveries):
-        for index in range(len(tables)):
-            waiting = f"{root}/waiting-{index}/delivery={delivery}"
-            if files.exists(waiting):
-                files.rename(waiting, f"{root}/inbox-{index}/{delivery}")
+        for folder in folders:
+            if files.exists(f"{folder}/waiting/delivery={delivery}"):
+                files.rename(f"{folder}/waiting/delivery={delivery}", f"{folder}/inbox/{delivery}")
         job(*streams).awaitTermination()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ludomart.entities import GAMES, LOOKUPS, TAGS, Entity, Lookup
 from ludomart.functions.json_values import integers_at
 from ludomart.operators.baskets import Baskets
+from ludomart.operators.skew import spread_for_parsing
 from ludomart.storage.scratch import materialize
 
 
@@ -33,7 +34,8 @@ class Catalog:
     def parsed(self) -> "Catalog":
         """The same catalog with its JSON arrays parsed into scratch space, for use by many models."""
         arrays = {lookup.name: self.ids(lookup) for lookup in self.lookups}
-        return replace(self, games=materialize(self.games.withColumns(arrays), "parsed-games"))
+        games = spread_for_parsing(self.games, GAMES.key).withColumns(arrays)
+        return replace(self, games=materialize(games, "parsed-games"))
 
     def ids(self, lookup: Lookup) -> Column:
         """The ids that a game's array names, known or not, with repeats; never null."""

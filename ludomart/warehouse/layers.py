@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.entities import ENTITIES, Entity
+from ludomart.storage.files import Files
 from ludomart.storage.tables import KeyedTable, Table
 from ludomart.warehouse.catalog import Catalog
 
@@ -31,6 +32,16 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
+    def create_views(self) -> list[str]:
+        """Offer each table, as it stands now, to SQL as the temporary view `<layer>_<table>`."""
+        files, views = Files(self.spark, self.root), []
+        for layer in (RAW, STAGING, MARTS, MONITORING):
+            for name in files.names(f"{self.root}/{layer}"):
+                if self.table(layer, name).exists():
+                    views.append(f"{layer}_{name}")
+                    self.read(layer, name).createOrReplaceTempView(views[-1])
+        return views
+
     def entity_tables(self, layer: str) -> dict[Entity, DataFrame]:
         """The five tables of the raw or the staging layer."""
         return {entity: self.read(layer, entity.name) for entity in ENTITIES}

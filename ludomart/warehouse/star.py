@@ -49,23 +49,30 @@ def report_games(catalog: Catalog, rows_per_piece: int = WORK_PER_PIECE) -> Data
     A game travels through the shuffles as one row with four lists, and is multiplied only on its
     way out. Its combinations are numbered, and a game with very many is shared out by number.
     """
-    kinds = (PLATFORMS, GENRES, STORES, TAGS)
     entry = F.struct("entry_name", "domain")
     games = catalog.games.selectExpr(*MEASURES, *_DESCRIPTION)
-    listed = games.join(_lists_per_game(catalog, lambda own: F.collect_list(F.when(own, entry))), "game_id", "left")
-
-    sizes = [F.greatest(F.array_size(kind.name), F.lit(1)).cast("bigint") for kind in kinds]
-    numbered = fan_out(listed, "game_id", math.prod(sizes), work_per_piece=rows_per_piece)
-
-    # The number is read as four digits, each with the length of one list as its base.
-    rest, chosen = F.col("number"), []
-    for kind, size in zip(kinds, sizes):
-        link = F.get(kind.name, (rest % size).cast("int"))
-        chosen.append(link["entry_name"].alias(kind.label))
-        if kind == STORES:
-            chosen.append(link["domain"].alias("domain"))
-        rest = F.call_function("div", rest, size)
-    return numbered.select(*games.columns, *chosen)
+    lists = _lists_per_game(catalog, lambda is_own: F.collect_list(F.when(is_own, entry)))
+
+    # A combination's number is read as four digits, each with the length of one list as its base.
+    kinds = (PLATFORMS, GENRES, STORES, TAGS)
+    bases = [f"greatest(size({kind.name}), 1L)" for kind in kinds]
+    place_values = [" * ".join(["1", *bases[place + 1 :]]) for place in range(len(kinds))]
+    chosen = [
+        f"get({kind.name}, int(number div ({place_value}) % {base})) AS {kind.name}"
+        for kind, base, place_value in zip(kinds, bases, place_values)
+    ]
+    return (
+        fan_out(games.join(lists, "game_id", "left"), "game_id", F.expr(" * ".join(bases)), None, rows_per_piece)
+        .selectExpr(*games.columns, *chosen)
+        .selectExpr(
+            *games.columns,
+            "platforms.entry_name AS platform_name",
+            "genres.entry_name AS genre_name",
+            "stores.entry_name AS store_name",
+            "stores.domain",
+            "tags.entry_name AS tag_name",
+        )
+    )
 
 
 def game_profiles(catalog: Catalog) -> DataFrame:

@@ -68,6 +68,16 @@ def test_the_report_is_the_same_when_a_game_is_shared_among_tasks(built):
     assert rows_of(star.report_games(built.catalog(), rows_per_piece=5)) == rows_of(built.read(MARTS, "report_games"))
 
 
+def test_the_star_schema_can_be_joined_in_sql(spark, built):
+    assert len(built.create_views()) == 19
+    by_genre = spark.sql("""
+        SELECT genre_id, genre_name, count(DISTINCT game_key), double(avg(rating))
+        FROM marts_fact_games JOIN marts_bridge_games_genres USING (game_key) JOIN marts_dim_genres USING (genre_id)
+        GROUP BY ALL
+    """)
+    assert rows_of(by_genre) == rows_of(built.read(MARTS, "games_by_genre"))
+
+
 def test_analyses_run_on_the_staging_layer(built):
     by_genre = rows_of(genres.top_tags_by_genre(built.catalog()), "genre_id", "tag_id", "game_count", "tag_rank")
     assert by_genre == [(10, 7, 1, 1), (10, 8, 1, 1), (20, 7, 2, 1), (20, 8, 1, 2)]

@@ -20,30 +20,22 @@ QUANTILE_MEASURES = ("rating", "playtime", "ratings_count")
 def catalog_reach(catalog: Catalog) -> DataFrame:
     """Per genre and platform: its games, and an estimate of the distinct tags on them.
 
-    A game reaches each of its cells once, so the games are simply counted. Tags are first summed
-    per cell and tag, which shrinks the rows at codegen speed before the sketches see them.
+    A game reaches each of its cells once, so games are simply counted, at their first tag. Only a
+    count and a sketch per cell are shuffled.
     """
-    ids = {lookup.name: catalog.distinct_ids(lookup) for lookup in (GENRES, PLATFORMS, TAGS)}
-    # A null tag on every game counts the game itself.
-    cells = (
-        catalog.games.select(*(column.alias(name) for name, column in ids.items()))
+    known_tags = catalog.lookups[TAGS].select("tag_id", F.col("tag_id").alias("known_tag"))
+    sightings = (
+        catalog.games.select(*(catalog.distinct_ids(e).alias(e.name) for e in (GENRES, PLATFORMS, TAGS)))
+        .select("genres", "platforms", F.posexplode_outer("tags").alias("position", "tag_id"))
+        .join(known_tags, "tag_id", "left")
         .withColumn("genre_id", F.explode_outer("genres"))
         .withColumn("platform_id", F.explode_outer("platforms"))
-        .dropna(subset=["genre_id", "platform_id"])
-        .withColumn("tag_id", F.explode(F.array_append("tags", F.lit(None))))
-        .groupBy("genre_id", "platform_id", "tag_id")
-        .count()
     )
-    known_tags = catalog.lookups[TAGS].select("tag_id", F.col("tag_id").alias("known_tag"))
-    return (
-        catalog.known(catalog.known(cells, GENRES), PLATFORMS)
-        .join(known_tags, "tag_id", "left")
-        .groupBy("genre_id", "platform_id")
-        .agg(
-            F.sum(F.when(F.col("tag_id").isNull(), F.col("count"))).alias("approx_games"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("known_tag", HLL_PRECISION)).alias("approx_tags"),
-        )
+    cells = sightings.groupBy("genre_id", "platform_id").agg(
+        F.expr("count_if(position IS NULL OR position = 0) AS approx_games"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("known_tag", HLL_PRECISION)).alias("approx_tags"),
     )
+    return catalog.known(catalog.known(cells, GENRES), PLATFORMS)
 
 
 def genre_quantiles(catalog: Catalog) -> DataFrame:

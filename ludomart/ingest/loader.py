@@ -21,7 +21,7 @@ from ludomart.operators import paging
 from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
 from ludomart.session import run_together
 from ludomart.sources.pages import FETCH_KEY, as_fields, page_records, parse_pages
-from ludomart.storage.scratch import materialize
+from ludomart.storage.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -96,21 +96,19 @@ def load_pages(
 ) -> DataFrame:
     """Upsert the records of all sound fetches in `pages`, which must hold whole fetches.
 
-    Absent tables are created, from their `initial` rows if given.
-
-    Returns the rows added to the load's fetch log, one per fetch:
-    where it stopped, the `failure` that rejected it with a `detail` or null, its `records_loaded`
-    and the expected fields that none of its records had. Loading pages again changes nothing.
+    Absent tables are created first, from their `initial` rows if given. Loading the same pages again
+    changes nothing. Returns the verdicts of `judge_fetches`, which also go to the load's fetch log.
     """
-    creations = [partial(store.create_if_absent, entity, (initial or {}).get(entity)) for entity in load.entities]
-    *_, staged = run_together(pages.sparkSession, [*creations, partial(stage_records, pages, load)])
-    verdicts = store.fetch_log(load.name).delete_insert(judge_fetches(staged, load))
 
     def upsert(entity: Entity) -> None:
         store.table(entity).upsert(accepted_rows(staged, verdicts, load, entity))
 
-    upserts = [partial(upsert, entity) for entity in load.entities]
-    run_together(pages.sparkSession, [*upserts, partial(_warn, verdicts)])
+    spark = pages.sparkSession
+    creations = [partial(store.create_if_absent, entity, (initial or {}).get(entity)) for entity in load.entities]
+    with scratch_scope(spark):
+        staged, *_ = run_together(spark, [partial(stage_records, pages, load), *creations])
+        verdicts = store.fetch_log(load.name).delete_insert(judge_fetches(staged, load))
+        run_together(spark, [partial(_warn, verdicts), *(partial(upsert, entity) for entity in load.entities)])
     return verdicts
 
 
@@ -127,7 +125,11 @@ def stage_records(pages: DataFrame, load: Load) -> DataFrame:
 
 
 def judge_fetches(staged: DataFrame, load: Load) -> DataFrame:
-    """The fetch log's rows for the staged records."""
+    """One verdict per fetch of the staged records.
+
+    It says where the fetch stopped, the `failure` that rejects it with a `detail` (both null if it
+    is sound), its `records_loaded`, and the `missing_fields` that none of its records has.
+    """
     one_row_per_page = staged.where("pos IS NULL OR pos = 1")
     fetch = [*FETCH_KEY, "fetched_at", "release_day"]
     ends = paging.fetch_ends(one_row_per_page, fetch, load.page_cap(), load.stop_at_empty_page)

@@ -17,7 +17,8 @@ class Store:
     """The operational tables below `root`.
 
     Every row remembers the fetch that wrote it, and a later fetch always beats an earlier one. So
-    fetches can be loaded in any order, or again, by batch jobs and streams alike.
+    fetches can be loaded in any order, or again, by batch jobs and streams alike. A load of only
+    some columns completes its rows from the table as it stands, so run it after earlier full loads.
     """
 
     spark: SparkSession

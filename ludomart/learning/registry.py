@@ -57,8 +57,8 @@ class ModelFolder:
     def report(self, score: Score) -> None:
         """Log the score, and store it as the one-row table `score`."""
         log.info("%s: %s", self.root, score)
-        row = constant([asdict(score)], "array<struct<metric string, held_out_games long, model double, baseline double>>")
-        self.save_table("score", self.spark.tvf.inline(row))
+        columns = "metric string, held_out_games bigint, model double, baseline double"
+        self.save_table("score", self.spark.tvf.inline(constant([asdict(score)], f"array<struct<{columns}>>")))
 
     def score(self) -> Score:
         return Score(*self.load_table("score").first())

@@ -15,6 +15,7 @@ from ludomart.entities import TAGS
 from ludomart.functions.measures import ratio
 from ludomart.learning.registry import HELD_OUT_EVERY, ModelFolder, Score, is_held_out
 from ludomart.operators.baskets import Baskets
+from ludomart.operators.skew import broadcast_if_small
 from ludomart.session import full_parallelism
 from ludomart.warehouse.catalog import Catalog
 
@@ -55,7 +56,7 @@ def _hide_tags(tag_sets: Baskets) -> DataFrame:
     size = F.size("items")
     position = F.pmod(F.expr(f"basket div {HELD_OUT_EVERY}"), size).cast("int")
     hidden = F.when(is_held_out("basket") & (size >= MIN_TAGS_TO_HIDE_ONE), F.col("items")[position])
-    return tag_sets.rows.select("basket", F.array_except("items", F.array(hidden)).alias("items"), hidden.alias("hidden"))
+    return tag_sets.rows.withColumns({"items": F.array_except("items", F.array(hidden)), "hidden": hidden})
 
 
 def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _suggested(games: DataFrame, rules: DataFrame) -> DataFrame:
     return (
         games.repartition(full_parallelism(games.sparkSession), "basket")
         .withColumn("own_tag", F.explode(F.array_append("items", F.lit(None))))
-        .join(rules, F.col("own_tag").eqNullSafe(F.col("given")))
+        .join(broadcast_if_small(rules), F.col("own_tag").eqNullSafe(F.col("given")))
         .withColumn("rules", F.slice("rules", 1, F.size("items") + PLACES))
         .groupBy(*games.columns)
         .agg(_first_lacking(F.sort_array(F.flatten(F.collect_list("rules")))["tag_id"]).alias("suggested"))

@@ -47,7 +47,7 @@ class Baskets:
         """
         return self._pairs().groupBy("item_a", "item_b").agg(
             F.count("*").alias("baskets"),
-            F.sum((1 / (F.size("items") - 1)).cast("decimal(8,7)")).cast("double").alias("closeness"),
+            F.sum(1 / (F.size("items") - 1)).alias("closeness"),
         )
 
     def with_item_counts(self, pairs: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ class Baskets:
 
     def _without_items_below(self, min_baskets: int) -> "Baskets":
         """No set is in more baskets than its rarest item, so dropping rare items loses nothing."""
-        common = self.item_counts().where(F.col("baskets") >= min_baskets)
+        common = materialize(self.item_counts().where(F.col("baskets") >= min_baskets), "common-items")
         kept = Baskets.collect(self.memberships().join(common, "item", "left_semi"), "basket", "item")
         return Baskets(kept.rows, self.work_per_piece)
 

@@ -18,25 +18,16 @@ def spectral_vectors(graph: Graph, dimensions: int, iterations: int) -> DataFram
     That leaves the directions in which a random walk mixes slowest, which are then made equally
     important. Only a `dimensions` by `dimensions` matrix is ever collected.
     """
-    axes = range(dimensions)
     noise = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64(axis, "node") / 2.0**63)
-    mean = ", ".join(f"sum(weight * vector[{axis}]) / sum(weight)" for axis in axes)
+    mean = _per_axis("sum(weight * vector[{}]) / sum(weight)", dimensions)
     state = graph.nodes().select("node", noise.alias("vector"))
     for _ in range(iterations):
-        state = graph.gather(state, numbers_per_node=dimensions + 2).groupBy("node")
-        state = state.agg(F.sum("weight").alias("strength"), F.expr(f"array({mean})").alias("vector"))
+        neighbourhoods = graph.gather(state, numbers_per_node=dimensions + 2).groupBy("node")
+        state = neighbourhoods.agg(F.sum("weight").alias("strength"), mean.alias("vector"))
     state = materialize(state, "vectors")
 
-    moments = ", ".join(f"sum(strength * col * vector[{axis}])" for axis in axes)
-    gram = np.zeros((dimensions, dimensions))
-    for axis, row in state.select("*", F.posexplode("vector")).groupBy("pos").agg(F.expr(f"array({moments})")).collect():
-        gram[axis] = row
-    variances, directions = np.linalg.eigh(gram)
-    usable = variances > _NEGLIGIBLE_VARIANCE * variances.max()
-    whitening = (directions * usable / np.sqrt(np.where(usable, variances, 1))).T[::-1]
-
-    matrix = constant(whitening.tolist(), "array<array<double>>")
-    whitened = F.transform(matrix, lambda direction: dot(direction, F.col("vector")))
+    directions = constant(_whitening(state, dimensions).tolist(), "array<array<double>>")
+    whitened = F.transform(directions, lambda direction: dot(direction, F.col("vector")))
     return state.select("node", let(whitened, _unit).alias("vector"))
 
 
@@ -45,5 +36,20 @@ def dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
+def _per_axis(aggregate: str, dimensions: int) -> Column:
+    return F.expr(f"array({', '.join(map(aggregate.format, range(dimensions)))})")
+
+
+def _whitening(state: DataFrame, dimensions: int) -> np.ndarray:
+    """The principal directions of the vectors as rows, scaled to give each the same variance."""
+    moments = _per_axis("sum(strength * col * vector[{}])", dimensions)
+    gram = np.zeros((dimensions, dimensions))
+    for axis, row in state.select("*", F.posexplode("vector")).groupBy("pos").agg(moments).collect():
+        gram[axis] = row
+    variances, directions = np.linalg.eigh(gram)
+    usable = variances > _NEGLIGIBLE_VARIANCE * variances.max()
+    return (directions * usable / np.sqrt(np.where(usable, variances, 1))).T[::-1]
+
+
 def _unit(vector: Column) -> Column:
     return let(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda value: value / length))

@@ -11,6 +11,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludomart.functions.keys import fingerprint
+
 
 class KeyViolation(ValueError):
     """Rows that should be keyed hold a key twice or lack one."""
@@ -64,6 +66,11 @@ def complete_from(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return batch.join(stored, list(keys), "left").select(target.columns)
 
 
+def fingerprinted(rows: DataFrame) -> DataFrame:
+    """The rows with each text column replaced by its `fingerprint`, for finding changes."""
+    return rows.withColumns({name: fingerprint(F.col(name)) for name, kind in rows.dtypes if kind == "string"})
+
+
 def high_water_mark(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column as a scalar subquery; null if there is none."""
     return rows.select(F.max(column)).scalar()

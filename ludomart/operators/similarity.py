@@ -33,15 +33,7 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, min_size: int, tile_s
     that share `o` items have their first `w` shared ones among the first `size - o + w` of each.
     """
     sets, members = _distinct_sets(baskets, min_size)
-    rare_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"].alias("items")
-    distinct = Baskets(sets.select(F.col("set_id").alias("basket"), "items"))
-    ordered = materialize(
-        distinct.memberships()
-        .join(distinct.item_counts(), "item")
-        .groupBy(F.col("basket").alias("set_id"))
-        .agg(rare_first),
-        "ordered-sets",
-    )
+    ordered = _rare_items_first(sets)
     # A set is signed as the larger of a pair for its own size class, and as the smaller for every
     # class that a larger partner could have. The smaller set must share more of its items.
     classes = [(low, high, min(width, math.ceil(threshold * max(low, min_size)))) for low, high, width in _SIZE_CLASSES]
@@ -83,6 +75,13 @@ def _distinct_sets(baskets: Baskets, min_size: int) -> tuple[DataFrame, DataFram
     return sets, large.join(sets, "items").select("set_id", "basket")
 
 
+def _rare_items_first(sets: DataFrame) -> DataFrame:
+    distinct = Baskets(sets.selectExpr("set_id AS basket", "items"))
+    counted = distinct.memberships().join(materialize(distinct.item_counts(), "item-counts"), "item")
+    rare_first = F.sort_array(F.collect_list(F.struct("baskets", "item")))["item"]
+    return materialize(counted.groupBy("basket").agg(rare_first).toDF("set_id", "items"), "ordered-sets")
+
+
 def _prefix_signatures(sets: DataFrame, least_shared: Fraction, classes: list[tuple[int, int, int]]) -> DataFrame:
     """A hash of every way to pick a class's number of items from a set's prefix."""
     size, position = F.col("size"), F.col("position")
@@ -115,6 +114,7 @@ def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction, tile
 def _verify_and_expand(
     candidates: DataFrame, sets: DataFrame, members: DataFrame, threshold: Fraction, tile_side: int
 ) -> DataFrame:
+    """Keep the candidates that reach the threshold, and turn pairs of sets into pairs of baskets."""
     shared, either = F.col("shared"), F.col("either")
     verified = (
         candidates.join(sets.selectExpr("set_id AS set_a", "items AS items_a"), "set_a")
@@ -124,10 +124,10 @@ def _verify_and_expand(
         .where(shared * threshold.denominator >= either * threshold.numerator)
     )
     with_itself = sets.where("copies > 1").selectExpr("set_id", "set_id", "size(items)", "size(items)")
-    halves = verified.union(with_itself).join(members.toDF("set_a", "one"), "set_a")
+    halves = materialize(verified.union(with_itself).join(members.toDF("set_a", "one"), "set_a"), "similar-sets")
     one, other = F.col("one"), F.col("other")
     return (
-        tiled_join(materialize(halves, "similar-sets"), members.toDF("set_b", "other"), ["set_b"], ("one", "other"), tile_side)
+        tiled_join(halves, members.toDF("set_b", "other"), ["set_b"], ("one", "other"), tile_side)
         .where((F.col("set_a") != F.col("set_b")) | (one < other))
         .select(
             F.least(one, other).alias("basket_a"),

@@ -94,5 +94,10 @@ def spread_for_parsing(rows: DataFrame, *unique_key: str) -> DataFrame:
     return rows.repartition(tasks, *unique_key) if tasks > 1 and size < _SMALL_BYTES else rows
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Ask for a broadcast of a stored table if its files are small; beyond that, joins shuffle it."""
+    return F.broadcast(stored) if _estimated_bytes(stored) < _SMALL_BYTES else stored
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

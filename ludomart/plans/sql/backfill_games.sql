@@ -5,7 +5,8 @@ final AS (
     SELECT * FROM in_range QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ),
 fetches AS (
-    SELECT DISTINCT release_day, fetch_id, fetch_id IN (SELECT fetch_id FROM failed WHERE entity = 'games') AS has_failed
+    SELECT DISTINCT release_day, fetch_id,
+        fetch_id IN (SELECT fetch_id FROM failed WHERE entity = 'games') AS has_failed
     FROM game_pages
 )
 SELECT release_day,

@@ -7,7 +7,8 @@ standing AS (
 ),
 members AS (
     SELECT DISTINCT snapshot_day, game_id, rating, TRY_CAST(id AS BIGINT) AS genre_id
-    FROM (SELECT *, unnest(TRY_CAST(genres AS JSON) ->> '$[*].id') AS id FROM standing) WHERE regexp_full_match(id, '-?[0-9]+')
+    FROM (SELECT *, unnest(TRY_CAST(genres AS JSON) ->> '$[*].id') AS id FROM standing)
+    WHERE regexp_full_match(id, '-?[0-9]+')
 )
 SELECT snapshot_day, genre_id, count(*) AS game_count, ${mean_rating} AS avg_rating
 FROM members SEMI JOIN raw_genres USING (genre_id) GROUP BY ALL

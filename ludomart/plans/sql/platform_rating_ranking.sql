@@ -5,6 +5,7 @@ totals AS (
     FROM game_platforms JOIN games USING (game_id) WHERE rating IS NOT NULL GROUP BY ALL
 )
 SELECT * EXCLUDE (rating_sum), (
-    SELECT 1 + count(*) FROM totals AS other WHERE other.rating_sum * own.rated_games > own.rating_sum * other.rated_games
+    SELECT 1 + count(*) FROM totals AS other
+    WHERE other.rating_sum * own.rated_games > own.rating_sum * other.rated_games
 )::INT AS platform_rank
 FROM totals AS own

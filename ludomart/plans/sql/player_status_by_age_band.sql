@@ -6,7 +6,9 @@ sent AS (
         unnest(json_keys(statuses)) AS status, unnest(statuses ->> '$.*') AS text
     FROM parsed WHERE json_type(statuses) = 'OBJECT'
 ),
-counted AS (SELECT *, TRY_CAST(text AS BIGINT) AS people FROM sent WHERE regexp_full_match(text, '[0-9]+') AND people > 0)
+counted AS (
+    SELECT *, TRY_CAST(text AS BIGINT) AS people FROM sent WHERE regexp_full_match(text, '[0-9]+') AND people > 0
+)
 SELECT age_band, status, sum(people)::BIGINT AS players, count(*) AS game_count,
     sum(people) / sum(sum(people)) OVER (PARTITION BY age_band) AS share
 FROM counted GROUP BY age_band, status

@@ -16,11 +16,13 @@ responses AS (
         CASE WHEN doc IS NOT NULL THEN coalesce(json_array_length(doc -> 'results'), 0)::INT END AS record_count,
         CASE WHEN doc IS NOT NULL
             THEN coalesce(json_type(doc -> 'next') = 'VARCHAR' AND (doc ->> 'next') <> '', false) END AS has_next,
-        CASE WHEN regexp_full_match(doc ->> 'count', '-?[0-9]+') THEN TRY_CAST(doc ->> 'count' AS BIGINT) END AS listed_count
+        CASE WHEN regexp_full_match(doc ->> 'count', '-?[0-9]+')
+            THEN TRY_CAST(doc ->> 'count' AS BIGINT) END AS listed_count
     FROM opened
 ),
 records AS (
-    SELECT *, CASE WHEN regexp_full_match(record ->> 'id', '-?[0-9]+') THEN TRY_CAST(record ->> 'id' AS BIGINT) END AS id
+    SELECT *,
+        CASE WHEN regexp_full_match(record ->> 'id', '-?[0-9]+') THEN TRY_CAST(record ->> 'id' AS BIGINT) END AS id
     FROM (
         SELECT entity, release_day, fetch_id, page_no, fetched_at,
             generate_subscripts(elements, 1)::INT AS pos, coalesce(unnest(elements), 'null'::JSON) AS record

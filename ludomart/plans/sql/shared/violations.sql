@@ -21,7 +21,8 @@ violations AS (
         WHEN 'below_1000' THEN regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
             AND TRY_CAST(text AS DECIMAL(5, 2)) IS NOT NULL AND abs(TRY_CAST(text AS DOUBLE)) < 999.995
         WHEN 'boolean' THEN json_type(sent) = 'BOOLEAN'
-        WHEN 'date' THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND text > '0001' AND TRY_CAST(text AS DATE) IS NOT NULL
+        WHEN 'date' THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            AND text > '0001' AND TRY_CAST(text AS DATE) IS NOT NULL
         WHEN 'time' THEN regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
             AND text > '0001' AND TRY_CAST(text AS TIMESTAMP) IS NOT NULL
     END

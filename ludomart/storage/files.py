@@ -46,3 +46,6 @@ class Files:
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
+
+    def remove_folder(self, path: str) -> None:
+        self._system.delete(self._path(path), True)

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomart.storage.files import Files
+
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach and that outlives any of them."""
@@ -19,9 +26,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` itself created inside, and nothing else.
+
+    For work that publishes all its results; a lazy result would still need those folders.
+    """
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for path in written:
+            Files(spark, path).remove_folder(path)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -125,15 +125,19 @@ class KeyedTable(Table):
 
         Columns that the batch lacks keep their values, and are null for new keys. Of several rows
         for a key, the last by `last_by` or by the table's order counts; with neither, a repeated
-        key raises `KeyViolation` and the table stays as it was. An empty batch writes nothing.
+        key raises `KeyViolation` and the table stays as it was. The `last_by` columns need not be
+        the table's. An empty batch writes nothing.
         """
         if batch.isEmpty():
             return
         order = list(last_by) or self.order_by
         if order:
-            batch = merge.latest(batch, self.keys, order).drop(*set(order) - set(self.order_by))
-        if self.exists() and set(self._schema(self._live_versions()[-1]).names) > set(batch.columns):
-            batch = merge.complete_from(self.read(), batch, self.keys)
+            batch = merge.latest(batch, self.keys, order)
+        if self.exists():
+            columns = set(self._schema(self._live_versions()[-1]).names)
+            batch = batch.drop(*set(last_by) - columns)
+            if columns > set(batch.columns):
+                batch = merge.complete_from(self.read(), batch, self.keys)
         self._merge(batch, audit=None if order else lambda rows: merge.require_unique(rows, self.keys))
 
     def delete_insert(

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ludomart.storage.scratch import scratch_scope
+
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The stream of rows in Parquet files that appear at any depth below `folder`."""
@@ -22,6 +24,11 @@ def start(
     With `every`, such as `1 minute`, the stream runs until it is stopped; without, it stops once it
     has caught up. Spark repeats the last batch after a crash, so `write_batch` must tolerate that.
     """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()

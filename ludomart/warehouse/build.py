@@ -10,6 +10,7 @@ from ludomart.analyses import genres, platforms, tags
 from ludomart.entities import ENTITIES, LOOKUPS, Entity
 from ludomart.functions.measures import exact_mean
 from ludomart.session import run_together
+from ludomart.storage.scratch import scratch_scope
 from ludomart.warehouse import star
 from ludomart.warehouse.catalog import Catalog, stack_lookups
 from ludomart.warehouse.layers import MARTS, STAGING, Warehouse
@@ -34,7 +35,8 @@ def build_warehouse(sources: Mapping[Entity, DataFrame], warehouse: Warehouse, f
     Each table is published on its own. After a stop, running again gives the same tables.
     """
     stage(sources, warehouse, full_refresh)
-    build_marts(warehouse.catalog().parsed(), warehouse)
+    with scratch_scope(warehouse.spark):
+        build_marts(warehouse.catalog().parsed(), warehouse)
 
 
 def build_marts(

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.entities import CHANGE_ORDER, GAMES, GENRES
-from ludomart.functions.keys import fingerprinted
 from ludomart.functions.measures import exact_sum, ratio
-from ludomart.operators.merge import latest
+from ludomart.operators.merge import fingerprinted, latest
 from ludomart.operators.sequences import Sequences
 from ludomart.warehouse.catalog import Catalog
 
@@ -75,12 +74,8 @@ def genre_daily_snapshots(catalog: Catalog, changes: DataFrame) -> DataFrame:
     # Starting rows have no day, which sorts before all others. A game has one row per day at most.
     day_ends = latest(writes, ["game_id", "day"], CHANGE_ORDER).select(*columns, "day")
     rows = day_ends.unionByName(catalog.games.select(columns), allowMissingColumns=True)
-    spans = rows.select(
-        "rating",
-        catalog.distinct_ids(GENRES).alias("genre_ids"),
-        "day",
-        "game_id",
-    ).withColumn("until", F.lead("day").over(Window.partitionBy("game_id").orderBy("day")))
+    until = F.lead("day").over(Window.partitionBy("game_id").orderBy("day"))
+    spans = rows.withColumn("genre_ids", catalog.distinct_ids(GENRES)).drop("genres").withColumn("until", until)
 
     sign = F.col("sign")
     moves = (
@@ -108,7 +103,7 @@ def genre_daily_snapshots(catalog: Catalog, changes: DataFrame) -> DataFrame:
 
     return (
         standings.where(F.col("game_count") > 0)
-        .select("*", F.explode(F.array(writes.select(F.collect_set("day")).scalar())).alias("feed_days"))
+        .withColumn("feed_days", writes.select(F.collect_set("day")).scalar())
         .select(
             F.explode(F.filter("feed_days", is_in_force)).alias("snapshot_day"),
             "genre_id",

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import CHANGE_ORDER, GAMES, GENRES, PLATFORMS, STORES, TAGS, Entity
-from ludomart.functions.keys import fingerprinted
 from ludomart.operators import merge
 from ludomart.session import run_together
 from ludomart.warehouse.layers import STAGING, Warehouse
@@ -68,7 +67,7 @@ def rows_missed_by_staging(staged: DataFrame, changes: DataFrame) -> DataFrame:
     """
     content = F.struct(*STAGED_COLUMNS[GAMES])
     current = (
-        merge.latest(fingerprinted(changes), ["game_id"], CHANGE_ORDER)
+        merge.latest(merge.fingerprinted(changes), ["game_id"], CHANGE_ORDER)
         .select("game_id", "updated_at", content.alias("current"))
         .withColumn("mark", merge.high_water_mark(staged, "updated_at"))
     )
@@ -76,7 +75,7 @@ def rows_missed_by_staging(staged: DataFrame, changes: DataFrame) -> DataFrame:
     reason = F.when(time.isNull(), "null_time").when(time == mark, "at_mark").when(time < mark, "below_mark")
     return (
         current.where(mark.isNotNull() & (time.isNull() | (time <= mark)))
-        .join(fingerprinted(staged).select("game_id", content.alias("staged")), "game_id", "left")
+        .join(merge.fingerprinted(staged).select("game_id", content.alias("staged")), "game_id", "left")
         .where(~F.col("current").eqNullSafe(F.col("staged")))
         .select("game_id", F.col("staged").isNull().alias("is_new"), "updated_at", reason.alias("reason"))
     )

@@ -111,7 +111,7 @@ def report_fanout(catalog: Catalog) -> DataFrame:
         .agg(F.sum("report_rows").alias("rows"))
         .select("report_rows", ratio(rows_so_far, F.sum("rows").over(Window.partitionBy())).alias("running_share"))
     )
-    return per_game.join(shares, "report_rows").select(*per_game.columns, "running_share")
+    return per_game.join(materialize(shares, "shares"), "report_rows").select(*per_game.columns, "running_share")
 
 
 def _lists_per_game(catalog: Catalog, collect: Callable[[Column], Column]) -> DataFrame:

@@ -17,7 +17,10 @@ KNOWN_IDS = {"genres": [-1, 0, 1, 2, 3], "platforms": [1, 2, 3, 2**40], "stores"
 
 TITLES = [None, "", " ", "NaT", "nat", "Alpha", " ALPHA  ", "É", "é", 'say "hi"\t\n', "{braced}", "null", "🎮"]
 BROKEN_JSON = [None, "", " ", "null", "[]", "{}", "7", '"text"', '{"id":1}', '[{"id":1}', '[{"id":1}]]', '[{"id":1}] x']
-BROKEN_BODIES = [None, "", "<html>busy</html>", "null", "[]", '{"results":[{"id":1}', '{"results":[{"id":1}]}}', "{'a':1}"]
+BROKEN_BODIES = [None, "", "<html>busy</html>", "null", "[]"]
+BROKEN_BODIES += ['{"results":[{"id":1}', '{"results":[{"id":1}]}}', "{'a':1}"]
+AGE_BANDS = [None, "null", '{"name":"Teen"}', '{"name":"teen"}', '{"name":4}', '[{"name":"x"}]']
+PAGE_MISHAPS = [None] * 20 + ["skip", "status", "body", "results", "results", "next"]
 ODD_IDS = [None, True, 1.5, 2.0, "x", "", " 1", "1.0", [1], {"id": 1}, 2**63, 999]
 ODD_ELEMENTS = [None, 1, "text", '{"id":1}', [{"id":1}], {}, {"ID": 1}, {"platform": 1}, {"store": None}]
 
@@ -100,14 +103,14 @@ def _game(dice, id_):
         "background_image": dice.choice([None, "", f"https://img.example/{dice.randint(1, 60)}"]),
         "released": dice.choice([None, date(1999, 12, 31), date(2022, 5, 1), *_days(dice, 3), date(2024, 12, 31)]),
         "tba": dice.choice([None, True, False]),
-        "rating": dice.choice([None, Decimal(0), Decimal("4.50"), Decimal("4.50"), Decimal(dice.randint(1, 500)) / 100]),
+        "rating": dice.choice([None, Decimal(0), Decimal("4.5"), Decimal("4.5"), Decimal(dice.randint(1, 500)) / 100]),
         "ratings": dice.choice([*BROKEN_JSON[:5], *[json.dumps([*votes, dice.choice(ODD_ELEMENTS)])] * 10]),
         "ratings_count": dice.choice([None, 0, 5, 5, 900, -1]),
         "metacritic": dice.choice([None, Decimal(90), Decimal(dice.randint(20, 99))]),
         "playtime": dice.choice([None, Decimal(dice.randint(0, 99))]),
         "added_by_status": dice.choice([dice.choice(BROKEN_JSON), json.dumps(statuses), json.dumps(statuses)]),
         "updated_at": dice.choice([None, datetime(2025, 12, 31), datetime(2025, 6, 1, 12, 0, 0, 250)]),
-        "esrb_rating": dice.choice([None, "null", '{"name":"Teen"}', '{"name":"teen"}', '{"name":4}', '[{"name":"x"}]']),
+        "esrb_rating": dice.choice(AGE_BANDS),
         **{lookup.name: _links(dice, lookup.name) for lookup in LOOKUPS},
     }
 
@@ -160,8 +163,9 @@ def _fetch(dice, fetch_id, entity):
     for page_no in range(dice.choice([1] * 9 + [0]), page_count + 1):
         results = [_record(dice, entity, next(ids), dirt) for _ in range(dice.randint(1, 3))]
         has_next = page_no < page_count or dice.random() < 0.2
-        body = {"count": dice.choice([9, 9, None, 1.5, "many"]), "next": "more" if has_next else None, "results": results}
-        mishap = None if is_long else dice.choice([None] * 20 + ["skip", "status", "body", "results", "results", "next"])
+        count = dice.choice([9, 9, None, 1.5, "many"])
+        body = {"count": count, "next": "more" if has_next else None, "results": results}
+        mishap = None if is_long else dice.choice(PAGE_MISHAPS)
         if mishap == "results":
             body["results"] = dice.choice([[], None, {}, {"id": 1}, "", 3])
         if mishap == "next":

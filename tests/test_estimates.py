@@ -49,7 +49,8 @@ def test_any_range_is_answered_from_sketches_of_bounded_size(spark):
     )
     sketches = estimates.daily_change_sketches(changes)
     assert max(len(row.sketch) for row in sketches.collect()) < 17_000
-    assert estimates.changed_games_between(sketches, date(2026, 1, 2), date(2026, 1, 9)) == pytest.approx(400_000, rel=0.03)
+    two_days = estimates.changed_games_between(sketches, date(2026, 1, 2), date(2026, 1, 9))
+    assert two_days == pytest.approx(400_000, rel=0.03)
     assert estimates.changed_games_between(sketches, date(2027, 1, 1), date(2027, 1, 2)) == 0
 
 

@@ -25,8 +25,9 @@ def assert_maps(spark, expression, cases: dict, data_type: str = "string"):
     [
         ("int", {"-12": -12, "2147483647": 2**31 - 1, "2147483648": None, "1.0": None, " 1": None, "1\n": None}),
         ("bigint", {"5000000001": 5_000_000_001, "9223372036854775808": None, "": None, None: None}),
-        ("decimal(3,2)", {"4.005": Decimal("4.01"), "-4.005": Decimal("-4.01"), "9.995": None, "5E-3": Decimal("0.01")}),
-        ("decimal(5,2)", {"999.994": Decimal("999.99"), "1000": None, "NaN": None, "1e999999999": None}),
+        ("decimal(3,2)", {"4.005": Decimal("4.01"), "-4.005": Decimal("-4.01"), "9.995": None}),
+        ("decimal(5,2)", {"999.994": Decimal("999.99"), "5E-3": Decimal("0.01"), "1000": None}),
+        ("decimal(5,2)", {"NaN": None, "1e999999999": None}),
         ("boolean", {"true": True, "false": False, "yes": None, "1": None, '"true"': None}),
         ("date", {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024": None, "2024-02-29T00": None}),
         ("timestamp_ntz", {"2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30), "2026-03-08T02:30:00Z": None}),

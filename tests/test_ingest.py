@@ -185,7 +185,7 @@ def test_landed_pages_come_back_unchanged_and_by_folder(spark, tmp_path, awkward
 def test_a_database_table_is_read_in_key_ranges_and_typed(spark, monkeypatch):
     requests = []
 
-    def answer(_reader, _url, table, **options):
+    def answer(_reader, _url, table, properties, **options):
         requests.append(options)
         if "MIN" in table:
             return frame(spark, "low int, high int", [(3, 90)])
@@ -195,4 +195,4 @@ def test_a_database_table_is_read_in_key_ranges_and_typed(spark, monkeypatch):
     monkeypatch.setattr(type(spark.read), "jdbc", answer)
     genres = jdbc.read_entity(spark, "jdbc:made-up", GENRES, connections=4)
     assert ", ".join(map(" ".join, genres.dtypes)) == GENRES.schema
-    assert requests[1] == {"column": "genre_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4, "properties": {}}
+    assert requests[1] == {"column": "genre_id", "lowerBound": 3, "upperBound": 90, "numPartitions": 4}

@@ -114,7 +114,8 @@ def test_suggestions_equal_a_ranking_of_all_tags_that_never_saw_the_hidden_ones(
         return 1 - max([share, *rules])
 
     assert suggested(spark, awkward_dir) == {
-        id_: sorted(set(all_tags) - set(own), key=lambda tag: (doubt(own, tag), tag))[:10] for id_, own in visible.items()
+        id_: sorted(set(all_tags) - set(own), key=lambda tag: (doubt(own, tag), tag))[:10]
+        for id_, own in visible.items()
     }
 
 

@@ -3,12 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from ludomart.operators.merge import KeyViolation
+from ludomart.session import run_together
 from ludomart.storage.exports import DailyExport
-from ludomart.storage.scratch import scratch_folder
+from ludomart.storage.scratch import materialize, scratch_folder, scratch_scope
 from ludomart.storage.tables import COMPACTION_INTERVAL, KeyedTable, Table
 from ludomart.warehouse.replication import IncompleteCopy, replicate_table
 from tests.builders import failing, frame
@@ -63,6 +65,12 @@ def test_a_partial_batch_keeps_the_other_columns(spark, tmp_path):
     assert rows_of(table.read()) == [(1, None, "x"), (2, "b", None)]
 
 
+def test_the_last_row_of_a_key_is_picked_by_a_stored_or_an_extra_column(spark, table, rows):
+    table.upsert(rows((1, "y"), (1, "x")), last_by=["value"])
+    table.upsert(frame(spark, "id int, value string, place int", [(2, "x", 2), (2, "y", 1)]), last_by=["place"])
+    assert rows_of(table.read()) == [(1, "y"), (2, "x")]
+
+
 def test_refused_batches_leave_the_table_as_it_was(spark, table, rows):
     with pytest.raises(KeyViolation):
         table.upsert(rows((2, "x"), (2, "y")))
@@ -138,6 +146,17 @@ def test_exporting_days_again_replaces_those_days_only(spark, tmp_path):
     assert len(list(tmp_path.glob("*/day_key=2024-01-01/*.parquet"))) == 1
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark, rows):
+    def first_file(table) -> Path:
+        return Path(urlsplit(table.inputFiles()[0]).path)
+
+    outside = first_file(materialize(rows((1, "a")), "kept"))
+    with scratch_scope(spark):
+        (inside,) = run_together(spark, [lambda: first_file(materialize(rows((2, "b")), "removed"))])
+        assert inside.exists()
+    assert outside.exists() and not inside.parent.exists()
+
+
 def session_like(master: str, **settings: str) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

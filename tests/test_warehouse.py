@@ -61,7 +61,8 @@ def test_tied_games_share_a_rank(built):
 
 
 def test_the_report_multiplies_links_and_keeps_unlinked_games(built):
-    assert Counter(row.game_id for row in built.read(MARTS, "report_games").collect()) == {1: 12, 2: 2, 3: 1, 4: 1, 5: 1}
+    rows_per_game = Counter(row.game_id for row in built.read(MARTS, "report_games").collect())
+    assert rows_per_game == {1: 12, 2: 2, 3: 1, 4: 1, 5: 1}
 
 
 def test_the_report_is_the_same_when_a_game_is_shared_among_tasks(built):

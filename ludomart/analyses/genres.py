@@ -1,4 +1,4 @@
-"""Questions asked per genre. Each is one pass over the games, aggregated before the shuffle."""
+"""Questions asked per genre. The games are aggregated or cut down before any shuffle."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +55,27 @@ def top_tags_by_genre(catalog: Catalog) -> DataFrame:
     )
 
 
+def best_games_by_genre(catalog: Catalog, places: int = 10, prior_votes: int = 25) -> DataFrame:
+    """Each genre's best games by a rating that a single enthusiast cannot win.
+
+    `weighted_rating` is a game's rating as if it had `prior_votes` more votes at the mean rating of
+    all games with votes. Spark applies the limit within each input partition before the shuffle.
+    """
+    voted = catalog.with_games(catalog.games.where("rating > 0 AND ratings_count > 0"))
+    votes, usual_rating = F.col("ratings_count").cast("bigint"), voted.games.select(exact_mean("rating")).scalar()
+    weighted = ratio((F.col("rating") * votes).cast("double") + prior_votes * usual_rating, votes + prior_votes)
+    best_first = Window.partitionBy("genre_id").orderBy(F.desc("weighted_rating"), "game_id")
+    shown = ["game_id", "game_name", "rating", "ratings_count", "weighted_rating"]
+    return (
+        voted.members(GENRES, "game_id", F.col("name").alias("game_name"), "rating", "ratings_count")
+        .withColumn("weighted_rating", weighted)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= places)
+        .join(catalog.dimension(GENRES), "genre_id")
+        .select("genre_id", "genre_name", "place", *shown)
+    )
+
+
 def genre_share_by_year(catalog: Catalog) -> DataFrame:
     """Each genre's releases per year: share of all releases, last year's count, total and rank."""
     # Every game also counts under a null genre, which yields the year's total in the same pass.

@@ -15,7 +15,7 @@ from ludomart.entities import ENTITIES
 from ludomart.ingest.loader import EVERYTHING
 from ludomart.plans.directory import Job, all_jobs
 from ludomart.plans.live import LIVE_STREAMS, deliver_pages, follow
-from ludomart.plans.places import open_warehouse
+from ludomart.plans.places import open_store, open_warehouse
 from ludomart.session import build_session
 from ludomart.sources import jdbc, service
 from ludomart.storage.tables import Table
@@ -28,6 +28,7 @@ _INBOX_HELP = "data folder whose page and change tables are folders that files a
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in `argv`, by default the process's own arguments."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ludomart").setLevel(logging.INFO)
@@ -68,9 +69,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     row_counts(warehouse).orderBy("layer", "model").show(truncate=False)
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     table = Table(spark, args.table)
-    table.compact()
+    if args.compact:
+        table.compact()
     print(*table.obsolete_folders(), sep="\n")
 
 
@@ -95,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = commands.add_parser("follow", help="keep tables current from Parquet files as they arrive")
     stream.add_argument("stream", choices=LIVE_STREAMS)
     stream.add_argument("--inbox", required=True, help=_INBOX_HELP)
-    stream.add_argument("--data", required=True, help="data folder that tables start from on the first run")
+    stream.add_argument("--data", help="data folder that new tables start from; without it, they start empty")
     stream.add_argument("--target", required=True, help=_TARGET_HELP)
     stream.add_argument("--every", help="interval such as '1 minute'; without it, stop after catching up")
     stream.set_defaults(command=_follow)
@@ -112,9 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--full-refresh", action="store_true", help="stage every row again")
     build.set_defaults(command=_build)
 
-    compact = commands.add_parser("compact", help="fold a table's changes in, and list its obsolete folders")
-    compact.add_argument("table", help="folder of the table")
-    compact.set_defaults(command=_compact)
+    maintain = commands.add_parser("maintain", help="list the folders that a table no longer needs")
+    maintain.add_argument("table", help="folder of the table")
+    maintain.add_argument("--compact", action="store_true", help="first fold all changes into a new snapshot")
+    maintain.set_defaults(command=_maintain)
     return parser
 
 

@@ -17,6 +17,7 @@ class Field:
 
     @property
     def source(self) -> str:
+        """The record field that fills the column."""
         return self.sent_as or self.name
 
 
@@ -47,6 +48,7 @@ class Entity:
 
     @property
     def expected_fields(self) -> list[str]:
+        """The fields that the service should send."""
         return [field.source for field in self.fields] + list(self.unstored)
 
 

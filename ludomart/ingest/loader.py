@@ -66,12 +66,15 @@ class Load:
 
     @classmethod
     def of(cls, entity: Entity, max_pages: int | None = None) -> "Load":
+        """The load of all columns of one entity."""
         return cls(entity.name, (entity,), {entity.name: max_pages})
 
     def fields(self, entity: Entity) -> list[Field]:
+        """The entity's fields that this load supplies."""
         return [f for f in entity.fields if self.columns is None or f.name in self.columns]
 
     def page_cap(self) -> Column:
+        """The last page to read for the row's entity, or null."""
         return constant(dict(self.page_caps), "map<string, int>")[F.col("entity")]
 
     def expected_fields(self) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import ENTITIES, FETCH_ORDER, Entity
 from ludomart.session import run_together
+from ludomart.sources.inputs import empty_table
 from ludomart.storage.tables import KeyedTable
 
 
@@ -32,9 +33,11 @@ class Store:
         return KeyedTable(self.spark, f"{self.root}/fetch_logs/{load_name}", ["entity", "fetch_id"])
 
     def backfilled_days(self) -> KeyedTable:
+        """The release days that a backfill has finished."""
         return KeyedTable(self.spark, f"{self.root}/backfilled_days", ["release_day"])
 
     def read(self, entity: Entity) -> DataFrame:
+        """The entity's current rows, without the columns that name their fetch."""
         return self.table(entity).read().select(entity.columns)
 
     def read_all(self) -> dict[Entity, DataFrame]:
@@ -46,7 +49,7 @@ class Store:
         if table.exists():
             return
         if initial is None:
-            initial = self.spark.range(0).selectExpr(*(f"NULL::{f.type} AS {f.name}" for f in entity.fields))
+            initial = empty_table(self.spark, entity)
         no_fetch = {"fetched_at": F.lit(None).cast("timestamp_ntz"), "fetch_id": F.lit(None).cast("bigint")}
         table.replace(initial.select(entity.columns).withColumns(no_fetch))
 

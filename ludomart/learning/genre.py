@@ -20,9 +20,8 @@ PRIOR_GAMES = 5
 
 def train_and_predict(catalog: Catalog, folder: ModelFolder) -> DataFrame:
     """Learn from the games that are not held out, store model and score, and predict for all tagged games."""
-    lookups = {lookup: catalog.lookups[lookup] for lookup in (GENRES, TAGS)}
-    catalog = Catalog(catalog.games.select("game_id", "genres", "tags"), lookups).parsed()
-    training = Catalog(catalog.games.where(~is_held_out()), lookups)
+    catalog = catalog.parsed("game_id")
+    training = catalog.with_games(catalog.games.where(~is_held_out()))
 
     shares = folder.save_table("genre_shares", _genre_shares(training))
     folder.save_table("tag_votes", _tag_votes(training, shares))

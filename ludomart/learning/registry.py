@@ -61,4 +61,5 @@ class ModelFolder:
         self.save_table("score", self.spark.tvf.inline(constant([asdict(score)], f"array<struct<{columns}>>")))
 
     def score(self) -> Score:
+        """The score that was reported last."""
         return Score(*self.load_table("score").first())

@@ -33,6 +33,7 @@ class Baskets:
         return cls(materialize(memberships.groupBy(F.col(basket).alias("basket")).agg(items), "baskets"))
 
     def memberships(self) -> DataFrame:
+        """One row per `basket` and `item`."""
         return self.rows.select("basket", F.explode("items").alias("item"))
 
     def item_counts(self) -> DataFrame:

@@ -79,7 +79,8 @@ def cluster_for_folders(rows: DataFrame, folder_columns: Sequence[str]) -> DataF
     """Arrange rows for a partitioned write: one file for a small folder, many tasks for a hot one."""
     # With little data the cost lies in creating files, and a rebalance would leave that to one task.
     if _estimated_bytes(rows) < _SMALL_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *folder_columns)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartitionByRange(cores, *folder_columns, F.hash(*rows.columns))
     return rows.hint("rebalance", *folder_columns)
 
 

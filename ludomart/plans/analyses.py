@@ -30,6 +30,11 @@ def top_tags_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return genres.top_tags_by_genre(open_catalog(spark, data_dir, GENRES, TAGS))
 
 
+def best_games_by_genre(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """The best games of each genre, by a rating that weighs how many players voted."""
+    return genres.best_games_by_genre(open_catalog(spark, data_dir, GENRES), places)
+
+
 def genre_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's releases, share and growth from year to year."""
     return genres.genre_share_by_year(open_catalog(spark, data_dir, GENRES))

@@ -10,7 +10,7 @@ from ludomart.ingest.loader import EVERYTHING, judge_fetches, stage_records
 from ludomart.plans.ingestion import FIRST_RELEASE_DAY, LAST_RELEASE_DAY
 from ludomart.plans.places import open_catalog
 from ludomart.sources.inputs import Inputs
-from ludomart.warehouse import bridges, history, staging, star
+from ludomart.warehouse import bridges, expectations, history, staging, star
 
 
 def missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,11 @@ def unlisted_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unlisted_games(inputs.games(), inputs.game_pages())
 
 
+def game_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored games break each expectation, such as a rating on the scale or readable JSON."""
+    return expectations.check_expectations(open_catalog(spark, data_dir, *LOOKUPS).games)
+
+
 def rows_missed_by_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new or changed games that an incremental staging run would skip."""
     inputs = Inputs(spark, data_dir)

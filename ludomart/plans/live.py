@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.entities import GAMES, LOOKUPS, TAGS
+from ludomart.entities import GAMES, LOOKUPS, TAGS, Entity
 from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS
 from ludomart.plans.places import open_store, open_warehouse
-from ludomart.sources.inputs import FEED_SCHEMAS, Inputs, combine_pages, label_game_pages
+from ludomart.sources.inputs import FEED_SCHEMAS, Inputs, combine_pages, empty_table, label_game_pages
 from ludomart.storage.scratch import materialize
 from ludomart.streaming import monitors
 from ludomart.streaming.runner import watch_folder
 from ludomart.streaming.tables import GamesReplica, TagMarts, ingest_pages
+from ludomart.warehouse.catalog import Catalog
 
 _CHANGE_MONITORS = {m.name: m for m in (monitors.CHANGE_ACTIVITY, monitors.RATING_MOVES, monitors.EDIT_BURSTS)}
 LIVE_STREAMS = ("games", "lookups", "replica", "tag_marts", "warehouse", "fetch_health", *_CHANGE_MONITORS)
@@ -30,32 +31,37 @@ def deliver_pages(pages: DataFrame, inbox: str) -> None:
 
 
 def follow(
-    spark: SparkSession, stream: str, inbox: str, data_dir: str, target: str, every: str | None = None
+    spark: SparkSession, stream: str, inbox: str, data_dir: str | None, target: str, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume one of `LIVE_STREAMS`, with its tables and checkpoint below `target`.
 
-    Tables that do not exist yet start from the raw tables of `data_dir`.
+    The raw tables of `data_dir` supply the first rows of new tables, and the lookups that changed
+    games link to. Without it, they count as empty.
     """
-    inputs, store, warehouse = Inputs(spark, data_dir), open_store(spark, target), open_warehouse(spark, target)
+    store, warehouse = open_store(spark, target), open_warehouse(spark, target)
+
+    def raw(*entities: Entity) -> dict[Entity, DataFrame]:
+        if data_dir is None:
+            return {entity: empty_table(spark, entity) for entity in entities}
+        return Inputs(spark, data_dir).raw_tables(entities)
 
     def arriving(table: str) -> DataFrame:
         return watch_folder(spark, f"{inbox}/{table}.parquet", FEED_SCHEMAS[table])
 
     match stream:
         case "games":
-            store.seed(inputs.raw_tables(ALL_GAMES.entities))
+            store.seed(raw(GAMES))
             return ingest_pages(label_game_pages(arriving("game_pages")), ALL_GAMES, store, every)
         case "lookups":
-            store.seed(inputs.raw_tables(ALL_LOOKUPS.entities))
+            store.seed(raw(*LOOKUPS))
             return ingest_pages(arriving("lookup_pages"), ALL_LOOKUPS, store, every)
-        case "replica" | "tag_marts":
-            tables = GamesReplica(warehouse) if stream == "replica" else TagMarts(warehouse, inputs.raw(TAGS))
-            tables.create_if_absent(inputs.games())
-            return tables.follow(arriving("game_changes"), every)
+        case "replica":
+            return GamesReplica(warehouse, raw(GAMES)[GAMES]).follow(arriving("game_changes"), every)
         case "warehouse":
-            replica = GamesReplica(warehouse)
-            replica.create_if_absent(inputs.games())
-            return replica.follow_and_rebuild(arriving("game_changes"), lambda: inputs.raw_tables(LOOKUPS), every)
+            replica = GamesReplica(warehouse, raw(GAMES)[GAMES])
+            return replica.follow_and_rebuild(arriving("game_changes"), lambda: raw(*LOOKUPS), every)
+        case "tag_marts":
+            return TagMarts(warehouse, Catalog.of(raw(GAMES, TAGS))).follow(arriving("game_changes"), every)
         case "fetch_health":
             pages = combine_pages(arriving("game_pages"), arriving("lookup_pages"))
             return monitors.FETCH_HEALTH.follow(pages, warehouse, every)

@@ -9,7 +9,7 @@ typed_entries AS (
         nullif(record ->> 'slug', 'NaT') AS slug,
         TRY_CAST(record ->> 'games_count' AS INT) AS games_count,
         nullif(record ->> 'image_background', 'NaT') AS image_background,
-        nullif(record ->> 'games', 'NaT') AS games,
+        list_transform([nullif(record ->> 'games', 'NaT')], ${spell_like_spark})[1] AS games,
         CASE WHEN entity = 'stores' THEN nullif(record ->> 'domain', 'NaT') END AS domain,
         CASE WHEN entity = 'tags' THEN nullif(record ->> 'language', 'NaT') END AS language
     FROM winners WHERE entity <> 'games'

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludomart.entities import GAMES, LOOKUPS, TAGS
 from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, Load
 from ludomart.ingest.store import Store
-from ludomart.plans.places import open_store, open_warehouse
+from ludomart.plans.places import open_catalog, open_store, open_warehouse
 from ludomart.sources.inputs import Inputs, combine_pages
 from ludomart.streaming import monitors
 from ludomart.streaming.replay import replay
@@ -35,18 +35,16 @@ def stream_ingest_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_replicate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the warehouse's raw games table in step with the replication feed."""
-    inputs, replica = Inputs(spark, data_dir), GamesReplica(open_warehouse(spark))
-    replica.create_if_absent(inputs.games())
+    inputs = Inputs(spark, data_dir)
+    replica = GamesReplica(open_warehouse(spark), inputs.games())
     replay([inputs.game_changes()], "change_id", replica.follow)
     return replica.table.read()
 
 
 def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tag bridge and tag popularity current as games change."""
-    inputs = Inputs(spark, data_dir)
-    marts = TagMarts(open_warehouse(spark), inputs.raw(TAGS))
-    marts.create_if_absent(inputs.games())
-    replay([inputs.game_changes().select(*_WRITE, "tags")], "change_id", marts.follow)
+    marts = TagMarts(open_warehouse(spark), open_catalog(spark, data_dir, TAGS))
+    replay([Inputs(spark, data_dir).game_changes().select(*_WRITE, "tags")], "change_id", marts.follow)
     return marts.popularity.read()
 
 

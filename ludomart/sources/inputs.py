@@ -25,6 +25,11 @@ FEED_SCHEMAS = {
 SCHEMAS = {**FEED_SCHEMAS, **{f"raw_{entity.name}": entity.schema for entity in ENTITIES}}
 
 
+def empty_table(spark: SparkSession, entity: Entity) -> DataFrame:
+    """The entity's columns without any row."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {field.type}) AS {field.name}" for field in entity.fields))
+
+
 def label_game_pages(game_pages: DataFrame) -> DataFrame:
     """Give game pages the `entity` column that lookup pages have."""
     return game_pages.withColumn("entity", F.lit(GAMES.name))

@@ -1,10 +1,11 @@
 """Parquet tables that are replaced or merged all or nothing.
 
 A table is its newest snapshot plus the change sets written since. A merge writes only its batch,
-so its cost follows the batch and not the table; reading reconciles the two with a join. Once the
-changes have grown to a good part of the snapshot, they are folded into a new one.
+so its cost follows the batch and not the table; reading reconciles the two with a join. To keep
+that cheap, small change sets are folded together, and large ones into a new snapshot.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,19 @@ from pyspark.sql.types import StructType
 from ludomart.operators import merge
 from ludomart.storage.versions import Version, Versions
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "changes-since-"
 _VERSION, _DELETED = "_version", "_deleted"
 
-# After every so many change sets, fold them in if they have reached this share of the snapshot.
-COMPACTION_INTERVAL = 8
-COMPACTION_SHARE = 0.25
+# At this many change sets, the newest are folded together. An older folder, be it the snapshot, is
+# rewritten with them only if they have reached this share of its size.
+MAX_CHANGE_SETS = 12
+FOLDING_SHARE = 0.25
 
 Audit = Callable[[DataFrame], None]
 
 
 class Table:
-    """The table stored below `path`.
-
-    Writes may carry a `label`, such as the id of a streaming batch. `last_label` returns it, which
-    lets a writer that is not idempotent recognize work it has already published.
-    """
+    """The table stored below `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -39,10 +37,6 @@ class Table:
     def exists(self) -> bool:
         return any(self._versions.published())
 
-    def last_label(self) -> str | None:
-        newest = next(self._versions.published(), None)
-        return self._versions.notes(newest)["label"] if newest else None
-
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned DataFrame."""
         *change_sets, snapshot = self._live_versions()
@@ -69,26 +63,34 @@ class Table:
         return self._write(self._versions.reserve(_SNAPSHOT), rows, audit, label=label)
 
     def create_if_absent(self, rows: DataFrame) -> None:
+        """Start the table from `rows`, unless it exists."""
         if not self.exists():
             self.replace(rows)
 
+    def last_label(self) -> str | None:
+        """The `label` given to the last write, by which a stream recognizes a batch it has published."""
+        return self._versions.notes(self._versions.newest())["label"] if self.exists() else None
+
     def compact(self) -> None:
-        """Fold the change sets into a new snapshot, after which reading needs no join."""
+        """Fold all change sets into a new snapshot, after which reading needs no join."""
         if len(self._live_versions()) > 1:
             self.replace(self.read(), label=self.last_label())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention rule to remove."""
-        snapshot = self._live_versions()[-1]
-        return [version.path for version in self._versions.all() if version.number < snapshot.number]
+        live = self._live_versions()
+        return [v.path for v in self._versions.all() if v.number < live[0].number and v not in live]
 
     def _live_versions(self) -> list[Version]:
         """The change sets, newest first, followed by the snapshot that they apply to."""
-        live = []
-        for version in self._versions.published():
-            live.append(version)
-            if version.kind == _SNAPSHOT:
-                return live
+        live, first_covered = [], math.inf
+        for version in self._versions.all():
+            if version.number < first_covered and self._versions.is_published(version):
+                live.append(version)
+                if version.kind == _SNAPSHOT:
+                    return live
+                if version.kind.startswith(_FOLDED):
+                    first_covered = int(version.kind.removeprefix(_FOLDED))
         raise FileNotFoundError(f"no table has been published at {self.path}")
 
     def _schema(self, version: Version) -> StructType:
@@ -110,9 +112,7 @@ class KeyedTable(Table):
     """A table that batches are merged into by `keys`. The first batch creates it.
 
     Normally the batch written last wins. With `order_by`, the row that is greatest in those
-    columns wins instead, so batches may arrive in any order or twice.
-
-    A null key fails the write.
+    columns wins instead, so batches may arrive in any order or twice. A null key fails the write.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order_by: Sequence[str] = ()):
@@ -123,10 +123,10 @@ class KeyedTable(Table):
     def upsert(self, batch: DataFrame, last_by: Sequence[str] = ()) -> None:
         """Insert new keys and overwrite the batch's columns of known ones, even with nulls.
 
-        Columns that the batch lacks keep their values, and are null for new keys. Of several rows
-        for a key, the last by `last_by` or by the table's order counts; with neither, a repeated
-        key raises `KeyViolation` and the table stays as it was. The `last_by` columns need not be
-        the table's. An empty batch writes nothing.
+        Columns that the batch lacks keep their values, and are null for new keys. An empty batch
+        writes nothing. Of several rows for a key, the last by the table's order counts, or the last
+        by `last_by`, whose columns the table need not have. With neither, a repeated key raises
+        `KeyViolation` and the table stays as it was.
         """
         if batch.isEmpty():
             return
@@ -140,9 +140,7 @@ class KeyedTable(Table):
                 batch = merge.complete_from(self.read(), batch, self.keys)
         self._merge(batch, audit=None if order else lambda rows: merge.require_unique(rows, self.keys))
 
-    def delete_insert(
-        self, batch: DataFrame, deleting: DataFrame | None = None, label: str | None = None
-    ) -> DataFrame:
+    def delete_insert(self, batch: DataFrame, deleting: DataFrame | None = None, label: str | None = None) -> DataFrame:
         """Delete the keys of `batch` and of `deleting`, then insert all of `batch`, repeats included.
 
         Returns the batch as stored, which spares later steps computing it again.
@@ -152,17 +150,13 @@ class KeyedTable(Table):
         return self._merge(batch, deleting, label=label)
 
     def _merge(
-        self,
-        batch: DataFrame,
-        deleting: DataFrame | None = None,
-        audit: Audit | None = None,
-        label: str | None = None,
+        self, batch: DataFrame, deleting: DataFrame | None = None, audit: Audit | None = None, label: str | None = None
     ) -> DataFrame:
         batch = merge.require_keys(batch, self.keys)
         if not self.exists():
             return self.replace(batch, audit, label)
-        *change_sets, snapshot = self._live_versions()
-        self._require_columns(batch, self._schema(snapshot))
+        live = self._live_versions()
+        self._require_columns(batch, self._schema(live[-1]))
 
         changes = batch.withColumn(_DELETED, F.lit(False))
         if deleting is not None:
@@ -172,8 +166,8 @@ class KeyedTable(Table):
         changes = changes.withColumn(_VERSION, F.lit(version.number))
         written = self._write(version, changes, audit, keys=self.keys, order_by=self.order_by, label=label)
 
-        if self._compaction_is_due([version, *change_sets], snapshot):
-            self.compact()
+        if len(live) >= MAX_CHANGE_SETS:
+            self._fold_newest([version, *live], label)
         return written.where(~F.col(_DELETED)).select(batch.columns)
 
     def _require_columns(self, batch: DataFrame, schema: StructType) -> None:
@@ -181,8 +175,16 @@ class KeyedTable(Table):
         if different:
             raise ValueError(f"the batch and the table at {self.path} differ in {sorted(different)}")
 
-    def _compaction_is_due(self, change_sets: Sequence[Version], snapshot: Version) -> bool:
-        if len(change_sets) % COMPACTION_INTERVAL:
-            return False
-        changed_bytes = sum(self._versions.size(version) for version in change_sets)
-        return changed_bytes >= COMPACTION_SHARE * self._versions.size(snapshot)
+    def _fold_newest(self, live: Sequence[Version], label: str | None) -> None:
+        sizes = [self._versions.size(version) for version in live]
+        count = next((n for n in range(2, len(live)) if sum(sizes[:n]) < FOLDING_SHARE * sizes[n]), None)
+        if count is None:
+            self.compact()
+            return
+        changes = self._scan(live[:count])
+        if self.order_by:
+            folded = merge.latest(changes, self.keys, [*self.order_by, _VERSION])
+        else:
+            folded = merge.last_batch(changes, self.keys, F.col(_VERSION))
+        version = self._versions.reserve(f"{_FOLDED}{live[count].number + 1}")
+        self._write(version, folded, None, keys=self.keys, order_by=self.order_by, label=label)

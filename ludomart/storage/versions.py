@@ -20,6 +20,8 @@ _FOLDER_NAME = re.compile(r"([0-9]{10})-(.+)")
 
 @dataclass(frozen=True)
 class Version:
+    """A folder named `<number>-<kind>`."""
+
     number: int
     kind: str
     path: str
@@ -48,7 +50,10 @@ class Versions:
 
     def published(self) -> Iterator[Version]:
         """The published folders, newest first."""
-        return (version for version in self.all() if self._files.exists(f"{version.path}/{_MARKER}"))
+        return filter(self.is_published, self.all())
+
+    def is_published(self, version: Version) -> bool:
+        return self._files.exists(f"{version.path}/{_MARKER}")
 
     def newest(self) -> Version:
         for version in self.published():
@@ -56,6 +61,7 @@ class Versions:
         raise FileNotFoundError(f"nothing has been published at {self.root}")
 
     def notes(self, version: Version) -> dict:
+        """What the writer passed to `publish`."""
         return json.loads(self._files.read_text(f"{version.path}/{_MARKER}"))
 
     def size(self, version: Version) -> int:

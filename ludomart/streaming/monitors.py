@@ -132,6 +132,7 @@ class Monitor:
         return warehouse.keyed_table(MONITORING, self.name, *self.keys)
 
     def follow(self, stream: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+        """Start or resume the monitor on a stream of changes or pages."""
         table = self.table(warehouse)
         return start(
             self.transform(stream),

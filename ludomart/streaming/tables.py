@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.entities import CHANGE_ORDER, GAMES, TAGS, Entity
+from ludomart.functions.json_values import integers_at
 from ludomart.ingest.loader import Load, load_pages
 from ludomart.ingest.store import Store
 from ludomart.operators.merge import latest
@@ -33,17 +34,17 @@ def ingest_pages(pages: DataFrame, load: Load, store: Store, every: str | None =
 
 
 class GamesReplica:
-    """The warehouse's raw games table, following the replication feed."""
+    """The warehouse's raw games table, following the replication feed. If absent, it starts as `initial`."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, initial: DataFrame):
         self.table = _ordered_by_change(warehouse, RAW, GAMES.name)
-        self._checkpoint = warehouse.checkpoint("games_replica")
         self._warehouse = warehouse
-
-    def create_if_absent(self, games: DataFrame) -> None:
-        self.table.create_if_absent(_before_all_changes(games.select(GAMES.columns)))
+        self._initial = _before_all_changes(initial.select(GAMES.columns))
+        self._checkpoint = warehouse.checkpoint("games_replica")
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Merge each batch of the feed into the table."""
+        self.table.create_if_absent(self._initial)
         return start(changes, lambda batch, _: self.table.upsert(batch), self._checkpoint, every)
 
     def follow_and_rebuild(
@@ -61,6 +62,7 @@ class GamesReplica:
             self.table.upsert(batch)
             rebuild()
 
+        self.table.create_if_absent(self._initial)
         if not is_built(self._warehouse):
             rebuild()
         return start(changes, write_batch, self._checkpoint, every)
@@ -73,21 +75,20 @@ class TagMarts:
     their new and old links to the counts.
     """
 
-    def __init__(self, warehouse: Warehouse, tags: DataFrame):
-        self.warehouse = warehouse
+    def __init__(self, warehouse: Warehouse, initial: Catalog):
         self.popularity = warehouse.table(MARTS, "tag_popularity")
-        self._lookups = {TAGS: tags}
         self._game_tags = _ordered_by_change(warehouse, STAGING, "game_tags")
+        self._warehouse = warehouse
+        self._initial = initial
 
-    def create_if_absent(self, games: DataFrame) -> None:
+    def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply each batch of the feed, after building the tables from the initial catalog if absent."""
         if not self._game_tags.exists():
-            catalog = Catalog(games.select("game_id", "tags"), self._lookups).parsed()
-            build_marts(catalog, self.warehouse, [star.bridge_name(TAGS), "tag_popularity"])
+            catalog = self._initial.parsed("game_id")
+            build_marts(catalog, self._warehouse, [star.bridge_name(TAGS), "tag_popularity"])
             self._game_tags.replace(_before_all_changes(catalog.games))
-
-    def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         needed = changes.select("game_id", "tags", *CHANGE_ORDER)
-        return start(needed, self.apply, self.warehouse.checkpoint("tag_marts"), every)
+        return start(needed, self.apply, self._warehouse.checkpoint("tag_marts"), every)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch. Applying it again, also after a stop halfway, gives the same tables.
@@ -95,11 +96,11 @@ class TagMarts:
         The games' current tags are stored last, so a repeat finds the same differences. Replacing
         links twice does no harm, and the counts carry the id of the last batch that they include.
         """
-        moved = Catalog(materialize(self._moved_games(changes), "moved-games"), self._lookups)
-        writes = [partial(replace_links, moved, TAGS, self.warehouse)]
+        moved = self._initial.with_games(materialize(self._moved_games(changes), "moved-games"))
+        writes = [partial(replace_links, moved, TAGS, self._warehouse)]
         if self.popularity.last_label() != str(batch_id):
             writes.append(lambda: self.popularity.replace(self._recounted(moved), label=str(batch_id)))
-        run_together(self.warehouse.spark, writes)
+        run_together(self._warehouse.spark, writes)
         self._game_tags.upsert(moved.games.drop("old_tags"))
 
     def _moved_games(self, changes: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ class TagMarts:
             .select("game_id", F.col("tags").alias("old_tags"), F.struct(*CHANGE_ORDER).alias("old_place"))
         )
         return (
-            newest.withColumn("tags", Catalog(newest, self._lookups).ids(TAGS))
+            newest.withColumn("tags", integers_at("tags", TAGS.id_path))
             .join(stored, "game_id", "left")
             .where(F.coalesce(F.struct(*CHANGE_ORDER) > F.col("old_place"), F.lit(True)))
             .drop("old_place")

@@ -29,7 +29,7 @@ def refresh_bridges(changed: Catalog, warehouse: Warehouse) -> DataFrame:
 
     One row per game and lookup entry whose number of links changed, with that number before and after.
     """
-    changed = Catalog(changed.games.select("game_id", *(e.name for e in LOOKUPS)), changed.lookups).parsed()
+    changed = changed.parsed("game_id")
     before = {lookup: warehouse.read(MARTS, star.bridge_name(lookup)) for lookup in LOOKUPS}
     after = run_together(warehouse.spark, (partial(replace_links, changed, e, warehouse) for e in LOOKUPS))
 

@@ -29,13 +29,21 @@ class Catalog:
 
     @classmethod
     def of(cls, tables: Mapping[Entity, DataFrame]) -> "Catalog":
+        """The catalog of the games and whichever lookups are among `tables`."""
         return cls(tables[GAMES], {entity: rows for entity, rows in tables.items() if entity != GAMES})
 
-    def parsed(self) -> "Catalog":
-        """The same catalog with its JSON arrays parsed into scratch space, for use by many models."""
+    def with_games(self, games: DataFrame) -> "Catalog":
+        """Other games with the same lookup tables."""
+        return replace(self, games=games)
+
+    def parsed(self, *columns: str) -> "Catalog":
+        """The catalog with its JSON arrays parsed into scratch space, for use by many models.
+
+        If `columns` are named, the games keep only those and the arrays.
+        """
         arrays = {lookup.name: self.ids(lookup) for lookup in self.lookups}
         games = spread_for_parsing(self.games, GAMES.key).withColumns(arrays)
-        return replace(self, games=materialize(games, "parsed-games"))
+        return self.with_games(materialize(games.select(*columns, *arrays) if columns else games, "parsed-games"))
 
     def ids(self, lookup: Lookup) -> Column:
         """The ids that a game's array names, known or not, with repeats; never null."""

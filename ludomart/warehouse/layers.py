@@ -15,6 +15,8 @@ RAW, STAGING, MARTS, MONITORING = "raw", "staging", "marts", "monitoring"
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables below `root`, addressed by layer and name."""
+
     spark: SparkSession
     root: str
 

@@ -39,8 +39,7 @@ def fact_games(catalog: Catalog) -> DataFrame:
 
 def bridge(catalog: Catalog, lookup: Lookup) -> DataFrame:
     """One row per link between a game and a known lookup entry, repeats included."""
-    keyed = Catalog(catalog.games.select(game_key(), "*"), catalog.lookups)
-    return keyed.links(lookup, "game_key")
+    return catalog.with_games(catalog.games.select(game_key(), "*")).links(lookup, "game_key")
 
 
 def report_games(catalog: Catalog, rows_per_piece: int = WORK_PER_PIECE) -> DataFrame:

@@ -3,7 +3,8 @@
 import pytest
 
 from ludomart.cli import main
-from tests.builders import data_folder, page
+from ludomart.plans.places import open_warehouse
+from tests.builders import data_folder, page, write_rows
 from tests.comparing import rows_of
 
 
@@ -20,10 +21,21 @@ def test_a_job_takes_its_parameters_as_options(spark, data_dir, tmp_path, capsys
     main([*ingest, "--max-pages", "none", "--output", f"{tmp_path}/all"])
     assert spark.read.parquet(f"{tmp_path}/all").count() == 22
 
-    main(["compact", f"{tmp_path}/store/tags"])
+    main(["maintain", "--compact", f"{tmp_path}/store/tags"])
     assert len(capsys.readouterr().out.split()) == 3
 
 
+def test_a_warehouse_is_operated_step_by_step(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", ["--target", str(tmp_path)]
+    write_rows(inbox / "game_pages.parquet/a", "game_pages", [page(1, 1, [{"id": 1, "genres": [{"id": 4}]}])])
+    write_rows(inbox / "lookup_pages.parquet/a", "lookup_pages", [page(1, 1, [{"id": 4}], entity="genres")])
+    for stream in ("games", "lookups"):
+        main(["follow", stream, "--inbox", str(inbox), *target])
+    main(["replicate", *target])
+    main(["build", *target])
+    assert rows_of(open_warehouse(spark, str(tmp_path)).read("marts", "games_by_genre")) == [(4, None, 1, None)]
+
+
 def test_without_an_output_the_result_is_shown(data_dir, capsys):
     main(["run", "release_day_gaps", "--data", data_dir, "--first-day", "2030-01-01", "--last-day", "2030-01-05"])
     assert "|2030-01-01|2030-01-05|" in capsys.readouterr().out

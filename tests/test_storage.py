@@ -11,7 +11,7 @@ from ludomart.operators.merge import KeyViolation
 from ludomart.session import run_together
 from ludomart.storage.exports import DailyExport
 from ludomart.storage.scratch import materialize, scratch_folder, scratch_scope
-from ludomart.storage.tables import COMPACTION_INTERVAL, KeyedTable, Table
+from ludomart.storage.tables import MAX_CHANGE_SETS, KeyedTable, Table
 from ludomart.warehouse.replication import IncompleteCopy, replicate_table
 from tests.builders import failing, frame
 from tests.comparing import rows_of
@@ -116,12 +116,28 @@ def test_a_late_row_never_beats_a_later_one_not_even_after_compaction(spark, tmp
 
 
 def test_many_changes_are_folded_in_and_keep_the_last_label(table, rows):
-    for batch in range(COMPACTION_INTERVAL):
+    for batch in range(MAX_CHANGE_SETS):
         table.delete_insert(rows((2, str(batch))), label=str(batch))
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
     assert rows_of(table.read()) == [(1, "a"), (2, str(batch))]
     assert table.last_label() == str(batch)
-    assert len(table.obsolete_folders()) == COMPACTION_INTERVAL + 1
+    assert len(table.obsolete_folders()) == MAX_CHANGE_SETS + 1
+
+
+@pytest.mark.parametrize("order_by", [[], ["value"]])
+def test_small_changes_are_folded_together_without_rewriting_a_large_table(spark, tmp_path, rows, order_by):
+    table = KeyedTable(spark, str(tmp_path), ["id"], order_by)
+    snapshot = table.replace(spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS value")).inputFiles()
+    if not order_by:
+        table.delete_insert(rows(), deleting=rows((3, None)))
+    for batch in range(MAX_CHANGE_SETS + 1):
+        table.upsert(rows((batch % 3, f"z{batch:02d}")))
+
+    files = table.read().inputFiles()
+    assert set(snapshot) <= set(files) and len({Path(name).parent for name in files}) <= 4
+    assert not {str(Path(urlsplit(name).path).parent) for name in files} & set(table.obsolete_folders())
+    assert rows_of(table.read().where("id < 3")) == [(0, "z12"), (1, "z10"), (2, "z11")]
+    assert table.read().count() == (20_000 if order_by else 19_999)
 
 
 def test_a_copy_with_too_few_rows_is_not_published(table, rows, monkeypatch):

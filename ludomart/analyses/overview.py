@@ -7,6 +7,7 @@ from ludomart.entities import GENRES, PLATFORMS
 from ludomart.functions.json_values import integer_of, parse_as, string_of
 from ludomart.functions.measures import exact_mean, exact_sum, ratio
 from ludomart.functions.times import decade
+from ludomart.operators.skew import spread_for_parsing
 from ludomart.warehouse.catalog import Catalog
 
 NO_AGE_BAND = "unrated"
@@ -53,7 +54,8 @@ def player_status_by_age_band(games: DataFrame) -> DataFrame:
     """How many players own, finish, drop and so on the games of each age band."""
     band_name = F.col("esrb")["name"]
     return (
-        games.select(parse_as(F.col("esrb_rating"), "struct<name: variant>").alias("esrb"), "added_by_status")
+        spread_for_parsing(games, "game_id")
+        .select(parse_as(F.col("esrb_rating"), "struct<name: variant>").alias("esrb"), "added_by_status")
         .select(F.coalesce(string_of(band_name), F.lit(NO_AGE_BAND)).alias("age_band"), "added_by_status")
         .select(
             "age_band",

@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ludomart").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(args.master), args)
+    args.command(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -56,7 +56,7 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.url:
         lines = Path(args.properties).read_text().splitlines() if args.properties else []
-        properties = dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+        properties = dict(_setting(line) for line in lines if "=" in line and not line.startswith("#"))
         sources = {e: jdbc.read_entity(spark, args.url, e, args.connections, properties) for e in ENTITIES}
     else:
         sources = open_store(spark, args.target).read_all()
@@ -79,6 +79,9 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ludomart", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     jobs = commands.add_parser("run", help="run a job over a data folder").add_subparsers(required=True, metavar="JOB")
@@ -137,6 +140,11 @@ def _describe_job(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(command=_run, job=job)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name.strip(), value.strip()
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 

@@ -82,14 +82,11 @@ def integers_at(column: str, path: tuple[str, ...]) -> Column:
 
     Elements without one are left out, and text that is no array gives an empty array. Arrays of
     the expected shape take a parser that skips all other fields. Only those that it rejects, say
-    for a number among the objects, pay for the parse into variants, which takes twice as long.
+    for a quoted id or a number among the objects, pay for the slower parse into variants.
     """
     text = F.col(column)
-    element_type = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "string")
-    regular = F.transform(
-        parse_as(text, f"array<{element_type}>"),
-        lambda element: coerce(reduce(lambda value, name: value[name], path, element), "bigint"),
-    )
+    element_type = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "bigint")
+    regular = reduce(lambda values, name: values[name], path, parse_as(text, f"array<{element_type}>"))
     irregular = F.transform(
         parse_as(text, "array<variant>"),
         lambda element: integer_of(F.try_variant_get(element, "$." + ".".join(path), "variant")),

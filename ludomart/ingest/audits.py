@@ -17,7 +17,16 @@ from ludomart.ingest.loader import DEFAULT_PAGE_CAP, NULL_KEY, REPEATED_KEY
 from ludomart.operators import merge, paging
 from ludomart.operators.calendar import calendar_days
 from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
-from ludomart.sources.pages import AS_VARIANT, PAGE_KEY, as_fields, distinct_pages, page_records, parse_pages, record_id
+from ludomart.sources.pages import (
+    AS_NAMES,
+    AS_VARIANT,
+    PAGE_KEY,
+    as_fields,
+    distinct_pages,
+    page_records,
+    parse_pages,
+    record_id,
+)
 from ludomart.storage.scratch import materialize
 
 _FIELD_KIND = "struct<field_name: string, kind: string>"
@@ -27,7 +36,7 @@ def missing_fields(pages: DataFrame) -> DataFrame:
     """Per fetch, the expected fields that none of its records has; a null value counts as had."""
     expected = constant({e.name: e.expected_fields for e in ENTITIES}, "map<string, array<string>>")[F.col("entity")]
     return (
-        page_records(parse_pages(pages, as_fields()))
+        page_records(parse_pages(pages, AS_NAMES))
         .where("record IS NOT NULL")
         .select(*PAGE_KEY, "pos", absent_mask(expected).alias("absent"))
         .groupBy("entity", "fetch_id")
@@ -45,7 +54,7 @@ def type_violations(pages: DataFrame, entity: Entity) -> DataFrame:
     """Every value in the entity's records that its column cannot hold, with where it stands."""
     checked = {field.source: field.type for field in entity.fields if field.type != "string"}
     own_pages = pages.where(F.col("entity") == entity.name)
-    records = page_records(parse_pages(own_pages, as_fields(boolean_fields(checked))))
+    records = page_records(parse_pages(own_pages, as_fields(boolean_fields(checked), only=tuple(checked))))
     return (
         conform(records, checked)
         .select("fetch_id", "page_no", "pos", F.inline_outer("violations"))

@@ -30,11 +30,13 @@ def extract_records(
 
     `record_no` counts a fetch's records from 1. A fetch that reads a bad page gives no rows.
     """
-    reachable = distinct_pages(pages.where(paging.within_cap(max_pages)))
+    reachable = pages.where(paging.within_cap(max_pages))
     parsed = materialize(parse_pages(reachable, AS_TEXT).drop("body"), "parsed-pages")
-    ends = paging.fetch_ends(parsed, FETCH_KEY, max_pages, stop_at_empty_page)
-    read = paging.pages_read(parsed, ends.where(F.col("stop_reason") != paging.BAD_PAGE), FETCH_KEY)
-    records = page_records(parsed.join(paging.records_before(read, FETCH_KEY), list(PAGE_KEY)))
+    facts = parsed.drop("results").distinct()
+    ends = paging.fetch_ends(facts, FETCH_KEY, max_pages, stop_at_empty_page)
+    read = paging.pages_read(facts, ends.where(F.col("stop_reason") != paging.BAD_PAGE), FETCH_KEY)
+    # Dropping copies and joining share their key, so the records are shuffled once.
+    records = page_records(distinct_pages(parsed).join(paging.records_before(read, FETCH_KEY), list(PAGE_KEY)))
     record_no = (F.col("records_before") + F.col("pos")).cast("int").alias("record_no")
     record = F.coalesce("record", F.lit("null")).alias("record")
     return records.select(*pages.drop("body", "http_status").columns, record_no, record)

@@ -59,7 +59,7 @@ def unlisted_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored games break each expectation, such as a rating on the scale or readable JSON."""
-    return expectations.check_expectations(open_catalog(spark, data_dir, *LOOKUPS).games)
+    return expectations.check_expectations(Inputs(spark, data_dir).games())
 
 
 def rows_missed_by_staging(spark: SparkSession, data_dir: str) -> DataFrame:

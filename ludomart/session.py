@@ -28,7 +28,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def full_parallelism(spark: SparkSession) -> int:
     """Partitions for a step whose work is far larger than its input, which must not be coalesced."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

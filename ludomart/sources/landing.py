@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.entities import ENTITIES
 from ludomart.operators.skew import cluster_for_folders
 from ludomart.sources.inputs import SCHEMAS
 from ludomart.sources.pages import parse_pages
+from ludomart.storage.files import Files
 
 GOOD, BAD = "good", "bad"
 
@@ -40,7 +42,17 @@ def scan_pages(
 
     A damaged file fails the scan; a damaged response inside a sound file is just a bad page.
     """
-    pages = spark.read.schema(_SCHEMA).options(mode="FAILFAST", timestampNTZFormat=_TIME_FORMAT).json(path)
+    files = Files(spark, path)
+    day_folder = f"/folder_day={day}" if day else ""
+    candidates = [
+        f"{path}/quality={some_quality}/entity={some_entity}{day_folder}"
+        for some_quality in ([quality] if quality else [GOOD, BAD])
+        for some_entity in ([entity] if entity else [known.name for known in ENTITIES])
+    ]
+    # Naming the folders spares listing all others. If none exists, the filters leave no row.
+    folders = list(filter(files.exists, candidates)) or [path]
+    reader = spark.read.schema(_SCHEMA).options(basePath=path, mode="FAILFAST", timestampNTZFormat=_TIME_FORMAT)
+    pages = reader.json(folders)
     for column, wanted in zip(_FOLDERS, (quality, entity, day)):
         if wanted is not None:
             pages = pages.where(F.col(column) == wanted)

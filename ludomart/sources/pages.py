@@ -29,6 +29,7 @@ class RecordForm:
 
     Read as text, a JSON string loses its quotes and may pass for another kind of value. A body that
     contains one of the `warning_signs` could hold such a string, and takes the variant route.
+    So does a body with a record for which `is_exact` is false.
     """
 
     type: str
@@ -43,6 +44,11 @@ AS_ID = RecordForm(
     lambda record: F.struct(integer_of(F.try_variant_get(record, "$.id", "variant")).cast("string").alias("id")),
 )
 
+# A map from field name to nothing, or null for a record that is no object.
+AS_NAMES = RecordForm(
+    "map<string, void>", lambda record: F.transform_values(fields_of(record), lambda _name, _value: F.lit(None))
+)
+
 AS_VARIANT = RecordForm("variant", lambda record: record)
 
 # JSON text, or null for a JSON null.
@@ -55,10 +61,11 @@ AS_TEXT = RecordForm(
 
 
 @cache
-def as_fields(booleans: tuple[str, ...] = ()) -> RecordForm:
+def as_fields(booleans: tuple[str, ...] = (), only: tuple[str, ...] = ()) -> RecordForm:
     """A map from field name to text, where nested values are JSON; null for a record that is no object.
 
-    In the fields named in `booleans`, a quoted `"true"` or `"false"` keeps its quotes.
+    In the fields named in `booleans`, a quoted `"true"` or `"false"` keeps its quotes. With
+    `only`, a struct of those fields takes the place of the map, and the others are not even copied.
     """
 
     def text(name: Column, value: Column) -> Column:
@@ -72,8 +79,16 @@ def as_fields(booleans: tuple[str, ...] = ()) -> RecordForm:
             .otherwise(text_of(value))
         )
 
+    def all_fields(record: Column) -> Column:
+        return F.transform_values(fields_of(record), text)
+
+    def some_fields(record: Column) -> Column:
+        return let(all_fields(record), lambda fields: F.struct(*(fields[name].alias(name) for name in only)))
+
     signs = ('true"', 'false"', "\\u006", "\\u007") if booleans else ()
-    return RecordForm("map<string, string>", lambda record: F.transform_values(fields_of(record), text), signs)
+    if only:
+        return RecordForm(f"struct<{', '.join(f'{name}: string' for name in only)}>", some_fields, signs)
+    return RecordForm("map<string, string>", all_fields, signs)
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

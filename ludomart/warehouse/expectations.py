@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import LOOKUPS
 from ludomart.functions.json_values import parse_as
+from ludomart.operators.skew import spread_for_parsing
 
 # Each expectation as SQL that is true if it is met, and null if it does not apply to the game.
 EXPECTATIONS = {
@@ -31,7 +32,8 @@ def check_expectations(games: DataFrame) -> DataFrame:
         f" min(game_id) FILTER (WHERE NOT {name}) AS first_failing_game)"
         for name in checks
     )
-    return games.withColumns(checks).selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
+    outcomes = spread_for_parsing(games, "game_id").withColumns(checks)
+    return outcomes.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
 
 
 def _is_json_array(text: Column) -> Column:

@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from ludomart.cli import main
+from ludomart.plans.directory import all_jobs
 from ludomart.plans.places import open_warehouse
 from tests.builders import data_folder, page, write_rows
 from tests.comparing import rows_of
@@ -41,6 +44,11 @@ def test_without_an_output_the_result_is_shown(data_dir, capsys):
     assert "|2030-01-01|2030-01-05|" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 def test_an_impossible_date_is_refused(data_dir):
     with pytest.raises(SystemExit):
         main(["run", "backfill_games", "--data", data_dir, "--first-day", "2030-02-30"])

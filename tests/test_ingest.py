@@ -178,6 +178,8 @@ def test_landed_pages_come_back_unchanged_and_by_folder(spark, tmp_path, awkward
 
     one_day = scan_pages(spark, landing, entity="games", day=date(2024, 1, 1))
     assert one_day.count() == pages.where("release_day = '2024-01-01'").count() > 0
+    assert all("entity=games/folder_day=2024-01-01" in name for name in one_day.inputFiles())
+    assert scan_pages(spark, landing, day=date(1900, 1, 1)).isEmpty()
     set_aside = scan_pages(spark, landing, quality=BAD)
     assert set_aside.where("http_status >= 400").count() == pages.where("http_status >= 400").count() > 0
 

@@ -1,8 +1,10 @@
 """Spark session settings that suit these jobs, and a way to run independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +21,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_changing_settings = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
@@ -26,10 +31,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def full_parallelism(spark: SparkSession) -> int:
-    """Partitions for a step whose work is far larger than its input, which must not be coalesced."""
+    """Partitions for a step that adaptive execution must not or cannot coalesce.
+
+    On one machine that is a partition per core, where Spark's default of 200 would be all overhead.
+    """
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions for a moment, if it is above `limit`."""
+    with _changing_settings:
+        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomart.session import is_local
 from ludomart.storage.files import Files
 
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
@@ -51,7 +52,7 @@ def _scratch_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ludomart-"))
     return context.getCheckpointDir()

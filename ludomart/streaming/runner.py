@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ludomart.session import full_parallelism, shuffle_partitions_at_most
 from ludomart.storage.scratch import scratch_scope
 
 
@@ -31,4 +32,6 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    # A stream copies the session's settings as it starts, and keeps one state store per partition.
+    with shuffle_partitions_at_most(stream.sparkSession, full_parallelism(stream.sparkSession)):
+        return writer.option("checkpointLocation", checkpoint).start()

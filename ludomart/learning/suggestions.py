@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.entities import TAGS
+from ludomart.functions.expressions import let
 from ludomart.functions.measures import ratio
 from ludomart.learning.registry import HELD_OUT_EVERY, ModelFolder, Score, is_held_out
 from ludomart.operators.baskets import Baskets
@@ -42,7 +43,10 @@ def train_and_suggest(catalog: Catalog, folder: ModelFolder) -> DataFrame:
 
 
 def suggest(tag_sets: Baskets, folder: ModelFolder) -> DataFrame:
-    """The stored model's suggestions: `game_id`, `place` from 1 and a `tag_id` that the game lacks."""
+    """The stored model's suggestions: `game_id`, `place` from 1 and a `tag_id` that the game lacks.
+
+    The model keeps enough rules for as many tags as its longest training game had.
+    """
     return (
         _suggested(tag_sets.rows, folder.load_table("rules"))
         .select("basket", F.posexplode_outer("suggested"))
@@ -89,11 +93,17 @@ def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
 
 def _suggested(games: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `suggested`, each game's best tags in order, to rows of `basket` and `items`."""
+    leading = F.slice("rules", 1, F.size("items") + PLACES)
+    # A game with many tags drops rules for its own tags at once, or it would gather their square.
+    lacking = let(
+        _first_lacking(leading["tag_id"]),
+        lambda tags: F.filter(leading, lambda rule: F.array_contains(tags, rule["tag_id"])),
+    )
     return (
         games.repartition(full_parallelism(games.sparkSession), "basket")
         .withColumn("own_tag", F.explode(F.array_append("items", F.lit(None))))
         .join(broadcast_if_small(rules), F.col("own_tag").eqNullSafe(F.col("given")))
-        .withColumn("rules", F.slice("rules", 1, F.size("items") + PLACES))
+        .withColumn("rules", F.when(F.size("items") > PLACES, lacking).otherwise(leading))
         .groupBy(*games.columns)
         .agg(_first_lacking(F.sort_array(F.flatten(F.collect_list("rules")))["tag_id"]).alias("suggested"))
     )

@@ -51,7 +51,7 @@ AS_NAMES = RecordForm(
 
 AS_VARIANT = RecordForm("variant", lambda record: record)
 
-# JSON text, or null for a JSON null.
+# JSON text, or null for a JSON null. Only a string that starts with a brace can pass for an object.
 AS_TEXT = RecordForm(
     "string",
     lambda record: F.nullif(F.to_json(record), F.lit("null")),
@@ -85,6 +85,7 @@ def as_fields(booleans: tuple[str, ...] = (), only: tuple[str, ...] = ()) -> Rec
     def some_fields(record: Column) -> Column:
         return let(all_fields(record), lambda fields: F.struct(*(fields[name].alias(name) for name in only)))
 
+    # The last two signs are the escapes that could spell a letter of those words.
     signs = ('true"', 'false"', "\\u006", "\\u007") if booleans else ()
     if only:
         return RecordForm(f"struct<{', '.join(f'{name}: string' for name in only)}>", some_fields, signs)

@@ -119,6 +119,12 @@ def test_suggestions_equal_a_ranking_of_all_tags_that_never_saw_the_hidden_ones(
     }
 
 
+def test_a_game_with_very_many_tags_is_offered_the_few_it_lacks(spark, tmp_path):
+    games = [game(1, tags=list(range(300))), game(2, tags=list(range(295, 320)))]
+    data = data_folder(tmp_path, raw_games=games, raw_tags=entries("tag_id", *range(400)))
+    assert suggested(spark, data) == {1: list(range(300, 310)), 2: list(range(10))}
+
+
 def test_fewer_tags_are_suggested_only_if_fewer_exist(spark, tmp_path):
     games = [game(1, tags=[1]), game(2, tags=[1, 2, 3]), game(3)]
     data = data_folder(tmp_path, raw_games=games, raw_tags=entries("tag_id", 1, 2, 3, 4))

@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-Each pass brings the edges of a node together, and every task merges what is connected within its
-own partition into one representative. Nodes that two tasks merged differently leave an edge between
-the representatives, and the next pass works on only those. Representatives are drawn at random
+Each pass brings the edges of a node together, and every task merges what is connected within a
+bounded stretch of its edges into one representative. Nodes that were merged in two ways leave an edge
+between the representatives, and the next pass works on only those. Representatives are drawn at random
 (Bögeholz, Brand and Todor, 2020), so even a long chain shrinks by a constant factor in each pass.
 """
 
@@ -14,60 +14,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.operators.skew import broadcast_if_small
 from ludomart.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+EDGES_AT_ONCE = 500_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Each `node` with its `component`, the least node in it, and that component's `size`.
 
     `nodes` has one bigint column of distinct ids; `edges` has two that hold such ids.
     """
-    leaders = _leaders(edges.toDF("a", "b"))
-    components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    # Joining a stored summary lets Spark broadcast it, or else split a giant component.
-    connected = leaders.join(materialize(components, "components"), "leader")
     return (
         nodes.toDF("node")
-        .join(connected, "node", "left")
+        .join(linked_components(edges, edges_at_once), "node", "left")
         .select("node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
     )
 
 
-def _leaders(edges: DataFrame) -> DataFrame:
+def linked_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
+    """`node`, `component` and `size` as in `connected_components`, for the nodes that have an edge.
+
+    No task holds much more than `edges_at_once` edges in memory.
+    """
+    leaders = _leaders(edges.toDF("a", "b"), edges_at_once)
+    components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    # Joining a stored summary lets Spark broadcast it, or else split a giant component.
+    return leaders.join(broadcast_if_small(materialize(components, "components")), "leader").drop("leader")
+
+
+def _leaders(edges: DataFrame, edges_at_once: int) -> DataFrame:
     """Each node that has an edge, with an arbitrary `leader` that its whole component shares."""
     passes = []
     for seed in count():
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        # A rebalance keeps partitions of a bounded size, splitting the edges of a hub if need be.
-        merged = both_ways.hint("rebalance", "a").mapInArrow(_merge_partition(seed), "node long, root long")
+        merge = _merge_partition(seed, edges_at_once)
+        # A rebalance splits the edges of a hub among tasks.
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        merged = both_ways.sortWithinPartitions("a").mapInArrow(merge, "node long, root long")
         merged = materialize(merged, "merged-nodes")
         leaders = merged.groupBy("node").agg(F.min("root").alias("leader"))
         passes.append(leaders)
         edges = merged.join(leaders, "node").where("root != leader").selectExpr("root AS a", "leader AS b")
         edges = materialize(edges.distinct(), "contracted-edges")
-        if edges.isEmpty():
+        if edges.count() <= edges_at_once:
             break
 
     # The last pass is the smallest, so composing from there touches the large ones only once.
-    final = passes.pop()
+    final = edges.coalesce(1).mapInArrow(merge, "node long, root long")
     while passes:
         composed = passes.pop().join(final.toDF("leader", "final"), "leader", "left")
         final = materialize(composed.select("node", F.coalesce("final", "leader").alias("leader")), "leaders")
     return final
 
 
-def _merge_partition(seed: int) -> Callable[[Batches], Batches]:
-    """A self-contained task function that maps each node of a partition to a local `root`."""
+def _merge_partition(seed: int, edges_at_once: int) -> Callable[[Batches], Batches]:
+    """A self-contained task function that maps the nodes of each stretch of edges to a local `root`."""
     # Multiplying by an odd number permutes 64-bit integers: one random order for all tasks.
     multiplier = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-    def merge(batches: Batches) -> Batches:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        ends = np.concatenate(ends, axis=1).ravel()
+    def merge_stretch(stretch: list[np.ndarray]) -> pa.RecordBatch:
+        ends = np.concatenate(stretch, axis=1).ravel()
         _, first_seen, ranks = np.unique(ends.view(np.uint64) * multiplier, return_index=True, return_inverse=True)
         a, b = ranks.reshape(2, -1)
         parent = np.arange(len(first_seen))
@@ -76,6 +84,17 @@ def _merge_partition(seed: int) -> Callable[[Batches], Batches]:
             while (parent[parent] != parent).any():
                 parent = parent[parent]
         nodes = ends[first_seen]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+        return pa.record_batch({"node": nodes, "root": nodes[parent]})
+
+    def merge(batches: Batches) -> Batches:
+        stretch, held = [], 0
+        for batch in batches:
+            stretch.append(np.stack([column.to_numpy() for column in batch.columns]))
+            held += batch.num_rows
+            if held >= edges_at_once:
+                yield merge_stretch(stretch)
+                stretch, held = [], 0
+        if stretch:
+            yield merge_stretch(stretch)
 
     return merge

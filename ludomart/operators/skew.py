@@ -15,6 +15,8 @@ from ludomart.storage.scratch import materialize
 WORK_PER_PIECE = 250_000
 TILE_SIDE = 1_000
 
+_BROADCAST_BYTES = 16 << 20
+_BROADCAST_ROWS = 500_000
 _SMALL_BYTES = 64 << 20
 _BYTES_PER_PARSING_TASK = 256 << 10
 
@@ -96,8 +98,12 @@ def spread_for_parsing(rows: DataFrame, *unique_key: str) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Ask for a broadcast of a stored table if its files are small; beyond that, joins shuffle it."""
-    return F.broadcast(stored) if _estimated_bytes(stored) < _SMALL_BYTES else stored
+    """Ask for a broadcast of a stored table if it is small; beyond that, joins shuffle it.
+
+    Files of regular values can shrink to almost nothing, so the rows are counted as well.
+    """
+    small = _estimated_bytes(stored) <= _BROADCAST_BYTES and stored.count() <= _BROADCAST_ROWS
+    return F.broadcast(stored) if small else stored
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -13,6 +13,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its file system's scheme in front."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -30,12 +34,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a small file that readers see complete or not at all."""
+    def create(self, path: str, content: bytes) -> None:
+        """Create a file that readers see complete or not at all."""
         draft = f"{path}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -25,15 +25,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Later passes read only
     the columns they need, and Spark decides on broadcasts from the true size of the files.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    return _write_and_read(rows, scoped_folder(rows.sparkSession, purpose))
+
+
+def materialize_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the scratch tables that it wrote on the way."""
+    path = scoped_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _write_and_read(compute(), path)
+
+
+def scoped_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder that lasts until the surrounding `scratch_scope`, if any, is left."""
+    path = scratch_folder(spark, purpose)
     _written_in_scope.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that `materialize` itself created inside, and nothing else.
+    """On leaving, remove the folders that `scoped_folder` itself named inside, and nothing else.
 
     For work that publishes all its results; a lazy result would still need those folders.
     """
@@ -47,6 +58,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark, path).remove_folder(path)
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -41,7 +41,7 @@ class Versions:
 
     def publish(self, version: Version, **notes: object) -> None:
         """Make a completely written folder visible, together with notes for its readers."""
-        self._files.create_text(f"{version.path}/{_MARKER}", json.dumps(notes))
+        self._files.create(f"{version.path}/{_MARKER}", json.dumps(notes).encode())
 
     def all(self) -> list[Version]:
         """Every folder, published or not, newest first."""

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.skew import broadcast_if_small
-from ludomart.storage.scratch import materialize
+from ludomart.operators.skew import stored_lookup
+from ludomart.storage.scratch import materialize_summary
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,7 +42,7 @@ def linked_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> D
     leaders = _leaders(edges.toDF("a", "b"), edges_at_once)
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     # Joining a stored summary lets Spark broadcast it, or else split a giant component.
-    return leaders.join(broadcast_if_small(materialize(components, "components")), "leader").drop("leader")
+    return leaders.join(stored_lookup(components, "components"), "leader").drop("leader")
 
 
 def _leaders(edges: DataFrame, edges_at_once: int) -> DataFrame:
@@ -53,11 +53,11 @@ def _leaders(edges: DataFrame, edges_at_once: int) -> DataFrame:
         # A rebalance splits the edges of a hub among tasks.
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
         merged = both_ways.sortWithinPartitions("a").mapInArrow(merge, "node long, root long")
-        merged = materialize(merged, "merged-nodes")
+        merged = materialize_summary(merged, "merged-nodes")
         leaders = merged.groupBy("node").agg(F.min("root").alias("leader"))
         passes.append(leaders)
         edges = merged.join(leaders, "node").where("root != leader").selectExpr("root AS a", "leader AS b")
-        edges = materialize(edges.distinct(), "contracted-edges")
+        edges = materialize_summary(edges.distinct(), "contracted-edges")
         if edges.count() <= edges_at_once:
             break
 
@@ -65,7 +65,7 @@ def _leaders(edges: DataFrame, edges_at_once: int) -> DataFrame:
     final = edges.coalesce(1).mapInArrow(merge, "node long, root long")
     while passes:
         composed = passes.pop().join(final.toDF("leader", "final"), "leader", "left")
-        final = materialize(composed.select("node", F.coalesce("final", "leader").alias("leader")), "leaders")
+        final = materialize_summary(composed.selectExpr("node", "coalesce(final, leader) AS leader"), "leaders")
     return final
 
 

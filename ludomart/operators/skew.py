@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.session import full_parallelism
-from ludomart.storage.scratch import materialize
+from ludomart.storage.scratch import materialize, materialize_summary
 
 WORK_PER_PIECE = 250_000
 TILE_SIDE = 1_000
@@ -106,5 +106,10 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def stored_lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a summary that larger tables will be joined with, and broadcast it if it turns out small."""
+    return broadcast_if_small(materialize_summary(rows, purpose))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -28,6 +28,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(rows, scoped_folder(rows.sparkSession, purpose))
 
 
+def materialize_summary(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, for a result far smaller than its input: in a file per core, not per shuffle partition."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+
+
 def materialize_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `compute` returns, and remove the scratch tables that it wrote on the way."""
     path = scoped_folder(spark, purpose)

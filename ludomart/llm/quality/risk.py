@@ -19,7 +19,10 @@ _LEAST_SPREAD = 0.02
 
 @dataclass(frozen=True)
 class Scorer:
-    """Weighs how far each feature lies above, and how far below, what is usual among the positives."""
+    """Weighs how far each feature lies above, and how far below, what is usual among the positives.
+
+    No such weight is positive, so a text unlike any that was seen cannot score high by being extreme.
+    """
 
     centre: np.ndarray
     spread: np.ndarray
@@ -77,15 +80,15 @@ def fit_non_negative_risk(start: Scorer, positives: np.ndarray, unlabelled: np.n
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Adam with weight decay on all but the intercept, and a step size that falls to zero."""
-    decay = np.full(len(weights), _WEIGHT_DECAY)
-    decay[0] = 0
+    """Adam with a step size that falls to zero. All weights but the intercept decay, and stay at or below zero."""
+    decay, ceiling = np.full(len(weights), _WEIGHT_DECAY), np.zeros(len(weights))
+    decay[0], ceiling[0] = 0, np.inf
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + decay * weights
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-9)
-        weights = weights - _STEP_SIZE * (1 - step / _STEPS) * direction
+        weights = np.minimum(weights - _STEP_SIZE * (1 - step / _STEPS) * direction, ceiling)
     return weights
 
 

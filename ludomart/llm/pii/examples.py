@@ -69,7 +69,7 @@ _AMBIGUOUS = {
     "card": ["4###############", "5### #### #### ####", "%###-####-####-####", "%###############"],
     "phone": ["%#########", "0%#########", "%##-####", "%## ### ###", "%### ####", "%## ## ## ##"],
 }
-# Forms that never are: dates, times, amounts, ranges, versions, book numbers, hardware addresses.
+# Forms that never are: dates, times, amounts, ranges, versions, book numbers, hardware addresses, prose.
 _DECOYS = [
     "20##-0%-1#",
     "20##-0%-2# 1#:##:##",
@@ -94,6 +94,9 @@ _DECOYS = [
     "%# %# %# %#",
     "~~~~ at %.##",
     "~~~~~ at ~~~~.~~~~~",
+    "~~~~ at ~~~ dot ~~",
+    "~~~~~ at ~~~~ dot ~~~",
+    "~~~ at ~~~~~ dot ~~~~~~",
     "%# @ %.##",
 ]
 # What stands before a value.

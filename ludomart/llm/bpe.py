@@ -8,6 +8,7 @@ pair of lowest rank, found in a hash table; then the matrix loses a column and i
 import base64
 import heapq
 import os
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -26,10 +27,36 @@ DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # A matrix takes a round per merge, which is quadratic in its width, so longer pieces use a heap.
 _BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+_UNASSIGNED = "\U0010ffff"
 _NO_MERGE = np.iinfo(np.int32).max
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Splitter:
+    """Cuts texts into the matches of a pattern.
+
+    The regex package adopts new letters and digits years before tokenizer libraries do. Those that
+    Arrow's Unicode tables lack, as tiktoken's do, are split like any other unassigned character.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+        known = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
+        too_new = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
+        self._stand_ins = dict.fromkeys(map(ord, too_new), _UNASSIGNED)
+        self._too_new = f"[{_UNASSIGNED}{''.join(too_new)}]"
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        has_too_new = pc.match_substring_regex(texts, self._too_new).to_pylist()
+        return pa.array(map(self._split_one, texts.to_pylist(), has_too_new), pa.list_(pa.string()))
+
+    def _split_one(self, text: str, has_too_new: bool) -> list[str]:
+        if not has_too_new:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(self._stand_ins))]
+
+
 class PairTable:
     """An open-addressing hash table from two token ids to the rank of the token that they merge into."""
 
@@ -82,7 +109,7 @@ class Tokenizer:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
         self._padding = len(tokens)
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     @classmethod
     def read(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -105,7 +132,7 @@ class Tokenizer:
         return pc.if_else(id_lists.is_valid(), pc.binary_join(as_lists(tokens, lengths), b""), None)
 
     def _encode_chunk(self, texts: pa.Array) -> pa.ListArray:
-        pieces = pa.array([self._pattern.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        pieces = self._splitter.split(texts)
         encoded = pieces.flatten().cast(pa.binary()).dictionary_encode()
         ids_by_piece = self._encode_pieces(encoded.dictionary).take(encoded.indices)
         return pa.ListArray.from_arrays(ids_by_piece.offsets.take(pieces.offsets), ids_by_piece.values)

@@ -18,8 +18,7 @@ from ludomart.functions.expressions import constant, let
 from ludomart.llm.support.batches import text_or_empty
 from ludomart.llm.support.running import running_before
 from ludomart.operators.sequences import Sequences
-from ludomart.operators.skew import broadcast_if_small
-from ludomart.storage.scratch import materialize
+from ludomart.operators.skew import stored_lookup
 
 BREAKER = "&;"
 TURNS_PER_PART = 1024
@@ -217,7 +216,7 @@ def unescape(text: Column) -> Column:
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Add `part` and `n_parts`. Only the turns of long conversations have to be numbered for that."""
     counts = rows.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("n_parts"))
-    long_ones = broadcast_if_small(materialize(counts.where("n_parts > 1"), "long-conversations"))
+    long_ones = stored_lookup(counts.where("n_parts > 1"), "long-conversations")
     whole = rows.join(long_ones, "key", "left_anti").withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
     numbered = Sequences.of(rows.join(long_ones, "key"), "key", _ORDER).with_number("number").rows
     cut = numbered.withColumn("part", F.floor((F.col("number") - 1) / turns_per_part))

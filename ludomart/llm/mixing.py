@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.expressions import constant
-from ludomart.operators.skew import broadcast_if_small
-from ludomart.storage.scratch import materialize, materialize_result
+from ludomart.operators.skew import broadcast_if_small, stored_lookup
+from ludomart.storage.scratch import materialize, materialize_result, materialize_summary
 
 ROWS_PER_SORT = 50_000
 
@@ -73,9 +73,9 @@ class Mix:
             strata = measured.groupBy(_STRATUM).agg(
                 F.count("*").alias("documents"), F.sum("size").alias("words"), F.sum("mass").alias("total_mass")
             )
-            strata = materialize(strata, "strata")
+            strata = materialize_summary(strata, "strata")
             strata = _with_sample_sizes(strata.join(_targets(strata, weight, share, max_repeats), "origin"))
-            strata = materialize(strata, "sample-sizes")
+            strata = materialize_summary(strata, "sample-sizes")
             return strata.join(_cutoffs(measured, strata, rows_per_sort), _STRATUM, "left")
 
         return cls(materialize_result(documents.sparkSession, "mix", compute), priority, seed)
@@ -201,7 +201,7 @@ def _cutoffs(measured: DataFrame, strata: DataFrame, rows_per_sort: int) -> Data
         .where("wanted BETWEEN 1 AND count")
     )
     return (
-        ranked.join(broadcast_if_small(materialize(borders, "border-bins")), [*_STRATUM, "bin"])
+        ranked.join(stored_lookup(borders, "border-bins"), [*_STRATUM, "bin"])
         .withColumn("place", F.row_number().over(Window.partitionBy(_STRATUM).orderBy("rank")))
         .where("place = wanted")
         .select(*_STRATUM, F.col("rank").alias("cutoff"))

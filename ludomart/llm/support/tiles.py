@@ -10,8 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.operators.skew import broadcast_if_small
-from ludomart.storage.scratch import materialize
+from ludomart.operators.skew import stored_lookup
 
 TILE = ("low_block", "high_block")
 
@@ -37,7 +36,7 @@ def deal_into_tiles(rows: DataFrame, group: str, block_size: int, settled: Colum
     own = F.when(settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.coalesce(F.when(settled, open_blocks).otherwise(open_blocks + settled_blocks), F.lit(1))
     dealt = (
-        rows.join(broadcast_if_small(materialize(crowded, "crowded-groups")), group, "left")
+        rows.join(stored_lookup(crowded, "crowded-groups"), group, "left")
         .where(partners > 0)
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
     )

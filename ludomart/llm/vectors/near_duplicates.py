@@ -22,7 +22,7 @@ from ludomart.llm.vectors.cells import Cells, normalized
 from ludomart.llm.vectors.codes import Quantizer, Restored
 from ludomart.llm.vectors.rows import finite_vectors
 from ludomart.operators.components import linked_components
-from ludomart.operators.skew import broadcast_if_small
+from ludomart.operators.skew import stored_lookup
 from ludomart.session import full_parallelism
 from ludomart.storage.scratch import materialize, materialize_result
 
@@ -73,13 +73,13 @@ def near_duplicate_vectors(
         distinct = materialize(distinct.agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
         found = materialize(_find_links(distinct, threshold, settings), "vector-links")
         links = found.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("links"))
-        linked = materialize(links.join(linked_components(found.select("id", "root")), "node"), "linked-vectors")
-        repeated = materialize(distinct.where("copies > 1").withColumnRenamed("id", "node"), "repeated-vectors")
+        linked = stored_lookup(links.join(linked_components(found.select("id", "root")), "node"), "linked-vectors")
+        repeated = stored_lookup(distinct.where("copies > 1").withColumnRenamed("id", "node"), "repeated-vectors")
         component = F.coalesce("component", "node")
         return (
-            vectors.join(broadcast_if_small(repeated), "vector", "left")
+            vectors.join(repeated, "vector", "left")
             .withColumn("node", F.coalesce("node", "id"))
-            .join(broadcast_if_small(linked), "node", "left")
+            .join(linked, "node", "left")
             .select(
                 F.col("id").alias(id_column),
                 (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

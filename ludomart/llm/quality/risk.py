@@ -15,6 +15,8 @@ _STEPS = 400
 _STEP_SIZE = 0.05
 _WEIGHT_DECAY = 1e-3
 _LEAST_SPREAD = 0.02
+# Weights decay towards this and not towards 0: until the data say otherwise, any oddity is a little suspicious.
+_DEFAULT_WEIGHT = -0.2
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
     decay[0], ceiling[0] = 0, np.inf
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
-        slope = gradient(weights) + decay * weights
+        slope = gradient(weights) + decay * (weights - _DEFAULT_WEIGHT)
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-9)
         weights = np.minimum(weights - _STEP_SIZE * (1 - step / _STEPS) * direction, ceiling)

@@ -41,12 +41,13 @@ _UNITS = r"eur|usd|kg|km|bytes|ms|people|views|units"
 
 @dataclass(frozen=True)
 class Generator:
-    """Leftmost matches of `pattern`, looked for only in texts where the cheaper `trigger` occurs."""
+    """Leftmost matches of `pattern` that pass `check`, looked for only in texts where the cheaper `trigger` occurs."""
 
     kind: str
     trigger: str
     pattern: str
-    base_check: Callable[[Column], Column] | None = None
+    check: Callable[[Column], Column] = lambda _: F.lit(True)
+    base: bool = False
 
 
 def digits_of(value: Column) -> Column:
@@ -81,15 +82,15 @@ GENERATORS = (
         "email",
         "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda _: F.lit(True),
+        base=True,
     ),
-    Generator("ip", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip),
-    Generator("card", _DIGIT, r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Generator("phone", _DIGIT, r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    Generator("ip", _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ip, base=True),
+    Generator("card", _DIGIT, r"[0-9](?:[\x20-]?[0-9])++", _is_card, base=True),
+    Generator("phone", _DIGIT, r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, base=True),
     # Addresses in any script, and those spelled out to fool crawlers.
     Generator(
         "email",
-        r"[@(\[{ ](?:(?<=@)|(?i:at[\])}]|dot[\])} ]))",
+        r"[@(\[{ ](?:(?<=@)|(?i:at[\])}]|at [a-z0-9-]++\.[a-z]|dot[\])} ]))",
         rf"(?<![\p{{L}}0-9._%+-])[\p{{L}}0-9._%+-]++{_AT}[\p{{L}}0-9-]++(?:{_DOT}[\p{{L}}0-9-]++)++",
     ),
     # IPv4 with dots in brackets or a port, and IPv6.
@@ -114,6 +115,7 @@ GENERATORS = (
         _DIGIT,
         rf"(?=[0-9+(][0-9 ()./-]{{6}}){_NOT_AFTER_WORD}(?:\([0-9]{{2,5}}\)|\+?[0-9]{{1,12}}+)"
         rf"(?:[ ./-][0-9]{{2,8}}+){{0,5}}{_NOT_BEFORE_WORD}",
+        lambda value: F.length(digits_of(value)).between(7, 15),
     ),
 )
 
@@ -174,14 +176,13 @@ def _among_last_words(words: str) -> str:
 
 def _cut(text: Column, generator: Generator) -> Column:
     """A generator's `matches`, whether each is `valid`, and the `gaps` around them; null without a match."""
-    check = generator.base_check or (lambda _: F.lit(True))
 
     def with_gaps(matches: Column) -> Column:
         cut = F.struct(
             F.lit(generator.kind).alias("kind"),
-            F.lit(generator.base_check is not None).alias("base"),
+            F.lit(generator.base).alias("base"),
             matches.alias("matches"),
-            F.transform(matches, check).alias("valid"),
+            F.transform(matches, generator.check).alias("valid"),
             F.split(text, generator.pattern).alias("gaps"),
         )
         return F.when(F.size(matches) > 0, cut)

@@ -23,7 +23,8 @@ SAMPLE_SIZE = 100_000
 MISS_COST = 2.0
 
 _CALIBRATION_EVERY = 3
-_THRESHOLDS = np.linspace(0.05, 0.95, 19)
+_LEAST_COVERAGE = 0.8
+_THRESHOLDS = np.arange(1, 20) / 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class Detector:
 
         def is_found(span: Column) -> Column:
             overlap = F.least(span["end"], candidate["end"]) - F.greatest(span["start"], candidate["start"])
-            return (span["kind"] == candidate["kind"]) & (2 * overlap > span["end"] - span["start"])
+            return (span["kind"] == candidate["kind"]) & (overlap >= _LEAST_COVERAGE * (span["end"] - span["start"]))
 
         groups = (
             examples.select("text", "spans", F.explode(let(text, candidates)).alias("candidate"))

@@ -189,7 +189,7 @@ def encode_texts(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", outp
         return tokenizer.encode(texts)
 
     limit_batch_bytes(rows.sparkSession)
-    return rows.withColumn(output, token_ids(text_or_empty(text)))
+    return rows.withColumn(output, token_ids.asNondeterministic()(text_or_empty(text)))
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer, ids: str = "token_ids", output: str = "decoded") -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading JSON text that cannot be trusted. Nothing here raises: what does not fit gives null."""
 
+import secrets
 from functools import cache, reduce
 
 from pyspark.sql import Column
@@ -13,20 +14,24 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_OPENING_KEY, _CLOSING_KEY = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def parse_as(text: Column, data_type: str) -> Column:
     """`text` as `data_type` if it is exactly one well-formed JSON value of that shape, else null.
 
     Spark's parsers stop after the first value and keep what they could read of a broken one.
-    Placing the text inside an object with a closing field makes both count as errors.
+    So the text becomes the first of two entries of a map, whose keys it cannot guess. Text that
+    ends its value early, or closes the map, leaves other keys than exactly those two.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"values array<{data_type}>, closed boolean, error string", _STRICT_JSON)
-    return let(
-        parsed,
-        lambda p: F.when(p["closed"] & p["error"].isNull() & (F.size(p["values"]) == 1), p["values"][0]),
-    )
+    wrapped = F.concat(F.lit(f'{{"entries":{{"{_OPENING_KEY}":'), text, F.lit(f',"{_CLOSING_KEY}":null}}}}'))
+    keys = F.array(F.lit(_OPENING_KEY), F.lit(_CLOSING_KEY))
+
+    def value(parsed: Column) -> Column:
+        entries = parsed["entries"]
+        return F.when(parsed["error"].isNull() & (F.map_keys(entries) == keys), F.map_values(entries)[0])
+
+    return let(F.from_json(wrapped, f"entries map<string, {data_type}>, error string", _STRICT_JSON), value)
 
 
 def fields_of(value: Column) -> Column:

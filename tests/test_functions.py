@@ -47,6 +47,11 @@ def test_json_must_be_one_complete_value(spark):
     assert_maps(spark, parse_as(F.col("value"), "array<string>"), {" [1] ": ["1"], **dict.fromkeys(broken)})
 
 
+def test_text_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    endings = ['],"x":[1', ',"x":null', '},"x":{"y":1', '},"entries":{"y":[]', "}}", '],"closed":true}']
+    assert_maps(spark, integers_at("value", ("id",)), {'[{"id":4}]' + ending: [] for ending in endings})
+
+
 def test_ids_are_found_among_any_other_content(spark):
     cases = {
         '[{"store":{"id":4}},{"id":9,"store":{"id":"5"}},{"store":{"id":4}}]': [4, 5, 4],

@@ -41,24 +41,31 @@ def train_and_predict(catalog: Catalog, folder: ModelFolder) -> DataFrame:
 
 def predict(catalog: Catalog, folder: ModelFolder) -> DataFrame:
     """The stored model's genre for each game that has a known tag; ties go to the lowest id."""
+    shares = folder.load_table("genre_shares")
     # Every game also gets a null tag, which votes for each genre with its general share.
-    general = folder.load_table("genre_shares").selectExpr("genre_id", "share AS vote")
-    votes = folder.load_table("tag_votes").unionByName(general, allowMissingColumns=True)
+    general = shares.selectExpr("genre_id", "share AS vote")
     # Whole numbers add up alike in any order, so games with equal tags always get the same genre.
-    votes = votes.withColumn("vote", (F.col("vote") * 1e9).cast("bigint"))
-    # This is the only shuffle: all that follows is grouped by game.
+    ballot = F.sort_array(F.collect_list(F.struct("genre_id", (F.col("vote") * 1e9).cast("bigint").alias("vote"))))
+    ballots = (
+        folder.load_table("tag_votes")
+        .unionByName(general, allowMissingColumns=True)
+        .groupBy("tag_id")
+        .agg(ballot["vote"].alias("votes"))
+    )
+    totals = F.expr(f"array({', '.join(f'sum(votes[{place}])' for place in range(shares.count()))})")
+    winner = F.get("genres", (F.array_position("votes", F.array_max("votes")) - 1).cast("int"))
+    # This is the only shuffle of the links: all that follows is grouped by game.
     return (
         catalog.members(TAGS, "game_id")
         .repartition(full_parallelism(folder.spark), "game_id")
         .groupBy("game_id")
         .agg(F.collect_list("tag_id").alias("tags"))
         .select("game_id", F.explode(F.array_append("tags", F.lit(None))).alias("voter"))
-        .join(votes, F.col("voter").eqNullSafe(F.col("tag_id")))
-        .groupBy("game_id", "genre_id")
-        .agg(F.sum("vote").alias("votes"))
+        .join(ballots, F.col("voter").eqNullSafe(F.col("tag_id")))
         .groupBy("game_id")
-        .agg(F.min_by("genre_id", F.struct(-F.col("votes"), "genre_id")).alias("predicted_genre_id"))
-        .select("game_id", is_held_out().alias("is_held_out"), "predicted_genre_id")
+        .agg(totals.cast("array<bigint>").alias("votes"))
+        .withColumn("genres", shares.select(F.sort_array(F.collect_list("genre_id"))).scalar())
+        .select("game_id", is_held_out().alias("is_held_out"), winner.alias("predicted_genre_id"))
     )
 
 

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from ludomart.entities import LOOKUPS
 from ludomart.functions.json_values import integers_at
 from ludomart.learning.registry import ModelFolder, Score, is_held_out
+from ludomart.operators.convergence import warn_unconverged
 from ludomart.operators.skew import spread_for_parsing
 from ludomart.session import run_together
 from ludomart.storage.scratch import materialize
 
 HASHED_FEATURES = 1 << 16
-MAX_ITERATIONS = 25
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 1000
 YEARS_PER_ERA = 5
 
 
@@ -63,8 +65,17 @@ CRITIC_SCORE = Target(
 )
 
 
-def train_and_predict(games: DataFrame, target: Target, folder: ModelFolder) -> DataFrame:
-    """Learn from the games that are not held out, store model and score, and predict for all games."""
+def train_and_predict(
+    games: DataFrame,
+    target: Target,
+    folder: ModelFolder,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """Learn from the games that are not held out, store model and score, and predict for all games.
+
+    Training ends when the loss falls by less than the share `tolerance`, or with a warning after `max_iterations`.
+    """
     examples = materialize(_examples(spread_for_parsing(games, "game_id"), target), "examples")
     training = examples.where(F.col("label").isNotNull() & ~F.col("is_held_out"))
     size, mean, deviation = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
@@ -73,7 +84,7 @@ def train_and_predict(games: DataFrame, target: Target, folder: ModelFolder) ->
         size, mean, deviation = 1, target.highest / 2, 0.0
         training = games.sparkSession.range(1).selectExpr(f"{mean}D AS label", "array('') AS categories")
 
-    model = _fit(training, penalty=target.prior_games * deviation / size)
+    model = _fit(training, target.prior_games * deviation / size, tolerance, max_iterations)
     predictions = _apply(model, examples, target)
 
     def error(guess: Column | float) -> Column:
@@ -112,11 +123,16 @@ def _examples(games: DataFrame, target: Target) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, penalty: float) -> PipelineModel:
+def _fit(training: DataFrame, penalty: float, tolerance: float, max_iterations: int) -> PipelineModel:
     hashing = HashingTF(inputCol="categories", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     # Standardizing would lift the penalty from exactly the rare categories that need it.
-    ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS)
-    return Pipeline(stages=[hashing, ridge]).fit(training)
+    ridge = LinearRegression(
+        regParam=penalty, standardization=False, solver="l-bfgs", tol=tolerance, maxIter=max_iterations
+    )
+    model = Pipeline(stages=[hashing, ridge]).fit(training)
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        warn_unconverged("ridge regression", max_iterations)
+    return model
 
 
 def _apply(model: PipelineModel, examples: DataFrame, target: Target) -> DataFrame:

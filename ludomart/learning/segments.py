@@ -11,24 +11,37 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import TAGS
 from ludomart.learning.registry import ModelFolder
+from ludomart.operators.convergence import warn_unconverged
 from ludomart.warehouse.catalog import Catalog
 
 SEGMENTS = 20
-MAX_ITERATIONS = 10
+TOLERANCE = 1e-3
+MAX_ITERATIONS = 300
 _SEED = 1
 
 
-def train_and_assign(catalog: Catalog, folder: ModelFolder, segments: int = SEGMENTS) -> DataFrame:
-    """Find the segments, store their means, and return each tagged game's `cluster_id`."""
+def train_and_assign(
+    catalog: Catalog,
+    folder: ModelFolder,
+    segments: int = SEGMENTS,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """Find the segments, store their means, and return each tagged game's `cluster_id`.
+
+    Training ends when no mean moves further than `tolerance`, or with a warning after `max_iterations`.
+    """
     examples = _examples(catalog)
     if examples.isEmpty():
         return examples.select("game_id", "tag_count", F.lit(0).alias("cluster_id"))
     stages = [
         CountVectorizer(inputCol="tags", outputCol="flags", vocabSize=catalog.lookups[TAGS].count()),
         Normalizer(inputCol="flags", outputCol="features"),
-        KMeans(k=segments, maxIter=MAX_ITERATIONS, seed=_SEED, predictionCol="cluster_id"),
+        KMeans(k=segments, tol=tolerance, maxIter=max_iterations, seed=_SEED, predictionCol="cluster_id"),
     ]
     model = Pipeline(stages=stages).fit(examples)
+    if model.stages[-1].summary.numIter >= max_iterations:
+        warn_unconverged("k-means", max_iterations)
     folder.save_pipeline(model)
     return _apply(model, examples)
 

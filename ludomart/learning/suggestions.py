@@ -8,7 +8,7 @@ any later rule is outranked by at least n tags that the game lacks. So every tag
 although a game never looks at more than a few rules per tag.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import TAGS
@@ -18,6 +18,7 @@ from ludomart.learning.registry import HELD_OUT_EVERY, ModelFolder, Score, is_he
 from ludomart.operators.baskets import Baskets
 from ludomart.operators.skew import broadcast_if_small
 from ludomart.session import full_parallelism
+from ludomart.storage.scratch import materialize
 from ludomart.warehouse.catalog import Catalog
 
 PLACES = 10
@@ -43,10 +44,7 @@ def train_and_suggest(catalog: Catalog, folder: ModelFolder) -> DataFrame:
 
 
 def suggest(tag_sets: Baskets, folder: ModelFolder) -> DataFrame:
-    """The stored model's suggestions: `game_id`, `place` from 1 and a `tag_id` that the game lacks.
-
-    The model keeps enough rules for as many tags as its longest training game had.
-    """
+    """The stored model's suggestions: `game_id`, `place` from 1 and a `tag_id` that the game lacks."""
     return (
         _suggested(tag_sets.rows, folder.load_table("rules"))
         .select("basket", F.posexplode_outer("suggested"))
@@ -64,10 +62,8 @@ def _hide_tags(tag_sets: Baskets) -> DataFrame:
 
 
 def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
-    """Per `given` tag, and for null, the `rules` as `(doubt, tag_id)`, most confident first."""
-    games, most_tags = visible.rows.agg(F.count("*"), F.max(F.size("items"))).first()
-    games, needed = max(games, 1), PLACES + (most_tags or 0)
-
+    """Per `given` tag, and for null, all `rules` as `(doubt, tag_id)`, most confident first."""
+    games = max(visible.rows.count(), 1)
     popularity = F.col("games_with_tag") / games
     confidence = (F.col("baskets") + PRIOR_GAMES * popularity) / (F.col("games_with_given") + PRIOR_GAMES)
     from_tags = (
@@ -84,8 +80,6 @@ def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
     )
     return (
         from_tags.unionByName(from_nothing, allowMissingColumns=True)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("given").orderBy("doubt", "tag_id")))
-        .where(F.col("rank") <= needed)
         .groupBy("given")
         .agg(F.sort_array(F.collect_list(F.struct("doubt", "tag_id"))).alias("rules"))
     )
@@ -93,6 +87,8 @@ def _rules(visible: Baskets, tags: DataFrame) -> DataFrame:
 
 def _suggested(games: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `suggested`, each game's best tags in order, to rows of `basket` and `items`."""
+    (most_tags,) = games.agg(F.max(F.size("items"))).first()
+    rules = materialize(rules.withColumn("rules", F.slice("rules", 1, PLACES + (most_tags or 0))), "leading-rules")
     leading = F.slice("rules", 1, F.size("items") + PLACES)
     # A game with many tags drops rules for its own tags at once, or it would gather their square.
     lacking = let(

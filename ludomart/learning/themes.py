@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import TAGS
 from ludomart.operators.communities import louvain, modularity
-from ludomart.operators.embedding import dot, spectral_vectors
+from ludomart.operators.embedding import TOLERANCE, dot, spectral_vectors
 from ludomart.operators.graphs import cached_graph
 from ludomart.warehouse.catalog import Catalog
 
@@ -33,13 +33,13 @@ def tag_communities(catalog: Catalog) -> DataFrame:
     return named.join(themes, "community").drop("community", "strength")
 
 
-def tag_vectors(catalog: Catalog, dimensions: int = 32, iterations: int = 6) -> DataFrame:
+def tag_vectors(catalog: Catalog, dimensions: int = 32, tolerance: float = TOLERANCE) -> DataFrame:
     """A unit `vector` for each tag that shares a game with another.
 
     Tags that keep the same company get close vectors, even if no game has both.
     """
     with cached_graph(catalog.tag_sets().pair_counts().select("item_a", "item_b", "closeness")) as graph:
-        vectors = spectral_vectors(graph, dimensions, iterations)
+        vectors = spectral_vectors(graph, dimensions, tolerance)
     return catalog.dimension(TAGS).join(vectors.withColumnRenamed("node", "tag_id"), "tag_id")
 
 

@@ -1,22 +1,31 @@
 """Communities of high modularity, by the Louvain method (Blondel et al., 2008) run in parallel.
 
-In a sweep, every node moves to the neighbouring community that raises modularity most. After a few
-sweeps each community becomes one node of a smaller graph, which is treated in the same way. Last,
+In a sweep, every node moves to the neighbouring community that raises modularity most. Once sweeps no
+longer help, each community becomes one node of a smaller graph, which is treated in the same way. Last,
 the original nodes may move once more, which repairs early choices.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.operators.convergence import warn_unconverged
 from ludomart.operators.graphs import Graph, cached_graph
 from ludomart.storage.scratch import materialize
 
+TOLERANCE = 1e-3
+MAX_SWEEPS = 50
+
 _TIE_BREAKER_SCALE = 1e-17
 
 
-def louvain(graph: Graph, levels: int = 3, sweeps: int = 2) -> DataFrame:
-    """Each `node` with its `strength` and its `community`."""
-    return _improve(graph, _merge_levels(graph, levels, sweeps), sweeps)
+def louvain(graph: Graph, tolerance: float = TOLERANCE, max_sweeps: int = MAX_SWEEPS) -> DataFrame:
+    """Each `node` with its `strength` and its `community`.
+
+    Sweeps and levels go on while they raise modularity by more than `tolerance`. A level that needs more
+    than `max_sweeps` is ended with a warning.
+    """
+    labels, _ = _improve(graph, _merge_levels(graph, tolerance, max_sweeps), tolerance, max_sweeps)
+    return labels
 
 
 def modularity(graph: Graph, labels: DataFrame) -> float:
@@ -28,9 +37,10 @@ def modularity(graph: Graph, labels: DataFrame) -> float:
     return per_community.agg(F.sum("surplus")).first()[0] or 0.0
 
 
-def _merge_levels(graph: Graph, levels: int, sweeps: int) -> DataFrame:
-    labels = _improve(graph, graph.nodes().select("node", "strength", F.col("node").alias("community")), sweeps)
-    if levels == 1:
+def _merge_levels(graph: Graph, tolerance: float, max_sweeps: int) -> DataFrame:
+    alone = graph.nodes().select("node", "strength", F.col("node").alias("community"))
+    labels, gain = _improve(graph, alone, tolerance, max_sweeps)
+    if gain <= tolerance:
         return labels
     # Each link was stored in both directions. The weight inside a community becomes a loop.
     links = (
@@ -39,14 +49,24 @@ def _merge_levels(graph: Graph, levels: int, sweeps: int) -> DataFrame:
         .agg(F.sum("weight") / 2)
     )
     with cached_graph(links, graph.broadcast_bytes) as coarser:
-        merged = _merge_levels(coarser, levels - 1, sweeps).selectExpr("node AS community", "community AS merged")
+        merged = _merge_levels(coarser, tolerance, max_sweeps).selectExpr("node AS community", "community AS merged")
     return labels.join(merged, "community").selectExpr("node", "strength", "merged AS community")
 
 
-def _improve(graph: Graph, labels: DataFrame, sweeps: int) -> DataFrame:
-    for _ in range(sweeps):
-        labels = materialize(_sweep(graph, labels), "communities")
-    return labels
+def _improve(graph: Graph, labels: DataFrame, tolerance: float, max_sweeps: int) -> tuple[DataFrame, float]:
+    """The best labels that sweeps lead to, and the modularity gained. Simultaneous moves can also lose some."""
+    labels = materialize(labels, "communities")
+    first = best = modularity(graph, labels)
+    for _ in range(max_sweeps):
+        moved = materialize(_sweep(graph, labels), "communities")
+        gain = modularity(graph, moved) - best
+        if gain > 0:
+            labels, best = moved, best + gain
+        if gain <= tolerance:
+            break
+    else:
+        warn_unconverged("a level of the Louvain method", max_sweeps)
+    return labels, best - first
 
 
 def _sweep(graph: Graph, labels: DataFrame) -> DataFrame:

@@ -5,30 +5,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions.expressions import constant, let
+from ludomart.operators.convergence import warn_unconverged
 from ludomart.operators.graphs import Graph
 from ludomart.storage.scratch import materialize
 
+TOLERANCE = 0.02
+MAX_ITERATIONS = 100
+
 _NEGLIGIBLE_VARIANCE = 1e-12
 
 
-def spectral_vectors(graph: Graph, dimensions: int, iterations: int) -> DataFrame:
+def spectral_vectors(
+    graph: Graph, dimensions: int, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Each `node` with a `vector` of length 1; nodes with like neighbours point the same way.
 
-    Nodes start from random vectors and repeatedly take the weighted mean of their neighbours'.
-    That leaves the directions in which a random walk mixes slowest, which are then made equally
-    important. Only a `dimensions` by `dimensions` matrix is ever collected.
+    Nodes start from random vectors and repeatedly take the weighted mean of their neighbours', after
+    which all directions are made equally important again. That leaves those in which a random walk mixes
+    slowest. It ends when the variance that survives a round grows by less than the share `tolerance`, or
+    with a warning after `max_iterations`. Only a `dimensions` by `dimensions` matrix is ever collected.
     """
     noise = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64(axis, "node") / 2.0**63)
     mean = _per_axis("sum(weight * vector[{}]) / sum(weight)", dimensions)
-    state = graph.nodes().select("node", noise.alias("vector"))
-    for _ in range(iterations):
+    state, surviving = graph.nodes().select("node", noise.alias("vector")), []
+    for _ in range(max_iterations):
         neighbourhoods = graph.gather(state, numbers_per_node=dimensions + 2).groupBy("node")
-        state = neighbourhoods.agg(F.sum("weight").alias("strength"), mean.alias("vector"))
-    state = materialize(state, "vectors")
-
-    directions = constant(_whitening(state, dimensions).tolist(), "array<array<double>>")
-    whitened = F.transform(directions, lambda direction: dot(direction, F.col("vector")))
-    return state.select("node", let(whitened, _unit).alias("vector"))
+        means = materialize(neighbourhoods.agg(F.sum("weight").alias("strength"), mean.alias("vector")), "vectors")
+        moments = _second_moments(means, dimensions)
+        directions = constant(_whitening(moments).tolist(), "array<array<double>>")
+        state = means.select("node", F.transform(directions, lambda row: dot(row, F.col("vector"))).alias("vector"))
+        surviving.append(moments.trace())
+        # The first round starts from noise of another scale.
+        if len(surviving) > 2 and surviving[-1] <= (1 + tolerance) * surviving[-2]:
+            break
+    else:
+        warn_unconverged("the spectral embedding", max_iterations)
+    return state.select("node", let(F.col("vector"), _unit).alias("vector"))
 
 
 def dot(left: Column, right: Column) -> Column:
@@ -40,13 +52,17 @@ def _per_axis(aggregate: str, dimensions: int) -> Column:
     return F.expr(f"array({', '.join(map(aggregate.format, range(dimensions)))})")
 
 
-def _whitening(state: DataFrame, dimensions: int) -> np.ndarray:
+def _second_moments(state: DataFrame, dimensions: int) -> np.ndarray:
+    products = _per_axis("sum(strength * col * vector[{}])", dimensions)
+    moments = np.zeros((dimensions, dimensions))
+    for axis, row in state.select("*", F.posexplode("vector")).groupBy("pos").agg(products).collect():
+        moments[axis] = row
+    return moments
+
+
+def _whitening(moments: np.ndarray) -> np.ndarray:
     """The principal directions of the vectors as rows, scaled to give each the same variance."""
-    moments = _per_axis("sum(strength * col * vector[{}])", dimensions)
-    gram = np.zeros((dimensions, dimensions))
-    for axis, row in state.select("*", F.posexplode("vector")).groupBy("pos").agg(moments).collect():
-        gram[axis] = row
-    variances, directions = np.linalg.eigh(gram)
+    variances, directions = np.linalg.eigh(moments)
     usable = variances > _NEGLIGIBLE_VARIANCE * variances.max()
     return (directions * usable / np.sqrt(np.where(usable, variances, 1))).T[::-1]
 

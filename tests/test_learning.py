@@ -13,13 +13,21 @@ import pytest
 from ludomart.entities import TAGS
 from ludomart.learning import scores, segments, suggestions, themes
 from ludomart.learning.registry import ModelFolder
+from ludomart.operators.baskets import Baskets
 from ludomart.plans import learning
 from ludomart.plans.places import open_catalog
 from ludomart.sources.inputs import SCHEMAS, Inputs
-from tests.builders import data_folder, entries, game
+from tests.builders import data_folder, entries, frame, game
 from tests.comparing import rows_of, sql_rows
 
 
+@pytest.fixture(autouse=True)
+def every_learner_converges(caplog, request):
+    yield
+    warned = any("had not converged" in record.getMessage() for record in caplog.get_records("call"))
+    assert warned == ("cut_short" in request.node.name)
+
+
 def sets_of(kind: str, data_dir: str) -> dict[int, list[int]]:
     sql = f"WITH ${{catalog}} SELECT game_id, list({kind}_id ORDER BY {kind}_id) FROM game_{kind}s GROUP BY game_id"
     return dict(sql_rows(sql, data_dir))
@@ -125,6 +133,24 @@ def test_a_game_with_very_many_tags_is_offered_the_few_it_lacks(spark, tmp_path)
     assert suggested(spark, data) == {1: list(range(300, 310)), 2: list(range(10))}
 
 
+def test_a_stored_model_serves_games_longer_than_any_it_was_trained_on(spark, tmp_path):
+    games = [game(id_, tags=[id_ % 12, (id_ + 1) % 12]) for id_ in range(1, 40)]
+    data = data_folder(tmp_path, raw_games=games, raw_tags=entries("tag_id", *range(100)))
+    suggested(spark, data, str(tmp_path))
+    long_game = Baskets(frame(spark, "basket bigint, items array<bigint>", [(1, list(range(12)))]))
+    offered = suggestions.suggest(long_game, ModelFolder(spark, f"{tmp_path}/models/tag_suggestions"))
+    assert rows_of(offered, "tag_id") == [(tag,) for tag in range(12, 22)]
+
+
+@pytest.mark.parametrize("learner", ["k-means", "ridge"])
+def test_training_that_is_cut_short_warns(spark, awkward_dir, tmp_path, learner):
+    catalog, folder = open_catalog(spark, awkward_dir, TAGS), ModelFolder(spark, str(tmp_path))
+    if learner == "ridge":
+        scores.train_and_predict(catalog.games, scores.PLAYER_RATING, folder, max_iterations=1)
+    else:
+        segments.train_and_assign(catalog, folder, max_iterations=1)
+
+
 def test_fewer_tags_are_suggested_only_if_fewer_exist(spark, tmp_path):
     games = [game(1, tags=[1]), game(2, tags=[1, 2, 3]), game(3)]
     data = data_folder(tmp_path, raw_games=games, raw_tags=entries("tag_id", 1, 2, 3, 4))

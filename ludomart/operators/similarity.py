@@ -3,16 +3,18 @@
 Both searches work on distinct item sets, so copies of a set cost nothing until the result is
 written out. Each set gets some *signatures*, and only sets that share one are compared. Where
 items come from a fixed vocabulary, every single item is common in a large table; a signature
-therefore stands for several items at once. Signatures that are hot all the same are tiled.
+therefore stands for several items at once. Signatures that are hot all the same are tiled, and a
+bitmap of each set's items turns down most chance matches before they are shuffled.
 """
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomart.functions.expressions import constant
+from ludomart.functions.expressions import constant, let
 from ludomart.operators.baskets import Baskets
 from ludomart.operators.skew import TILE_SIDE, fan_out, tiled_join
 from ludomart.storage.scratch import materialize
@@ -23,6 +25,11 @@ _SIZE_CLASSES = ((1, 24, 4), (25, 60, 3), (61, 200, 2), (201, 2**31 - 1, 1))
 
 _SAMPLE_WIDTH = 4
 _MISS_PROBABILITY = 0.01
+_BITMAP_WORDS = 2
+_SIGNED = ["set_id", "size", "bitmap", "signature"]
+
+# A sampled signature that more sets than this have is lengthened.
+CROWD = 64
 
 
 def similar_baskets(baskets: Baskets, threshold: Fraction, min_size: int, tile_side: int = TILE_SIDE) -> DataFrame:
@@ -38,14 +45,14 @@ def similar_baskets(baskets: Baskets, threshold: Fraction, min_size: int, tile_s
     # class that a larger partner could have. The smaller set must share more of its items.
     classes = [(low, high, min(width, math.ceil(threshold * max(low, min_size)))) for low, high, width in _SIZE_CLASSES]
     partner_classes = [(math.ceil(threshold * low), high, width) for low, high, width in classes]
-    larger = _prefix_signatures(ordered, threshold, classes)
-    smaller = _prefix_signatures(ordered, 2 * threshold / (1 + threshold), partner_classes)
+    larger = materialize(_prefix_signatures(ordered, threshold, classes), "signatures")
+    smaller = materialize(_prefix_signatures(ordered, 2 * threshold / (1 + threshold), partner_classes), "signatures")
     candidates = _candidates(larger, smaller, threshold, tile_side)
     return _verify_and_expand(candidates, sets, members, threshold, tile_side)
 
 
 def probably_similar_baskets(
-    baskets: Baskets, threshold: Fraction, min_size: int, tile_side: int = TILE_SIDE
+    baskets: Baskets, threshold: Fraction, min_size: int, tile_side: int = TILE_SIDE, crowd: int = CROWD
 ) -> DataFrame:
     """Like `similar_baskets`, but each pair of different sets is missed with at most 1% probability.
 
@@ -54,6 +61,11 @@ def probably_similar_baskets(
     Every returned pair is verified, and equal sets are always found.
     """
     sets, members = _distinct_sets(baskets, min_size)
+    signed = _sampled_signatures(sets, threshold, min_size, crowd)
+    return _verify_and_expand(_candidates(signed, signed, threshold, tile_side), sets, members, threshold, tile_side)
+
+
+def _sampled_signatures(sets: DataFrame, threshold: Fraction, min_size: int, crowd: int) -> DataFrame:
     least_shared = math.ceil(2 * threshold / (1 + threshold) * min_size)
     width = min(_SAMPLE_WIDTH, least_shared)
     # Two samples agree if the first items of the union are all shared; small sets have it hardest.
@@ -62,9 +74,52 @@ def probably_similar_baskets(
 
     shuffled = F.sort_array(F.transform("items", lambda item: F.xxhash64("number", item)))
     sample = F.xxhash64(F.slice(shuffled, 1, width)).alias("signature")
-    signed = fan_out(sets, "set_id", F.lit(orders)).select("set_id", F.size("items").alias("size"), sample)
-    signed = materialize(signed, "samples")
-    return _verify_and_expand(_candidates(signed, signed, threshold, tile_side), sets, members, threshold, tile_side)
+    described = sets.withColumns({"size": F.size("items"), "bitmap": _bitmap()})
+    signed = fan_out(described, "set_id", F.lit(orders)).select("set_id", "size", "bitmap", "number", sample)
+    return _lengthen_crowded(materialize(signed, "samples"), sets, threshold, range(width, least_shared), crowd)
+
+
+def _lengthen_crowded(signed: DataFrame, sets: DataFrame, threshold: Fraction, widths: range, crowd: int) -> DataFrame:
+    """Add an item to the signatures that too many sets have, for each of `widths`, without losing a pair.
+
+    Two similar sets with the same sample share further items. By prefix filtering, the rarest of those
+    is among the few rarest that each has outside the sample, so a set is signed once for each of these.
+    """
+    size, position, ordered, quiet = F.col("size"), F.col("position"), None, []
+    spare = size - F.ceil(size * threshold.numerator / threshold.denominator).cast("int")
+    last_sampled = F.sort_array(F.transform("items", lambda item: F.xxhash64("number", item)))[widths.start - 1]
+    unsampled = let(last_sampled, lambda last: F.filter("items", lambda item: F.xxhash64("number", item) > last))
+    signed = signed.withColumn("position", F.lit(-1))
+    for added in range(len(widths)):
+        crowded = materialize(signed.groupBy("signature").count().where(F.col("count") > crowd), "crowded-signatures")
+        if crowded.isEmpty():
+            break
+        ordered = ordered or _rare_items_first(sets)
+        quiet.append(signed.join(crowded, "signature", "left_anti"))
+        longer = (
+            signed.join(crowded, "signature", "left_semi")
+            .join(ordered, "set_id")
+            .withColumn("items", unsampled)
+            .withColumn("position", F.explode(F.sequence(position + 1, spare + added)))
+            .where(position < F.size("items"))
+            .withColumn("signature", F.xxhash64("signature", F.col("items")[position]))
+        )
+        signed = materialize(longer.drop("items"), "samples")
+    return reduce(lambda left, right: left.unionByName(right), quiet, signed).select(_SIGNED)
+
+
+def _bitmap() -> Column:
+    """Each item flips one bit, so two sets differ in at least as many items as their bitmaps in bits."""
+
+    def word(number: int) -> Column:
+        def flip(bits: Column, item: Column) -> Column:
+            bit = F.pmod(F.hash(item), 64 * _BITMAP_WORDS) - 64 * number
+            flipped = bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+            return F.when(bit.between(0, 63), flipped).otherwise(bits)
+
+        return F.aggregate("items", F.lit(0).cast("long"), flip)
+
+    return F.array(*map(word, range(_BITMAP_WORDS)))
 
 
 def _distinct_sets(baskets: Baskets, min_size: int) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +142,7 @@ def _prefix_signatures(sets: DataFrame, least_shared: Fraction, classes: list[tu
     size, position = F.col("size"), F.col("position")
     spare = size - F.ceil(size * least_shared.numerator / least_shared.denominator).cast("int")
     picks = (
-        sets.withColumns({"size": F.size("items"), "position": F.lit(-1), "signature": F.lit(0)})
+        sets.withColumns({"size": F.size("items"), "bitmap": _bitmap(), "position": F.lit(-1), "signature": F.lit(0)})
         .withColumn("class", F.explode(constant(classes, "array<array<int>>")))
         .where("size BETWEEN class[0] AND class[1]")
     )
@@ -96,16 +151,20 @@ def _prefix_signatures(sets: DataFrame, least_shared: Fraction, classes: list[tu
         choices = F.when(F.col("class")[2] > picked, F.sequence(position + 1, spare + picked))
         picks = picks.withColumn("position", F.explode(choices.otherwise(F.array(position))))
         picks = picks.withColumn("signature", F.xxhash64("signature", F.col("items")[position]))
-    return picks.select("set_id", "size", "signature")
+    return picks.select(_SIGNED)
 
 
 def _candidates(larger: DataFrame, smaller: DataFrame, threshold: Fraction, tile_side: int) -> DataFrame:
-    """The pairs of sets that share a signature and whose sizes allow the threshold, each once."""
-    larger, smaller = larger.toDF("set_a", "size_a", "signature"), smaller.toDF("set_b", "size_b", "signature")
+    """The pairs of sets that share a signature and whose sizes and bitmaps allow the threshold, each once."""
+    larger = larger.toDF("set_a", "size_a", "bitmap_a", "signature")
+    smaller = smaller.toDF("set_b", "size_b", "bitmap_b", "signature")
+    differing = sum(F.expr(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])") for word in range(_BITMAP_WORDS))
+    may_differ = (1 - threshold) / (1 + threshold)
     return (
         tiled_join(larger, smaller, ["signature"], ("set_a", "set_b"), tile_side)
         .where(F.struct("size_a", "set_a") > F.struct("size_b", "set_b"))
         .where(F.col("size_b") * threshold.denominator >= F.col("size_a") * threshold.numerator)
+        .where(differing * may_differ.denominator <= (F.col("size_a") + F.col("size_b")) * may_differ.numerator)
         .select("set_a", "set_b")
         .distinct()
     )

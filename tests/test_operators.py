@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ludomart.operators import similarity, skew
 from ludomart.operators.baskets import Baskets
 from ludomart.operators.communities import louvain, modularity
 from ludomart.operators.components import connected_components
@@ -35,6 +36,21 @@ def test_one_huge_row_is_fanned_out_by_many_tasks(spark):
     assert largest_task_share(fanned) < 0.5
 
 
+def test_large_tables_are_rebalanced_and_neither_spread_nor_broadcast(spark, sample_dir, monkeypatch, capsys):
+    games = spark.read.parquet(f"{sample_dir}/raw_games.parquet")
+    monkeypatch.setattr(skew, "_BYTES_PER_PARSING_TASK", 1)
+    assert skew.spread_for_parsing(games) is not games and skew.broadcast_if_small(games) is not games
+    for limit in ("_BROADCAST_BYTES", "_BROADCAST_ROWS"):
+        with monkeypatch.context() as lowered:
+            lowered.setattr(skew, limit, 100)
+            assert skew.broadcast_if_small(games) is games
+    monkeypatch.setattr(skew, "_SMALL_BYTES", 100)
+    assert skew.spread_for_parsing(games) is games
+    clustered = skew.cluster_for_folders(games, ["released"])
+    clustered.explain()
+    assert "REBALANCE" in capsys.readouterr().out and rows_of(clustered) == rows_of(games)
+
+
 def test_a_hot_key_is_joined_completely_by_many_tasks(spark):
     left = spark.range(150).selectExpr("IF(id < 100, 0, id) AS key", "id AS a")
     right = spark.range(130).selectExpr("IF(id < 80, 0, id) AS key", "id AS b")
@@ -65,14 +81,15 @@ def test_sliced_sequences_equal_plain_windows(spark, slices):
     assert (7 in sequences.cut_keys) == (slices > 1)
 
 
-def test_components_join_up_across_partitions(spark, settings):
+@pytest.mark.parametrize("edges_at_once", [10, 10**6])
+def test_components_join_up_across_partitions(spark, settings, edges_at_once):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     shuffled = random.Random(1).sample(range(-2000, -1000), 150)
     groups = [list(range(300)), shuffled, [2**63 - 1, -(2**63)], [900]]
     edges = [edge for group in groups for edge in pairwise(group)] + [(5000, leaf) for leaf in range(5001, 5200)]
     groups.append(list(range(5000, 5200)))
     nodes = frame(spark, "node bigint", [(node,) for group in groups for node in group])
-    found = connected_components(nodes, frame(spark, "a bigint, b bigint", edges))
+    found = connected_components(nodes, frame(spark, "a bigint, b bigint", edges), edges_at_once)
     assert rows_of(found) == sorted((node, min(group), len(group)) for group in groups for node in group)
 
 
@@ -121,6 +138,27 @@ def test_the_sampled_search_finds_even_the_hardest_pairs(spark):
     assert len(found) == len(set(found)) >= 0.96 * 300
 
 
+def test_lengthening_crowded_signatures_loses_no_pair(spark, near_copies):
+    baskets = as_baskets(spark, near_copies + [set(range(start, start + 8)) for start in range(2000, 2100, 2)])
+    plain, lengthened = (probably_similar_baskets(baskets, Fraction(3, 5), 8, crowd=crowd) for crowd in (10**6, 1))
+    assert rows_of(lengthened) == rows_of(plain)
+
+
+def test_sampled_candidates_grow_no_faster_than_sets_and_results(spark, monkeypatch):
+    dice, verify, counts = random.Random(5), similarity._verify_and_expand, []
+    popularity = [1 / rank for rank in range(1, 2001)]
+    sets = [set(dice.choices(range(2000), popularity, k=12)) for _ in range(9000)]
+
+    def counting(candidates, *others):
+        counts.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(similarity, "_verify_and_expand", counting)
+    for size in (1000, 3000, 9000):
+        results = probably_similar_baskets(as_baskets(spark, sets[:size]), Fraction(3, 5), 8).count()
+        assert counts[-1] <= 0.02 * size + 3 * results
+
+
 def test_long_baskets_count_in_full_when_they_are_split(spark):
     dice = random.Random(3)
     sets = [set(dice.sample(range(14), dice.randint(1, 6))) for _ in range(60)] + [set(range(20))] * 2

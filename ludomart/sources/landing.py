@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ludomart.entities import ENTITIES
 from ludomart.operators.skew import cluster_for_folders
 from ludomart.sources.inputs import SCHEMAS
-from ludomart.sources.pages import parse_pages
+from ludomart.sources.pages import PAGE_KEY, parse_pages
 from ludomart.storage.files import Files
 
 GOOD, BAD = "good", "bad"
@@ -19,11 +19,14 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_pages(pages: DataFrame, path: str) -> None:
-    """Append pages to the landing zone, bodies unchanged.
+    """Append the pages that the landing zone does not have yet, bodies unchanged.
 
     Game pages are filed under their release day and lookup pages under the day they were fetched.
     Bad responses go to `quality=bad`, where they can be inspected without a scan of the rest.
     """
+    spark = pages.sparkSession
+    if Files(spark, path).exists(path):
+        pages = pages.join(scan_pages(spark, path).select(*PAGE_KEY).distinct(), list(PAGE_KEY), "left_anti")
     filed = pages.withColumn("folder_day", F.coalesce("release_day", F.col("fetched_at").cast("date")))
     judged = parse_pages(cluster_for_folders(filed, ["entity", "folder_day"])).select(
         *filed.columns, F.when(F.col("is_good"), GOOD).otherwise(BAD).alias("quality")

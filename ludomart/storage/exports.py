@@ -1,8 +1,6 @@
-"""Exports with one folder per day, in which any range of days can be replaced."""
+"""Exports for outside readers: one plain folder per day, in which any range of days can be replaced."""
 
-from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,22 +8,28 @@ from pyspark.sql.types import StructType
 
 from ludomart.functions.keys import day_key
 from ludomart.operators.skew import cluster_for_folders
-from ludomart.storage.versions import Version, Versions
+from ludomart.storage.files import Files
+from ludomart.storage.versions import Versions
 
-DayRange = tuple[str, str]
+_DAY_PREFIX = "day_key="
 
 
 class DailyExport:
-    """Rows kept in folders named `day_key=YYYY-MM-DD`.
+    """Rows in the folders `<path>/day_key=YYYY-MM-DD`, which hold the current rows and nothing else.
 
-    Each run publishes the folders of its whole range at once, and a day is read from the newest
-    run that covered it. Unlike a dynamic partition overwrite, this also empties a day that has
-    lost its last row, and a failed run leaves every day as it was.
+    A run writes all its days beside the export, in `<path>.runs`, so a failed write changes nothing.
+    It then swaps them in day by day, and keeps the folders that they replace. Unlike a dynamic partition
+    overwrite, this also empties a day that has lost its last row. After a stop, run the range again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._versions = Versions(spark, path)
+        self.path = path.rstrip("/")
+        self._files = Files(spark, path)
+        self._runs = Versions(spark, f"{self.path}.runs")
+
+    def exists(self) -> bool:
+        return any(self._runs.published())
 
     def replace_days(self, rows: DataFrame, day_column: str, first: date, last: date) -> None:
         """Export the rows whose day lies from `first` to `last`; other days stay untouched."""
@@ -33,29 +37,29 @@ class DailyExport:
             raise ValueError(f"the range {first} to {last} ends before it starts")
         day = F.col(day_column)
         in_range = rows.where(day.between(first, last)).withColumn("day_key", day_key(day))
-        version = self._versions.reserve(f"{first}_{last}")
-        cluster_for_folders(in_range, ["day_key"]).write.partitionBy("day_key").parquet(version.path)
-        self._versions.publish(version, schema=in_range.schema.jsonValue())
+        run = self._runs.reserve(f"{first}_{last}")
+        written, earlier = f"{run.path}/written", f"{run.path}/earlier"
+        cluster_for_folders(in_range, ["day_key"]).write.partitionBy("day_key").parquet(written)
+
+        for folder in (self.path, earlier):
+            self._files.make_folder(folder)
+        old_days, new_days = (self._day_folders(folder, first, last) for folder in (self.path, written))
+        for name in sorted(old_days | new_days):
+            if name in old_days:
+                self._files.rename(f"{self.path}/{name}", f"{earlier}/{name}")
+            if name in new_days:
+                self._files.rename(f"{written}/{name}", f"{self.path}/{name}")
+        self._runs.publish(run, schema=in_range.schema.jsonValue())
 
     def read(self) -> DataFrame:
-        """The current rows of all days. A filter on `day_key` skips the other folders."""
-        parts = [self._read_run(version, replaced) for version, replaced in self._live_runs()]
-        if not parts:
-            raise FileNotFoundError(f"nothing has been exported to {self._versions.root}")
-        return reduce(lambda left, right: left.unionByName(right), parts)
-
-    def _live_runs(self) -> Iterator[tuple[Version, list[DayRange]]]:
-        """Each run that may still serve a day, with the later ranges that overlap it."""
-        later: list[DayRange] = []
-        for version in self._versions.published():
-            first, last = version.kind.split("_")
-            if not any(start <= first and last <= end for start, end in later):
-                yield version, [(start, end) for start, end in later if start <= last and first <= end]
-                later.append((first, last))
-
-    def _read_run(self, version: Version, replaced: list[DayRange]) -> DataFrame:
-        schema = StructType.fromJson(self._versions.notes(version)["schema"])
-        rows = self.spark.read.schema(schema).parquet(version.path)
-        for first, last in replaced:
-            rows = rows.where(~F.col("day_key").between(first, last))
-        return rows
+        """The rows of all days. A filter on `day_key` skips the other folders."""
+        schema = StructType.fromJson(self._runs.notes(self._runs.newest())["schema"])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def obsolete_folders(self) -> list[str]:
+        """The runs before the last, with the days that they replaced, for a retention rule to remove."""
+        newest = self._runs.newest()
+        return [run.path for run in self._runs.all() if run.number < newest.number]
+
+    def _day_folders(self, folder: str, first: date, last: date) -> set[str]:
+        return {name for name in self._files.names(folder) if f"{_DAY_PREFIX}{first}" <= name <= f"{_DAY_PREFIX}{last}"}

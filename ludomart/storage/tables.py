@@ -1,11 +1,10 @@
 """Parquet tables that are replaced or merged all or nothing.
 
-A table is its newest snapshot plus the change sets written since. A merge writes only its batch,
-so its cost follows the batch and not the table; reading reconciles the two with a join. To keep
-that cheap, small change sets are folded together, and large ones into a new snapshot.
+A table is its newest snapshot plus the change sets written since. A small merge writes only its batch,
+so its cost follows the batch and not the table, and reading reconciles the two with a join. As soon as
+the changes reach a quarter of the snapshot's size, the merge also writes a new snapshot.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,12 @@ from pyspark.sql.types import StructType
 from ludomart.operators import merge
 from ludomart.storage.versions import Version, Versions
 
-_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "changes-since-"
+_SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "all-changes"
 _VERSION, _DELETED = "_version", "_deleted"
 
-# At this many change sets, the newest are folded together. An older folder, be it the snapshot, is
-# rewritten with them only if they have reached this share of its size.
-MAX_CHANGE_SETS = 12
 FOLDING_SHARE = 0.25
+# This many small change sets are rewritten as one, so that readers need not open them all.
+MAX_CHANGE_SETS = 12
 
 Audit = Callable[[DataFrame], None]
 
@@ -76,6 +74,11 @@ class Table:
         if len(self._live_versions()) > 1:
             self.replace(self.read(), label=self.last_label())
 
+    def snapshot_folder(self) -> str:
+        """A folder of plain Parquet files that holds exactly the current rows, and will never change."""
+        self.compact()
+        return self._live_versions()[0].path
+
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need, for a retention rule to remove."""
         live = self._live_versions()
@@ -83,14 +86,13 @@ class Table:
 
     def _live_versions(self) -> list[Version]:
         """The change sets, newest first, followed by the snapshot that they apply to."""
-        live, first_covered = [], math.inf
+        live = []
         for version in self._versions.all():
-            if version.number < first_covered and self._versions.is_published(version):
+            is_folded_in = version.kind != _SNAPSHOT and live and live[-1].kind == _FOLDED
+            if not is_folded_in and self._versions.is_published(version):
                 live.append(version)
                 if version.kind == _SNAPSHOT:
                     return live
-                if version.kind.startswith(_FOLDED):
-                    first_covered = int(version.kind.removeprefix(_FOLDED))
         raise FileNotFoundError(f"no table has been published at {self.path}")
 
     def _schema(self, version: Version) -> StructType:
@@ -120,15 +122,16 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.order_by = list(order_by)
 
-    def upsert(self, batch: DataFrame, last_by: Sequence[str] = ()) -> None:
+    def upsert(self, batch: DataFrame, last_by: Sequence[str] = (), may_be_empty: bool = True) -> None:
         """Insert new keys and overwrite the batch's columns of known ones, even with nulls.
 
         Columns that the batch lacks keep their values, and are null for new keys. An empty batch
         writes nothing. Of several rows for a key, the last by the table's order counts, or the last
         by `last_by`, whose columns the table need not have. With neither, a repeated key raises
-        `KeyViolation` and the table stays as it was.
+        `KeyViolation` and the table stays as it was. A caller who knows that the batch has rows
+        saves a job by turning `may_be_empty` off.
         """
-        if batch.isEmpty():
+        if may_be_empty and batch.isEmpty():
             return
         order = list(last_by) or self.order_by
         if order:
@@ -140,14 +143,19 @@ class KeyedTable(Table):
                 batch = merge.complete_from(self.read(), batch, self.keys)
         self._merge(batch, audit=None if order else lambda rows: merge.require_unique(rows, self.keys))
 
-    def delete_insert(self, batch: DataFrame, deleting: DataFrame | None = None, label: str | None = None) -> DataFrame:
+    def delete_insert(
+        self, batch: DataFrame, deleting: DataFrame | None = None, label: str | None = None, audit: Audit | None = None
+    ) -> DataFrame:
         """Delete the keys of `batch` and of `deleting`, then insert all of `batch`, repeats included.
 
-        Returns the batch as stored, which spares later steps computing it again.
+        Returns the batch as stored, which spares later steps computing it again. `audit` sees that
+        before it is published. With nothing to change and no label to record, nothing is written.
         """
         if self.order_by:
             raise ValueError("a table with order_by holds one row per key; use upsert")
-        return self._merge(batch, deleting, label=label)
+        if label is None and self.exists() and (deleting is None or deleting.isEmpty()) and batch.isEmpty():
+            return self.read().select(batch.columns).limit(0)
+        return self._merge(batch, deleting, audit, label)
 
     def _merge(
         self, batch: DataFrame, deleting: DataFrame | None = None, audit: Audit | None = None, label: str | None = None
@@ -165,9 +173,7 @@ class KeyedTable(Table):
         version = self._versions.reserve(_CHANGES)
         changes = changes.withColumn(_VERSION, F.lit(version.number))
         written = self._write(version, changes, audit, keys=self.keys, order_by=self.order_by, label=label)
-
-        if len(live) >= MAX_CHANGE_SETS:
-            self._fold_newest([version, *live], label)
+        self._fold_if_due([version, *live[:-1]], live[-1], label)
         return written.where(~F.col(_DELETED)).select(batch.columns)
 
     def _require_columns(self, batch: DataFrame, schema: StructType) -> None:
@@ -175,16 +181,14 @@ class KeyedTable(Table):
         if different:
             raise ValueError(f"the batch and the table at {self.path} differ in {sorted(different)}")
 
-    def _fold_newest(self, live: Sequence[Version], label: str | None) -> None:
-        sizes = [self._versions.size(version) for version in live]
-        count = next((n for n in range(2, len(live)) if sum(sizes[:n]) < FOLDING_SHARE * sizes[n]), None)
-        if count is None:
+    def _fold_if_due(self, change_sets: Sequence[Version], snapshot: Version, label: str | None) -> None:
+        if sum(map(self._versions.size, change_sets)) >= FOLDING_SHARE * self._versions.size(snapshot):
             self.compact()
-            return
-        changes = self._scan(live[:count])
-        if self.order_by:
-            folded = merge.latest(changes, self.keys, [*self.order_by, _VERSION])
-        else:
-            folded = merge.last_batch(changes, self.keys, F.col(_VERSION))
-        version = self._versions.reserve(f"{_FOLDED}{live[count].number + 1}")
-        self._write(version, folded, None, keys=self.keys, order_by=self.order_by, label=label)
+        elif len(change_sets) >= MAX_CHANGE_SETS:
+            changes = self._scan(change_sets)
+            if self.order_by:
+                folded = merge.latest(changes, self.keys, [*self.order_by, _VERSION])
+            else:
+                folded = merge.last_batch(changes, self.keys, F.col(_VERSION))
+            version = self._versions.reserve(_FOLDED)
+            self._write(version, folded, None, keys=self.keys, order_by=self.order_by, label=label)

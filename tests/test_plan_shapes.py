@@ -6,7 +6,7 @@ import pytest
 
 from ludomart.entities import CHANGE_ORDER, GAMES, LOOKUPS, TAGS
 from ludomart.operators import merge
-from ludomart.plans import analyses, audits, ingestion
+from ludomart.plans import analyses, audits, ingestion, merges
 from ludomart.plans.places import open_catalog
 from ludomart.sources.inputs import Inputs
 from ludomart.storage.tables import KeyedTable
@@ -85,13 +85,18 @@ def test_the_high_water_mark_reaches_the_scan(spark, awkward_dir, plan_of):
     assert "GreaterThan(updated_at" in plan_of(merge.newer_than(inputs.game_changes(), inputs.games(), "updated_at"))
 
 
-def test_a_small_batch_does_not_shuffle_the_table_it_is_merged_into(spark, awkward_dir, tmp_path, plan_of):
-    inputs, table = Inputs(spark, awkward_dir), KeyedTable(spark, str(tmp_path), [GAMES.key])
+def test_a_small_batch_does_not_shuffle_the_table_it_is_merged_into(spark, sample_dir, tmp_path, plan_of):
+    inputs, table = Inputs(spark, sample_dir), KeyedTable(spark, str(tmp_path), [GAMES.key])
     table.replace(inputs.games())
-    table.upsert(inputs.game_changes(), last_by=CHANGE_ORDER)
+    table.upsert(inputs.game_changes().limit(10), last_by=CHANGE_ORDER)
     assert re.findall(r"\w+Join", plan_of(table.read())) == ["BroadcastHashJoin"]
 
 
+@pytest.mark.parametrize("job", [merges.upsert_games, ingestion.ingest_games])
+def test_a_large_merge_leaves_no_work_to_readers(spark, sample_dir, plan_of, job):
+    assert not re.search("Join|Window|Exchange", plan_of(job(spark, sample_dir)))
+
+
 def test_nothing_is_broadcast_when_nothing_is_small_enough(spark, awkward_dir, plan_of, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     for model in MART_MODELS.values():

@@ -8,9 +8,11 @@ from urllib.parse import urlsplit
 import pytest
 
 from ludomart.operators.merge import KeyViolation
+from ludomart.plans.directory import all_jobs
 from ludomart.session import run_together
+from ludomart.storage import tables
 from ludomart.storage.exports import DailyExport
-from ludomart.storage.scratch import materialize, scratch_folder, scratch_scope
+from ludomart.storage.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from ludomart.storage.tables import MAX_CHANGE_SETS, KeyedTable, Table
 from ludomart.warehouse.replication import IncompleteCopy, replicate_table
 from tests.builders import failing, frame
@@ -22,13 +24,19 @@ def rows(spark):
     return lambda *values: frame(spark, "id int, value string", values)
 
 
-@pytest.fixture
-def table(spark, tmp_path, rows):
+@pytest.fixture(params=["folded", "unfolded"])
+def table(spark, tmp_path, rows, request, monkeypatch):
+    """A small table, once folding each merge into a snapshot and once leaving that to its readers."""
+    monkeypatch.setattr(tables, "FOLDING_SHARE", 0 if request.param == "folded" else 1000)
     keyed = KeyedTable(spark, str(tmp_path / "table"), ["id"])
     keyed.create_if_absent(rows((1, "a"), (2, "b")))
     return keyed
 
 
+def many_rows(spark, count: int):
+    return spark.range(count).selectExpr("int(id)", "md5(string(id)) AS value")
+
+
 def files_of(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*"))
 
@@ -44,17 +52,24 @@ def test_upsert_overwrites_even_with_null_and_can_be_repeated(table, rows):
         assert rows_of(table.read()) == [(1, "a"), (2, None), (3, "c")]
 
 
-def test_a_merge_writes_only_its_batch_and_removes_nothing(spark, table, rows):
+def test_a_small_merge_writes_only_its_batch_and_a_large_one_a_snapshot(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(many_rows(spark, 20_000))
     before = files_of(table)
     table.upsert(rows((3, "c")))
     new_data = [str(path) for path in files_of(table) - before if path.suffix == ".parquet"]
     assert before < files_of(table)
     assert rows_of(spark.read.parquet(*new_data), "id") == [(3,)]
 
+    table.upsert(many_rows(spark, 26_000).where("id >= 19000"))
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+    assert table.read().count() == 26_000 and rows_of(table.read().where("id = 3")) == [(3, "c")]
+
 
 def test_an_empty_batch_writes_nothing(table, rows):
     before = files_of(table)
     table.upsert(rows())
+    table.delete_insert(rows(), deleting=rows())
     assert files_of(table) == before
 
 
@@ -102,7 +117,9 @@ def test_delete_insert_keeps_repeats_and_deletes_named_keys(spark, table, rows):
     assert rows_of(Table(spark, table.path).read()) == [(2, "x"), (2, "x"), (4, "d")]
 
 
-def test_a_late_row_never_beats_a_later_one_not_even_after_compaction(spark, tmp_path):
+def test_a_late_row_never_beats_a_later_one_not_even_after_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLDING_SHARE", 1000)
+
     def rows(*values):
         return frame(spark, "id int, value string, place int", values)
 
@@ -115,19 +132,19 @@ def test_a_late_row_never_beats_a_later_one_not_even_after_compaction(spark, tmp
     assert rows_of(table.read(), "id", "value") == [(1, "new"), (2, "late"), (3, "start")]
 
 
-def test_many_changes_are_folded_in_and_keep_the_last_label(table, rows):
+def test_many_changes_are_folded_and_keep_the_last_label(table, rows):
     for batch in range(MAX_CHANGE_SETS):
         table.delete_insert(rows((2, str(batch))), label=str(batch))
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
+    live = {Path(urlsplit(name).path).parent for name in table.read().inputFiles()}
+    assert len(live) <= 2 and live | set(map(Path, table.obsolete_folders())) == set(Path(table.path).iterdir())
     assert rows_of(table.read()) == [(1, "a"), (2, str(batch))]
     assert table.last_label() == str(batch)
-    assert len(table.obsolete_folders()) == MAX_CHANGE_SETS + 1
 
 
 @pytest.mark.parametrize("order_by", [[], ["value"]])
 def test_small_changes_are_folded_together_without_rewriting_a_large_table(spark, tmp_path, rows, order_by):
     table = KeyedTable(spark, str(tmp_path), ["id"], order_by)
-    snapshot = table.replace(spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS value")).inputFiles()
+    snapshot = table.replace(many_rows(spark, 20_000)).inputFiles()
     if not order_by:
         table.delete_insert(rows(), deleting=rows((3, None)))
     for batch in range(MAX_CHANGE_SETS + 1):
@@ -152,14 +169,19 @@ def test_exporting_days_again_replaces_those_days_only(spark, tmp_path):
     def rows(*pairs):
         return frame(spark, "id int, day date", [(id_, day and date(2024, 1, day)) for id_, day in pairs])
 
-    export = DailyExport(spark, str(tmp_path))
+    export = DailyExport(spark, str(tmp_path / "export"))
     export.replace_days(rows((1, 1), (2, 2), (3, 3), (4, 4), (5, None)), "day", date(2024, 1, 1), date(2024, 1, 3))
     with pytest.raises(Exception, match="made to fail"):
         export.replace_days(failing(rows((1, 1))), "day", date(2024, 1, 1), date(2024, 1, 3))
     for _ in range(2):
         export.replace_days(rows((9, 1), (2, 3), (3, 3)), "day", date(2024, 1, 2), date(2024, 1, 3))
     assert rows_of(export.read(), "id", "day_key") == [(1, "2024-01-01"), (2, "2024-01-03"), (3, "2024-01-03")]
-    assert len(list(tmp_path.glob("*/day_key=2024-01-01/*.parquet"))) == 1
+    assert sorted(path.name for path in Path(export.path).iterdir()) == ["day_key=2024-01-01", "day_key=2024-01-03"]
+    assert rows_of(spark.read.parquet(export.path, recursiveFileLookup=True), "id") == [(1,), (2,), (3,)]
+    assert len(export.obsolete_folders()) == len(list(tmp_path.glob("export.runs/*"))) - 1 > 0
+
+    export.replace_days(rows(), "day", date(2024, 1, 1), date(2024, 1, 3))
+    assert export.read().isEmpty()
 
 
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark, rows):
@@ -173,6 +195,20 @@ def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark, rows):
     assert outside.exists() and not inside.parent.exists()
 
 
+def test_a_result_outlives_the_scratch_tables_that_led_to_it(spark, rows):
+    scratch = Path(urlsplit(scratch_folder(spark, "any")).path).parent
+    result = materialize_result(spark, "outliving", lambda: materialize(rows((1, "a")), "outlived"))
+    assert rows_of(result) == [(1, "a")] and not list(scratch.glob("outlived-*"))
+
+
+@pytest.mark.parametrize("job", ["extract_game_records", "game_history", "stream_rating_moves", "backfill_games"])
+def test_a_job_that_publishes_leaves_only_its_tables(spark, awkward_dir, job):
+    scratch = Path(urlsplit(scratch_folder(spark, "any")).path).parent
+    before = set(scratch.glob("*"))
+    all_jobs()[job](spark, awkward_dir)
+    assert [path.name.rpartition("-")[0] for path in set(scratch.glob("*")) - before] == ["run"]
+
+
 def session_like(master: str, **settings: str) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.entities import GAMES
-from ludomart.ingest.loader import ALL_GAMES, load_pages
+from ludomart.ingest.loader import ALL_GAMES, DEFAULT_PAGE_CAP, load_pages
 from ludomart.ingest.store import Store
+from ludomart.operators import paging
 from ludomart.operators.calendar import calendar_days
+from ludomart.sources.pages import FETCH_KEY
+from ludomart.storage.scratch import materialize, scratch_scope
 
 DAYS_PER_STEP = 366
 
@@ -20,27 +23,27 @@ def backfill(
     last_day: date,
     days_per_step: int = DAYS_PER_STEP,
     redo: bool = False,
+    max_pages: int | None = DEFAULT_PAGE_CAP,
 ) -> DataFrame:
-    """Load the game fetches of the days not yet done, and return `account_for_days`.
+    """Load the game fetches of the range that have something new, and return `account_for_days`.
 
-    Each step loads its days in one job and then records them as done. A stop in between only makes
-    the next run load them again, which changes nothing. `redo` also loads days that are done.
+    Work is picked by the fetch log, so a day whose fetches failed or were absent is filled once a good
+    one has landed. Each step loads its days in one job, and then records as done those with a loaded
+    fetch. A stop in between loses nothing. `redo` loads all fetches again, which changes nothing.
     """
     if first_day > last_day:
         raise ValueError(f"the range {first_day} to {last_day} ends before it starts")
-    done = store.backfilled_days()
+    fetch_log = store.fetch_log(ALL_GAMES.name)
     for offset in range(0, (last_day - first_day).days + 1, days_per_step):
         start = first_day + timedelta(offset)
-        end = min(start + timedelta(days_per_step - 1), last_day)
-        days = calendar_days(store.spark, start, end, "release_day")
-        step_pages = pages.where(F.col("release_day").between(start, end))
-        if done.exists() and not redo:
-            days = days.join(done.read(), "release_day", "left_anti")
-            if days.isEmpty():
-                continue
-            step_pages = step_pages.join(days, "release_day", "left_semi")
-        load_pages(step_pages, ALL_GAMES, store)
-        done.delete_insert(days)
+        in_step = F.col("release_day").between(start, min(start + timedelta(days_per_step - 1), last_day))
+        with scratch_scope(store.spark):
+            step_pages, is_resumed = pages.where(in_step), fetch_log.exists() and not redo
+            if is_resumed:
+                step_pages = _of_pending_fetches(step_pages, fetch_log.read(), max_pages)
+            if not (is_resumed and step_pages.isEmpty()):
+                load_pages(step_pages, ALL_GAMES.capped_at(max_pages), store)
+        _record_done(fetch_log.read().where(in_step & F.col("failure").isNull()), store)
     return account_for_days(store, first_day, last_day)
 
 
@@ -60,3 +63,23 @@ def account_for_days(store: Store, first_day: date, last_day: date) -> DataFrame
     )
     days = calendar_days(store.spark, first_day, last_day, "release_day")
     return days.join(per_day, "release_day", "left").fillna(0)
+
+
+def _of_pending_fetches(pages: DataFrame, logged: DataFrame, max_pages: int | None) -> DataFrame:
+    """The pages of fetches that the log lacks, or that can now be read further than it says."""
+    reason, stop_page, page_no = F.col("stop_reason"), F.col("stop_page"), F.col("page_no")
+    awaited = F.when(reason == paging.MISSING_PAGE, stop_page).when(reason == paging.PAGE_CAP, stop_page + 1)
+    pending = (
+        pages.select(*FETCH_KEY, "page_no")
+        .distinct()
+        .join(logged, list(FETCH_KEY), "left")
+        .where(reason.isNull() | ((page_no == awaited) & paging.within_cap(max_pages)))
+        .select(*FETCH_KEY)
+        .distinct()
+    )
+    return pages.join(materialize(pending, "pending-fetches"), list(FETCH_KEY), "left_semi")
+
+
+def _record_done(loaded_fetches: DataFrame, store: Store) -> None:
+    done, days = store.backfilled_days(), loaded_fetches.select("release_day").distinct()
+    done.delete_insert(days.join(done.read(), "release_day", "left_anti") if done.exists() else days)

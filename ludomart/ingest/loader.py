@@ -8,7 +8,7 @@ upserts the newest accepted record of each key.
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import ENTITIES, FETCH_ORDER, GAMES, LOOKUPS, TAGS, Entity, Field, renames
 from ludomart.functions.expressions import constant
-from ludomart.ingest.store import Store
+from ludomart.ingest.store import COMPACT_COLUMNS, Store
 from ludomart.operators import paging
 from ludomart.operators.conform import absent_mask, boolean_fields, conform, masked_names
 from ludomart.session import run_together
@@ -28,24 +28,6 @@ log = logging.getLogger(__name__)
 DEFAULT_PAGE_CAP = 20
 COMPACT_PAGE_CAP = 5
 
-# The columns of the games table that the daily job supplies.
-COMPACT_COLUMNS = (
-    "game_id",
-    "name",
-    "slug",
-    "released",
-    "tba",
-    "rating",
-    "ratings",
-    "rating_top",
-    "ratings_count",
-    "reviews_text_count",
-    "metacritic",
-    "playtime",
-    "updated_at",
-    "platforms",
-)
-
 NULL_KEY, REPEATED_KEY, BAD_VALUE = "null_key", "repeated_key", "bad_value"
 
 
@@ -69,6 +51,10 @@ class Load:
         """The load of all columns of one entity."""
         return cls(entity.name, (entity,), {entity.name: max_pages})
 
+    def capped_at(self, max_pages: int | None) -> "Load":
+        """The same load with another cap, or none, for the entities in its `page_caps`."""
+        return replace(self, page_caps=dict.fromkeys(self.page_caps, max_pages))
+
     def fields(self, entity: Entity) -> list[Field]:
         """The entity's fields that this load supplies."""
         return [f for f in entity.fields if self.columns is None or f.name in self.columns]
@@ -100,19 +86,20 @@ def load_pages(
     """Upsert the records of all sound fetches in `pages`, which must hold whole fetches.
 
     Absent tables are created first, from their `initial` rows if given. Loading the same pages again
-    changes nothing. Returns the verdicts of `judge_fetches`, which also go to the load's fetch log.
+    changes nothing. Returns the verdicts of `judge_fetches`. They also go to the load's fetch log,
+    which shows them only once the records are in their tables.
     """
 
-    def upsert(entity: Entity) -> None:
-        store.table(entity).upsert(accepted_rows(staged, verdicts, load, entity))
+    def upsert_accepted(verdicts: DataFrame) -> None:
+        loading = _report(verdicts)
+        accepted = {e: accepted_rows(staged, verdicts, load, e) for e in load.entities if e.name in loading}
+        run_together(spark, (partial(store.upsert, *item) for item in accepted.items()))
 
     spark = pages.sparkSession
     creations = [partial(store.create_if_absent, entity, (initial or {}).get(entity)) for entity in load.entities]
     with scratch_scope(spark):
         staged, *_ = run_together(spark, [partial(stage_records, pages, load), *creations])
-        verdicts = store.fetch_log(load.name).delete_insert(judge_fetches(staged, load))
-        run_together(spark, [partial(_warn, verdicts), *(partial(upsert, entity) for entity in load.entities)])
-    return verdicts
+        return store.fetch_log(load.name).delete_insert(judge_fetches(staged, load), audit=upsert_accepted)
 
 
 def stage_records(pages: DataFrame, load: Load) -> DataFrame:
@@ -176,14 +163,25 @@ def accepted_rows(staged: DataFrame, verdicts: DataFrame, load: Load, entity: En
     return accepted.selectExpr(*renames(load.fields(entity)), *FETCH_ORDER)
 
 
-def _warn(verdicts: DataFrame) -> None:
-    """Log one line per entity and kind of trouble; the fetch log names every fetch."""
-    rejected = F.array(F.concat(F.lit("were rejected for "), "failure"))
+def _report(verdicts: DataFrame) -> set[str]:
+    """Warn once per entity and kind of trouble, and return the entities that have records to load.
+
+    The fetch log names every fetch.
+    """
+    loading = "bring records"
+    findings = F.array(
+        F.when(F.col("records_loaded") > 0, loading),
+        F.concat(F.lit("were rejected for "), "failure"),
+        F.when(F.col("stop_reason") == paging.PAGE_CAP, F.concat(F.lit("were cut off after page "), "stop_page")),
+    )
     lacking = F.transform("missing_fields", lambda name: F.concat(F.lit("have no record with field "), name))
-    troubles = (
-        verdicts.select("entity", "fetch_id", F.explode(F.array_compact(F.concat(rejected, lacking))))
+    counts = (
+        verdicts.select("entity", "fetch_id", F.explode(F.array_compact(F.concat(findings, lacking))))
         .groupBy("entity", "col")
         .agg(F.count("*"), F.min("fetch_id"))
+        .collect()
     )
-    for entity, trouble, fetches, example in sorted(troubles.collect()):
-        log.warning("%d fetches of %s %s, such as fetch %d", fetches, entity, trouble, example)
+    for entity, finding, fetches, example in sorted(counts):
+        if finding != loading:
+            log.warning("%d fetches of %s %s, such as fetch %d", fetches, entity, finding, example)
+    return {entity for entity, finding, _, _ in counts if finding == loading}

@@ -7,19 +7,42 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.entities import ENTITIES, FETCH_ORDER, Entity
+from ludomart.entities import ENTITIES, FETCH_ORDER, GAMES, Entity
+from ludomart.operators.merge import latest
 from ludomart.session import run_together
 from ludomart.sources.inputs import empty_table
 from ludomart.storage.tables import KeyedTable
 
+# The columns of the games table that the daily job supplies.
+COMPACT_COLUMNS = (
+    "game_id",
+    "name",
+    "slug",
+    "released",
+    "tba",
+    "rating",
+    "ratings",
+    "rating_top",
+    "ratings_count",
+    "reviews_text_count",
+    "metacritic",
+    "playtime",
+    "updated_at",
+    "platforms",
+)
+_DETAIL_COLUMNS = [name for name in GAMES.columns if name not in COMPACT_COLUMNS]
+
+# The fetch that a game's other columns date from, if the daily job has written the game since; else null.
+_DETAIL_FETCH = "detail_fetch"
+
 
 @dataclass(frozen=True)
 class Store:
     """The operational tables below `root`.
 
-    Every row remembers the fetch that wrote it, and a later fetch always beats an earlier one. So
-    fetches can be loaded in any order, or again, by batch jobs and streams alike. A load of only
-    some columns completes its rows from the table as it stands, so run it after earlier full loads.
+    Every row remembers the fetch that wrote it, and a later fetch always beats an earlier one. A game
+    remembers that apart for `COMPACT_COLUMNS` and for its other columns. So fetches can be loaded in
+    any order, or again, in full or in part, by batch jobs and streams alike.
     """
 
     spark: SparkSession
@@ -33,7 +56,7 @@ class Store:
         return KeyedTable(self.spark, f"{self.root}/fetch_logs/{load_name}", ["entity", "fetch_id"])
 
     def backfilled_days(self) -> KeyedTable:
-        """The release days that a backfill has finished."""
+        """The release days of which a backfill has loaded a fetch."""
         return KeyedTable(self.spark, f"{self.root}/backfilled_days", ["release_day"])
 
     def read(self, entity: Entity) -> DataFrame:
@@ -51,8 +74,45 @@ class Store:
         if initial is None:
             initial = empty_table(self.spark, entity)
         no_fetch = {"fetched_at": F.lit(None).cast("timestamp_ntz"), "fetch_id": F.lit(None).cast("bigint")}
-        table.replace(initial.select(entity.columns).withColumns(no_fetch))
+        rows = initial.select(entity.columns).withColumns(no_fetch)
+        if entity == GAMES:
+            rows = rows.withColumn(_DETAIL_FETCH, F.when(F.lit(False), F.struct(*FETCH_ORDER)))
+        table.replace(rows)
+
+    def upsert(self, entity: Entity, records: DataFrame) -> None:
+        """Merge one or more records, with their fetch, into an existing table.
+
+        Games may come with `COMPACT_COLUMNS` only.
+        """
+        table = self.table(entity)
+        if entity == GAMES:
+            reconcile = _behind_compact_loads if _DETAIL_COLUMNS[0] in records.columns else _with_stored_details
+            records = reconcile(latest(records, [GAMES.key], FETCH_ORDER), table.read())
+        table.upsert(records, may_be_empty=False)
 
     def seed(self, initial: Mapping[Entity, DataFrame]) -> None:
         """Create those of the given tables that are absent."""
         run_together(self.spark, (partial(self.create_if_absent, *item) for item in initial.items()))
+
+
+def _with_stored_details(compact: DataFrame, stored: DataFrame) -> DataFrame:
+    """Complete compact records from the stored games, noting which fetch those columns date from."""
+    details = stored.select(
+        GAMES.key, *_DETAIL_COLUMNS, F.coalesce(_DETAIL_FETCH, F.struct(*FETCH_ORDER)).alias(_DETAIL_FETCH)
+    )
+    # The semi join lets a small batch pick its rows out of the table before anything is shuffled.
+    completed = compact.join(details.join(compact, GAMES.key, "left_semi"), GAMES.key, "left")
+    return completed.withColumn(_DETAIL_FETCH, F.struct(*(f"{_DETAIL_FETCH}.{name}" for name in FETCH_ORDER)))
+
+
+def _behind_compact_loads(full: DataFrame, stored: DataFrame) -> DataFrame:
+    """Let a full record that a later compact one has overtaken still supply the other columns."""
+    ahead_columns = [*COMPACT_COLUMNS[1:], *FETCH_ORDER]
+    ahead = stored.where(F.col(_DETAIL_FETCH).isNotNull()).select(
+        GAMES.key, F.struct(*ahead_columns).alias("ahead"), F.struct(*FETCH_ORDER).alias("ahead_fetch"), _DETAIL_FETCH
+    )
+    own_fetch = F.struct(*FETCH_ORDER)
+    in_between = (F.col(_DETAIL_FETCH) < own_fetch) & (own_fetch < F.col("ahead_fetch"))
+    kept = {name: F.when(in_between, F.col("ahead")[name]).otherwise(F.col(name)) for name in ahead_columns}
+    kept[_DETAIL_FETCH] = F.when(in_between, own_fetch)
+    return full.join(ahead, GAMES.key, "left").withColumns(kept).select(stored.columns)

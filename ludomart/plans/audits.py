@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.entities import GAMES, LOOKUPS
 from ludomart.ingest import audits
-from ludomart.ingest.loader import EVERYTHING, judge_fetches, stage_records
+from ludomart.ingest.loader import DEFAULT_PAGE_CAP, EVERYTHING, judge_fetches, stage_records
 from ludomart.plans.ingestion import FIRST_RELEASE_DAY, LAST_RELEASE_DAY
 from ludomart.plans.places import open_catalog
 from ludomart.sources.inputs import Inputs
@@ -28,15 +28,16 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_violations(Inputs(spark, data_dir).all_pages())
 
 
-def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_audit(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
     """Where and why each game fetch stopped, and how many listed records it missed."""
-    return audits.fetch_audit(Inputs(spark, data_dir).game_pages())
+    return audits.fetch_audit(Inputs(spark, data_dir).game_pages(), max_pages)
 
 
-def fetch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_verdicts(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
     """A dry run of all five loads: whether each fetch would load, and if not, why."""
-    staged = stage_records(Inputs(spark, data_dir).all_pages(), EVERYTHING)
-    return judge_fetches(staged, EVERYTHING).select("entity", "fetch_id", "fetched_at", "failure", "records_loaded")
+    load = EVERYTHING.capped_at(max_pages)
+    staged = stage_records(Inputs(spark, data_dir).all_pages(), load)
+    return judge_fetches(staged, load).select("entity", "fetch_id", "fetched_at", "failure", "records_loaded")
 
 
 def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

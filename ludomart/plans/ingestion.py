@@ -1,17 +1,20 @@
 """Jobs that take landed pages into the operational store."""
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.entities import GAMES, GENRES, PLATFORMS, STORES, TAGS
+from ludomart.entities import ENTITIES, GAMES, GENRES, PLATFORMS, STORES, TAGS
 from ludomart.ingest import extract
 from ludomart.ingest.backfill import backfill
 from ludomart.ingest.loader import (
     ALL_GAMES,
     ALL_LOOKUPS,
     COMPACT_GAMES,
+    COMPACT_PAGE_CAP,
     DEFAULT_PAGE_CAP,
     Load,
     accepted_rows,
@@ -22,10 +25,13 @@ from ludomart.ingest.loader import (
 from ludomart.operators.flatten import flatten_records
 from ludomart.operators.merge import latest
 from ludomart.plans.places import open_store, output_folder
+from ludomart.session import run_together
 from ludomart.sources.inputs import Inputs
 from ludomart.sources.landing import land_pages, scan_pages
 from ludomart.sources.pages import AS_VARIANT, PAGE_KEY, distinct_pages, page_records, parse_pages
+from ludomart.storage.scratch import scratch_scope
 from ludomart.storage.tables import Table
+from ludomart.warehouse.catalog import stack_lookups
 
 # The release days that the catalog is meant to cover.
 FIRST_RELEASE_DAY = date(2024, 1, 1)
@@ -41,32 +47,42 @@ def ingest_games(
 
 
 def ingest_games_compact(
-    spark: SparkSession, data_dir: str, target: str | None = None, release_day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    release_day: date | None = None,
+    max_pages: int | None = COMPACT_PAGE_CAP,
 ) -> DataFrame:
     """The light daily load: refresh 14 columns from five pages per fetch, for one day or all."""
     inputs = Inputs(spark, data_dir)
     pages = inputs.game_pages()
     if release_day is not None:
         pages = pages.where(F.col("release_day") == release_day)
-    return _ingest(inputs, pages, COMPACT_GAMES, target)
+    return _ingest(inputs, pages, COMPACT_GAMES.capped_at(max_pages), target)
 
 
-def ingest_genres(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_genres(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = None
+) -> DataFrame:
     """Bring the genres table up to date from the landed pages, and return it."""
     inputs = Inputs(spark, data_dir)
-    return _ingest(inputs, inputs.lookup_pages(), Load.of(GENRES), target)
+    return _ingest(inputs, inputs.lookup_pages(), Load.of(GENRES, max_pages), target)
 
 
-def ingest_platforms(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_platforms(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = None
+) -> DataFrame:
     """Bring the platforms table up to date from the landed pages, and return it."""
     inputs = Inputs(spark, data_dir)
-    return _ingest(inputs, inputs.lookup_pages(), Load.of(PLATFORMS), target)
+    return _ingest(inputs, inputs.lookup_pages(), Load.of(PLATFORMS, max_pages), target)
 
 
-def ingest_stores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_stores(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = None
+) -> DataFrame:
     """Bring the stores table up to date from the landed pages, and return it."""
     inputs = Inputs(spark, data_dir)
-    return _ingest(inputs, inputs.lookup_pages(), Load.of(STORES), target)
+    return _ingest(inputs, inputs.lookup_pages(), Load.of(STORES, max_pages), target)
 
 
 def ingest_tags(
@@ -77,6 +93,28 @@ def ingest_tags(
     return _ingest(inputs, inputs.lookup_pages(), Load.of(TAGS, max_pages), target)
 
 
+def ingest_whole_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    max_game_pages: int | None = None,
+    max_genre_pages: int | None = None,
+    max_platform_pages: int | None = None,
+    max_store_pages: int | None = None,
+    max_tag_pages: int | None = None,
+) -> DataFrame:
+    """Load all five lists to their last page, and list every stored record with the fetch that wrote it."""
+    inputs, store = Inputs(spark, data_dir), open_store(spark, target)
+    caps = {GENRES: max_genre_pages, PLATFORMS: max_platform_pages, STORES: max_store_pages, TAGS: max_tag_pages}
+    loads = [
+        (inputs.game_pages(), ALL_GAMES.capped_at(max_game_pages)),
+        (inputs.lookup_pages(), replace(ALL_LOOKUPS, page_caps={lookup.name: cap for lookup, cap in caps.items()})),
+    ]
+    run_together(spark, (partial(load_pages, pages, load, store, inputs.raw_tables()) for pages, load in loads))
+    records = stack_lookups({entity: store.table(entity).read() for entity in ENTITIES}, ["name", "fetch_id"])
+    return records.withColumnRenamed("lookup_id", "record_id")
+
+
 def backfill_games(
     spark: SparkSession,
     data_dir: str,
@@ -84,9 +122,11 @@ def backfill_games(
     first_day: date = FIRST_RELEASE_DAY,
     last_day: date = LAST_RELEASE_DAY,
     redo: bool = False,
+    max_pages: int | None = DEFAULT_PAGE_CAP,
 ) -> DataFrame:
-    """Load the release days of a range that are not done yet, and account for every day."""
-    return backfill(Inputs(spark, data_dir).game_pages(), open_store(spark, target), first_day, last_day, redo=redo)
+    """Load the fetches of a range of release days that are not loaded yet, and account for every day."""
+    pages, store = Inputs(spark, data_dir).game_pages(), open_store(spark, target)
+    return backfill(pages, store, first_day, last_day, redo=redo, max_pages=max_pages)
 
 
 def scan_landed_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -101,22 +141,31 @@ def extract_game_records(
     spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = DEFAULT_PAGE_CAP
 ) -> DataFrame:
     """Store the records that each game fetch reads, in order and untyped, and return them."""
-    records = extract.extract_records(Inputs(spark, data_dir).game_pages(), max_pages)
     table = Table(spark, output_folder(spark, target, "extracts/games"))
-    return table.replace(extract.describe_game_records(records))
+    with scratch_scope(spark):
+        records = extract.extract_records(Inputs(spark, data_dir).game_pages(), max_pages)
+        return table.replace(extract.describe_game_records(records))
 
 
-def extract_lookup_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the records that each fetch of a lookup list reads, in order and untyped, and return them."""
-    records = extract.extract_records(Inputs(spark, data_dir).lookup_pages(), ALL_LOOKUPS.page_cap())
+def extract_lookup_records(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = DEFAULT_PAGE_CAP
+) -> DataFrame:
+    """Store the records that each fetch of a lookup list reads, in order and untyped, and return them.
+
+    `max_pages` applies to tags; the other lists are read to their end.
+    """
     table = Table(spark, output_folder(spark, target, "extracts/lookups"))
-    return table.replace(records.select("entity", "fetch_id", "record_no", "fetched_at", "page_no", "record"))
+    page_cap = ALL_LOOKUPS.capped_at(max_pages).page_cap()
+    with scratch_scope(spark):
+        records = extract.extract_records(Inputs(spark, data_dir).lookup_pages(), page_cap)
+        return table.replace(records.select("entity", "fetch_id", "record_no", "fetched_at", "page_no", "record"))
 
 
-def typed_game_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_game_records(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
     """Every game record that a load would accept, renamed, cleaned and typed, with its fetch."""
-    staged = stage_records(Inputs(spark, data_dir).game_pages(), ALL_GAMES)
-    accepted = accepted_rows(staged, judge_fetches(staged, ALL_GAMES), ALL_GAMES, GAMES)
+    load = ALL_GAMES.capped_at(max_pages)
+    staged = stage_records(Inputs(spark, data_dir).game_pages(), load)
+    accepted = accepted_rows(staged, judge_fetches(staged, load), load, GAMES)
     return latest(accepted, ["fetch_id", GAMES.key], ["fetched_at"])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludomart.entities import CHANGE_ORDER, GAMES
 from ludomart.functions.keys import day_range
-from ludomart.ingest.loader import COMPACT_COLUMNS
+from ludomart.ingest.store import COMPACT_COLUMNS
 from ludomart.operators.merge import last_batch
 from ludomart.plans.places import open_warehouse, output_folder
 from ludomart.sources.inputs import Inputs

@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -125,6 +126,46 @@ def test_the_daily_load_takes_one_day_and_a_rerun_changes_nothing(spark, tmp_pat
         assert rows_of(table, "game_id", "name", "rating", "tags") == [(1, "new", None, '[{"id": 7}]')]
 
 
+@pytest.mark.parametrize("order", list(permutations(["early", "late", "compact"])), ids="-".join)
+def test_full_and_compact_loads_give_the_same_table_in_any_order(store, landed, order):
+    def records(version: str, *game_ids: int) -> list[dict]:
+        return [{"id": id_, "name": version, "background_image": version} for id_ in game_ids]
+
+    # Only the compact load reads on past the empty page.
+    behind_a_gap = [page(3, 1, [], has_next=True, hour=3), page(3, 2, records("third", 1, 2, 4), hour=3)]
+    late = [page(2, 1, records("second", 1), hour=2), *behind_a_gap, page(4, 1, records("fourth", 2), hour=4)]
+    early = [page(1, 1, records("first", 1, 2, 3), hour=1)]
+    loads = {"early": (early, ALL_GAMES), "late": (late, ALL_GAMES), "compact": (early + late, COMPACT_GAMES)}
+    for pages, load in map(loads.get, order):
+        load_pages(landed(*pages), load, store)
+    assert rows_of(store.read(GAMES), "game_id", "name", "background_image") == [
+        (1, "third", "second"),
+        (2, "fourth", "fourth"),
+        (3, "first", "first"),
+        (4, "third", None),
+    ]
+
+
+def test_a_fetch_is_not_logged_unless_its_records_were_stored(store, landed, monkeypatch):
+    def refuse(*_):
+        raise OSError("made to fail")
+
+    monkeypatch.setattr(Store, "upsert", refuse)
+    with pytest.raises(OSError, match="made to fail"):
+        load_pages(landed(page(1, 1, ids(1))), ALL_GAMES, store)
+    assert not store.fetch_log("games").exists()
+
+
+def test_a_cap_can_be_lifted_and_warns_of_what_it_cuts_off(spark, tmp_path, caplog):
+    pages = [page(1, number, ids(number), has_next=number < 22) for number in range(1, 23)]
+    data = data_folder(tmp_path, game_pages=pages, lookup_pages=[{**row, "entity": "tags"} for row in pages])
+    stored = ingestion.ingest_whole_catalog(spark, data, max_tag_pages=3)
+    assert rows_of(stored.groupBy("entity").count()) == [("games", 22), ("tags", 3)]
+    assert [message for message in caplog.messages if "cut off" in message] == [
+        "1 fetches of tags were cut off after page 3, such as fetch 1"
+    ]
+
+
 def test_a_cap_of_zero_reads_nothing(spark, tmp_path):
     data = data_folder(tmp_path, game_pages=[page(1, 1, ids(1))])
     assert ingestion.extract_game_records(spark, data, max_pages=0).isEmpty()
@@ -166,14 +207,29 @@ def test_a_backfill_resumes_after_a_stop_and_takes_days_in_any_order(store, land
         backfill(pages, store, days[0], days[2], days_per_step=1)
     account = backfill(pages, store, days[0], days[2], days_per_step=1)
 
-    assert steps == [days[0], days[1], days[1]]
+    assert steps == [days[0], days[1]]
     assert rows_of(account) == [(days[0], 1, 0, 1, 0), (days[1], 1, 1, 1, 1), (days[2], 1, 0, 1, 1)]
     assert rows_of(store.read(GAMES), "game_id", "name") == [(1, "late"), (2, None)]
 
 
-def test_landed_pages_come_back_unchanged_and_by_folder(spark, tmp_path, awkward_dir):
+def test_a_backfill_takes_fetches_and_pages_that_land_later_or_that_a_cap_hid(store, landed):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    earlier = [page(1, 1, None, http_status=500), page(2, 1, ids(1), has_next=True, release_day=second)]
+    backfill(landed(*earlier), store, first, second)
+    assert rows_of(store.backfilled_days().read()) == [(second,)]
+
+    later = [page(3, 1, ids(9)), *(page(2, n, ids(n), has_next=True, release_day=second) for n in (2, 3))]
+    account = backfill(landed(*earlier, *later), store, first, second, max_pages=2)
+    assert rows_of(account) == [(first, 1, 1, 1, 1), (second, 1, 0, 2, 2)]
+    assert rows_of(store.backfilled_days().read()) == [(first,), (second,)]
+    backfill(landed(*earlier, *later), store, first, second, max_pages=None)
+    assert rows_of(store.read(GAMES), "game_id") == [(1,), (2,), (3,), (9,)]
+
+
+def test_landed_pages_come_back_unchanged_and_by_folder_however_often_they_are_landed(spark, tmp_path, awkward_dir):
     pages, landing = Inputs(spark, awkward_dir).all_pages(), str(tmp_path)
-    land_pages(pages, landing)
+    for delivery in (pages.where("fetch_id % 2 = 0"), pages, pages):
+        land_pages(delivery, landing)
     assert rows_of(scan_pages(spark, landing), *pages.columns) == rows_of(pages)
 
     one_day = scan_pages(spark, landing, entity="games", day=date(2024, 1, 1))

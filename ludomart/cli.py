@@ -12,18 +12,20 @@ from typing import get_args
 from pyspark.sql import SparkSession
 
 from ludomart.entities import ENTITIES
-from ludomart.ingest.loader import EVERYTHING
+from ludomart.ingest.loader import DEFAULT_PAGE_CAP, EVERYTHING
 from ludomart.plans.directory import Job, all_jobs
 from ludomart.plans.live import LIVE_STREAMS, deliver_pages, follow
 from ludomart.plans.places import open_store, open_warehouse
 from ludomart.session import build_session
 from ludomart.sources import jdbc, service
+from ludomart.storage.exports import DailyExport
 from ludomart.storage.tables import Table
 from ludomart.warehouse.build import build_warehouse, row_counts
 from ludomart.warehouse.layers import RAW
 from ludomart.warehouse.replication import replicate
 
 _TARGET_HELP = "folder that holds the store, the warehouse, exports and models"
+_CAP_HELP = "last page of a fetch of games or tags, or none"
 _INBOX_HELP = "data folder whose page and change tables are folders that files arrive in"
 
 
@@ -46,11 +48,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     fetches = service.fetches_for(spark, args.first_day, args.last_day or args.first_day)
     api_key = Path(args.key_file).read_text().strip()
-    deliver_pages(service.fetch_pages(fetches, args.url, api_key, EVERYTHING.page_caps, args.connections), args.inbox)
+    page_caps = EVERYTHING.capped_at(args.max_pages).page_caps
+    deliver_pages(service.fetch_pages(fetches, args.url, api_key, page_caps, args.connections), args.inbox)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    follow(spark, args.stream, args.inbox, args.data, args.target, args.every).awaitTermination()
+    options = (args.every, args.max_pages, args.bytes_per_batch)
+    follow(spark, args.stream, args.inbox, args.data, args.target, *options).awaitTermination()
 
 
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,10 +74,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = Table(spark, args.table)
-    if args.compact:
+    export, table = DailyExport(spark, args.table), Table(spark, args.table)
+    if args.compact and not export.exists():
         table.compact()
-    print(*table.obsolete_folders(), sep="\n")
+    print(*(export if export.exists() else table).obsolete_folders(), sep="\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -103,8 +107,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="data folder that new tables start from; without it, they start empty")
     stream.add_argument("--target", required=True, help=_TARGET_HELP)
     stream.add_argument("--every", help="interval such as '1 minute'; without it, stop after catching up")
+    stream.add_argument("--bytes-per-batch", type=int, help="most input of one batch; default: by the number of cores")
     stream.set_defaults(command=_follow)
 
+    for paged in (fetch, stream):
+        paged.add_argument("--max-pages", type=_converter(int | None), default=DEFAULT_PAGE_CAP, help=_CAP_HELP)
+
     copy = commands.add_parser("replicate", help="copy the five keyed tables into the raw layer")
     copy.add_argument("--url", help="JDBC URL of their database; without it, the target's own store is copied")
     copy.add_argument("--properties", help="file of name=value lines for the connection, such as user")
@@ -117,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--full-refresh", action="store_true", help="stage every row again")
     build.set_defaults(command=_build)
 
-    maintain = commands.add_parser("maintain", help="list the folders that a table no longer needs")
-    maintain.add_argument("table", help="folder of the table")
+    maintain = commands.add_parser("maintain", help="list the folders that a table or export no longer needs")
+    maintain.add_argument("table", help="folder of the table or export")
     maintain.add_argument("--compact", action="store_true", help="first fold all changes into a new snapshot")
     maintain.set_defaults(command=_maintain)
     return parser

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.entities import GAMES, LOOKUPS, TAGS, Entity
-from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS
+from ludomart.entities import ENTITIES, GAMES, LOOKUPS, TAGS, Entity
+from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, DEFAULT_PAGE_CAP, EVERYTHING
 from ludomart.plans.places import open_store, open_warehouse
 from ludomart.sources.inputs import FEED_SCHEMAS, Inputs, combine_pages, empty_table, label_game_pages
 from ludomart.storage.scratch import materialize
 from ludomart.streaming import monitors
 from ludomart.streaming.runner import watch_folder
-from ludomart.streaming.tables import GamesReplica, TagMarts, ingest_pages
+from ludomart.streaming.tables import GamesReplica, TagMarts, follow_pages_to_marts, ingest_pages
 from ludomart.warehouse.catalog import Catalog
 
 _CHANGE_MONITORS = {m.name: m for m in (monitors.CHANGE_ACTIVITY, monitors.RATING_MOVES, monitors.EDIT_BURSTS)}
-LIVE_STREAMS = ("games", "lookups", "replica", "tag_marts", "warehouse", "fetch_health", *_CHANGE_MONITORS)
+_PAGE_STREAMS = ("games", "lookups", "pages_to_marts", "fetch_health")
+LIVE_STREAMS = (*_PAGE_STREAMS, "replica", "tag_marts", "warehouse", *_CHANGE_MONITORS)
 
 
 def deliver_pages(pages: DataFrame, inbox: str) -> None:
@@ -31,12 +32,19 @@ def deliver_pages(pages: DataFrame, inbox: str) -> None:
 
 
 def follow(
-    spark: SparkSession, stream: str, inbox: str, data_dir: str | None, target: str, every: str | None = None
+    spark: SparkSession,
+    stream: str,
+    inbox: str,
+    data_dir: str | None,
+    target: str,
+    every: str | None = None,
+    max_pages: int | None = DEFAULT_PAGE_CAP,
+    bytes_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start or resume one of `LIVE_STREAMS`, with its tables and checkpoint below `target`.
 
     The raw tables of `data_dir` supply the first rows of new tables, and the lookups that changed
-    games link to. Without it, they count as empty.
+    games link to. Without it, they count as empty. `max_pages` applies to fetches of games and tags.
     """
     store, warehouse = open_store(spark, target), open_warehouse(spark, target)
 
@@ -46,15 +54,21 @@ def follow(
         return Inputs(spark, data_dir).raw_tables(entities)
 
     def arriving(table: str) -> DataFrame:
-        return watch_folder(spark, f"{inbox}/{table}.parquet", FEED_SCHEMAS[table])
+        return watch_folder(spark, f"{inbox}/{table}.parquet", FEED_SCHEMAS[table], bytes_per_batch)
+
+    def all_pages() -> DataFrame:
+        return combine_pages(arriving("game_pages"), arriving("lookup_pages"))
 
     match stream:
         case "games":
             store.seed(raw(GAMES))
-            return ingest_pages(label_game_pages(arriving("game_pages")), ALL_GAMES, store, every)
+            return ingest_pages(label_game_pages(arriving("game_pages")), ALL_GAMES.capped_at(max_pages), store, every)
         case "lookups":
             store.seed(raw(*LOOKUPS))
-            return ingest_pages(arriving("lookup_pages"), ALL_LOOKUPS, store, every)
+            return ingest_pages(arriving("lookup_pages"), ALL_LOOKUPS.capped_at(max_pages), store, every)
+        case "pages_to_marts":
+            store.seed(raw(*ENTITIES))
+            return follow_pages_to_marts(all_pages(), EVERYTHING.capped_at(max_pages), store, warehouse, every)
         case "replica":
             return GamesReplica(warehouse, raw(GAMES)[GAMES]).follow(arriving("game_changes"), every)
         case "warehouse":
@@ -63,7 +77,6 @@ def follow(
         case "tag_marts":
             return TagMarts(warehouse, Catalog.of(raw(GAMES, TAGS))).follow(arriving("game_changes"), every)
         case "fetch_health":
-            pages = combine_pages(arriving("game_pages"), arriving("lookup_pages"))
-            return monitors.FETCH_HEALTH.follow(pages, warehouse, every)
+            return monitors.FETCH_HEALTH.follow(all_pages(), warehouse, every)
         case _:
             return _CHANGE_MONITORS[stream].follow(arriving("game_changes"), warehouse, every)

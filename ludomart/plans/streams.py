@@ -4,47 +4,61 @@ Each run starts new tables and a new checkpoint in scratch space. To follow live
 functions of `ludomart.streaming` a stream of your own, or use `python -m ludomart follow`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.entities import GAMES, LOOKUPS, TAGS
-from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, Load
+from ludomart.entities import CHANGE_ORDER, GAMES, LOOKUPS, TAGS
+from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, DEFAULT_PAGE_CAP, EVERYTHING, Load
 from ludomart.ingest.store import Store
 from ludomart.plans.places import open_catalog, open_store, open_warehouse
 from ludomart.sources.inputs import Inputs, combine_pages
 from ludomart.streaming import monitors
-from ludomart.streaming.replay import replay
-from ludomart.streaming.tables import GamesReplica, TagMarts, ingest_pages
+from ludomart.streaming.replay import replay, replay_folder
+from ludomart.streaming.tables import GamesReplica, TagMarts, follow_pages_to_marts, ingest_pages
+from ludomart.warehouse.build import named_links
 from ludomart.warehouse.catalog import stack_lookups
 
-_WRITE = ("change_id", "synced_at", "game_id")
-
 
-def stream_ingest_games(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_games(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
     """Keep the games table current as fetches land."""
     inputs = Inputs(spark, data_dir)
-    return _replay_pages(inputs, inputs.game_pages(), ALL_GAMES).read(GAMES)
+    return _replay_pages(inputs, inputs.game_pages(), ALL_GAMES.capped_at(max_pages)).read(GAMES)
 
 
-def stream_ingest_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route one stream of mixed lookup pages into the four lookup tables."""
+def stream_ingest_lookups(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
+    """Route one stream of mixed lookup pages into the four lookup tables; `max_pages` applies to tags."""
     inputs = Inputs(spark, data_dir)
-    store = _replay_pages(inputs, inputs.lookup_pages(), ALL_LOOKUPS)
+    store = _replay_pages(inputs, inputs.lookup_pages(), ALL_LOOKUPS.capped_at(max_pages))
     columns = ["name", "slug", "games_count", "image_background", "domain", "language"]
     return stack_lookups({lookup: store.read(lookup) for lookup in LOOKUPS}, columns)
 
 
+def stream_pages_to_marts(spark: SparkSession, data_dir: str, max_pages: int | None = DEFAULT_PAGE_CAP) -> DataFrame:
+    """Carry both page streams through to the marts, and list the links that the bridges end up with."""
+    inputs, store, warehouse = Inputs(spark, data_dir), open_store(spark), open_warehouse(spark)
+
+    def chain(games: DataFrame, lookups: DataFrame) -> StreamingQuery:
+        return follow_pages_to_marts(combine_pages(games, lookups), EVERYTHING.capped_at(max_pages), store, warehouse)
+
+    store.seed(inputs.raw_tables())
+    replay([inputs.game_pages(), inputs.lookup_pages()], "fetch_id", chain)
+    return named_links(warehouse)
+
+
 def stream_replicate_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the warehouse's raw games table in step with the replication feed."""
     inputs = Inputs(spark, data_dir)
     replica = GamesReplica(open_warehouse(spark), inputs.games())
-    replay([inputs.game_changes()], "change_id", replica.follow)
+    _replay_feed(inputs, replica.follow, *GAMES.columns)
     return replica.table.read()
 
 
 def stream_refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tag bridge and tag popularity current as games change."""
     marts = TagMarts(open_warehouse(spark), open_catalog(spark, data_dir, TAGS))
-    replay([Inputs(spark, data_dir).game_changes().select(*_WRITE, "tags")], "change_id", marts.follow)
+    _replay_feed(Inputs(spark, data_dir), marts.follow, GAMES.key, "tags")
     return marts.popularity.read()
 
 
@@ -80,6 +94,10 @@ def _replay_pages(inputs: Inputs, pages: DataFrame, load: Load) -> Store:
 
 def _replay_changes(spark: SparkSession, data_dir: str, monitor: monitors.Monitor, *columns: str) -> DataFrame:
     warehouse = open_warehouse(spark)
-    changes = Inputs(spark, data_dir).game_changes().select(*_WRITE, *columns)
-    replay([changes], "change_id", lambda stream: monitor.follow(stream, warehouse))
+    _replay_feed(Inputs(spark, data_dir), lambda stream: monitor.follow(stream, warehouse), GAMES.key, *columns)
     return monitor.table(warehouse).read()
+
+
+def _replay_feed(inputs: Inputs, job: Callable[[DataFrame], StreamingQuery], *columns: str) -> None:
+    changes = inputs.game_changes().select(*CHANGE_ORDER, *columns)
+    replay_folder(changes, inputs.path("game_changes"), "change_id", job)

@@ -21,7 +21,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _changing_settings = Lock()
 
 
@@ -42,19 +42,24 @@ def full_parallelism(spark: SparkSession) -> int:
     On one machine that is a partition per core, where Spark's default of 200 would be all overhead.
     """
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager
-def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's number of shuffle partitions for a moment, if it is above `limit`."""
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for a moment."""
     with _changing_settings:
-        configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), limit))
+        earlier = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

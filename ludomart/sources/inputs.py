@@ -68,5 +68,8 @@ class Inputs:
     def raw_tables(self, entities: Iterable[Entity] = ENTITIES) -> dict[Entity, DataFrame]:
         return {entity: self.raw(entity) for entity in entities}
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))

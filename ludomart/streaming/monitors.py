@@ -1,8 +1,7 @@
 """Streams that watch the replication feed and the landed pages.
 
 A row may come twice and arbitrarily late, so there is no watermark: the state store remembers the
-id of every row it has seen. On a cluster, use the RocksDB state store, which keeps that on disk.
-Each batch replaces only the result rows that it changed.
+id of every row it has seen, on disk. Each batch replaces only the result rows that it changed.
 """
 
 from collections.abc import Callable
@@ -25,27 +24,14 @@ LATE_AFTER_SECONDS = 3600
 BURST_GAP_MINUTES = 30
 
 
-def change_activity(changes: DataFrame) -> DataFrame:
-    """Per hour of the feed: writes, distinct games, and how far writes lag behind their edits."""
-    # A stream cannot count distinct values. Each write therefore gives two sightings, one of the
-    # write and one of its game, and what is left after dropping repeated sightings is counted.
-    lag, is_write = F.col("lag"), F.col("is_write")
-    return (
-        changes.select(
-            floor_to_minutes(F.col("synced_at"), 60).alias("hour_start"),
-            seconds_between(F.col("updated_at"), F.col("synced_at")).alias("lag"),
-            F.expr("stack(2, true, change_id, false, game_id) AS (is_write, id)"),
-        )
-        .dropDuplicates(["hour_start", "is_write", "id"])
-        .groupBy("hour_start")
-        .agg(
-            F.count_if(is_write).alias("change_count"),
-            F.count_if(~is_write).alias("game_count"),
-            F.count_if(is_write & (lag > LATE_AFTER_SECONDS)).alias("late_changes"),
-            F.count_if(is_write & lag.isNull()).alias("undated_changes"),
-            F.max(F.when(is_write, lag)).alias("max_lag_seconds"),
-        )
-    )
+def timed_writes(changes: DataFrame) -> DataFrame:
+    """The hour and game of each write, once, and its `lag` behind the edit in seconds."""
+    return changes.select(
+        "change_id",
+        "game_id",
+        floor_to_minutes(F.col("synced_at"), 60).alias("hour_start"),
+        seconds_between(F.col("updated_at"), F.col("synced_at")).alias("lag"),
+    ).dropDuplicates(["change_id"])
 
 
 def rating_moves(changes: DataFrame) -> DataFrame:
@@ -102,6 +88,36 @@ def store_totals(totals: DataFrame, batch_id: int, table: KeyedTable) -> None:
     table.delete_insert(totals, label=str(batch_id))
 
 
+def add_activity(writes: DataFrame, batch_id: int, table: KeyedTable) -> None:
+    """Add new writes to each hour's counts of writes, distinct games and lags, once per batch.
+
+    A stream cannot count distinct values without sending all writes of a hot game to one task. So a
+    batch aggregate reduces them first, and a second table remembers the games that each hour has had.
+    That table is written last, so a batch that is repeated before the counts exist finds the same new games.
+    """
+    lag, sighting = F.col("lag"), ["hour_start", "game_id"]
+    per_game = writes.groupBy(sighting).agg(
+        F.count("*").alias("change_count"),
+        F.lit(1).alias("game_count"),
+        F.count_if(lag > LATE_AFTER_SECONDS).alias("late_changes"),
+        F.count_if(lag.isNull()).alias("undated_changes"),
+        F.max(lag).alias("max_lag_seconds"),
+    )
+    parts = materialize(per_game, "hourly-games")
+    seen = KeyedTable(table.spark, f"{table.path}_games", sighting)
+    if seen.exists():
+        known = seen.read().join(parts, sighting, "left_semi").withColumn("is_known", F.lit(True))
+        parts = parts.join(known, sighting, "left").withColumn("game_count", F.isnull("is_known").cast("int"))
+    if table.last_label() != str(batch_id):
+        counted = parts.select(per_game.columns).drop("game_id")
+        if table.exists():
+            counted = table.read().join(parts.select("hour_start").distinct(), "hour_start").unionByName(counted)
+        sums = (F.sum(name).alias(name) for name in ("change_count", "game_count", "late_changes", "undated_changes"))
+        totals = counted.groupBy("hour_start").agg(*sums, F.max("max_lag_seconds").alias("max_lag_seconds"))
+        table.delete_insert(totals, label=str(batch_id))
+    seen.delete_insert(parts.where("game_count = 1").select(sighting))
+
+
 def extend_bursts(writes: DataFrame, batch_id: int, table: KeyedTable) -> None:
     """Join new writes up with the stored bursts of their games, once per batch.
 
@@ -142,7 +158,7 @@ class Monitor:
         )
 
 
-CHANGE_ACTIVITY = Monitor("change_activity", ("hour_start",), change_activity)
+CHANGE_ACTIVITY = Monitor("change_activity", ("hour_start",), timed_writes, add_activity)
 RATING_MOVES = Monitor("rating_moves", ("game_id",), rating_moves)
 EDIT_BURSTS = Monitor("edit_bursts", ("game_id",), distinct_writes, extend_bursts)
 FETCH_HEALTH = Monitor("fetch_health", ("entity", "fetch_day"), fetch_health)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.session import run_together
 from ludomart.storage.files import Files
-from ludomart.storage.scratch import scratch_folder
-from ludomart.streaming.runner import watch_folder
+from ludomart.storage.scratch import scoped_folder, scratch_scope
+from ludomart.streaming.runner import default_batch_bytes, watch_folder
 
 DELIVERIES = 3
 
@@ -22,10 +22,32 @@ def replay(
 
     The rows are dealt into deliveries by a hash of `together_by`, so they arrive out of order but
     rows with one value arrive together. The job is started after each delivery, resumes from its
-    checkpoint, and stops when it has caught up.
+    checkpoint, and stops when it has caught up. The dealt copy is removed afterwards.
     """
+    with scratch_scope(tables[0].sparkSession):
+        _deliver(tables, together_by, job, deliveries)
+
+
+def replay_folder(
+    table: DataFrame, folder: str, key: str, job: Callable[[DataFrame], StreamingQuery], batches: int = DELIVERIES
+) -> None:
+    """Feed the rows of `table`, which is some columns of the Parquet data at `folder`, to `job` in any order.
+
+    The files are streamed where they lie. Only a table of too few files is first dealt out by `key`.
+    """
+    spark = table.sparkSession
+    if len(table.inputFiles()) < batches:
+        replay([table], key, job, batches)
+        return
+    size = min(Files(spark, folder).size(folder) // batches, default_batch_bytes(spark))
+    job(watch_folder(spark, folder, table.schema, size)).awaitTermination()
+
+
+def _deliver(
+    tables: Sequence[DataFrame], together_by: str, job: Callable[..., StreamingQuery], deliveries: int
+) -> None:
     spark = tables[0].sparkSession
-    folders = [scratch_folder(spark, "replay") for _ in tables]
+    folders = [scoped_folder(spark, "replay") for _ in tables]
     files = Files(spark, folders[0])
 
     def deal(table: DataFrame, folder: str) -> DataFrame:

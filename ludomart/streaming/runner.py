@@ -6,14 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ludomart.session import full_parallelism, shuffle_partitions_at_most
+from ludomart.session import SHUFFLE_PARTITIONS, changed_settings, full_parallelism
 from ludomart.storage.scratch import scratch_scope
 
+BYTES_PER_CORE_AND_BATCH = 256 << 20
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The stream of rows in Parquet files that appear at any depth below `folder`."""
+# Spark's default state store keeps all state on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """A batch size that keeps every core of the cluster busy for a few tasks."""
+    return BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+
+
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The stream of rows in Parquet files that appear at any depth below `folder`.
+
+    A backlog is taken in batches of whole files, each of `bytes_per_batch` at most unless one file is larger.
+    """
+    bytes_per_batch = bytes_per_batch or default_batch_bytes(spark)
     # A file that is moved in keeps its old modification time, and must not be skipped for it.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch}
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
@@ -24,6 +45,7 @@ def start(
 
     With `every`, such as `1 minute`, the stream runs until it is stopped; without, it stops once it
     has caught up. Spark repeats the last batch after a crash, so `write_batch` must tolerate that.
+    A new stream keeps its state in RocksDB, whatever the session's settings.
     """
 
     def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -32,6 +54,8 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_and_tidy).trigger(**trigger)
+    spark = stream.sparkSession
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), full_parallelism(spark))
     # A stream copies the session's settings as it starts, and keeps one state store per partition.
-    with shuffle_partitions_at_most(stream.sparkSession, full_parallelism(stream.sparkSession)):
+    with changed_settings(spark, {**_STATE_ON_DISK, SHUFFLE_PARTITIONS: partitions}):
         return writer.option("checkpointLocation", checkpoint).start()

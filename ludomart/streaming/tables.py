@@ -25,6 +25,8 @@ from ludomart.warehouse.bridges import replace_links
 from ludomart.warehouse.build import build_marts, build_warehouse, is_built
 from ludomart.warehouse.catalog import Catalog
 from ludomart.warehouse.layers import MARTS, RAW, STAGING, Warehouse
+from ludomart.warehouse.replication import replicate
+from ludomart.warehouse.staging import restage_games
 
 
 def ingest_pages(pages: DataFrame, load: Load, store: Store, every: str | None = None) -> StreamingQuery:
@@ -33,6 +35,23 @@ def ingest_pages(pages: DataFrame, load: Load, store: Store, every: str | None =
     return start(pages, lambda batch, _: load_pages(batch, load, store), checkpoint, every)
 
 
+def follow_pages_to_marts(
+    pages: DataFrame, load: Load, store: Store, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Load a stream of pages of all five lists, and rebuild the warehouse after each batch that brings records.
+
+    Everything is restaged, since a fetch may bring an old update time, and a new lookup entry links games
+    that were stored long ago. After a stop in any stage, the whole batch is repeated to the same effect.
+    """
+
+    def write_batch(batch: DataFrame, _: int) -> None:
+        verdicts = load_pages(batch, load, store)
+        if not (is_built(warehouse) and verdicts.where("records_loaded > 0").isEmpty()):
+            build_warehouse(replicate(store.read_all(), warehouse), warehouse, full_refresh=True)
+
+    return start(pages, write_batch, warehouse.checkpoint("pages_to_marts"), every)
+
+
 class GamesReplica:
     """The warehouse's raw games table, following the replication feed. If absent, it starts as `initial`."""
 
@@ -50,21 +69,21 @@ class GamesReplica:
     def follow_and_rebuild(
         self, changes: DataFrame, lookups: Callable[[], Mapping[Entity, DataFrame]], every: str | None = None
     ) -> StreamingQuery:
-        """Like `follow`, and after each batch advance staging and rebuild all marts.
+        """Like `follow`, and after each batch stage its games and rebuild all marts.
 
-        `lookups` reads the four raw lookup tables as they stand at that moment.
+        A game is staged as the replica has it, whatever its update time, so the marts do not depend on
+        where batches end. `lookups` reads the four raw lookup tables as they stand at that moment.
         """
 
-        def rebuild() -> None:
-            build_warehouse({GAMES: self.table.read(), **lookups()}, self._warehouse)
-
         def write_batch(batch: DataFrame, _: int) -> None:
             self.table.upsert(batch)
-            rebuild()
+            changed = self.table.read().join(batch.select(GAMES.key).distinct(), GAMES.key, "left_semi")
+            restage_games(changed, self._warehouse)
+            build_warehouse(lookups(), self._warehouse)
 
         self.table.create_if_absent(self._initial)
         if not is_built(self._warehouse):
-            rebuild()
+            build_warehouse({GAMES: self.table.read(), **lookups()}, self._warehouse, full_refresh=True)
         return start(changes, write_batch, self._checkpoint, every)
 
 

@@ -27,10 +27,11 @@ MART_MODELS: dict[str, Callable[[Catalog], DataFrame]] = {
     "tag_popularity": tags.tag_popularity,
     "top_games_by_platform": platforms.top_games_by_platform,
 }
+MODELS = [(STAGING, entity.name) for entity in ENTITIES] + [(MARTS, name) for name in MART_MODELS]
 
 
 def build_warehouse(sources: Mapping[Entity, DataFrame], warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Advance the staging layer from the five raw tables, then rebuild all marts from it.
+    """Advance the staging layer from the given raw tables, then rebuild all marts from it.
 
     Each table is published on its own. After a stop, running again gives the same tables.
     """
@@ -59,10 +60,9 @@ def is_built(warehouse: Warehouse) -> bool:
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """The number of stored rows of each of the nineteen models."""
-    models = [(STAGING, entity.name) for entity in ENTITIES] + [(MARTS, name) for name in MART_MODELS]
-    names = ", ".join(f"('{layer}', '{model}', 0)" for layer, model in models)
+    names = ", ".join(f"('{layer}', '{model}', 0)" for layer, model in MODELS)
     zeros = warehouse.spark.sql(f"VALUES {names} AS models(layer, model, one)")
-    ones = (warehouse.read(layer, model).selectExpr(f"'{layer}'", f"'{model}'", "1") for layer, model in models)
+    ones = (warehouse.read(layer, model).selectExpr(f"'{layer}'", f"'{model}'", "1") for layer, model in MODELS)
     rows = reduce(lambda left, right: left.union(right), ones, zeros)
     return rows.groupBy("layer", "model").agg(F.sum("one").alias("row_count"))
 
@@ -78,9 +78,8 @@ def lookup_dimensions(warehouse: Warehouse) -> DataFrame:
 
 def star_summary(warehouse: Warehouse) -> DataFrame:
     """From the stored marts: each lookup entry with its links, distinct games and mean rating."""
-    bridges = {lookup: warehouse.read(MARTS, star.bridge_name(lookup)) for lookup in LOOKUPS}
     usage = (
-        stack_lookups(bridges, ["game_key"])
+        _all_bridges(warehouse)
         .join(warehouse.read(MARTS, "fact_games"), "game_key")
         .groupBy("entity", "lookup_id")
         .agg(
@@ -91,3 +90,20 @@ def star_summary(warehouse: Warehouse) -> DataFrame:
     )
     entries = lookup_dimensions(warehouse).selectExpr("entity", "lookup_id", "lookup_name AS name")
     return entries.join(usage, ["entity", "lookup_id"], "left").fillna(0, ["link_count", "game_count"])
+
+
+def named_links(warehouse: Warehouse) -> DataFrame:
+    """From the stored marts: each game and lookup entry that are linked, how often, and their names."""
+    return (
+        _all_bridges(warehouse)
+        .join(warehouse.read(MARTS, "dim_games"), "game_key")
+        .join(warehouse.read(MARTS, "fact_games"), "game_key")
+        .groupBy("game_key", "entity", "lookup_id", "game_id", "game_name", "rating")
+        .agg(F.count("*").alias("link_count"))
+        .join(lookup_dimensions(warehouse), ["entity", "lookup_id"])
+        .select("entity", "game_id", "lookup_id", "link_count", "game_name", "rating", "lookup_name")
+    )
+
+
+def _all_bridges(warehouse: Warehouse) -> DataFrame:
+    return stack_lookups({lookup: warehouse.read(MARTS, star.bridge_name(lookup)) for lookup in LOOKUPS}, ["game_key"])

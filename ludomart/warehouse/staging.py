@@ -55,6 +55,11 @@ def stage_table(entity: Entity, source: DataFrame, warehouse: Warehouse, full_re
         table.delete_insert(rows)
 
 
+def restage_games(changed: DataFrame, warehouse: Warehouse) -> None:
+    """Stage games that are known to have changed, whatever their update time."""
+    warehouse.keyed_table(STAGING, GAMES.name, GAMES.key).delete_insert(changed.select(STAGED_COLUMNS[GAMES]))
+
+
 def stage(sources: Mapping[Entity, DataFrame], warehouse: Warehouse, full_refresh: bool = False) -> None:
     """Bring the staging tables of all given sources up to date, side by side."""
     run_together(warehouse.spark, (partial(stage_table, *s, warehouse, full_refresh) for s in sources.items()))

@@ -25,7 +25,7 @@ def test_a_job_takes_its_parameters_as_options(spark, data_dir, tmp_path, capsys
     assert spark.read.parquet(f"{tmp_path}/all").count() == 22
 
     main(["maintain", "--compact", f"{tmp_path}/store/tags"])
-    assert len(capsys.readouterr().out.split()) == 3
+    assert len(capsys.readouterr().out.split()) == 4
 
 
 def test_a_warehouse_is_operated_step_by_step(spark, tmp_path):
@@ -39,6 +39,15 @@ def test_a_warehouse_is_operated_step_by_step(spark, tmp_path):
     assert rows_of(open_warehouse(spark, str(tmp_path)).read("marts", "games_by_genre")) == [(4, None, 1, None)]
 
 
+def test_a_tag_that_is_streamed_later_links_a_game_that_was_streamed_earlier(spark, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", open_warehouse(spark, str(tmp_path))
+    write_rows(inbox / "game_pages.parquet/a", "game_pages", [page(1, 1, [{"id": 1, "tags": [{"id": 4}]}])])
+    for name, pages in {"a": [], "b": [page(2, 1, [{"id": 4}], entity="tags")]}.items():
+        write_rows(inbox / "lookup_pages.parquet" / name, "lookup_pages", pages)
+        main(["follow", "pages_to_marts", "--inbox", str(inbox), "--target", str(tmp_path), "--max-pages", "none"])
+        assert rows_of(warehouse.read("marts", "bridge_games_tags"), "tag_id") == [(4,)] * len(pages)
+
+
 def test_without_an_output_the_result_is_shown(data_dir, capsys):
     main(["run", "release_day_gaps", "--data", data_dir, "--first-day", "2030-01-01", "--last-day", "2030-01-05"])
     assert "|2030-01-01|2030-01-05|" in capsys.readouterr().out

@@ -9,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ludomart.entities import GAMES, TAGS
+from ludomart.plans import streams
 from ludomart.plans.live import follow
 from ludomart.plans.places import open_store, open_warehouse
 from ludomart.plans.sql import equivalent_sql
 from ludomart.sources.inputs import FEED_SCHEMAS
 from ludomart.storage.versions import Versions
+from ludomart.warehouse.build import named_links, star_summary
 from ludomart.warehouse.layers import MARTS, MONITORING, RAW
 from tests.builders import change, data_folder, write_rows
 from tests.comparing import assert_matches_sql, rows_of
@@ -65,12 +67,41 @@ def test_replica(spark, awkward_dir, follow_with_crash):
     assert_matches_sql(warehouse.read(RAW, "games"), equivalent_sql("stream_replicate_games"), awkward_dir)
 
 
-def test_the_whole_warehouse_follows_the_feed(spark, awkward_dir, tmp_path):
+def test_the_whole_warehouse_follows_the_feed_wherever_batches_end(spark, awkward_dir, follow_with_crash):
+    warehouse = open_warehouse(spark, follow_with_crash("warehouse", "raw/games"))
+    current_links = """
+        WITH ${feed}, ${raw_entries}, entries AS (FROM raw_entries), games AS (FROM current_games), ${links}
+        SELECT entity, game_id, lookup_id, count(*) AS link_count, name AS game_name, rating, entry_name AS lookup_name
+        FROM links JOIN games USING (game_id) GROUP BY ALL
+    """
+    assert_matches_sql(named_links(warehouse), current_links, awkward_dir)
+
+
+def test_pages_reach_the_marts_after_a_stop_in_mid_build(spark, awkward_dir, follow_with_crash):
+    warehouse = open_warehouse(spark, follow_with_crash("pages_to_marts", "staging/tags"))
+    assert_matches_sql(star_summary(warehouse), equivalent_sql("pages_to_marts"), awkward_dir)
+
+
+def test_a_backlog_is_taken_in_batches_with_its_state_on_disk(spark, awkward_dir, tmp_path):
     for delivery in range(3):
         deliver(awkward_dir, tmp_path / "inbox", delivery)
-    follow(spark, "warehouse", str(tmp_path / "inbox"), awkward_dir, str(tmp_path)).awaitTermination()
-    analysis = open_warehouse(spark, str(tmp_path)).read(MARTS, "games_by_genre")
-    assert_matches_sql(analysis, equivalent_sql("refresh_warehouse"), awkward_dir)
+    stream = follow(spark, "change_activity", str(tmp_path / "inbox"), None, str(tmp_path), bytes_per_batch=1)
+    stream.awaitTermination()
+    assert [progress.numInputRows > 0 for progress in stream.recentProgress] == [True] * 3
+    # The only state is that by change_id; hours and games are reduced by a batch aggregate.
+    (state,) = stream.lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    activity = open_warehouse(spark, str(tmp_path)).read(MONITORING, "change_activity")
+    assert state.numRowsTotal == sum(count for count, in rows_of(activity, "change_count"))
+    assert_matches_sql(activity, equivalent_sql("stream_change_activity"), awkward_dir)
+
+
+def test_a_feed_of_several_files_is_replayed_where_it_lies(spark, awkward_dir, tmp_path, monkeypatch):
+    for delivery in range(3):
+        deliver(awkward_dir, tmp_path, delivery)
+    monkeypatch.delattr("ludomart.streaming.replay.replay")
+    moves = streams.stream_rating_moves(spark, str(tmp_path))
+    assert_matches_sql(moves, equivalent_sql("stream_rating_moves"), awkward_dir)
 
 
 @pytest.mark.parametrize("crash_after", ["tag_popularity", "staging/game_tags"])

@@ -10,12 +10,13 @@ from ludomart.analyses.platforms import best_rated_first
 from ludomart.analyses.tags import most_used_first
 from ludomart.entities import CHANGE_ORDER, GAMES, GENRES, LOOKUPS, PLATFORMS, STORES, TAGS, Lookup
 from ludomart.ingest.extract import last_listed
-from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, load_pages
+from ludomart.ingest.loader import ALL_GAMES, ALL_LOOKUPS, DEFAULT_PAGE_CAP, load_pages
 from ludomart.operators import merge
 from ludomart.plans.places import open_catalog, open_store, open_warehouse
 from ludomart.session import run_together
 from ludomart.sources.inputs import Inputs
-from ludomart.warehouse import build, history, star
+from ludomart.storage.scratch import scratch_scope
+from ludomart.warehouse import build, history, naming, star
 from ludomart.warehouse.bridges import refresh_bridges
 from ludomart.warehouse.catalog import Catalog, stack_lookups
 from ludomart.warehouse.layers import MARTS, STAGING
@@ -23,14 +24,20 @@ from ludomart.warehouse.replication import profile_columns, replicate
 from ludomart.warehouse.staging import stage, stage_table
 
 
-def pages_to_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def pages_to_marts(
+    spark: SparkSession, data_dir: str, target: str | None = None, max_pages: int | None = DEFAULT_PAGE_CAP
+) -> DataFrame:
     """Run all stages, from landed pages to the marts, and summarize the resulting star schema.
 
     Every stage can be repeated, so after a stop anywhere the job is simply run again. Staging is
-    refreshed in full, because a fetch may bring a game with an old update time.
+    refreshed in full, because a fetch may bring a game with an old update time. `max_pages` applies to
+    games and tags.
     """
     inputs, store, warehouse = Inputs(spark, data_dir), open_store(spark, target), open_warehouse(spark, target)
-    loads = [(inputs.game_pages(), ALL_GAMES), (inputs.lookup_pages(), ALL_LOOKUPS)]
+    loads = [
+        (inputs.game_pages(), ALL_GAMES.capped_at(max_pages)),
+        (inputs.lookup_pages(), ALL_LOOKUPS.capped_at(max_pages)),
+    ]
     run_together(spark, (partial(load_pages, pages, load, store, inputs.raw_tables()) for pages, load in loads))
     build.build_warehouse(replicate(store.read_all(), warehouse), warehouse, full_refresh=True)
     return build.star_summary(warehouse)
@@ -65,6 +72,28 @@ def refresh_warehouse(
     return warehouse.read(MARTS, "games_by_genre")
 
 
+def publish_warehouse_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    staging_namespace: str | None = STAGING,
+    marts_namespace: str | None = MARTS,
+) -> DataFrame:
+    """Publish all models as named tables, rebuilt after the feed, and describe the marts as read by name.
+
+    A warehouse that was never completed is first built and published from the raw tables as they are.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), open_warehouse(spark, target)
+    namespaces = {STAGING: staging_namespace, MARTS: marts_namespace}
+    if not build.is_built(warehouse):
+        build.build_warehouse(inputs.raw_tables(), warehouse)
+        naming.publish_by_name(warehouse, namespaces)
+    sources = {**inputs.raw_tables(), GAMES: _games_after(inputs, inputs.game_changes())}
+    build.build_warehouse(sources, warehouse, full_refresh=True)
+    names = naming.publish_by_name(warehouse, namespaces)
+    return naming.describe_columns({model: spark.table(names[MARTS, model]) for model in build.MART_MODELS})
+
+
 def stage_games_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -149,7 +178,11 @@ def tag_popularity(spark: SparkSession, data_dir: str, target: str | None = None
 
 def top_games_by_platform(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the ranking of all rated games within each platform, and return it by rating."""
-    return best_rated_first(_build_mart(spark, data_dir, target, "top_games_by_platform", PLATFORMS))
+    with scratch_scope(spark):
+        # The ranking passes over the links twice.
+        catalog = open_catalog(spark, data_dir, PLATFORMS).parsed("name", "rating")
+        (ranking,) = build.build_marts(catalog, open_warehouse(spark, target), ["top_games_by_platform"]).values()
+    return best_rated_first(ranking)
 
 
 def game_profiles(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -161,8 +194,9 @@ def game_profiles(spark: SparkSession, data_dir: str, target: str | None = None)
 def game_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the game dimension with history: a row per period of unchanged title, slug and date."""
     inputs = Inputs(spark, data_dir)
-    periods = history.game_history(inputs.games(), inputs.game_changes())
-    return open_warehouse(spark, target).table(MARTS, "game_history").replace(periods)
+    with scratch_scope(spark):
+        periods = history.game_history(inputs.games(), inputs.game_changes())
+        return open_warehouse(spark, target).table(MARTS, "game_history").replace(periods)
 
 
 def refresh_bridges_incremental(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Every job whose result SQL can state gives exactly that result."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
@@ -21,8 +23,10 @@ def comparisons(spark, request) -> dict[tuple[str, str], Future]:
     def compare(name: str, data_dir: str) -> None:
         # These jobs cut nested values out of a response, and are free to respell them.
         rewrites_json = "ingest" in name or name.startswith(("extract", "typed"))
-        assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(name), data_dir, rewrites_json)
+        with catalog_in_use if name == "publish_warehouse_by_name" else nullcontext():
+            assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(name), data_dir, rewrites_json)
 
+    catalog_in_use = Lock()
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {(c["name"], c["data"]): pool.submit(compare, c["name"], request.getfixturevalue(c["data"])) for c in cases}

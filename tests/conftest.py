@@ -6,6 +6,9 @@ import pytest
 from ludomart.session import build_session
 from tests import awkward_catalog
 from tests.builders import data_folder
+from tests.comparing import rows_of
+
+_QUICK_START = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +18,9 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
+        # Tests run thousands of tiny jobs, whose time goes to compiling code and to creating files.
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_START),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # A zone with daylight saving shows up any code that lets it touch a timestamp without a zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -45,6 +51,12 @@ def empty_dir(tmp_path_factory) -> str:
     return data_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """The sorted rows of a job over the given tables; all other tables are empty."""
+    return lambda job, **tables: rows_of(job(spark, data_folder(tmp_path_factory.mktemp("data"), **tables)))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -38,10 +38,10 @@ def test_only_conflicting_content_is_escaped_and_the_mask_covers_the_replies(spa
 @pytest.mark.parametrize("template", [INSTRUCT, CHAT_ML, AWKWARD], ids=["instruct", "chat_ml", "awkward"])
 def test_any_mix_of_control_strings_reads_back_exactly(spark, template):
     rng = random.Random(1)
-    atoms = "</s> <s> [INST] [/INST] [REPLY] <<SYS>> [/TURN] <|im_start|> <|im_end|> < /s> & ; &; # * u ? % + é 😀".split()
+    atoms = "</s> <s> [INST] [/INST] [REPLY] <<SYS>> [/TURN] <|im_start|> <|im_end|> /s> &; $1".split()
 
     def text() -> str:
-        return "".join(rng.choices([*atoms, "\n", " ", "\\", "$1"], k=rng.randint(0, 6)))
+        return "".join(rng.choices([*atoms, *"<&;#*u?%+é😀\n \\"], k=rng.randint(0, 6)))
 
     roles = ["user", "assistant", "system"]
     conversations = {id_: [(rng.choice([*roles, text()]), text()) for _ in range(5)] for id_ in range(200)}
@@ -63,7 +63,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     rows += [(1, 1, None, None), (None, 0, "assistant", "")]
     turns = frame(spark, TURNS, rows).withColumns({name: F.lit("x") for name in ("key", "part", "turns")})
     in_order = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
-    assert audit(format_conversations(turns)) == {1: expected_audit(in_order), None: expected_audit([("assistant", "")])}
+    expected = {1: expected_audit(in_order), None: expected_audit([("assistant", "")])}
+    assert audit(format_conversations(turns)) == expected
 
 
 def test_no_rows_give_no_rows_and_no_python_runs(spark):

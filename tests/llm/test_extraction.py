@@ -95,7 +95,8 @@ def test_furniture_that_no_neighbour_shares_goes_for_its_markup(spark):
 def test_nulls_long_pages_repeats_and_clashing_columns(spark):
     long = [f"line {number}" for number in range(60_000)]
     rows = [(None, None, "<p>no host"), (1, "odd", "<p>no host"), (2, "http://a.example/", None), (3, "", "")]
-    rows += [(4, "http://b.example/x", unmarked("B", long)), *[(5, "http://b.example/x", unmarked("B", ["short " * 9]))] * 2]
+    rows += [(4, "http://b.example/x", unmarked("B", long))]
+    rows += [(5, "http://b.example/x", unmarked("B", ["short " * 9]))] * 2
     extracted = extract_main_text(frame(spark, PAGES, rows).withColumns({"text": F.lit(1), "host": F.lit(2)}))
     expected = [(None, "no host"), (1, "no host"), (2, ""), (3, ""), (4, "\n".join(long))]
     assert rows_of(extracted, "page_id", "text") == expected + [(5, " ".join(["short"] * 9))] * 2

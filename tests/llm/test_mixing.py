@@ -65,7 +65,7 @@ def test_long_and_short_documents_are_taken_equally_often(spark):
 
 
 def test_nulls_long_texts_repeats_and_clashing_columns(spark):
-    rows = [(1, "a", None), (2, "a", " \n"), (3, "b", "x " * 300_000), (None, None, "y y"), (5, "é", "z"), (5, "é", "z")]
+    rows = [(1, "a", None), (2, "a", " \n"), (3, "b", "x " * 300_000), (None, None, "y y"), *[(5, "é", "z")] * 2]
     documents = frame(spark, ROWS, rows).withColumns({name: F.lit(7) for name in ("size", "copies", "origin")})
     mix = Mix.plan(documents, repeating_weights([5, 2, 1]), share=3, max_repeats=2)
     assert rows_of(mix.report(documents)) == [

@@ -35,7 +35,9 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
         if kind == "ip":
             return all(int(part) <= 255 for part in value.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     found = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
     spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
@@ -98,7 +100,7 @@ def test_probabilities_are_calibrated_and_the_same_in_spark(spark):
         return Sample(features, (rng.random(6000) < chance).astype(int), np.ones(6000))
 
     trees, rows = BoostedTrees.fit(sample(), rounds=5, depth=2).calibrated(sample()), [[0, 0, 0], [0, 3, 1]]
-    in_spark = frame(spark, "features array<int>", [(row,) for row in rows]).select(trees.probability(F.col("features")))
+    in_spark = frame(spark, "row array<int>", [(row,) for row in rows]).select(trees.probability(F.col("row")))
     assert [chance for chance, in rows_of(in_spark)] == pytest.approx(trees.probabilities(np.array(rows)))
     assert trees.probabilities(np.array(rows)) == pytest.approx([0.1, 0.8], abs=0.04)
 

@@ -22,7 +22,7 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     texts = {id_: prose(rng, rng.randint(5, 25)) for id_ in GOOD} | {id_: junk(rng) for id_ in JUNK}
     texts |= {EXACT_COPY: texts[1], NEAR_COPY: texts[2] + " The end.", 503: None, 504: "", None: prose(rng, 12)}
     texts[PERSONAL] = f"{prose(rng, 20)} Write to jo@mail.example.com today."
-    rows = [(id_, text, None, f"s{id_ % 4}" if id_ else None, text and len(text) or None) for id_, text in texts.items()]
+    rows = [(id_, text, None, f"s{id_ % 4}" if id_ else None, len(text or "")) for id_, text in texts.items()]
     documents = frame(spark, DOCUMENTS, [*rows, rows[3]]).withColumns({"score": F.lit("x"), "id": F.lit(0)})
     documents.write.parquet(f"{folder}/documents.parquet")
     labels = [(id_, int(id_ in GOOD)) for id_ in range(0, 480, 2)] + [(1, None)]

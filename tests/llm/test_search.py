@@ -23,7 +23,8 @@ def test_sparse_rows_with_many_ties_match_brute_force(spark, postings_per_block)
     found = top_k(corpus.where("id % 4 = 0"), corpus, 7, exclude_own_id=True, postings_per_block=postings_per_block)
 
     def best(query: int) -> list[tuple]:
-        scores = {id_: sum(weight * row.get(term, 0) for term, weight in rows[query].items()) for id_, row in rows.items()}
+        asked = rows[query].items()
+        scores = {id_: sum(weight * row.get(term, 0) for term, weight in asked) for id_, row in rows.items()}
         ranked = sorted(set(rows) - {query}, key=lambda id_: (-scores[id_], id_))
         return [(query, rank, id_, scores[id_]) for rank, id_ in enumerate(ranked[:7], 1)]
 

@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding by a given table of ranks, and decoding.
 
-Texts are split into pieces by a pattern. The distinct pieces of a batch are sorted into buckets by
+Texts are split into `pieces`. The distinct pieces of a batch are sorted into buckets by
 length, and each bucket is one padded matrix of token ids. In every round, each row merges its leftmost
 pair of lowest rank, found in a hash table; then the matrix loses a column and its finished rows.
 """
@@ -8,55 +8,26 @@ pair of lowest rank, found in a hash table; then the matrix loses a column and i
 import base64
 import heapq
 import os
-import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludomart.llm.pieces import character_kinds, split_pieces
 from ludomart.llm.support.batches import as_lists, chunks, limit_batch_bytes, text_or_empty
 
-# Contractions, then runs of letters, digits or other signs with one space before them, then white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # A matrix takes a round per merge, which is quadratic in its width, so longer pieces use a heap.
 _BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
-_UNASSIGNED = "\U0010ffff"
 _NO_MERGE = np.iinfo(np.int32).max
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Splitter:
-    """Cuts texts into the matches of a pattern.
-
-    The regex package adopts new letters and digits years before tokenizer libraries do. Those that
-    Arrow's Unicode tables lack, as tiktoken's do, are split like any other unassigned character.
-    """
-
-    def __init__(self, pattern: str):
-        self._pattern = regex.compile(pattern)
-        every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-        known = pa.array(regex.findall(r"[\p{L}\p{N}]", every_character))
-        too_new = known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()
-        self._stand_ins = dict.fromkeys(map(ord, too_new), _UNASSIGNED)
-        self._too_new = f"[{_UNASSIGNED}{''.join(too_new)}]"
-
-    def split(self, texts: pa.Array) -> pa.ListArray:
-        has_too_new = pc.match_substring_regex(texts, self._too_new).to_pylist()
-        return pa.array(map(self._split_one, texts.to_pylist(), has_too_new), pa.list_(pa.string()))
-
-    def _split_one(self, text: str, has_too_new: bool) -> list[str]:
-        if not has_too_new:
-            return self._pattern.findall(text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(text.translate(self._stand_ins))]
-
-
 class PairTable:
     """An open-addressing hash table from two token ids to the rank of the token that they merge into."""
 
@@ -94,7 +65,7 @@ class PairTable:
 class Tokenizer:
     """A vocabulary in which a token's id is its rank. There are no special tokens."""
 
-    def __init__(self, tokens: Sequence[bytes | None], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: Sequence[bytes | None]):
         """`tokens` are in order of rank, with None for an unused id; every single byte must be among them."""
         ranks = {token: rank for rank, token in enumerate(tokens) if token}
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -109,15 +80,15 @@ class Tokenizer:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairTable(*np.array(merges, np.int32).reshape(-1, 3).T)
         self._padding = len(tokens)
-        self._splitter = Splitter(pattern)
+        self._kinds = character_kinds()
 
     @classmethod
-    def read(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def read(cls, path: str | None = None) -> "Tokenizer":
         """Load lines of a base64 token and its rank; by default `DEFAULT_RANKS_FILE` in $TOKENIZER_DIR."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
         lines = (line.split() for line in file.read_bytes().splitlines() if line)
         by_rank = {int(rank): base64.b64decode(token) for token, rank in lines}
-        return cls([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pattern)
+        return cls([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; no text may be null."""
@@ -132,8 +103,8 @@ class Tokenizer:
         return pc.if_else(id_lists.is_valid(), pc.binary_join(as_lists(tokens, lengths), b""), None)
 
     def _encode_chunk(self, texts: pa.Array) -> pa.ListArray:
-        pieces = self._splitter.split(texts)
-        encoded = pieces.flatten().cast(pa.binary()).dictionary_encode()
+        pieces = split_pieces(texts, self._kinds)
+        encoded = pieces.flatten().dictionary_encode()
         ids_by_piece = self._encode_pieces(encoded.dictionary).take(encoded.indices)
         return pa.ListArray.from_arrays(ids_by_piece.offsets.take(pieces.offsets), ids_by_piece.values)
 
@@ -189,6 +160,7 @@ def encode_texts(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", outp
         return tokenizer.encode(texts)
 
     limit_batch_bytes(rows.sparkSession)
+    # Spark would inline a deterministic function, and encode the text again for each use of its ids.
     return rows.withColumn(output, token_ids.asNondeterministic()(text_or_empty(text)))
 
 

@@ -10,12 +10,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ludomart.llm import jobs
-from ludomart.llm.bpe import DEFAULT_RANKS_FILE, SPLIT_PATTERN, Tokenizer, decode_tokens, encode_texts
+from ludomart.llm.bpe import DEFAULT_RANKS_FILE, Tokenizer, decode_tokens, encode_texts
+from ludomart.llm.pieces import SPLIT_PATTERN, character_kinds, split_pieces
 from tests.builders import frame
 from tests.comparing import in_order, rows_of
 from tests.llm.corpus import plan_of
@@ -46,6 +48,13 @@ def test_any_texts_encode_like_the_library_and_decode_again(tokenizer, library,
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_pieces_are_the_matches_of_the_pattern():
+    rng, atoms = random.Random(21), [*"' " * 4, *"stremldvS1²!é語😀\n\t\x1c\x85\xa0\u2003\0", "re", "ll", "ve"]
+    texts = ["".join(rng.choices(atoms, k=rng.randint(0, 9))) for _ in range(50_000)]
+    pieces = split_pieces(pa.array(texts), character_kinds()).cast(pa.list_(pa.string()))
+    assert pieces.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_pieces_of_every_length_merge_like_the_library(tokenizer, library):
     rng = random.Random(3)
     lengths = [*range(1, 70), 127, 128, 129, 1023, 1024, 1025, 30_000]
@@ -78,7 +87,7 @@ def test_nulls_long_texts_repeats_and_clashing_columns(spark, tokenizer, library
     result = decode_tokens(encode_texts(rows, tokenizer), tokenizer)
     expected = [(text, library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
     assert rows_of(result) == in_order(expected)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count("token_ids(") == 1
     assert encode_texts(rows.limit(0), tokenizer).isEmpty()
 
 
@@ -91,6 +100,6 @@ def test_the_job_digests_what_the_library_gives(spark, sample_dir, library):
     expected = []
     for document in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist():
         ids = library.encode_ordinary(document["text"])
-        digests = (sha256(content).hexdigest() for content in (struct.pack(f"<{len(ids)}I", *ids), library.decode_bytes(ids)))
-        expected.append((document["doc_id"], len(ids), *digests))
+        contents = struct.pack(f"<{len(ids)}I", *ids), library.decode_bytes(ids)
+        expected.append((document["doc_id"], len(ids), *(sha256(content).hexdigest() for content in contents)))
     assert rows_of(jobs.token_digests(spark, sample_dir)) == in_order(expected)

@@ -148,16 +148,23 @@ class Tokenizer:
         return pa.array([_merge_long_piece(row, ranks, self._padding) for row in rows], pa.list_(pa.int32()))
 
 
-def encode_texts(rows: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids") -> DataFrame:
+def encode_texts(
+    rows: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids", verify: bool = False
+) -> DataFrame:
     """Add the token ids of each whole text, in place of any column named `output`, without a shuffle.
 
+    With `verify`, the ids are decoded again at once, and the job fails unless that gives the text.
+
     A null or empty text has no ids. Of equal pairs the leftmost merges first. Every row is encoded on
     its own, so repeated rows stay repeated and no rows give no rows.
     """
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return tokenizer.encode(texts)
+        ids = tokenizer.encode(texts)
+        if verify and not tokenizer.decode(ids).equals(texts.cast(pa.binary())):
+            raise ValueError("some token ids do not decode to their text")
+        return ids
 
     limit_batch_bytes(rows.sparkSession)
     # Spark would inline a deterministic function, and encode the text again for each use of its ids.

@@ -84,7 +84,7 @@ def test_a_vocabulary_without_all_bytes_is_refused():
 def test_nulls_long_texts_repeats_and_clashing_columns(spark, tokenizer, library):
     texts = [None, "", "<|endoftext|>", "twice", "twice", "A long text, 12 times.\n" * 150_000]
     rows = frame(spark, "text string, token_ids string, decoded int", [(text, "x", 1) for text in texts])
-    result = decode_tokens(encode_texts(rows, tokenizer), tokenizer)
+    result = decode_tokens(encode_texts(rows, tokenizer, verify=True), tokenizer)
     expected = [(text, library.encode_ordinary(text or ""), (text or "").encode()) for text in texts]
     assert rows_of(result) == in_order(expected)
     assert "Exchange" not in plan_of(result) and plan_of(result).count("token_ids(") == 1

@@ -55,7 +55,6 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus_dir):
     assert sizes[1] == pytest.approx(1.5 * sizes[0], rel=0.01)
     decoded = Tokenizer.read().decode(pa.array([row.token_ids for row in tokens], pa.list_(pa.int32())))
     assert sorted(decoded.to_pylist()) == sorted(row.text.encode() for row in mixed)
-    assert all(row.round_trip for row in tokens)
     assert ids(corpus_pipeline.run(spark, corpus_dir).collect()) == ids(tokens)
 
 

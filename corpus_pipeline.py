@@ -7,14 +7,13 @@ the last return the columns that they were given, extra ones included. An empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludomart.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from ludomart.llm.bpe import Tokenizer, encode_texts
 from ludomart.llm.jobs import training_mix, trusted_documents
 from ludomart.llm.minhash.near_duplicates import drop_near_duplicates
 from ludomart.llm.minhash.signatures import MinHash
 from ludomart.llm.pii.detector import Detector
 from ludomart.llm.pii.examples import synthetic_examples
 from ludomart.llm.quality.classifier import train_quality_model
-from ludomart.llm.support.batches import text_or_empty
 from ludomart.llm.tables import read_table
 from ludomart.storage.scratch import materialize, materialize_result
 
@@ -50,18 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: doc_id, source, `token_ids`, `n_tokens`, and whether the ids decode to the text.
+    """For each row: doc_id, source, `token_ids` and `n_tokens`. All ids are decoded again as a check.
 
-    A null or empty text has no tokens.
+    A null or empty text has no tokens, and repeated rows stay repeated.
     """
-    tokenizer = Tokenizer.read()
-    return decode_tokens(encode_texts(docs.select("doc_id", "source", "text"), tokenizer), tokenizer).select(
-        "doc_id",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty("text").cast("binary")).alias("round_trip"),
-    )
+    encoded = encode_texts(docs, Tokenizer.read(), verify=True)
+    return encoded.select("doc_id", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [

@@ -1,20 +1,21 @@
-"""Extracting the main text of pages by comparing each with the pages next to it in URL order.
+"""Extracting the main text of pages by comparing each with its nearest pages in URL order.
 
-Pages that are close by URL come from one template. The lines of a page are aligned with those of the
-page before and the page after it on its host, and lines that it shares with them are deleted. Two
-corrections follow from the markup, where there is any to go by. Prose in a declared article stays even
-if a neighbour quotes it, and furniture that changes from page to page, such as adverts and comments,
-goes although no neighbour has it.
+Pages that are close by URL come from one template, or from a few. So a page is paired with the nearest
+page before it and after it on its host that begin with the same line, or else with the adjacent ones.
+Their lines are aligned, and those that it shares are deleted. Two corrections follow from the markup, where
+there is any to go by. Prose in a declared article stays even if a partner quotes it, and furniture that no
+partner has, such as comments or the menu of a host's only page, goes all the same.
 
-The URL order is cut into slices of equal size, so a host with most of the pages spreads over many tasks.
-The pages at the ends of a slice also visit the adjacent one, which makes the result the same for any
-slicing. HTML is parsed where it is read, and only its text is shuffled, once.
+Partners are sought within a *neighbourhood*, a stretch of the URL order that starts at a page picked by its
+hash. Tasks get slices of whole neighbourhoods, so a host with most of the pages spreads over many, and the
+result is the same for any slicing. HTML is parsed where it is read, and only its text is shuffled, once.
 """
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice, repeat
+from itertools import groupby, islice, pairwise, repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,12 +27,16 @@ from ludomart.llm.extraction.lines import FURNITURE, IN_ARTICLE, LINK, PROSE, ht
 from ludomart.llm.support.batches import limit_batch_bytes, text_or_empty
 from ludomart.session import full_parallelism
 
-# A neighbour that has this share of a page's content is a copy of it, and says nothing about the template.
+NEIGHBOURHOOD_PAGES = 1024
+# A partner that has this share of a page's content is a copy of it, and says nothing about the template.
 COPY_SHARE = 0.8
 
 _HOST_AND_PATH = r"://([^/?#]*)([^#]*)"
 _KEY = ("host", "path", "tie")
+_KEY_TYPE = "struct<host: string, path: string, tie: long>"
 _ROWS_PER_BATCH = 256
+_MAX_NEIGHBOURHOOD_BYTES = 32 << 20
+_BYTES_PER_EMPTY_PAGE = 1000
 _PARSED = pa.schema(
     {
         "slice": pa.int32(),
@@ -56,16 +61,20 @@ _EXTRACTED = pa.schema(
 )
 
 Batches = Iterator[pa.RecordBatch]
+Key = tuple[str, str, int]
 
 
-def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, neighbourhood_pages: int = NEIGHBOURHOOD_PAGES, slices: int | None = None
+) -> DataFrame:
     """For each row of page_id, url and html: page_id, url and the main `text`, with a line per block.
 
     `shared_lines` counts the lines that differencing deleted, and `furniture_lines` those that went after
-    it for their markup. `slices` is the number of tasks, by default that of Spark's shuffles.
+    it for their markup. A neighbourhood has `neighbourhood_pages` pages on average. `slices` is the
+    number of tasks, by default that of Spark's shuffles.
 
     Null or empty HTML gives the empty text, and no page is ever cut short. A page without a host or
-    without a neighbour on it is cleaned by its markup alone. Pages with equal URLs are ordered by a hash
+    without a partner on it is cleaned by its markup alone. Pages with equal URLs are ordered by a hash
     of page_id, which may be null. Repeated rows give repeated, equal results. Other columns are ignored,
     and no rows give no rows.
     """
@@ -79,43 +88,55 @@ def extract_main_text(pages: DataFrame, slices: int | None = None) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         text_or_empty("html").alias("html"),
     )
-    ends = _slice_ends(keyed, slices or full_parallelism(spark))
+    borders = _slice_borders(keyed, slices or full_parallelism(spark), neighbourhood_pages)
 
     def parse(batches: Batches) -> Batches:
-        return _as_batches(_parse_and_route(_as_rows(batches), ends), _PARSED)
+        return _as_batches(_parse_and_route(_as_rows(batches), borders), _PARSED)
 
     def extract(batches: Batches) -> Batches:
-        return _as_batches(_extract_in_order(_as_rows(batches)), _EXTRACTED)
+        return _as_batches(_extract_in_order(_as_rows(batches), neighbourhood_pages), _EXTRACTED)
 
     return (
         keyed.mapInArrow(parse, from_arrow_schema(_PARSED))
-        .repartitionById(max(len(ends), 1), "slice")
+        .repartitionById(len(borders) + 1, "slice")
         .sortWithinPartitions(*_KEY, "lines", "marks")
         .mapInArrow(extract, from_arrow_schema(_EXTRACTED))
     )
 
 
-def _slice_ends(keyed: DataFrame, slices: int) -> list[tuple[tuple, tuple]]:
-    """The first and the last key of each slice, in order. This reads only URLs, and returns a row per task."""
-    sliced = keyed.select(F.struct(*_KEY).alias("key")).repartitionByRange(slices, "key")
-    ends = sliced.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key")).collect()
-    return sorted((tuple(first), tuple(last)) for _, first, last in ends)
+def _slice_borders(keyed: DataFrame, slices: int, neighbourhood_pages: int) -> list[tuple[Key, Key]]:
+    """In order, the keys just before and just after each border. This reads only URLs.
 
+    Of equally large ranges of keys, each puts a border where its first neighbourhood starts.
+    """
+
+    def first_border(batches: Batches) -> Batches:
+        for last, first in pairwise(row["key"] for row in _as_rows(batches)):
+            if first != last and first["tie"] % neighbourhood_pages == 0:
+                yield pa.RecordBatch.from_pylist([{"last": last, "first": first}])
+                return
+
+    ranges = keyed.select(F.struct(*_KEY).alias("key")).repartitionByRange(slices, "key").sortWithinPartitions("key")
+    borders = ranges.mapInArrow(first_border, f"last {_KEY_TYPE}, first {_KEY_TYPE}").collect()
+    return sorted((tuple(last), tuple(first)) for last, first in borders)
 
-def _parse_and_route(pages: Iterable[dict], ends: list[tuple[tuple, tuple]]) -> Iterator[dict]:
-    firsts = [first for first, _ in ends]
+
+def _parse_and_route(pages: Iterable[dict], borders: list[tuple[Key, Key]]) -> Iterator[dict]:
+    """Send each page to its slice. One at a border also visits the other side, where it is the adjacent page."""
+    firsts = [first for _, first in borders]
     for page in pages:
         lines, marks = html_lines(page.pop("html"))
         key = tuple(page[name] for name in _KEY)
-        home = bisect_right(firsts, key) - 1
+        home = bisect_right(firsts, key)
         page |= {"lines": "\n".join(lines), "marks": bytes(marks)}
         yield page | {"slice": home, "visiting": False}
-        for end, adjacent in zip(ends[home], (home - 1, home + 1)):
-            if key == end and 0 <= adjacent < len(ends):
-                yield page | {"slice": adjacent, "visiting": True}
+        if home > 0 and key == firsts[home - 1]:
+            yield page | {"slice": home - 1, "visiting": True}
+        if home < len(borders) and key == borders[home][0]:
+            yield page | {"slice": home + 1, "visiting": True}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class _Page:
     """A parsed row, its lines, and how many times in a row it came."""
 
@@ -123,10 +144,10 @@ class _Page:
     lines: list[str]
     repeats: int
 
-    def extract(self, neighbours: Iterable["_Page"]) -> dict:
+    def extract(self, alike: list["_Page"], adjacent: list["_Page"]) -> dict:
         marks, content = self.row["marks"], self._content()
         quoted = {line for line in content if marks[line] & IN_ARTICLE and marks[line] & (PROSE | LINK) == PROSE}
-        shared = self._template(neighbours, content) - quoted
+        shared = (self._template(alike, content) or self._template(adjacent, content)) - quoted
         kept = sorted(content - shared)
         return self.row | {
             "text": "\n".join(self.lines[line] for line in kept),
@@ -134,10 +155,10 @@ class _Page:
             "furniture_lines": len(self.lines) - len(shared) - len(kept),
         }
 
-    def _template(self, neighbours: Iterable["_Page"], content: set[int]) -> set[int]:
-        """The lines that align with every neighbour on this host, copies of this page aside."""
+    def _template(self, partners: list["_Page"], content: set[int]) -> set[int]:
+        """The lines that align with every partner on this host, copies of this page aside."""
         host = self.row["host"]
-        alignments = [aligned(self.lines, other.lines) for other in neighbours if host and other.row["host"] == host]
+        alignments = [aligned(self.lines, other.lines) for other in partners if host and other.row["host"] == host]
         telling = [lines for lines in alignments if self._size(lines & content) <= COPY_SHARE * self._size(content)]
         return set.intersection(*telling) if telling else set()
 
@@ -152,15 +173,38 @@ class _Page:
         return sum(len(self.lines[line]) for line in lines)
 
 
-def _extract_in_order(rows: Iterable[dict]) -> Iterator[dict]:
-    """Move a window of three pages along a slice."""
+def _extract_in_order(rows: Iterable[dict], neighbourhood_pages: int) -> Iterator[dict]:
     pages = (_Page(row, row["lines"].splitlines(), sum(1 for _ in copies)) for row, copies in groupby(rows))
-    before, page = None, next(pages, None)
-    while page:
-        after = next(pages, None)
-        if not page.row["visiting"]:
-            yield from repeat(page.extract(filter(None, (before, after))), page.repeats)
-        before, page = page, after
+    for before, members, after in _neighbourhoods(pages, neighbourhood_pages):
+        by_opening = defaultdict(list)
+        for page in members:
+            by_opening[page.row["host"], *page.lines[:1]].append(page)
+        alike, adjacent = _next_to(by_opening.values()), _next_to([before + members + after])
+        for page in members:
+            if not page.row["visiting"]:
+                yield from repeat(page.extract(alike[page], adjacent[page]), page.repeats)
+
+
+def _neighbourhoods(pages: Iterable[_Page], mean_pages: int) -> Iterator[tuple[list[_Page], ...]]:
+    """Each neighbourhood's pages, between lists of the page before and the page after it, if any."""
+    before, members, size = [], [], 0
+    for page in pages:
+        if members and (page.row["tie"] % mean_pages == 0 or size > _MAX_NEIGHBOURHOOD_BYTES):
+            yield before, members, [page]
+            before, members, size = members[-1:], [], 0
+        members.append(page)
+        size += len(page.row["lines"]) + _BYTES_PER_EMPTY_PAGE
+    yield before, members, []
+
+
+def _next_to(sequences: Iterable[list[_Page]]) -> dict[_Page, list[_Page]]:
+    """For each page, those directly before and after it in its sequence."""
+    beside = defaultdict(list)
+    for sequence in sequences:
+        for left, right in pairwise(sequence):
+            beside[left].append(right)
+            beside[right].append(left)
+    return beside
 
 
 def _as_rows(batches: Batches) -> Iterator[dict]:

@@ -60,13 +60,22 @@ def test_html_becomes_lines_of_visible_text(markup, lines):
     assert html_lines(markup)[0] == lines
 
 
-@pytest.mark.parametrize("slices", [1, 16])
-def test_differencing_alone_strips_unmarked_templates_for_any_slicing(spark, slices):
+@pytest.mark.parametrize("options", [{}, {"neighbourhood_pages": 2, "slices": 16}])
+def test_differencing_alone_strips_unmarked_templates(spark, options):
     rng = random.Random(19)
     hosts = ["hot.example"] * 40 + ["b.example"] * 2 + ["c.example"] * 5
     articles = [prose(rng, 6).split("\n") for _ in hosts]
     pages = [(id_, f"http://{host}/news/{id_}", unmarked(host, articles[id_])) for id_, host in enumerate(hosts)]
-    assert texts_of(spark, pages, slices=slices) == ["\n".join(article) for article in articles]
+    assert texts_of(spark, pages, **options) == ["\n".join(article) for article in articles]
+
+
+def test_templates_that_alternate_are_found_and_slicing_changes_nothing(spark):
+    rng = random.Random(22)
+    articles = [prose(rng, 6).split("\n") for _ in range(200)]
+    pages = [(id_, f"http://a.example/{id_:03}", unmarked(f"theme {id_ % 7}", articles[id_])) for id_ in range(200)]
+    assert texts_of(spark, pages) == ["\n".join(article) for article in articles]
+    in_one, in_many = (texts_of(spark, pages, neighbourhood_pages=10, slices=slices) for slices in (1, 9))
+    assert in_one == in_many
 
 
 def test_copies_and_quotations_do_not_erase_an_article(spark):

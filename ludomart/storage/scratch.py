@@ -8,9 +8,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.session import is_local
+from ludomart.session import full_parallelism, is_local
 from ludomart.storage.files import Files
 
+_PARTITIONS_PER_SUMMARY_FILE = 32
+
 _written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
 
 
@@ -29,8 +31,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_summary(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, for a result far smaller than its input: in a file per core, not per shuffle partition."""
-    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism), purpose)
+    """Like `materialize`, for a result far smaller than its input: in fewer files, with every core still busy."""
+    spark = rows.sparkSession
+    files = max(spark.sparkContext.defaultParallelism, full_parallelism(spark) // _PARTITIONS_PER_SUMMARY_FILE)
+    return materialize(rows.coalesce(files), purpose)
 
 
 def materialize_result(spark: SparkSession, purpose: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding by a given table of ranks, and decoding.
 
-Texts are split into `pieces`. The distinct pieces of a batch are sorted into buckets by
-length, and each bucket is one padded matrix of token ids. In every round, each row merges its leftmost
-pair of lowest rank, found in a hash table; then the matrix loses a column and its finished rows.
+Texts are split into `pieces`. The distinct pieces of a batch are sorted into buckets by length, and each
+bucket is one padded matrix of token ids. In every step, each row merges its leftmost pair of lowest rank,
+found in a hash table; then the matrix loses a column and its finished rows.
 """
 
 import base64
@@ -22,7 +22,7 @@ from ludomart.llm.support.batches import as_lists, chunks, limit_batch_bytes, te
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-# A matrix takes a round per merge, which is quadratic in its width, so longer pieces use a heap.
+# A matrix takes a step per merge, which is quadratic in its width, so longer pieces use a heap.
 _BUCKET_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
 _NO_MERGE = np.iinfo(np.int32).max
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)

@@ -35,6 +35,7 @@ _FURNITURE_WORDS = set(
 # Class names that describe a page's state or topic, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE_NAME = re.compile(r"(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -44,13 +45,21 @@ def html_lines(html: str) -> tuple[list[str], list[int]]:
     Character references are decoded and white space becomes one space. A `<br>` ends a line.
     """
     reader = _LineReader()
-    # The parser rejects marked sections that it does not know; browsers read them all as comments.
-    reader.feed(html.replace("<![", "<! ["))
+    reader.feed(_repaired(html))
     reader.close()
     reader.end_line()
     return reader.lines, reader.marks
 
 
+def _repaired(html: str) -> str:
+    """Rewrite what Python's parser fails on to what browsers make of it.
+
+    Marked sections are comments, a character number may have any number of digits, and the end of the
+    page closes any comment, attribute or tag that is still open.
+    """
+    return _CHARACTER_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")) + "<!--\"'-->"
+
+
 class _LineReader(HTMLParser):
     """Keeps a stack of open elements, each with the bits that it passes on and the depth of its block."""
 

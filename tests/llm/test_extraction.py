@@ -53,8 +53,12 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
         ('<p hidden>no<p>yes</i></div><ul><li style="display: none">no<li>1 < 2', ["yes", "1 < 2"]),
         ("<![if odd]><![unknown[x]]><td>a<td>b", ["a", "b"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
+        ('<p>cut off <a href="http://a.exa', ["cut off"]),
+        ("<p>a" + "<!-- b " * 100_000, ["a"]),
+        ("<p>a" + "<b c " * 100_000, ["a"]),
     ],
-    ids=["references", "invisible", "unclosed", "marked sections", "deep"],
+    ids="references invisible unclosed marked_sections deep long_numbers cut_off open_comments open_tags".split(),
 )
 def test_html_becomes_lines_of_visible_text(markup, lines):
     assert html_lines(markup)[0] == lines

@@ -24,7 +24,7 @@ from ludomart.llm.minhash.signatures import SKETCH, MinHash
 from ludomart.llm.support.batches import limit_batch_bytes, text_or_empty
 from ludomart.llm.support.tiles import TILE, deal_into_tiles, tile_columns
 from ludomart.operators.components import linked_components
-from ludomart.operators.skew import broadcast_if_small
+from ludomart.operators.skew import stored_lookup
 from ludomart.session import full_parallelism
 from ludomart.storage.scratch import materialize, materialize_result
 
@@ -69,11 +69,11 @@ def drop_near_duplicates(
     """
     groups = _groups(documents, minhash, id_column, text_column, block_size)
     rows = _keyed(documents, id_column, text_column)
-    unusual = _stored_lookup(groups.where("id != component_id OR n_rows > 1").select("id"), "dropped-ids")
+    unusual = stored_lookup(groups.where("id != component_id OR n_rows > 1").select("id"), "dropped-ids")
     kept = rows.join(unusual, "id", "left_anti")
     repeated = groups.where("id = component_id AND n_rows > 1").select("id", "text_hash")
     if not repeated.isEmpty():
-        repeated = rows.join(_stored_lookup(repeated, "repeated-ids"), ["id", "text_hash"], "left_semi")
+        repeated = rows.join(stored_lookup(repeated, "repeated-ids"), ["id", "text_hash"], "left_semi")
         kept = kept.unionByName(repeated.dropDuplicates(["id"]))
     return kept.select("document.*")
 
@@ -84,13 +84,13 @@ def _groups(documents: DataFrame, minhash: MinHash, id_column: str, text_column:
 
     def compute() -> DataFrame:
         sketches = materialize(_sketches(texts, minhash), "sketches")
-        copies = _stored_lookup(_equal_sets(sketches), "equal-sets")
+        copies = stored_lookup(_equal_sets(sketches), "equal-sets")
         distinct = sketches.where("n_shingles > 0").join(copies, "id", "left_anti")
         components = linked_components(_links(distinct, texts, minhash, size)).drop("size")
         return (
             sketches.join(copies, "id", "left")
             .withColumn("node", F.coalesce("original", "id"))
-            .join(_stored_lookup(components, "linked-documents"), "node", "left")
+            .join(stored_lookup(components, "linked-documents"), "node", "left")
             .select("id", "n_rows", "text_hash", "n_shingles", F.coalesce("component", "node").alias("component_id"))
         )
 
@@ -128,14 +128,14 @@ def _equal_sets(sketches: DataFrame) -> DataFrame:
     """Each `id` whose set equals that of a lesser id, with the least such id as its `original`."""
     sets = sketches.where("n_shingles > 0").groupBy("digest")
     sets = sets.agg(F.min("id").alias("original"), F.count("*").alias("documents"))
-    repeated = _stored_lookup(sets.where("documents > 1").drop("documents"), "repeated-sets")
+    repeated = stored_lookup(sets.where("documents > 1").drop("documents"), "repeated-sets")
     return sketches.join(repeated, "digest").where("id != original").select("id", "original")
 
 
 def _links(sketches: DataFrame, texts: DataFrame, minhash: MinHash, size: BlockSize) -> DataFrame:
     """Edges between ids that connect exactly what all confirmed links would."""
     postings = materialize(_prefix_postings(sketches, minhash), "prefix-postings")
-    anchors = _stored_lookup(_anchors(postings), "anchors")
+    anchors = stored_lookup(_anchors(postings), "anchors")
     candidates = texts.join(anchors, "id").join(sketches.join(anchors, "id", "left_semi"), ["id", "text_hash"])
     candidates = candidates.select("id", "anchor", "n_shingles", "signature", "text").dropDuplicates(["id"])
     candidates, visitors = _in_blocks(materialize(candidates, "candidates"), size)
@@ -143,7 +143,7 @@ def _links(sketches: DataFrame, texts: DataFrame, minhash: MinHash, size: BlockS
     alone = tile_columns(F.col("block"), F.col("block"))
     within = _confirm(candidates.unionByName(visitors).select("*", F.col("id").alias("label"), *alone), minhash)
     labels = linked_components(within).selectExpr("node AS id", "component AS label")
-    labels = _stored_lookup(labels, "labels")
+    labels = stored_lookup(labels, "labels")
     candidates = candidates.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
 
     matched = _matches_across_blocks(postings, candidates.drop("text"), minhash, size)
@@ -157,7 +157,7 @@ def _prefix_postings(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     Terms that only one document has are the rarest of all, so they use up its prefix without being posted.
     """
     postings = sketches.select("id", F.explode("signature").alias("term"))
-    shared = _stored_lookup(postings.groupBy("term").count().where("count > 1"), "shared-terms")
+    shared = stored_lookup(postings.groupBy("term").count().where("count > 1"), "shared-terms")
     prefix_length = F.size("terms") - minhash.least_matches() + 1
     return (
         postings.join(shared, "term")
@@ -173,7 +173,7 @@ def _anchors(postings: DataFrame) -> DataFrame:
     lists = postings.groupBy("term").agg(
         F.max(F.struct("typicality", "id"))["id"].alias("leader"), F.count("*").alias("length")
     )
-    leaders = _stored_lookup(lists.where("length > 1").drop("length"), "list-leaders")
+    leaders = stored_lookup(lists.where("length > 1").drop("length"), "list-leaders")
     return postings.join(leaders, "term").groupBy("id").agg(F.mode("leader", deterministic=True).alias("anchor"))
 
 
@@ -183,7 +183,7 @@ def _in_blocks(candidates: DataFrame, size: BlockSize) -> tuple[DataFrame, DataF
     The visiting anchor is what connects those blocks with each other.
     """
     needed = F.ceil(F.greatest(F.count("*") / size.documents, F.sum("n_shingles") / size.shingles))
-    split = _stored_lookup(candidates.groupBy("anchor").agg(needed.alias("blocks")).where("blocks > 1"), "split-groups")
+    split = stored_lookup(candidates.groupBy("anchor").agg(needed.alias("blocks")).where("blocks > 1"), "split-groups")
     salt = F.pmod(F.xxhash64("id"), F.coalesce("blocks", F.lit(1)))
     homes = candidates.join(split, "anchor", "left").withColumn("block", F.xxhash64("anchor", salt))
     visitors = (
@@ -196,12 +196,12 @@ def _in_blocks(candidates: DataFrame, size: BlockSize) -> tuple[DataFrame, DataF
 
 def _matches_across_blocks(postings: DataFrame, candidates: DataFrame, minhash: MinHash, size: BlockSize) -> DataFrame:
     """Each `id` with every `partner` block in which a document of another label reaches the match threshold."""
-    placed = postings.join(_stored_lookup(candidates.select("id", "label", "block"), "places"), "id")
+    placed = postings.join(stored_lookup(candidates.select("id", "label", "block"), "places"), "id")
     lists = placed.groupBy("term").agg(
         ((F.min("label") < F.max("label")) & (F.min("block") < F.max("block"))).alias("mixed"),
         F.max(F.struct("typicality", "label"))["label"].alias("main_label"),
     )
-    mixed = _stored_lookup(lists.where("mixed").drop("mixed"), "mixed-lists")
+    mixed = stored_lookup(lists.where("mixed").drop("mixed"), "mixed-lists")
     entries = materialize(placed.join(mixed, "term").drop("typicality"), "open-postings")
     entries = deal_into_tiles(entries, "term", size.documents, settled=F.col("label") == F.col("main_label"))
     entries = entries.join(candidates.select("id", "n_shingles", "signature"), "id")
@@ -210,7 +210,7 @@ def _matches_across_blocks(postings: DataFrame, candidates: DataFrame, minhash:
         return matched_blocks(tile, minhash)
 
     matched = _by_tile(entries, "term").applyInArrow(search, "id long, partner long")
-    return _stored_lookup(matched.distinct(), "matched-blocks")
+    return stored_lookup(matched.distinct(), "matched-blocks")
 
 
 def _confirm(entries: DataFrame, minhash: MinHash) -> DataFrame:
@@ -223,7 +223,3 @@ def _confirm(entries: DataFrame, minhash: MinHash) -> DataFrame:
 def _by_tile(entries: DataFrame, *group: str) -> GroupedData:
     """Tiles take far more time than their bytes suggest, so they are spread over all cores."""
     return entries.repartition(full_parallelism(entries.sparkSession), *group, *TILE).groupBy(*group, *TILE)
-
-
-def _stored_lookup(rows: DataFrame, purpose: str) -> DataFrame:
-    return broadcast_if_small(materialize(rows, purpose))

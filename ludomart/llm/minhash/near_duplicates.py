@@ -157,7 +157,7 @@ def _prefix_postings(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     Terms that only one document has are the rarest of all, so they use up its prefix without being posted.
     """
     postings = sketches.select("id", F.explode("signature").alias("term"))
-    shared = stored_lookup(postings.groupBy("term").count().where("count > 1"), "shared-terms")
+    shared = materialize(postings.groupBy("term").count().where("count > 1"), "shared-terms")
     prefix_length = F.size("terms") - minhash.least_matches() + 1
     return (
         postings.join(shared, "term")

@@ -21,8 +21,6 @@ from ludomart.functions.expressions import constant
 from ludomart.operators.skew import broadcast_if_small, stored_lookup
 from ludomart.storage.scratch import materialize, materialize_result, materialize_summary
 
-ROWS_PER_SORT = 50_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _CLASSES_PER_DOUBLING = 4
 _STRATUM = ["origin", "size_class"]
@@ -56,7 +54,6 @@ class Mix:
         max_repeats: float = 4.0,
         priority: Column | None = None,
         seed: int = 0,
-        rows_per_sort: int = ROWS_PER_SORT,
     ) -> "Mix":
         """Share out `share` times all words of rows of doc_id, source and text among their sources.
 
@@ -64,7 +61,7 @@ class Mix:
         negative weight is 0. No target exceeds `max_repeats` times its source, and what that cuts off
         goes to the others by weight. Within a stratum, a document's inclusion probability is in
         proportion to its words times `priority`, such as a quality score; where that is not a positive
-        number it counts as 1. No task sorts much more than `rows_per_sort` documents.
+        number it counts as 1.
         """
         priority = F.lit(1.0) if priority is None else priority
 
@@ -76,7 +73,7 @@ class Mix:
             strata = materialize_summary(strata, "strata")
             strata = _with_sample_sizes(strata.join(_targets(strata, weight, share, max_repeats), "origin"))
             strata = materialize_summary(strata, "sample-sizes")
-            return strata.join(_cutoffs(measured, strata, rows_per_sort), _STRATUM, "left")
+            return strata.join(_cutoffs(measured, strata), _STRATUM, "left")
 
         return cls(materialize_result(documents.sparkSession, "mix", compute), priority, seed)
 
@@ -185,13 +182,17 @@ def _rank() -> Column:
     )
 
 
-def _cutoffs(measured: DataFrame, strata: DataFrame, rows_per_sort: int) -> DataFrame:
-    """The highest rank that each stratum takes. A histogram finds the one bin that has to be sorted."""
+def _cutoffs(measured: DataFrame, strata: DataFrame) -> DataFrame:
+    """The highest rank that each stratum takes.
+
+    A histogram finds the one bin that has to be sorted. Of a stratum of n documents, however large a
+    part of the corpus that is, no task sees more than about √n bins or √n documents.
+    """
     ranked = (
         measured.join(broadcast_if_small(strata), _STRATUM)
         .where("sample_size > 0")
         .withColumn("rank", _rank())
-        .withColumn("bin", F.floor(F.col("rank") * F.ceil(F.col("documents") / rows_per_sort)))
+        .withColumn("bin", F.floor(F.col("rank") * F.ceil(F.sqrt("documents"))))
     )
     earlier = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("bin")) - F.col("count")
     borders = (

@@ -45,10 +45,7 @@ def test_the_job_reshares_the_excess_and_comes_near_every_target(spark, sample_d
 def test_samples_have_a_fixed_size_and_follow_priorities_however_the_work_is_split(spark):
     rows = frame(spark, ROWS, [(id_, "hot" if id_ >= 1000 else "rare", "ten words " * 5) for id_ in range(9000)])
     weight, priority = named_weights({"hot": 2000, "rare": 2500}), F.col("doc_id") % 2 * 2 + 1
-    mixes = [
-        Mix.plan(documents, weight, share=0.5, priority=priority, rows_per_sort=rows_per_sort).report(documents)
-        for documents, rows_per_sort in ((rows, 10**6), (rows.repartition(7), 50))
-    ]
+    mixes = [Mix.plan(split, weight, 0.5, priority=priority).report(split) for split in (rows, rows.repartition(7))]
     copies = dict(rows_of(mixes[0], "doc_id", "copies"))
     assert rows_of(mixes[0]) == rows_of(mixes[1])
     assert Counter(copies[id_] for id_ in range(1000)) == {2: 500, 3: 500}

@@ -6,13 +6,14 @@ from html.parser import HTMLParser
 
 # What the markup around a line says, as bits.
 IN_ARTICLE, PROSE, FURNITURE, LINK = 1, 2, 4, 8
-_HIDDEN = 16
+_HIDDEN, _IN_FORM = 16, 32
 
 # HTML elements by their part in a page.
 _PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figcaption".split())
-_FURNITURE_TAGS = set("nav footer aside form menu dialog".split())
+_FURNITURE_TAGS = set("nav footer aside menu dialog".split())
+_LANDMARK_TAGS = set("article main nav".split())
 _BLOCK_TAGS = _PROSE_TAGS | _FURNITURE_TAGS | set("address article body center details div dl fieldset figure".split())
-_BLOCK_TAGS |= set("header hgroup html legend main ol section summary table tbody tfoot thead tr ul".split())
+_BLOCK_TAGS |= set("form header hgroup html legend main ol section summary table tbody tfoot thead tr ul".split())
 _HIDDEN_TAGS = set("title script style noscript template svg canvas iframe object audio video".split())
 _HIDDEN_TAGS |= set("button select textarea".split())
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,8 +33,11 @@ _FURNITURE_WORDS = set(
     consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup
     promo related replies share sharing sidebar social sponsor sponsored subscribe""".split()
 )
-# Class names that describe a page's state or topic, such as has-sidebar or tag-cookies.
-_DESCRIPTIVE_NAME = re.compile(r"(?:\S*[-_])?(?:has|with|no|tag|category)[-_]\S*")
+# Class names that describe a page's layout, state or topic, such as has-sidebar, comments-open or tag-cookies.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?:\S*[-_])?(?:has|with|no|tag|category)[-_]"
+    r"|layout[-_]sidebar[-_](?:left|right)$|content[-_]sidebar[-_]wrap|comments[-_](?:open|closed)$"
+)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -61,7 +65,10 @@ def _repaired(html: str) -> str:
 
 
 class _LineReader(HTMLParser):
-    """Keeps a stack of open elements, each with the bits that it passes on and the depth of its block."""
+    """Keeps a stack of open elements, each with the bits that it passes on and the depth of its block.
+
+    Some frameworks put the whole page into a form, so a form is furniture only until a landmark opens in it.
+    """
 
     def __init__(self):
         super().__init__()
@@ -71,8 +78,10 @@ class _LineReader(HTMLParser):
         self._open = Counter()
         self._pieces: list[str] = []
         self._common_marks = -1
+        self._form_holds_page = False
 
     def handle_starttag(self, tag, attrs):
+        self._form_holds_page = self._open["form"] > 0 and (self._form_holds_page or tag in _LANDMARK_TAGS)
         if tag in _BLOCK_TAGS:
             self.end_line()
             while (block := self._stack[self._stack[-1][2]][0]) == "p" or block in _ENDED_BY.get(tag, ()):
@@ -95,6 +104,8 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data):
         marks = self._stack[-1][1]
+        if marks & _IN_FORM and not self._form_holds_page:
+            marks |= FURNITURE
         if not marks & _HIDDEN:
             self._pieces.append(data)
             if not data.isspace():
@@ -116,6 +127,8 @@ def _marks_inside(tag: str, attributes: dict[str, str | None], marks: int) -> in
         return marks & ~FURNITURE | IN_ARTICLE
     if tag in _FURNITURE_TAGS or tag not in ("html", "body") and _is_named_furniture(tag, attributes, marks):
         return marks | FURNITURE
+    if tag == "form":
+        return marks | (FURNITURE if marks & _IN_FORM else _IN_FORM)
     if tag == "article":
         return marks | IN_ARTICLE
     if tag == "a" and "href" in attributes:

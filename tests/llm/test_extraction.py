@@ -105,6 +105,19 @@ def test_furniture_that_no_neighbour_shares_goes_for_its_markup(spark):
     assert texts_of(spark, [(1, "http://lone.example/", page)]) == ["Title\nText with a link."]
 
 
+def test_an_element_around_the_whole_page_does_not_make_it_furniture(spark):
+    story, search = "<p>The story.</p>", "<form><p>Search this site</p></form>"
+    wrapped = [
+        f"<form>Sign in<nav>Home</nav>{search}{story}<footer>Bye</footer></form>{search}",
+        f"<form><article>{story}</article></form>",
+        f'<div class="content-sidebar-wrap">{story}<aside>Also</aside></div>',
+        f'<div class="layout-sidebar-right">{story}<div class="layout-sidebar">Also</div></div>',
+        f'<article class="post comments-open">{story}<div class="comments">First!</div></article>',
+    ]
+    pages = [(id_, f"http://{id_}.example/", page) for id_, page in enumerate([*wrapped, f"<nav>Home</nav>{search}"])]
+    assert texts_of(spark, pages) == ["The story."] * len(wrapped) + [""]
+
+
 def test_nulls_long_pages_repeats_and_clashing_columns(spark):
     long = [f"line {number}" for number in range(60_000)]
     rows = [(None, None, "<p>no host"), (1, "odd", "<p>no host"), (2, "http://a.example/", None), (3, "", "")]

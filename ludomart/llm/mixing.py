@@ -6,8 +6,8 @@ size. Each stratum gives a fixed number of documents, so the words come close to
 source of few and very unequal documents. A document's rank is the odds of its random draw divided by
 the odds of its inclusion probability, and the lowest ranks are taken.
 
-Planning reads the texts once and leaves one cutoff per stratum, which is then applied without
-shuffling any text.
+Planning reads the texts once and leaves one cutoff per stratum. Applying it shuffles no text, but for
+repeated rows that tie at a cutoff, which are numbered so that just enough of them are taken.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomart.functions.expressions import constant
+from ludomart.operators.sequences import Sequences
 from ludomart.operators.skew import broadcast_if_small, stored_lookup
 from ludomart.storage.scratch import materialize, materialize_result, materialize_summary
 
@@ -82,8 +83,8 @@ class Mix:
 
         Words are runs of anything but ASCII white space. A null or empty text has none and is never
         taken. Null is a source like any other. The draw depends only on the seed, doc_id (null or not)
-        and text, so reruns agree and repeated rows, which tie, are taken or left together. Other columns
-        are ignored, and no rows give no rows.
+        and text, so reruns agree. Repeated rows tie; where a sample has room for only some of them, it
+        takes those that come first in the input. Other columns are ignored, and no rows give no rows.
         """
         return self._with_copies(documents, F.col("doc_id")).select(
             "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
@@ -95,10 +96,12 @@ class Mix:
         return taken.select(F.inline(F.array_repeat("document", F.col("copies"))))
 
     def _with_copies(self, documents: DataFrame, carried: Column) -> DataFrame:
-        sampled = F.coalesce(_rank() <= F.col("cutoff"), F.lit(False))
-        copies = F.when(F.col("size") > 0, F.floor("repeats") + sampled.cast("int")).otherwise(0)
-        measured = _measure(documents, self.priority, self.seed, carried)
-        return measured.join(broadcast_if_small(self.strata), _STRATUM).withColumn("copies", copies.cast("int"))
+        rows = _measure(documents, self.priority, self.seed, carried).join(broadcast_if_small(self.strata), _STRATUM)
+        rows = rows.withColumn("sampled", F.coalesce(_rank() <= F.col("cutoff"), F.lit(False)))
+        if not self.strata.where("ties_taken IS NOT NULL").isEmpty():
+            rows = _break_ties(rows)
+        copies = F.when(F.col("size") > 0, F.floor("repeats") + F.col("sampled").cast("int")).otherwise(0)
+        return rows.withColumn("copies", copies.cast("int"))
 
 
 def _measure(documents: DataFrame, priority: Column, seed: int, *carried: Column) -> DataFrame:
@@ -183,10 +186,10 @@ def _rank() -> Column:
 
 
 def _cutoffs(measured: DataFrame, strata: DataFrame) -> DataFrame:
-    """The highest rank that each stratum takes.
+    """The highest rank that each stratum takes, and `ties_taken` if it takes only some rows of that rank.
 
     A histogram finds the one bin that has to be sorted. Of a stratum of n documents, however large a
-    part of the corpus that is, no task sees more than about √n bins or √n documents.
+    part of the corpus that is, no task sees more than about √n bins or √n distinct ranks.
     """
     ranked = (
         measured.join(broadcast_if_small(strata), _STRATUM)
@@ -194,16 +197,25 @@ def _cutoffs(measured: DataFrame, strata: DataFrame) -> DataFrame:
         .withColumn("rank", _rank())
         .withColumn("bin", F.floor(F.col("rank") * F.ceil(F.sqrt("documents"))))
     )
-    earlier = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("bin")) - F.col("count")
-    borders = (
-        ranked.groupBy(*_STRATUM, "sample_size", "bin")
-        .count()
-        .select(*_STRATUM, "bin", "count", (F.col("sample_size") - earlier).alias("wanted"))
-        .where("wanted BETWEEN 1 AND count")
-    )
-    return (
-        ranked.join(stored_lookup(borders, "border-bins"), [*_STRATUM, "bin"])
-        .withColumn("place", F.row_number().over(Window.partitionBy(_STRATUM).orderBy("rank")))
-        .where("place = wanted")
-        .select(*_STRATUM, F.col("rank").alias("cutoff"))
-    )
+    last_bins = _last_group(ranked.withColumn("wanted", F.col("sample_size")), "bin").drop("count")
+    in_last_bins = ranked.join(stored_lookup(last_bins, "border-bins"), [*_STRATUM, "bin"])
+    ties_taken = F.when(F.col("wanted") < F.col("count"), F.col("wanted")).alias("ties_taken")
+    return _last_group(in_last_bins, "rank").select(*_STRATUM, F.col("rank").alias("cutoff"), ties_taken)
+
+
+def _last_group(rows: DataFrame, key: str) -> DataFrame:
+    """The `key` at which each stratum has the rows `wanted`, with its `count` and how many of those are `wanted`."""
+    earlier = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy(key)) - F.col("count")
+    groups = rows.groupBy(*_STRATUM, "wanted", key).count()
+    return groups.withColumn("wanted", F.col("wanted") - earlier).where("wanted BETWEEN 1 AND count")
+
+
+def _break_ties(rows: DataFrame) -> DataFrame:
+    """Leave only `ties_taken` of the rows at a cutoff `sampled`. Many tasks share the numbering of a large tie."""
+    tied = F.col("ties_taken").isNotNull() & _rank().eqNullSafe(F.col("cutoff"))
+    positions = {"stratum": F.to_json(F.struct(*_STRATUM)), "position": F.monotonically_increasing_id()}
+    # Positions could differ when a lost task is run again, so they are stored before they are used.
+    ties = materialize(rows.where(tied).withColumns(positions), "tied-documents")
+    numbered = Sequences.of(ties, "stratum", ["position"]).with_number("place").rows
+    settled = numbered.withColumn("sampled", F.col("place") <= F.col("ties_taken"))
+    return rows.where(~tied).union(settled.select(rows.columns))

@@ -61,6 +61,16 @@ def test_long_and_short_documents_are_taken_equally_often(spark):
     assert [share for _, share in shares.collect()] == pytest.approx([0.3, 0.3], abs=0.01)
 
 
+def test_a_sample_keeps_its_size_when_most_rows_are_one_repeated_row(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(0, "web", "a b c")] * 800 + [(id_, "web", "a b c") for id_ in range(1, 201)] + [(None, None, "d")] * 3000
+    documents = frame(spark, ROWS, rows).withColumns({"place": F.lit(7), "position": F.create_map()})
+    mix = Mix.plan(documents, F.lit(1), share=1.5, max_repeats=2)
+    taken = Counter(rows_of(mix.report(documents), "size", "copies"))
+    assert taken == {(3, 1): 500, (3, 2): 500, (1, 1): 1500, (1, 2): 1500}
+    assert Counter(rows_of(mix.take(documents), "source", "place")) == {("web", 7): 1500, (None, 7): 4500}
+
+
 def test_nulls_long_texts_repeats_and_clashing_columns(spark):
     rows = [(1, "a", None), (2, "a", " \n"), (3, "b", "x " * 300_000), (None, None, "y y"), *[(5, "é", "z")] * 2]
     documents = frame(spark, ROWS, rows).withColumns({name: F.lit(7) for name in ("size", "copies", "origin")})

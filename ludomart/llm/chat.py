@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ludomart.functions.expressions import constant, let
 from ludomart.llm.support.batches import text_or_empty
 from ludomart.llm.support.running import running_before
+from ludomart.llm.support.stretches import Stretch, with_stretches
 from ludomart.operators.sequences import Sequences
 from ludomart.operators.skew import stored_lookup
 
@@ -180,8 +181,11 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
     unescaped text under the loss mask. A digest cannot be computed in pieces, so the parts of a long
     conversation do meet in one task here.
     """
+
+    def under_mask(stretch: Stretch) -> Column:
+        return F.transform("loss_spans", lambda span: unescape(stretch(span.start, span.end)))
+
     text = F.col("text")
-    masked = F.transform("loss_spans", lambda span: unescape(text.substr(span.start + 1, span.end - span.start)))
     spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     parts = formatted.withColumn("turns", template.parse(text)).select(
         "conv_id",
@@ -189,7 +193,7 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         "n_parts",
         F.size("turns").cast("long").alias("n_turns"),
         F.array_join(spelled, "").alias("spelled"),
-        F.array_join(masked, "").alias("masked"),
+        F.array_join(with_stretches(text, under_mask), "").alias("masked"),
         F.length(text).cast("long").alias("formatted_chars"),
     )
 

@@ -5,7 +5,6 @@ threshold of their kind are added. Detection and redaction are each one expressi
 no shuffle and no Python on the executors.
 """
 
-import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +17,7 @@ from ludomart.llm.pii.boosting import BoostedTrees, Sample
 from ludomart.llm.pii.candidates import KINDS, candidates, features
 from ludomart.llm.support.batches import text_or_empty
 from ludomart.llm.support.running import running_before
+from ludomart.llm.support.stretches import Stretch, with_stretches
 
 SAMPLE_SIZE = 100_000
 MISS_COST = 2.0
@@ -127,17 +127,9 @@ def _covered_before(spans: Column) -> Column:
 
 
 def _redacted(text: Column, spans: Column) -> Column:
-    """The text with placeholders, or null without spans.
-
-    Finding a position in UTF-8 means reading up to it, so the stretches to keep are cut from UTF-32.
-    """
-
-    def rewrite(wide: Column) -> Column:
-        def stretch(start: Column, end: Column) -> Column:
-            # The decoder swallows one leading byte order mark, which must not be one that the text has.
-            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), wide.substr(4 * start + 1, 4 * (end - start)))
-            return F.decode(marked, "UTF-32")
+    """The text with placeholders, or null without spans."""
 
+    def rewrite(stretch: Stretch) -> Column:
         def up_to_placeholder(span: Column, covered: Column) -> Column:
             placeholder = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             return F.when(span["start"] >= covered, F.concat(stretch(covered, span["start"]), placeholder))
@@ -145,4 +137,4 @@ def _redacted(text: Column, spans: Column) -> Column:
         pieces = F.zip_with(spans, _covered_before(spans), up_to_placeholder)
         return F.concat(F.array_join(pieces, ""), stretch(F.array_max(spans["end"]), F.length(text)))
 
-    return F.when(F.size(spans) > 0, let(F.encode(text, "UTF-32"), rewrite))
+    return F.when(F.size(spans) > 0, with_stretches(text, rewrite))

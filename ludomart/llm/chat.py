@@ -7,7 +7,7 @@ takes it for the control string. Everything here is a built-in Spark function.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from operator import add
 
@@ -32,8 +32,8 @@ class Template:
     """The grammar `begin (opening text closing)*`.
 
     `markers` has the opening and closing of each known role. Any other role is written between
-    `other`, by its URL-encoded name on a line of its own. `reserved` are further strings that no
-    text may show, such as special tokens that are only part of a marker.
+    `other`, by its URL-encoded name on a line of its own, which is escaped like a text. `reserved` are
+    further strings that no text may show, such as special tokens that are only part of a marker.
     """
 
     begin: str
@@ -76,19 +76,26 @@ class Template:
 
     def _render_turn(self, turn: Column) -> Column:
         """The `head`, `body` and `tail` of a turn, with the mildest escape that survives the round trip."""
-        role, text = turn["role"], turn["text"]
+        role = turn["role"]
         known = F.try_element_at(constant(dict(self.markers), "map<string, array<string>>"), role)
-        head = F.coalesce(known[0], F.concat(F.lit(self.other[0]), F.url_encode(role), F.lit("\n")))
         tail = F.coalesce(known[1], F.lit(self.other[1]))
 
-        def if_it_reads_back(body: Column) -> Column:
-            return F.when(let(F.concat(head, body, tail), self._parse_turns) == F.array(turn), body)
+        def broken(text: Column) -> Column:
+            return F.regexp_replace(text, f"(?s)(?={self._control_pattern()}|{BREAKER})(.)", f"$1{BREAKER}")
 
-        broken = F.regexp_replace(text, f"(?s)(?={self._control_pattern()}|{BREAKER})(.)", f"$1{BREAKER}")
-        # A control string can also form across the border between a text and its markers.
-        fenced = F.concat(F.lit(BREAKER), broken, F.lit(BREAKER))
-        body = F.coalesce(*(let(attempt, if_it_reads_back) for attempt in (text, broken, fenced)))
-        return F.struct(role.alias("role"), head.alias("head"), body.alias("body"), tail.alias("tail"))
+        def fenced(text: Column) -> Column:
+            # A control string can also form across the border between a text and its markers.
+            return F.concat(F.lit(BREAKER), broken(text), F.lit(BREAKER))
+
+        def attempt(escape: Callable[[Column], Column]) -> Column:
+            head = F.coalesce(known[0], F.concat(F.lit(self.other[0]), escape(F.url_encode(role)), F.lit("\n")))
+            body = escape(turn["text"])
+            return F.struct(role.alias("role"), head.alias("head"), body.alias("body"), tail.alias("tail"))
+
+        def if_it_reads_back(piece: Column) -> Column:
+            return F.when(let(_joined(piece), self._parse_turns) == F.array(turn), piece)
+
+        return F.coalesce(*(let(attempt(escape), if_it_reads_back) for escape in (lambda text: text, broken, fenced)))
 
     def _parse_turns(self, text: Column) -> Column:
         """Cut at all control strings, which must pair up, with nothing between one pair and the next."""
@@ -100,7 +107,8 @@ class Template:
             role = F.try_element_at(roles, opening)
             name = F.substring_index(body, "\n", 1)
             content = F.when(role.isNotNull(), body).otherwise(F.substr(body, F.length(name) + 2))
-            return F.struct(F.coalesce(role, F.try_url_decode(name)).alias("role"), unescape(content).alias("text"))
+            named = F.try_url_decode(unescape(name))
+            return F.struct(F.coalesce(role, named).alias("role"), unescape(content).alias("text"))
 
         def read_all(tokens: Column) -> Column:
             marks, gaps = tokens["marks"], tokens["gaps"]

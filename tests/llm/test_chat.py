@@ -50,6 +50,12 @@ def test_any_mix_of_control_strings_reads_back_exactly(spark, template):
     assert audit(formatted, template) == {id_: expected_audit(turns) for id_, turns in conversations.items()}
 
 
+def test_a_control_string_in_the_name_of_a_role_is_escaped(spark):
+    formatted = format_conversations(frame(spark, TURNS, [(1, 0, "a**b", "hi")]), AWKWARD)
+    assert rows_of(formatted, "text") == [("###?a*&;*b\nhi?#",)]
+    assert audit(formatted, AWKWARD) == {1: expected_audit([("a**b", "hi")])}
+
+
 def test_a_long_conversation_comes_in_bounded_parts_with_the_same_digests(spark):
     turns = [(("user", "assistant")[number % 2], f"turn {number}") for number in range(700)]
     rows = [(7, 3 * number, *turn) for number, turn in enumerate(turns)] + [(8, 0, "assistant", "x" * 2_000_000)]

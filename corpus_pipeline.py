@@ -43,7 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows, from none to two, as the mix takes it.
 
-    Null is a source like any other, a document without words goes, and repeated rows fare alike.
+    Null is a source like any other, and a document without words goes. Repeated rows tie; where a sample
+    has room for only some of them, it takes just that many.
     """
     return training_mix(docs).take(docs)
 

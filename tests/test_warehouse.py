@@ -1,5 +1,6 @@
 """The warehouse on five games whose results were worked out by hand, and its reruns."""
 
+import re
 from collections import Counter
 from datetime import date, datetime
 from functools import partial
@@ -79,6 +80,18 @@ def test_the_star_schema_can_be_joined_in_sql(spark, built):
     assert rows_of(by_genre) == rows_of(built.read(MARTS, "games_by_genre"))
 
 
+@pytest.mark.parametrize("summarize", [build.star_summary, build.named_links])
+def test_more_links_get_more_tasks_and_not_larger_ones(built, summarize, settings, monkeypatch, capsys):
+    expected = rows_of(summarize(built))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(build, "LINKS_PER_TASK", 2)
+    summary = summarize(built)
+    summary.explain()
+    # The 18 links, and the games that they are joined with.
+    assert set(re.findall(r"hashpartitioning\([^)]*game_key[^)]*, (\d+)\)", capsys.readouterr().out)) == {"9"}
+    assert rows_of(summary) == expected
+
+
 def test_analyses_run_on_the_staging_layer(built):
     by_genre = rows_of(genres.top_tags_by_genre(built.catalog()), "genre_id", "tag_id", "game_count", "tag_rank")
     assert by_genre == [(10, 7, 1, 1), (10, 8, 1, 1), (20, 7, 2, 1), (20, 8, 1, 2)]
